@@ -1,0 +1,54 @@
+"""NumPy steps that finish a block of checked size inside a task, where a Spark job per step would be waste.
+
+Every caller has Spark reduce the data first, checks the size of what is left, and solves anything
+larger with joins instead.
+"""
+
+import sys
+
+import numpy as np
+from pyspark import cloudpickle
+
+# Sent along with the tasks, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The most rows that one task is given. Rows of a few ids and numbers then take about 100 MB in pandas.
+TASK_ROWS = 500_000
+
+
+def component_roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` nodes the lowest node that the edges connect it to."""
+    roots = np.arange(size)
+    while (roots[left] != roots[right]).any():
+        ends = roots[left], roots[right]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
+def conjugate_gradient(
+    diagonal: np.ndarray, row: np.ndarray, column: np.ndarray, weight: np.ndarray, target: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Solve ``diagonal * x - W x = target`` for a sparse symmetric W, until no residual exceeds the tolerance."""
+    solution, residual = np.zeros(len(target)), target.astype(float)
+    direction = residual / diagonal
+    energy = residual @ direction
+    while np.abs(residual).max() > tolerance:
+        image = diagonal * direction - np.bincount(row, weight * direction[column], len(target))
+        step = energy / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        energy, previous_energy = residual @ (residual / diagonal), energy
+        direction = residual / diagonal + energy / previous_energy * direction
+    return solution
+
+
+def absorbed_rewards(
+    reward: np.ndarray, row: np.ndarray, column: np.ndarray, chance: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Solve ``x = reward + P x`` for a sparse P, until a walk is still under way with at most that chance."""
+    value, under_way = np.zeros(len(reward)), np.ones(len(reward))
+    while under_way.max() > tolerance:
+        value = reward + np.bincount(row, chance * value[column], len(reward))
+        under_way = np.bincount(row, chance * under_way[column], len(reward))
+    return value
