@@ -32,8 +32,7 @@ def assign_archetypes(lake: Lake, prospects: DataFrame, archetypes: int = ARCHET
     place a new prospect.
     """
     prospects = materialize(prospects.select(*PROSPECT_KEY, *MEASUREMENTS))
-    moments = prospects.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in MEASUREMENTS)).first()
-    scaling = [(name, mean, deviation) for name, (mean, deviation) in zip(MEASUREMENTS, moments) if mean is not None]
+    scaling = _scaling(prospects)
     if not scaling:
         return literal_frame(lake.spark, [], "season int, scout_id string, archetype int, distance double")
     scaling_rows = literal_frame(lake.spark, scaling, "measurement string, mean double, deviation double")
@@ -41,7 +40,9 @@ def assign_archetypes(lake: Lake, prospects: DataFrame, archetypes: int = ARCHET
 
     points = prospects.withColumns({name: _standardized(name, mean, deviation) for name, mean, deviation in scaling})
     points = points.withColumn("features", array_to_vector(F.array(*MEASUREMENTS)))
-    grouped = KMeans(k=archetypes, seed=SEED, tol=0.01, predictionCol="archetype").fit(points).transform(points)
+    # The default solver fails when it is seeded with fewer than k distinct points.
+    learner = KMeans(k=archetypes, seed=SEED, tol=0.01, solver="block", predictionCol="archetype")
+    grouped = learner.fit(points).transform(points)
 
     # Taken from the final groups, since k-means stops with centers that are one assignment behind.
     means = grouped.groupBy("archetype").agg(*(F.avg(name).alias(f"mean_{name}") for name in MEASUREMENTS))
@@ -51,8 +52,21 @@ def assign_archetypes(lake: Lake, prospects: DataFrame, archetypes: int = ARCHET
     return placed.select(*PROSPECT_KEY, "archetype", distance.alias("distance"))
 
 
+def _scaling(prospects: DataFrame) -> list[tuple[str, float, float]]:
+    """Each measurement's mean and deviation, taken relative to its largest value so that no square overflows."""
+    largest = prospects.agg(*(F.max(F.abs(name)) for name in MEASUREMENTS)).first()
+    if None in largest:
+        return []
+    units = {name: size or 1.0 for name, size in zip(MEASUREMENTS, largest)}
+    moments = (
+        F.struct(F.lit(name), F.avg(F.col(name) / unit) * unit, F.stddev_pop(F.col(name) / unit) * unit)
+        for name, unit in units.items()
+    )
+    return list(map(tuple, prospects.agg(*moments).first()))
+
+
 def _standardized(name: str, mean: float, deviation: float) -> Column:
-    return (F.col(name) - mean) / deviation if deviation > 0 else F.lit(0.0)
+    return F.col(name) / deviation - mean / deviation if deviation > 0 else F.lit(0.0)
 
 
 def prospect_archetypes(spark: SparkSession, landing: str, lake_root: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ def publish_plays(lake: Lake, name: str, pbp: DataFrame, partition_by: Sequence[
     """
     plays = latest_plays(pbp)
     table = lake.table("silver", name, partition_by)
-    table.write(plays, loaded_at=loaded_at, rebalance=True)
+    table.write(plays, "rebuild", loaded_at=loaded_at, rebalance=True)
     stamped = plays.withColumn(loaded_at, F.current_timestamp()) if loaded_at else plays
     return table.read(stamped.schema)
 

@@ -96,12 +96,6 @@ def _verdict(season: int | None, lines: Sequence[Row]) -> SeasonLoad:
 
 
 def write_passing(table: Table, rows: DataFrame, loads: Sequence[SeasonLoad], loaded_at: str | None = None) -> None:
-    """Replace the seasons that passed, in one job. All other seasons keep their files.
-
-    These tables are as large as the source, so they are only shuffled for the write when a layout finer
-    than seasons would otherwise scatter each task over many small files.
-    """
-    passing = [load.season for load in loads if load.published]
-    if passing:
-        fine_layout = any(column != "season" for column in table.partition_by)
-        table.write(rows.where(F.col("season").isin(passing)), loaded_at=loaded_at, rebalance=fine_layout)
+    """Replace the seasons that passed. If none did, the table is not touched."""
+    if passing := [load.season for load in loads if load.published]:
+        table.replace_seasons(rows, passing, loaded_at)

@@ -57,6 +57,24 @@ class Table:
             compression="snappy",
         )
 
+    def replace_seasons(self, rows: DataFrame, seasons: Sequence[int], loaded_at: str | None = None) -> None:
+        """Replace the given seasons, whole, by their rows. A layout not led by ``season`` is rebuilt.
+
+        Under a layout finer than seasons each season's folder is rebuilt, since overwriting partitions
+        would leave behind one whose rows have all moved elsewhere.
+        """
+        rows = rows.where(F.col("season").isin(list(seasons)))
+        layout = tuple(self.partition_by)
+        if layout == BY_SEASON:
+            self.write(rows, loaded_at=loaded_at)
+        elif layout[:1] == BY_SEASON:
+            for season in seasons:
+                of_season = rows.where(F.col("season") == season).drop("season")
+                folder = Table(self.spark, self.season_path(season), layout[1:])
+                folder.write(of_season, "rebuild", loaded_at=loaded_at, rebalance=True)
+        else:
+            self.write(rows, "rebuild", loaded_at=loaded_at, rebalance=bool(layout))
+
     def publish(self, rows: DataFrame) -> DataFrame:
         """Store a derived table in well-sized files and return it as read back."""
         self.write(rows, rebalance=True)

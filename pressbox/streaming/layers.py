@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pressbox.datasets import PBP, Dataset
-from pressbox.datasets.pbp import PLAY_KEY, PLAY_TEAMS, typed_plays
+from pressbox.datasets.pbp import PBP, PLAY_KEY, PLAY_TEAMS, typed_plays
 from pressbox.datasets.rosters import PLAYER_KEY, normalized_rosters, with_completeness
 from pressbox.functions.values import any_null
 from pressbox.runtime import concurrently, union_all
@@ -17,23 +16,23 @@ from pressbox.streaming.replay import ReplayedFeed, replay
 DESTINATIONS = ("bronze", "quarantine")
 
 
-def appended_table(lake: Lake, dataset: Dataset, destination: str) -> Table:
-    """Where ``start_bronze_append`` puts a dataset's keyed rows (``bronze``) or the rest (``quarantine``)."""
-    return lake.table(destination, f"{dataset.name}_live", ("season", BATCH_ID))
+def appended_plays(lake: Lake, destination: str) -> Table:
+    """Where ``start_pbp_bronze`` puts the plays that have their keys (``bronze``) or the rest (``quarantine``)."""
+    return lake.table(destination, "pbp_live", ("season", BATCH_ID))
 
 
-def start_bronze_append(lake: Lake, dataset: Dataset, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+def start_pbp_bronze(lake: Lake, pbp: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Add each arriving row, whole and exactly once, to bronze, or to the quarantine if it lacks a key."""
-    keyless = any_null(dataset.required_keys)
+    keyless = any_null(PBP.required_keys)
     belongs = {"bronze": ~keyless, "quarantine": keyless}
 
     def store(batch: DataFrame, batch_id: int) -> None:
         def store_in(destination: str) -> None:
-            write_batch(appended_table(lake, dataset, destination), batch.where(belongs[destination]), batch_id)
+            write_batch(appended_plays(lake, destination), batch.where(belongs[destination]), batch_id)
 
         concurrently(batch.sparkSession, store_in, DESTINATIONS)
 
-    return start(lake, f"{dataset.name}_bronze", feed.writeStream.foreachBatch(store), interval)
+    return start(lake, "pbp_bronze", pbp.writeStream.foreachBatch(store), interval)
 
 
 def live_plays(lake: Lake, pbp: DataFrame) -> MergedTable:
@@ -68,9 +67,9 @@ def _start_merging(table: MergedTable, rows: DataFrame, interval: str | None) ->
 def stream_pbp_bronze_ingest(spark: SparkSession, landing: str) -> DataFrame:
     """Replay the landed plays into bronze and the quarantine, and list where each row ended up."""
     lake, feed = Lake.at(spark), ReplayedFeed(spark, landing, "pbp")
-    replay(lambda: start_bronze_append(lake, PBP, feed.stream), feed)
+    replay(lambda: start_pbp_bronze(lake, feed.stream), feed)
     stored = union_all(
-        appended_table(lake, PBP, destination).read(feed.stream.schema).withColumn("destination", F.lit(destination))
+        appended_plays(lake, destination).read(feed.stream.schema).withColumn("destination", F.lit(destination))
         for destination in DESTINATIONS
     )
     return stored.select("destination", "record_id", *PLAY_KEY, "received_at")
