@@ -1,10 +1,10 @@
 """The jobs by name, for the command line and for schedulers."""
 
-from pressbox.gold import betting, dashboards, dimensions, facts, officiating, players, refresh, teams, warehouse
+from pressbox.gold import betting, dashboards, dimensions, facts, officiating, players, refresh, star, teams, warehouse
 from pressbox.identity import matching, standardize
-from pressbox.models import archetypes, elo, expected_points, forecast, probabilities, strength
+from pressbox.models import archetypes, efficiency, elo, expected_points, forecast, probabilities, strength
 from pressbox.plans import backfill, corrections, history, jobs, layouts
-from pressbox.quality import audits, gate_reports, profiles, rules
+from pressbox.quality import audits, changes, gate_reports, profiles, rules
 from pressbox.streaming import layers, markets, monitors
 
 # Each takes the session and the landing folder and returns a DataFrame. Those that store tables worth
@@ -41,6 +41,8 @@ JOBS = {
         audits.layer_row_reconciliation,
         audits.reference_integrity_audit,
         audits.final_score_reconciliation,
+        audits.play_sequence_audit,
+        changes.pbp_correction_impact,
         rules.pbp_rule_quarantine,
         standardize.player_id_standardize,
         standardize.team_code_standardize,
@@ -54,6 +56,7 @@ JOBS = {
         facts.gold_fact_player_game,
         refresh.gold_incremental_refresh,
         warehouse.gold_warehouse_publish,
+        star.landing_to_gold,
         teams.team_standings,
         teams.draft_capital_by_team,
         players.season_yardage_leaders,
@@ -75,6 +78,7 @@ JOBS = {
         strength.team_strength_ratings,
         elo.team_elo_ratings,
         expected_points.drive_expected_points,
+        efficiency.team_play_efficiency,
         probabilities.win_probability_model,
         probabilities.pass_probability_model,
         forecast.fantasy_points_forecast,

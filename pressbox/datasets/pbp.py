@@ -2,16 +2,18 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox.datasets.spec import Dataset
 from pressbox.functions.values import to_int
 from pressbox.operators.columns import convert, convert_to_int_checked, drop_nulls
 from pressbox.operators.dedup import keep_latest
+from pressbox.sources.landing import read_landed
 
 PLAY_KEY = ("season", "game_id", "play_id")
 PLAY_TEAMS = ("posteam", "defteam")
+SCORES = ("total_home_score", "total_away_score")
 # Whole numbers that the feed sends as doubles.
 WHOLE_NUMBERS = ("play_id", "week", "qtr", "down", "ydstogo", "yardline_100")
 PLAYER_ROLES = ("passer_player_id", "receiver_player_id", "rusher_player_id", "kicker_player_id")
@@ -41,6 +43,16 @@ def latest_plays(pbp: DataFrame) -> DataFrame:
     return keep_latest(typed_plays(pbp), PLAY_KEY)
 
 
+def landed_plays(spark: SparkSession, landing: str) -> DataFrame:
+    """The ``latest_plays`` of a landing folder."""
+    return latest_plays(read_landed(spark, landing, "pbp"))
+
+
+def play_slice() -> Column:
+    """Where a ``SlicedWindow`` may cut a game. Play ids are distinct ints, so a slice has at most 65,536 plays."""
+    return F.shiftright("play_id", 16)
+
+
 PBP = Dataset("pbp", ("game_id", "play_id"), clean_pbp, dict.fromkeys(PLAY_TEAMS, 0.10))
 # For old seasons that will never be corrected: bad numbers become null, and no null rate applies.
 PBP_LENIENT = replace(PBP, transform=latest_plays, max_null_rates={})

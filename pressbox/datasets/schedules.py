@@ -1,12 +1,13 @@
 """Game schedules: one row per delivery of a game, from announcement to corrected final score."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox.datasets.spec import Dataset
 from pressbox.functions.values import code
 from pressbox.operators.columns import convert, convert_to_int_checked, drop_nulls
 from pressbox.operators.dedup import keep_latest
+from pressbox.sources.landing import read_landed
 
 GAME_KEY = ("season", "game_id")
 TEAM_KEY = ("season", "team")
@@ -27,10 +28,14 @@ def latest_games(schedules: DataFrame) -> DataFrame:
     return convert(keep_latest(drop_nulls(schedules, "game_id"), GAME_KEY), code, *SIDES)
 
 
-def game_results(schedules: DataFrame) -> DataFrame:
+def landed_games(spark: SparkSession, landing: str) -> DataFrame:
+    """The ``latest_games`` of a landing folder."""
+    return latest_games(read_landed(spark, landing, "schedules"))
+
+
+def game_results(games: DataFrame) -> DataFrame:
     """The games that have both scores and two different teams."""
-    scored = drop_nulls(latest_games(schedules), "home_score", "away_score")
-    return scored.where(F.col("home_team") != F.col("away_team"))
+    return drop_nulls(games, "home_score", "away_score").where(F.col("home_team") != F.col("away_team"))
 
 
 def regular_season(results: DataFrame) -> DataFrame:

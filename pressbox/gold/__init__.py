@@ -1,5 +1,6 @@
 """Dimensions, facts and marts for analysts.
 
-The builders take each key's newest delivery, as ``latest_plays`` and ``latest_games`` give it. The jobs
-feed them from the landing area, so that a season held back from silver leaves no gap in the reports.
+The builders take tables with one row per key. ``star`` feeds them from silver. The jobs named after a
+single table feed them each key's newest landed delivery, so that a season that the gates hold back leaves
+no gap in a report.
 """

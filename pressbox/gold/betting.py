@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox.datasets.betting import latest_win_totals
-from pressbox.datasets.schedules import GAME_KEY, TEAM_KEY, game_results, latest_games, regular_season, team_results
+from pressbox.datasets.schedules import GAME_KEY, TEAM_KEY, game_results, landed_games, regular_season, team_results
 from pressbox.functions.values import finite_or_null, is_finite
 from pressbox.operators.columns import drop_nulls
 from pressbox.operators.joins import look_up
@@ -65,18 +65,18 @@ def settle_win_totals(lines: DataFrame, results: DataFrame) -> DataFrame:
 
 def closing_lines(spark: SparkSession, landing: str, lake_root: str | None = None) -> DataFrame:
     """Store and return each book's opening and closing line on each game."""
-    games = latest_games(read_landed(spark, landing, "schedules"))
+    games = landed_games(spark, landing)
     lines = opening_and_closing(read_landed(spark, landing, "betting_lines"), games)
     return Lake.at(spark, lake_root).table("gold", "closing_lines").publish(lines)
 
 
 def team_spread_records(spark: SparkSession, landing: str) -> DataFrame:
     """Each team's season record against the closing spread."""
-    results = game_results(read_landed(spark, landing, "schedules"))
+    results = game_results(landed_games(spark, landing))
     return spread_records(read_landed(spark, landing, "betting_lines"), results)
 
 
 def win_totals_settlement(spark: SparkSession, landing: str) -> DataFrame:
     """Settle each book's newest line on a team's wins against the regular season."""
-    results = regular_season(game_results(read_landed(spark, landing, "schedules")))
+    results = regular_season(game_results(landed_games(spark, landing)))
     return settle_win_totals(latest_win_totals(read_landed(spark, landing, "win_totals")), results)

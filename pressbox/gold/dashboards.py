@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressbox.datasets.pbp import PLAYER_ROLES, SNAP_TYPES, latest_plays
+from pressbox.datasets.pbp import PLAYER_ROLES, SNAP_TYPES, landed_plays
 from pressbox.functions.values import any_null, code, to_int
 from pressbox.operators.columns import convert, drop_nulls
 from pressbox.sources.landing import read_landed
@@ -84,13 +84,13 @@ def estimate_keys(sketches: DataFrame) -> DataFrame:
 
 def situational_play_cube(spark: SparkSession, landing: str, lake_root: str | None = None) -> DataFrame:
     """Store and return the cube of pass rate, first-down rate and mean yards by situation."""
-    cube = play_cube(latest_plays(read_landed(spark, landing, "pbp")))
+    cube = play_cube(landed_plays(spark, landing))
     return Lake.at(spark, lake_root).table("gold", "situational_cube", UNPARTITIONED).publish(cube)
 
 
 def approx_yardage_quantiles(spark: SparkSession, landing: str) -> DataFrame:
     """Estimate how each team's gains on passes and runs are spread in each season."""
-    return yardage_quantiles(latest_plays(read_landed(spark, landing, "pbp")))
+    return yardage_quantiles(landed_plays(spark, landing))
 
 
 def approx_key_cardinality(spark: SparkSession, landing: str, lake_root: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pressbox.datasets.rosters import normalized_rosters
-from pressbox.datasets.schedules import GAME_KEY, SIDES, latest_games
+from pressbox.datasets.schedules import GAME_KEY, SIDES, landed_games
 from pressbox.functions.values import finite_or_null
 from pressbox.operators.columns import drop_nulls
 from pressbox.operators.joins import look_up
@@ -61,5 +61,5 @@ def gold_dim_player(spark: SparkSession, landing: str, lake_root: str | None = N
 
 def gold_dim_game(spark: SparkSession, landing: str, lake_root: str | None = None) -> DataFrame:
     """Store and return ``gold/dim_game``, built from each game's newest delivery."""
-    games = dim_game(latest_games(read_landed(spark, landing, "schedules")))
+    games = dim_game(landed_games(spark, landing))
     return Lake.at(spark, lake_root).table("gold", "dim_game").publish(games)

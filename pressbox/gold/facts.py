@@ -6,9 +6,9 @@ Throughout, a null flag counts as false and a sum of nothing is 0.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressbox.datasets.pbp import DRIVE_TYPES, PLAY_KEY, SNAP_TYPES, latest_plays
+from pressbox.datasets.pbp import DRIVE_TYPES, PLAY_KEY, SNAP_TYPES, landed_plays
 from pressbox.datasets.rosters import PLAYER_KEY, latest_players
-from pressbox.datasets.schedules import GAME_KEY, game_results, latest_games, team_results
+from pressbox.datasets.schedules import GAME_KEY, game_results, landed_games, team_results
 from pressbox.functions.values import code, is_true, total
 from pressbox.operators.columns import drop_nulls
 from pressbox.operators.joins import look_up
@@ -17,6 +17,13 @@ from pressbox.sources.tables import Lake
 
 # What a player did in a play, and the column that names who did it.
 BALL_ROLES = {"passing": "passer_player_id", "rushing": "rusher_player_id", "receiving": "receiver_player_id"}
+# All that the facts read of a play.
+PLAY_COLUMNS = (
+    *PLAY_KEY,
+    *BALL_ROLES.values(),
+    *("posteam", "drive", "down", "yardline_100", "play_type", "yards_gained", "kick_result"),
+    *("complete_pass", "sack", "interception", "fumble_lost", "first_down", "touchdown"),
+)
 
 
 def fact_play(plays: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:
@@ -46,6 +53,11 @@ def fact_play(plays: DataFrame, games: DataFrame, players: DataFrame) -> DataFra
     )
 
 
+def store_fact_play(lake: Lake, fact: DataFrame) -> DataFrame:
+    """Store the play facts in key order. They fill their files without the shuffle that smaller tables get."""
+    return lake.table("gold", "fact_play").publish(fact.sortWithinPartitions(*PLAY_KEY), rebalance=False)
+
+
 def fact_drive(plays: DataFrame) -> DataFrame:
     """Each drive with the team and field position of its first play, its totals and how its last play ended it."""
     kicked = F.col("play_type") == "field_goal"
@@ -112,28 +124,24 @@ def fact_player_game(plays: DataFrame) -> DataFrame:
 
 def gold_fact_play(spark: SparkSession, landing: str, lake_root: str | None = None) -> DataFrame:
     """Store and return ``gold/fact_play``: every play with its game and ball carrier."""
-    fact = fact_play(
-        latest_plays(read_landed(spark, landing, "pbp")),
-        latest_games(read_landed(spark, landing, "schedules")),
-        latest_players(read_landed(spark, landing, "rosters")),
-    )
-    return Lake.at(spark, lake_root).table("gold", "fact_play").publish(fact)
+    players = latest_players(read_landed(spark, landing, "rosters"))
+    fact = fact_play(landed_plays(spark, landing), landed_games(spark, landing), players)
+    return store_fact_play(Lake.at(spark, lake_root), fact)
 
 
 def gold_fact_drive(spark: SparkSession, landing: str, lake_root: str | None = None) -> DataFrame:
     """Store and return ``gold/fact_drive``: where each drive began, how far it got and how it ended."""
-    fact = fact_drive(latest_plays(read_landed(spark, landing, "pbp")))
+    fact = fact_drive(landed_plays(spark, landing))
     return Lake.at(spark, lake_root).table("gold", "fact_drive").publish(fact)
 
 
 def gold_fact_team_game(spark: SparkSession, landing: str, lake_root: str | None = None) -> DataFrame:
     """Store and return ``gold/fact_team_game``: each team's box score in each finished game."""
-    plays = latest_plays(read_landed(spark, landing, "pbp"))
-    fact = fact_team_game(plays, game_results(read_landed(spark, landing, "schedules")))
+    fact = fact_team_game(landed_plays(spark, landing), game_results(landed_games(spark, landing)))
     return Lake.at(spark, lake_root).table("gold", "fact_team_game").publish(fact)
 
 
 def gold_fact_player_game(spark: SparkSession, landing: str, lake_root: str | None = None) -> DataFrame:
     """Store and return ``gold/fact_player_game``: each player's line in each game."""
-    fact = fact_player_game(latest_plays(read_landed(spark, landing, "pbp")))
+    fact = fact_player_game(landed_plays(spark, landing))
     return Lake.at(spark, lake_root).table("gold", "fact_player_game").publish(fact)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox.datasets.officials import clean_officials
-from pressbox.datasets.pbp import latest_plays
+from pressbox.datasets.pbp import landed_plays
 from pressbox.datasets.schedules import GAME_KEY
 from pressbox.functions.values import code, total
 from pressbox.operators.columns import drop_nulls
@@ -29,5 +29,5 @@ def referee_penalties(plays: DataFrame, officials: DataFrame) -> DataFrame:
 
 def referee_penalty_rates(spark: SparkSession, landing: str) -> DataFrame:
     """Compare each season's referees by the penalties called in their games."""
-    plays = latest_plays(read_landed(spark, landing, "pbp"))
+    plays = landed_plays(spark, landing)
     return referee_penalties(plays, read_landed(spark, landing, "officials"))

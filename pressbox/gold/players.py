@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pressbox.datasets.pbp import latest_plays
+from pressbox.datasets.pbp import landed_plays
 from pressbox.datasets.rosters import PLAYER_KEY, latest_players
 from pressbox.datasets.weekly_stats import weekly_points
 from pressbox.functions.values import total
@@ -45,7 +45,7 @@ def rolling_form(points: DataFrame, recent_weeks: int = 4) -> DataFrame:
 
 def season_yardage_leaders(spark: SparkSession, landing: str) -> DataFrame:
     """Each season's top ten in passing, rushing and receiving yards."""
-    return yardage_leaders(latest_plays(read_landed(spark, landing, "pbp")), read_landed(spark, landing, "rosters"))
+    return yardage_leaders(landed_plays(spark, landing), read_landed(spark, landing, "rosters"))
 
 
 def player_rolling_form(spark: SparkSession, landing: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox.datasets.prospects import clean_draft_picks
-from pressbox.datasets.schedules import TEAM_KEY, game_results, regular_season, team_results
+from pressbox.datasets.schedules import TEAM_KEY, game_results, landed_games, regular_season, team_results
 from pressbox.functions.values import total
 from pressbox.operators.columns import drop_nulls
 from pressbox.operators.joins import look_up
@@ -71,7 +71,7 @@ def draft_capital(picks: DataFrame, chart: DataFrame) -> DataFrame:
 
 def team_standings(spark: SparkSession, landing: str, lake_root: str | None = None) -> DataFrame:
     """Store and return the regular-season standings."""
-    records = team_records(regular_season(game_results(read_landed(spark, landing, "schedules"))))
+    records = team_records(regular_season(game_results(landed_games(spark, landing))))
     return Lake.at(spark, lake_root).table("gold", "standings").publish(with_season_rank(materialize(records)))
 
 

@@ -1,22 +1,15 @@
-"""Build the star schema, test it, and only then hand it to the warehouse that feeds the dashboards."""
+"""Test gold tables, and only then hand them to the warehouse that feeds the dashboards."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from pressbox.datasets.pbp import PLAY_KEY, latest_plays
-from pressbox.datasets.rosters import latest_players
-from pressbox.datasets.schedules import GAME_KEY, game_results, latest_games
 from pressbox.errors import FailedCheckError
-from pressbox.functions.values import any_null, total
-from pressbox.gold import dimensions, facts
-from pressbox.operators.columns import drop_nulls
-from pressbox.operators.joins import look_up
-from pressbox.runtime import concurrently, union_all
-from pressbox.sources.landing import read_landed
-from pressbox.sources.tables import BY_SEASON, UNPARTITIONED, Lake
+from pressbox.gold.star import STAR_SCHEMA, StarInputs, build_star_schema
+from pressbox.quality.expectations import Expectations, check_tables
+from pressbox.runtime import concurrently
+from pressbox.sources.tables import UNPARTITIONED, Lake
 
 TEST_RESULTS = "test_results"
 
@@ -41,84 +34,6 @@ class Warehouse:
         rows.write.format(self.format).options(**options).mode("overwrite").save()
 
 
-@dataclass(frozen=True)
-class Expectations:
-    """What a gold table must meet.
-
-    Attributes:
-        key: Columns that are unique together and never null. A breach stops the publication.
-        conditions: SQL conditions by name, which no row may make false. A breach stops it too.
-        parents: The dimensions that should know every key this table points to. The feeds are known
-            to name unknown games and players, so a breach is only a warning.
-    """
-
-    key: Sequence[str]
-    conditions: Mapping[str, str] = field(default_factory=dict)
-    parents: Sequence[str] = ()
-
-
-STAR_SCHEMA = {
-    "dim_player": Expectations(("player_id",), {"seasons_in_order": "first_season <= last_season"}),
-    "dim_game": Expectations(GAME_KEY, {"known_outcome": "outcome IN ('home', 'away', 'tie', 'unplayed')"}),
-    "fact_play": Expectations(PLAY_KEY, parents=("dim_game", "dim_player")),
-    "fact_drive": Expectations((*GAME_KEY, "drive"), {"has_plays": "plays > 0"}, ("dim_game",)),
-    "fact_team_game": Expectations((*GAME_KEY, "team"), {"two_teams": "team <> opponent"}, ("dim_game",)),
-    "fact_player_game": Expectations(
-        (*GAME_KEY, "player_id"), {"receptions_within_targets": "receptions <= targets"}, ("dim_game", "dim_player")
-    ),
-}
-
-
-def build_star_schema(lake: Lake, pbp: DataFrame, schedules: DataFrame, rosters: DataFrame) -> dict[str, DataFrame]:
-    """Store the dimensions and facts in the gold layer, side by side, and return them as read back.
-
-    Each fact scans and shuffles only its own few play columns, which is cheaper than staging their union.
-    """
-    plays, games = latest_plays(pbp), latest_games(schedules)
-    tables = {
-        "dim_player": dimensions.dim_player(rosters),
-        "dim_game": dimensions.dim_game(games),
-        "fact_play": facts.fact_play(plays, games, latest_players(rosters)),
-        "fact_drive": facts.fact_drive(plays),
-        "fact_team_game": facts.fact_team_game(plays, game_results(schedules)),
-        "fact_player_game": facts.fact_player_game(plays),
-    }
-
-    def store(name: str) -> DataFrame:
-        layout = BY_SEASON if "season" in tables[name].columns else UNPARTITIONED
-        return lake.table("gold", name, layout).publish(tables[name])
-
-    return dict(zip(tables, concurrently(lake.spark, store, tables)))
-
-
-def check_tables(tables: Mapping[str, DataFrame], expected: Mapping[str, Expectations]) -> DataFrame:
-    """One row per table and test: table_name, test_name, severity, failing_rows and passed."""
-    results = []
-    for name, rows in tables.items():
-        results.append(_labelled(name, "error", _own_failures(rows, expected[name])))
-        for parent in expected[name].parents:
-            key = expected[parent].key
-            pointers = drop_nulls(rows, *key).groupBy(*key).count()
-            dangling = look_up(pointers, tables[parent].select(*key), key, "anti")
-            results.append(_labelled(name, "warning", dangling.agg(total("count").alias(f"known_in_{parent}"))))
-    return union_all(results).withColumn("passed", F.col("failing_rows") == 0)
-
-
-def _own_failures(rows: DataFrame, expected: Expectations) -> DataFrame:
-    broken: dict[str, Column] = {name: ~F.expr(condition) for name, condition in expected.conditions.items()}
-    broken["key_not_null"] = any_null(expected.key)
-    by_key = rows.groupBy(*expected.key).agg(
-        (F.count("*") - 1).alias("key_unique"), *(F.count_if(fails).alias(name) for name, fails in broken.items())
-    )
-    return by_key.agg(*(total(name).alias(name) for name in ("key_unique", *broken)))
-
-
-def _labelled(table: str, severity: str, failures: DataFrame) -> DataFrame:
-    labels = failures.select(F.lit(table).alias("table_name"), F.lit(severity).alias("severity"), "*")
-    lines = labels.unpivot(["table_name", "severity"], None, "test_name", "failing_rows")
-    return lines.select("table_name", "test_name", "severity", "failing_rows")
-
-
 def publish_tables(
     lake: Lake, tables: Mapping[str, DataFrame], expected: Mapping[str, Expectations], warehouse: Warehouse
 ) -> DataFrame:
@@ -146,5 +61,4 @@ def gold_warehouse_publish(
     """
     lake = Lake.at(spark, lake_root)
     warehouse = warehouse or Warehouse("parquet", {"path": lake.path("warehouse", "{table}")})
-    tables = build_star_schema(lake, *(read_landed(spark, landing, name) for name in ("pbp", "schedules", "rosters")))
-    return publish_tables(lake, tables, STAR_SCHEMA, warehouse)
+    return publish_tables(lake, build_star_schema(lake, StarInputs.landed(spark, landing)), STAR_SCHEMA, warehouse)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressbox.datasets.schedules import GAME_KEY, SIDES, latest_games
+from pressbox.datasets.schedules import GAME_KEY, SIDES, landed_games
 from pressbox.functions.values import code
 from pressbox.operators.columns import drop_nulls
 from pressbox.operators.dedup import drop_replays
@@ -77,7 +77,7 @@ def player_id_standardize(spark: SparkSession, landing: str, lake_root: str | No
 
 def team_code_standardize(spark: SparkSession, landing: str, lake_root: str | None = None) -> DataFrame:
     """Give the games current team codes, store the seasons that pass and report on every game."""
-    games = latest_games(read_landed(spark, landing, "schedules")).select(*GAME_KEY, *SIDES)
+    games = landed_games(spark, landing).select(*GAME_KEY, *SIDES)
     mapped = with_current_teams(games, read_extract(spark, landing, "team_aliases"))
     table = Lake.at(spark, lake_root).table("silver", "game_teams_standardized")
     return publish_mapped_seasons(table, mapped, F.col("unmapped_sides") / len(SIDES))

@@ -9,12 +9,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressbox.datasets.schedules import game_results, team_results
+from pressbox.datasets.schedules import game_results, landed_games, team_results
 from pressbox.operators.columns import drop_nulls
 from pressbox.operators.joins import look_up
 from pressbox.operators.kernels import TASK_ROWS
 from pressbox.runtime import literal_frame, union_all
-from pressbox.sources.landing import read_landed
 from pressbox.sources.scratch import materialize
 
 START_RATING = 1500.0
@@ -86,4 +85,4 @@ def _play_in_task(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def team_elo_ratings(spark: SparkSession, landing: str) -> DataFrame:
     """Every team's Elo rating through all weeks of all seasons."""
-    return elo_history(game_results(read_landed(spark, landing, "schedules")))
+    return elo_history(game_results(landed_games(spark, landing)))

@@ -4,18 +4,19 @@ Drives are read as walks between those states. A play that ends its drive is wor
 scored, any other play is worth the state that follows it, and a state is worth the mean of its plays.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressbox.datasets.pbp import DRIVE_TYPES, latest_plays
+from pressbox.datasets.pbp import DRIVE_TYPES, landed_plays, play_slice
 from pressbox.datasets.schedules import GAME_KEY
 from pressbox.operators.columns import drop_nulls
 from pressbox.operators.joins import look_up
 from pressbox.operators.kernels import TASK_ROWS, absorbed_rewards
 from pressbox.operators.windows import SlicedWindow
-from pressbox.sources.landing import read_landed
 from pressbox.sources.scratch import materialize
 
 STATE = ["down", "ydstogo", "yardline_100"]
@@ -26,27 +27,28 @@ FIELD_GOAL_POINTS = 3
 MAX_UNFINISHED = 1e-9
 
 
-def drive_moves(plays: DataFrame) -> DataFrame:
-    """How many plays led from each state to each next state, or to none, and the points that those scored."""
+def drive_moves(plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """How many plays led from each state to each next state, or to none, and the points that those scored.
+
+    Plays that differ in a column of ``by`` are counted apart.
+    """
     used = drop_nulls(plays, "drive", *STATE).where(F.col("play_type").isin(*DRIVE_TYPES))
     made_kick = (F.col("play_type") == "field_goal") & (F.col("kick_result") == "made")
     points = F.when(F.col("touchdown"), TOUCHDOWN_POINTS).when(made_kick, FIELD_GOAL_POINTS).otherwise(0)
     drive = SlicedWindow((*GAME_KEY, "drive"), ["play_id"])
-    # Play ids are distinct ints, so this leaves at most 65,536 plays in a slice and as many slices in a drive.
-    sliced = drive.cut(used.withColumn("points", points), by=F.shiftright("play_id", 16))
-    linked = drive.lead(sliced, F.struct(*STATE), "next")
-    moves = linked.groupBy(*STATE, *(F.col("next")[name].alias(alias) for name, alias in zip(STATE, NEXT_STATE)))
+    linked = drive.lead(drive.cut(used.withColumn("points", points), by=play_slice()), F.struct(*STATE), "next")
+    moves = linked.groupBy(*by, *STATE, *(F.col("next")[name].alias(alias) for name, alias in zip(STATE, NEXT_STATE)))
     final_points = F.when(F.isnull("next"), F.col("points")).otherwise(0)
     return moves.agg(F.count("*").alias("plays"), F.sum(final_points).alias("points"))
 
 
-def expected_points(plays: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
-    """Each state's number of plays and expected points.
+def expected_points(moves: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Each state's number of plays and expected points, from the ``drive_moves``.
 
-    The plays are read once, into counts of moves between states. If there are at most ``task_rows``
-    distinct moves, one task follows them to their ends; otherwise each step is a join.
+    If there are at most ``task_rows`` distinct moves, one task follows them to their ends; otherwise
+    each step is a join.
     """
-    moves = materialize(drive_moves(plays))
+    moves = materialize(moves)
     return _follow_in_task(moves) if moves.count() <= task_rows else _follow_with_joins(moves)
 
 
@@ -80,4 +82,4 @@ def _follow_with_joins(moves: DataFrame) -> DataFrame:
 
 def drive_expected_points(spark: SparkSession, landing: str) -> DataFrame:
     """The expected points of every state that occurs in the plays of any season."""
-    return expected_points(latest_plays(read_landed(spark, landing, "pbp")))
+    return expected_points(drive_moves(landed_plays(spark, landing)))

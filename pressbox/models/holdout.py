@@ -1,25 +1,29 @@
 """Train on the earlier seasons, save the model, and score the latest season with the saved copy."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from pressbox.runtime import literal_frame
 from pressbox.sources.scratch import materialize
-from pressbox.sources.tables import BY_SEASON, UNPARTITIONED, Lake
+from pressbox.sources.tables import UNPARTITIONED, Lake
 
 log = logging.getLogger(__name__)
 
 # Just enough of a penalty to keep the fit finite when features are redundant or separate the classes.
 REGULARIZATION = 1e-4
-METRICS_SCHEMA = "season int, training_rows bigint, held_out_rows bigint, mean_squared_error double, baseline_error double"
+METRICS_SCHEMA = (
+    "season int, training_rows bigint, held_out_rows bigint, mean_squared_error double, baseline_error double"
+)
+
+Fitted = LogisticRegressionModel | LinearRegressionModel
 
 
 @dataclass(frozen=True)
@@ -44,39 +48,64 @@ class SeasonModel:
 
     def score_latest_season(self, lake: Lake, examples: DataFrame) -> DataFrame:
         """The latest season's examples with a prediction that was learned from the other seasons only."""
-        examples = materialize(examples, BY_SEASON)
-        label = F.col(self.label).cast("double")
-        seasons = sorted(examples.groupBy("season").agg(F.count("*"), F.sum(label)).collect())
+        cases = materialize(self._count_cases(examples))
+        weight, label = F.col("weight"), F.col("label")
+        seasons = sorted(cases.groupBy("season").agg(F.sum(weight), F.sum(weight * label)).collect())
         if not seasons:
             return examples.withColumn(self.output, self.untrained)
-        *earlier, (latest, _, _) = seasons
-        held_out = examples.where(F.col("season") == latest)
+        *earlier, (latest, held_out_rows, _) = seasons
+        scored, held_out = (rows.where(F.col("season") == latest) for rows in (examples, cases))
         if earlier:
-            scored = self._train_and_score(lake, examples.where(F.col("season") < latest), held_out)
+            is_flag = isinstance(examples.schema[self.label].dataType, BooleanType)
+            model = self._train(lake, cases.where(F.col("season") < latest), is_flag)
+            scored, held_out = self.score(model, scored), self._predict(model, held_out, self._inputs.keys())
         else:
-            scored = held_out.withColumn(self.output, self.untrained)
+            scored = scored.withColumn(self.output, self.untrained)
 
         training_rows = sum(rows for _, rows, _ in earlier)
         training_mean = sum(labels for _, _, labels in earlier) / training_rows if earlier else None
-        errors = (F.avg((guess - label) ** 2) for guess in (F.col(self.output), F.lit(training_mean)))
-        self._report(lake, (latest, training_rows, *scored.agg(F.count("*"), *errors).first()))
+        guesses = F.col(self.output), F.lit(training_mean)
+        errors = held_out.agg(*(F.sum(weight * (guess - label) ** 2) / held_out_rows for guess in guesses)).first()
+        self._report(lake, (latest, training_rows, held_out_rows, *errors))
         return scored
 
-    def _train_and_score(self, lake: Lake, training: DataFrame, held_out: DataFrame) -> DataFrame:
-        if isinstance(training.schema[self.label].dataType, BooleanType):
-            learner = LogisticRegression(family="binomial", regParam=REGULARIZATION, tol=1e-4)
-            prediction = vector_to_array(F.col("probability"))[1]
-        else:
-            learner = LinearRegression(solver="normal", regParam=REGULARIZATION)
-            prediction = F.col("prediction")
-        features = array_to_vector(F.array(*(feature.cast("double") for feature in self.features)))
-        target = F.col(self.label) if self.target is None else self.target
-        fitted = learner.fit(training.select(features.alias("features"), target.cast("double").alias("label")))
+    def score(self, model: Fitted, examples: DataFrame) -> DataFrame:
+        """Add a saved model's prediction to any examples, such as those of a season under way."""
+        return self._predict(model, examples, self._inputs.values())
+
+    @property
+    def _inputs(self) -> dict[str, Column]:
+        return {f"input_{index}": feature.cast("double") for index, feature in enumerate(self.features)}
+
+    def _count_cases(self, examples: DataFrame) -> DataFrame:
+        """The examples of a season that look the same to the model, as one row with their number as ``weight``.
+
+        The fit is the same as on all examples. With features of few values, the rows that the solver
+        caches and passes over again and again no longer grow with the data.
+        """
+        label = F.col(self.label).cast("double")
+        target = label if self.target is None else self.target
+        seen = {**self._inputs, "label": label, "target": target, self.output: self.untrained}
+        described = examples.select("season", *(column.alias(name) for name, column in seen.items()))
+        return described.groupBy(described.columns).agg(F.count("*").alias("weight"))
 
+    def _train(self, lake: Lake, cases: DataFrame, is_flag: bool) -> Fitted:
+        common = {"labelCol": "target", "weightCol": "weight", "regParam": REGULARIZATION}
+        if is_flag:
+            learner = LogisticRegression(family="binomial", tol=1e-4, **common)
+        else:
+            learner = LinearRegression(solver="normal", **common)
+        fitted = learner.fit(_with_features(cases, self._inputs.keys()))
         path = lake.path("models", self.name)
         fitted.write().overwrite().save(path)
-        scored = type(fitted).load(path).transform(held_out.withColumn("features", features))
-        return scored.select(*held_out.columns, prediction.alias(self.output))
+        return type(fitted).load(path)
+
+    def _predict(self, model: Fitted, rows: DataFrame, inputs: Iterable[Column | str]) -> DataFrame:
+        is_flag = isinstance(model, LogisticRegressionModel)
+        prediction = vector_to_array(F.col("probability"))[1] if is_flag else F.col("prediction")
+        return model.transform(_with_features(rows, inputs)).select(
+            *rows.drop(self.output).columns, prediction.alias(self.output)
+        )
 
     def _report(self, lake: Lake, metrics: tuple) -> None:
         log.info(
@@ -86,3 +115,7 @@ class SeasonModel:
         )
         line = literal_frame(lake.spark, [metrics], METRICS_SCHEMA)
         lake.table("metrics", self.name, UNPARTITIONED).write(line, "append", loaded_at="trained_at")
+
+
+def _with_features(rows: DataFrame, inputs: Iterable[Column | str]) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*inputs)))

@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressbox.datasets.pbp import PLAY_KEY, SNAP_TYPES, latest_plays
-from pressbox.datasets.schedules import GAME_KEY, game_results, team_results
+from pressbox.datasets.pbp import PLAY_KEY, SNAP_TYPES, landed_plays
+from pressbox.datasets.schedules import GAME_KEY, game_results, landed_games, team_results
 from pressbox.functions.values import clip, code
 from pressbox.models.holdout import SeasonModel
 from pressbox.operators.columns import drop_nulls
 from pressbox.operators.joins import look_up
-from pressbox.sources.landing import read_landed
 from pressbox.sources.tables import Lake
 
 GAME_SECONDS = 3600
@@ -24,7 +23,13 @@ SITUATION = {
 
 
 def _situation() -> list[Column]:
-    return [clip(F.col(name), low, high) for name, (low, high) in SITUATION.items()]
+    """The situation as the models see it, coarse enough for many plays to share one.
+
+    The field is measured in fives of yards. The clock moves in steps that shrink from two minutes at
+    kickoff to a second at the end.
+    """
+    down, distance, yardline, lead, seconds = (clip(F.col(name), *limits) for name, limits in SITUATION.items())
+    return [down, distance, F.ceil(yardline / 5) * 5, lead, F.rint(F.sqrt(seconds)) ** 2]
 
 
 def win_examples(plays: DataFrame, results: DataFrame) -> DataFrame:
@@ -62,14 +67,13 @@ def pass_model() -> SeasonModel:
 
 def win_probability_model(spark: SparkSession, landing: str, lake_root: str | None = None) -> DataFrame:
     """Learn win probability from the earlier seasons, and return it for the plays of the latest."""
-    plays = latest_plays(read_landed(spark, landing, "pbp"))
-    examples = win_examples(plays, game_results(read_landed(spark, landing, "schedules")))
+    examples = win_examples(landed_plays(spark, landing), game_results(landed_games(spark, landing)))
     scored = win_model().score_latest_season(Lake.at(spark, lake_root), examples)
     return scored.select(*PLAY_KEY, "won", "win_probability")
 
 
 def pass_probability_model(spark: SparkSession, landing: str, lake_root: str | None = None) -> DataFrame:
     """Learn pass probability from the earlier seasons, and return it for the plays of the latest."""
-    examples = pass_examples(latest_plays(read_landed(spark, landing, "pbp")))
+    examples = pass_examples(landed_plays(spark, landing))
     scored = pass_model().score_latest_season(Lake.at(spark, lake_root), examples)
     return scored.select(*PLAY_KEY, "is_pass", "pass_probability")

@@ -10,10 +10,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressbox.datasets.schedules import TEAM_KEY, game_results, team_results
+from pressbox.datasets.schedules import TEAM_KEY, game_results, landed_games, team_results
 from pressbox.operators.joins import look_up
 from pressbox.operators.kernels import TASK_ROWS, conjugate_gradient
-from pressbox.sources.landing import read_landed
 from pressbox.sources.scratch import materialize
 
 PRIOR_GAMES = 2
@@ -75,4 +74,4 @@ def _solve_with_joins(pairs: DataFrame) -> DataFrame:
 
 def team_strength_ratings(spark: SparkSession, landing: str) -> DataFrame:
     """Rate each season's teams by how many points they are better than an average opponent."""
-    return strength_ratings(game_results(read_landed(spark, landing, "schedules")))
+    return strength_ratings(game_results(landed_games(spark, landing)))

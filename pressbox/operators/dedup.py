@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from pressbox.functions.values import count_filled, named
 from pressbox.operators.columns import present
+from pressbox.operators.joins import look_up
 
 RECORD_ID = "record_id"
+# The most key hashes that are broadcast. Their hash table takes under 100 MB, however long the keys are.
+BROADCAST_HASHES = 1_000_000
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -21,6 +24,21 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) ->
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def upsert(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[Column], few: int = BROADCAST_HASHES
+) -> DataFrame:
+    """Each key's first row among the changes and the stored rows, which hold no key twice.
+
+    If there are at most ``few`` changes, the hashes of their keys are broadcast, and the stored rows that
+    they do not touch pass through without a shuffle. A hash that collides only costs a row that shortcut.
+    """
+    if changes.count() > few:
+        return keep_first(stored.unionByName(changes), key, order)
+    changed = F.broadcast(changes.select(F.xxhash64(*key).alias("_changed")).distinct())
+    touched, untouched = (stored.join(changed, F.xxhash64(*key) == F.col("_changed"), how) for how in ("semi", "anti"))
+    return untouched.unionByName(keep_first(touched.unionByName(changes), key, order))
+
+
 def latest_first(rows: DataFrame) -> Column:
     """The order from the newest delivery to the oldest.
 
@@ -45,3 +63,9 @@ def keep_most_complete(rows: DataFrame, key: Sequence[str], scored: Iterable[str
 def drop_replays(rows: DataFrame) -> DataFrame:
     """One copy of each delivery. Rows that share a ``record_id`` are copies, so only that is compared."""
     return keep_latest(rows, [RECORD_ID])
+
+
+def with_repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is not null and occurs more than once. Only the keys are read to find those."""
+    repeated = rows.groupBy(*key).count().where(F.col("count") > 1)
+    return look_up(rows, repeated.drop("count"), key, "semi")

@@ -10,7 +10,7 @@ from pressbox.errors import MissingColumnsError
 from pressbox.functions.values import to_int
 from pressbox.operators.columns import require_columns
 from pressbox.operators.gates import Check, min_rows, no_nulls
-from pressbox.plans.loads import LoadReport, SeasonLoad, judge_seasons, write_passing
+from pressbox.plans.loads import JudgedRows, LoadReport, SeasonLoad, judge_seasons, write_passing
 from pressbox.runtime import concurrently, union_all
 from pressbox.sources.landing import RAW_TEXT, SOURCE_FILE
 from pressbox.sources.scratch import materialize
@@ -50,9 +50,8 @@ def ingest_bronze(
     """
     requested = None if seasons is None else season_list(seasons)
     rows = select_seasons(dataset.require_table(extract), requested)
-    table = bronze_table(lake, dataset, partition_by)
-    loads = _load(table, dataset, rows.withColumn(WRONG_SEASON, F.isnull("season")), requested)
-    return LoadReport.logged(table, loads)
+    judged = _judge(dataset, rows.withColumn(WRONG_SEASON, F.isnull("season")), requested)
+    return write_passing(bronze_table(lake, dataset, partition_by), [judged])
 
 
 def ingest_each_season(
@@ -71,11 +70,12 @@ def ingest_each_season(
     """
     requested = season_list(seasons)
     extracts = dict(zip(requested, map(dataset.require_table, concurrently(lake.spark, loader, requested))))
-    table = bronze_table(lake, dataset, partition_by)
-    loads = []
-    for alike in group_by_schema(extracts):
-        loads += _load(table, dataset, union_all(_as_season(extracts[one], one) for one in alike), alike)
-    return LoadReport.logged(table, loads)
+
+    def judge(alike: list[int]) -> JudgedRows:
+        return _judge(dataset, union_all(_as_season(extracts[season], season) for season in alike), alike)
+
+    groups = concurrently(lake.spark, judge, group_by_schema(extracts))
+    return write_passing(bronze_table(lake, dataset, partition_by), groups)
 
 
 def ingest_landed(lake: Lake, dataset: Dataset, landing: str, seasons: Seasons | None = None) -> LoadReport:
@@ -116,13 +116,13 @@ def _as_season(extract: DataFrame, season: int) -> DataFrame:
     return extract.withColumns({"season": F.lit(season), WRONG_SEASON: foreign})
 
 
-def _load(table: Table, dataset: Dataset, rows: DataFrame, seasons: list[int] | None) -> list[SeasonLoad]:
+def _judge(dataset: Dataset, rows: DataFrame, seasons: list[int] | None) -> JudgedRows:
     try:
         require_columns(rows, dataset.required_keys, dataset.name)
     except MissingColumnsError as error:
         refused = (seasons_in(rows) or [None]) if seasons is None else seasons
-        return [SeasonLoad(season, "missing_columns", 0, str(error), len(error.columns)) for season in refused]
-    checks = [*bronze_checks(dataset), Check("season", "wrong_season", F.col(WRONG_SEASON))]
-    loads = judge_seasons(rows, checks, seasons or ())
-    write_passing(table, rows.drop(WRONG_SEASON), loads)
-    return loads
+        loads = [SeasonLoad(season, "missing_columns", 0, str(error), len(error.columns)) for season in refused]
+    else:
+        checks = [*bronze_checks(dataset), Check("season", "wrong_season", F.col(WRONG_SEASON))]
+        loads = judge_seasons(rows, checks, seasons or ())
+    return JudgedRows(rows.drop(WRONG_SEASON), loads)

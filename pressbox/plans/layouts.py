@@ -18,7 +18,9 @@ log = logging.getLogger(__name__)
 WRITE_MODES = ("append", "overwrite", "ignore", "error")
 
 
-def publish_plays(lake: Lake, name: str, pbp: DataFrame, partition_by: Sequence[str], loaded_at: str | None) -> DataFrame:
+def publish_plays(
+    lake: Lake, name: str, pbp: DataFrame, partition_by: Sequence[str], loaded_at: str | None
+) -> DataFrame:
     """Store each play's newest version in silver under the given partition columns, and read it back.
 
     ``loaded_at`` names the column for the load time; None leaves it out.

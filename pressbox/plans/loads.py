@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from pressbox.errors import FailedCheckError
 from pressbox.operators.gates import Check, gate_report
+from pressbox.runtime import concurrently, union_all
 from pressbox.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -49,6 +49,18 @@ class SeasonLoad:
         return f"season {self.season} written, {self.rows} rows{skipped}"
 
 
+@dataclass(frozen=True)
+class JudgedRows:
+    """The rows of some seasons that have the same columns, and the verdict on each of those seasons."""
+
+    rows: DataFrame
+    loads: Sequence[SeasonLoad]
+
+    @property
+    def passing(self) -> list[int]:
+        return [load.season for load in self.loads if load.published]
+
+
 @dataclass(frozen=True)
 class LoadReport:
     """The outcome of one job on one table, season by season."""
@@ -56,14 +68,6 @@ class LoadReport:
     path: str
     loads: tuple[SeasonLoad, ...]
 
-    @classmethod
-    def logged(cls, table: Table, loads: Sequence[SeasonLoad]) -> "LoadReport":
-        """Build the report and write each line of it to the log."""
-        report = cls(table.path, tuple(sorted(loads, key=lambda load: load.season or 0)))
-        for load in report.loads:
-            log.log(logging.INFO if load.published else logging.WARNING, "%s: %s", table.path, load)
-        return report
-
     @property
     def published_seasons(self) -> list[int]:
         return [load.season for load in self.loads if load.published]
@@ -95,7 +99,17 @@ def _verdict(season: int | None, lines: Sequence[Row]) -> SeasonLoad:
     return SeasonLoad(season, PUBLISHED, lines[0].row_count, skipped_checks=skipped)
 
 
-def write_passing(table: Table, rows: DataFrame, loads: Sequence[SeasonLoad], loaded_at: str | None = None) -> None:
-    """Replace the seasons that passed. If none did, the table is not touched."""
-    if passing := [load.season for load in loads if load.published]:
-        table.replace_seasons(rows, passing, loaded_at)
+def write_passing(table: Table, groups: Sequence[JudgedRows], loaded_at: str | None = None) -> LoadReport:
+    """Replace the seasons that passed, and log and return the report on all. If none passed, nothing is written.
+
+    Each group keeps its own columns, unless the table has no season folders and must be written whole.
+    """
+    passing = [(group.rows, group.passing) for group in groups if group.passing]
+    if passing and not table.is_seasonal:
+        passing = [(union_all(rows for rows, _ in passing), [one for _, seasons in passing for one in seasons])]
+    concurrently(table.spark, lambda part: table.replace_seasons(*part, loaded_at), passing)
+
+    loads = sorted((load for group in groups for load in group.loads), key=lambda load: load.season or 0)
+    for load in loads:
+        log.log(logging.INFO if load.published else logging.WARNING, "%s: %s", table.path, load)
+    return LoadReport(table.path, tuple(loads))

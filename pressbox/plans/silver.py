@@ -10,7 +10,8 @@ from pressbox.datasets.spec import Dataset
 from pressbox.operators.columns import BAD_CAST, require_columns
 from pressbox.operators.gates import Check, max_null_rate, min_rows
 from pressbox.plans.bronze import bronze_table
-from pressbox.plans.loads import LoadReport, judge_seasons, write_passing
+from pressbox.plans.loads import JudgedRows, LoadReport, judge_seasons, write_passing
+from pressbox.runtime import concurrently
 from pressbox.sources.seasons import Seasons, select_seasons
 from pressbox.sources.tables import BY_SEASON, LOADED_AT, Lake, Table
 
@@ -50,14 +51,13 @@ def clean_silver(
         MissingSeasonError: If bronze lacks a requested season.
         MissingColumnsError: If a season lacks a required key. Nothing is written in either case.
     """
-    bronze, silver = bronze_table(lake, dataset), silver_table(lake, dataset, partition_by)
-    groups = bronze.read_by_schema(bronze.seasons() if seasons is None else seasons)
-    for _, rows in groups:
+
+    def judge(alike: list[int], rows: DataFrame) -> JudgedRows:
         require_columns(rows, dataset.required_keys, dataset.name)
-    loads = []
-    for alike, rows in groups:
         cleaned = rows.transform(dataset.transform)
-        judged = judge_seasons(cleaned, silver_checks(dataset, cleaned), alike)
-        write_passing(silver, cleaned.drop(BAD_CAST), judged, loaded_at)
-        loads += judged
-    return LoadReport.logged(silver, loads)
+        return JudgedRows(cleaned.drop(BAD_CAST), judge_seasons(cleaned, silver_checks(dataset, cleaned), alike))
+
+    bronze = bronze_table(lake, dataset)
+    stored = bronze.read_by_schema(bronze.seasons() if seasons is None else seasons)
+    groups = concurrently(lake.spark, lambda group: judge(*group), stored)
+    return write_passing(silver_table(lake, dataset, partition_by), groups, loaded_at)

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pressbox.datasets.pbp import PLAY_KEY, PLAYER_ROLES, latest_plays
+from pressbox.datasets.pbp import PLAYER_ROLES, PLAY_KEY, SCORES, landed_plays, play_slice
 from pressbox.datasets.rosters import CODES, NAMES, PLAYER_KEY, normalized_rosters, with_completeness
-from pressbox.datasets.schedules import GAME_KEY, latest_games
-from pressbox.functions.values import any_null, fingerprint, to_int, total
+from pressbox.datasets.schedules import GAME_KEY, landed_games
+from pressbox.functions.values import any_null, fingerprint, names_where, to_int, total
 from pressbox.operators.columns import convert, drop_nulls
+from pressbox.operators.dedup import with_repeated_keys
 from pressbox.operators.joins import look_up
 from pressbox.operators.windows import SlicedWindow
 from pressbox.quality.per_dataset import report_on
@@ -20,6 +21,7 @@ from pressbox.sources.landing import read_landed
 def duplicate_plays(pbp: DataFrame) -> DataFrame:
     """The plays with several rows, and in how many deliveries, raw ids and versions of content they came.
 
+    Most plays come once, so a count of the keys alone picks out the others before anything is compared.
     Content is compared by fingerprint, so that the long descriptions never enter a shuffle.
     """
     content = [name for name in pbp.columns if name not in (*PLAY_KEY, "record_id", "received_at")]
@@ -30,14 +32,14 @@ def duplicate_plays(pbp: DataFrame) -> DataFrame:
         "record_id",
         fingerprint(content).alias("content"),
     )
-    plays = drop_nulls(rows, "game_id", "play_id").groupBy(*PLAY_KEY)
+    plays = with_repeated_keys(drop_nulls(rows, "game_id", "play_id"), PLAY_KEY).groupBy(*PLAY_KEY)
     counted = plays.agg(
         F.count("*").alias("copies"),
         F.count_distinct("record_id").alias("deliveries"),
         F.count_distinct("raw_play_id").alias("raw_play_ids"),
         F.count_distinct("content").alias("versions"),
     )
-    return counted.where(F.col("copies") > 1).withColumn("conflicting", F.col("versions") > 1)
+    return counted.withColumn("conflicting", F.col("versions") > 1)
 
 
 def rank_roster_rows(rosters: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ def _unknown(issue: str, mentions: DataFrame, known: DataFrame, id_column: str)
 
 def compare_final_scores(plays: DataFrame, games: DataFrame) -> DataFrame:
     """Each finished game's score beside the score after its last play, with a verdict."""
-    scored_plays = drop_nulls(plays, "total_home_score", "total_away_score")
+    scored_plays = drop_nulls(plays, *SCORES)
     last_plays = scored_plays.groupBy(*GAME_KEY).agg(
         F.max("play_id").alias("last_play_id"),
         F.max_by("total_home_score", "play_id").alias("feed_home_score"),
@@ -107,6 +109,23 @@ def compare_final_scores(plays: DataFrame, games: DataFrame) -> DataFrame:
     return finished.join(last_plays, list(GAME_KEY), "left").withColumn("verdict", verdict)
 
 
+def backward_plays(plays: DataFrame) -> DataFrame:
+    """The plays at which a game runs backward against the play before, with the ways in which it does."""
+    shown = ("play_id", "qtr", "game_seconds_remaining", *SCORES)
+    game = SlicedWindow(GAME_KEY, ["play_id"])
+    compared = game.lag(game.cut(plays.select(*GAME_KEY, *shown), by=play_slice()), F.struct(*shown), "before")
+
+    def fell(name: str) -> Column:
+        return F.col(name) < F.col("before")[name]
+
+    # Overtime winds the clock up again, so it is compared only within a quarter.
+    clock_rose = F.expr("qtr = before.qtr AND game_seconds_remaining > before.game_seconds_remaining")
+    home_fell, away_fell = map(fell, SCORES)
+    issues = names_where({"quarter_fell": fell("qtr"), "clock_rose": clock_rose, "score_fell": home_fell | away_fell})
+    listed = compared.select(*PLAY_KEY, F.col("before.play_id").alias("previous_play_id"), issues.alias("issues"))
+    return listed.where(F.col("issues") != "")
+
+
 def duplicate_key_audit(spark: SparkSession, landing: str) -> DataFrame:
     """The plays that deduplication would collapse, telling harmless replays from conflicting versions."""
     return duplicate_plays(read_landed(spark, landing, "pbp"))
@@ -131,5 +150,9 @@ def reference_integrity_audit(spark: SparkSession, landing: str) -> DataFrame:
 
 def final_score_reconciliation(spark: SparkSession, landing: str) -> DataFrame:
     """Check each game's final score against its play feed, which exposes feeds that ended early."""
-    plays = latest_plays(read_landed(spark, landing, "pbp"))
-    return compare_final_scores(plays, latest_games(read_landed(spark, landing, "schedules")))
+    return compare_final_scores(landed_plays(spark, landing), landed_games(spark, landing))
+
+
+def play_sequence_audit(spark: SparkSession, landing: str) -> DataFrame:
+    """Plays that lower the quarter or a score or turn the clock back, which points to a misfiled play."""
+    return backward_plays(landed_plays(spark, landing))

@@ -1,7 +1,8 @@
 """Small helpers for working with a caller's Spark session."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
@@ -22,11 +23,30 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
 
     Results come in the order of ``items``. The threads inherit the caller's job group and tags.
     """
+    items = list(items)
+    if len(items) == 1:
+        return [work(items[0])]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in running]
 
 
+@contextmanager
+def session_settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block, and then leave them as they were."""
+    before = {key: spark.conf.get(key, None) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few report lines as a DataFrame. Going through Arrow spares the Python workers."""
     fields = StructType.fromDDL(schema)

@@ -57,6 +57,11 @@ class Table:
             compression="snappy",
         )
 
+    @property
+    def is_seasonal(self) -> bool:
+        """Whether each season has a folder of its own, and so can be replaced alone."""
+        return tuple(self.partition_by[:1]) == BY_SEASON
+
     def replace_seasons(self, rows: DataFrame, seasons: Sequence[int], loaded_at: str | None = None) -> None:
         """Replace the given seasons, whole, by their rows. A layout not led by ``season`` is rebuilt.
 
@@ -67,7 +72,7 @@ class Table:
         layout = tuple(self.partition_by)
         if layout == BY_SEASON:
             self.write(rows, loaded_at=loaded_at)
-        elif layout[:1] == BY_SEASON:
+        elif self.is_seasonal:
             for season in seasons:
                 of_season = rows.where(F.col("season") == season).drop("season")
                 folder = Table(self.spark, self.season_path(season), layout[1:])
@@ -75,9 +80,9 @@ class Table:
         else:
             self.write(rows, "rebuild", loaded_at=loaded_at, rebalance=bool(layout))
 
-    def publish(self, rows: DataFrame) -> DataFrame:
-        """Store a derived table in well-sized files and return it as read back."""
-        self.write(rows, rebalance=True)
+    def publish(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+        """Store a derived table, by default in well-sized files, and return it as read back."""
+        self.write(rows, rebalance=rebalance)
         return self.read(rows.schema)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
@@ -101,6 +106,10 @@ class Table:
         """The folder of one season."""
         return f"{self.path}/season={season}"
 
+    def season_bytes(self, season: int) -> int:
+        """The size of one season's files; 0 if it is not stored."""
+        return files.size_in_bytes(self.spark, self.season_path(season))
+
     def read_seasons(self, seasons: Seasons) -> DataFrame:
         """One season or several, with the ``season`` column. Other seasons' files are not even listed."""
         return union_all(rows for _, rows in self.read_by_schema(seasons))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pressbox.datasets.pbp import PBP, PLAY_KEY, PLAY_TEAMS, typed_plays
+from pressbox.datasets.pbp import PBP, PLAY_KEY, PLAY_TEAMS, SCORES, typed_plays
 from pressbox.datasets.schedules import GAME_KEY
 from pressbox.functions.values import any_null, code
 from pressbox.operators.columns import convert, drop_nulls
@@ -18,7 +18,6 @@ from pressbox.streaming.replay import ReplayedFeed, replay
 FEED_HEALTH = "pbp_feed_health"
 SCOREBOARD = "scoreboard"
 LATE_AFTER_MINUTES = 10
-SCORES = ("total_home_score", "total_away_score")
 BOARD = ("qtr", "game_seconds_remaining", "posteam", *SCORES)
 
 

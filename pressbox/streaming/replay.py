@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pressbox.runtime import session_settings
 from pressbox.sources import files
 from pressbox.sources.landing import read_extract
 from pressbox.sources.scratch import temporary_folder
@@ -15,6 +16,7 @@ from pressbox.streaming.feeds import FILES_PER_BATCH, read_feed
 # The deliveries that arrive before each run of the job. The job stops and restarts between runs.
 RUNS = ((0, 1), (2,))
 DELIVERIES = sum(map(len, RUNS))
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class ReplayedFeed:
@@ -32,8 +34,8 @@ class ReplayedFeed:
         dealt.write.parquet(self._waiting, partitionBy="delivery")
         files.make_folder(spark, self._arrived)
 
-        file_count = len(files.list_names(spark, f"{self._waiting}/delivery=*", "part-"))
-        files_per_batch = min(max(math.ceil(file_count / DELIVERIES), 1), FILES_PER_BATCH)
+        self.file_count = len(files.list_names(spark, f"{self._waiting}/delivery=*", "part-"))
+        files_per_batch = min(max(math.ceil(self.file_count / DELIVERIES), 1), FILES_PER_BATCH)
         self.stream = read_feed(spark, folder, name, files_per_batch).select(*columns)
 
     def deliver(self, delivery: int) -> None:
@@ -44,9 +46,17 @@ class ReplayedFeed:
 
 
 def replay(start_job: Callable[[], StreamingQuery], *feeds: ReplayedFeed) -> None:
-    """Run a job over all of the feeds' deliveries, stopping it once on the way."""
+    """Run a job over all of the feeds' deliveries, stopping it once on the way.
+
+    Spark never merges the partitions of a stream's state, and each costs files in every batch. The job
+    therefore gets no more partitions than the feeds have files.
+    """
+    spark = feeds[0].stream.sparkSession
+    partitions = min(max(sum(feed.file_count for feed in feeds), 1), int(spark.conf.get(SHUFFLE_PARTITIONS)))
     for deliveries in RUNS:
         for delivery in deliveries:
             for feed in feeds:
                 feed.deliver(delivery)
-        start_job().awaitTermination()
+        with session_settings(spark, {SHUFFLE_PARTITIONS: str(partitions)}):
+            job = start_job()
+        job.awaitTermination()

@@ -14,7 +14,9 @@ from pressbox.gold.dashboards import (
     estimate_keys,
     key_sketches,
 )
-from pressbox.gold.warehouse import STAR_SCHEMA, Expectations, Warehouse, gold_warehouse_publish, publish_tables
+from pressbox.gold.star import STAR_SCHEMA
+from pressbox.gold.warehouse import Warehouse, gold_warehouse_publish, publish_tables
+from pressbox.quality.expectations import Expectations
 from pressbox.sources.landing import read_landed
 from pressbox.statements import statement_for
 from tests.support import assert_same_table, data_files, run_sql, sql_rows, tuples
