@@ -4,24 +4,28 @@ import argparse
 import inspect
 import json
 import logging
+import pkgutil
 import sys
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pressbox.catalog import JOBS, STREAMS
 from pressbox.datasets import CORE_DATASETS, DATASETS
 from pressbox.errors import PressboxError
 from pressbox.gold.refresh import refresh_game_summary
-from pressbox.gold.warehouse import Warehouse, gold_warehouse_publish
+from pressbox.gold.star import STAR_SCHEMA, StarInputs, build_star_schema, complete_seasons, star_table
+from pressbox.gold.warehouse import Warehouse, publish_tables
 from pressbox.plans.backfill import Backfill
-from pressbox.plans.bronze import ingest_bronze, ingest_landed, landed_seasons, set_aside_unfit
+from pressbox.plans.bronze import ingest_each_season, ingest_landed, ingest_text, landed_seasons
 from pressbox.plans.loads import LoadReport
 from pressbox.plans.refine import LAYERS, bronze_to_silver
 from pressbox.plans.silver import clean_silver
+from pressbox.quality.changes import preview_clean
 from pressbox.quality.profiles import PREVIEW_COLUMNS, preview_columns
-from pressbox.sources.landing import TEXT_FORMATS, read_extract, read_text
+from pressbox.sources.fetched import fetch_extract
+from pressbox.sources.landing import TEXT_FORMATS, read_extract
 from pressbox.sources.schemas import FEED_SCHEMAS
 from pressbox.sources.tables import BY_SEASON, LOADED_AT, Lake
 from pressbox.streaming.feeds import FILES_PER_BATCH, read_feed
@@ -35,7 +39,10 @@ SHARED_OPTIONS = {
     "--landing": {"required": True, "help": "folder of landed extracts; may hold {season} for loads"},
     "--lake": {"required": True, "help": "storage root of the lake"},
     "--season": {"type": int, "nargs": "+", "help": "one or more seasons (default: all that are found)"},
+    "--schema": {"help": "columns of a source that carries none, such as 'game_id string, season int'"},
 }
+# Reports of one line per season and column, or per table and test, fit within this many.
+REPORT_LINES = 10_000
 
 
 def ingest(spark: SparkSession, args: Args) -> Reports:
@@ -43,11 +50,18 @@ def ingest(spark: SparkSession, args: Args) -> Reports:
     lake, dataset = Lake.at(spark, args.lake), DATASETS[args.dataset]
     if args.format == "parquet":
         return [ingest_landed(lake, dataset, args.landing, args.season)]
-    schema = args.schema or FEED_SCHEMAS.get(dataset.name)
-    if schema is None:
-        raise PressboxError(f"{dataset.name} has no declared schema; pass --schema")
-    records = read_text(spark, f"{args.landing}/{dataset.name}.{args.format}", args.format, schema)
-    return [ingest_bronze(lake, dataset, set_aside_unfit(lake, dataset, records), args.season)]
+    path = f"{args.landing}/{dataset.name}.{args.format}"
+    return [ingest_text(lake, dataset, path, args.format, _declared_schema(args), args.season)]
+
+
+def fetch(spark: SparkSession, args: Args) -> Reports:
+    """Download seasons of a dataset with a provider's Python client, and load them into bronze."""
+    client, schema = pkgutil.resolve_name(args.client), _declared_schema(args)
+
+    def download(season: int) -> DataFrame:
+        return fetch_extract(spark, client, [season], schema)
+
+    return [ingest_each_season(Lake.at(spark, args.lake), DATASETS[args.dataset], download, args.season)]
 
 
 def clean(spark: SparkSession, args: Args) -> Reports:
@@ -56,6 +70,12 @@ def clean(spark: SparkSession, args: Args) -> Reports:
     return [clean_silver(Lake.at(spark, args.lake), DATASETS[args.dataset], args.season, **layout)]
 
 
+def diff(spark: SparkSession, args: Args) -> None:
+    """Show what cleaning a dataset again would change in silver, without writing anything."""
+    changes = preview_clean(Lake.at(spark, args.lake), DATASETS[args.dataset], [*BY_SEASON, *args.key], args.season)
+    changes.orderBy("season", "column_name").show(REPORT_LINES, truncate=False)
+
+
 def refine(spark: SparkSession, args: Args) -> Reports:
     """Ingest and then clean the same seasons of a dataset."""
     return bronze_to_silver(Lake.at(spark, args.lake), DATASETS[args.dataset], args.landing, args.season)
@@ -90,10 +110,21 @@ def refresh(spark: SparkSession, args: Args) -> None:
     print(f"seasons rebuilt: {', '.join(map(str, seasons)) or 'none'}")
 
 
+def gold(spark: SparkSession, args: Args) -> None:
+    """Build seasons of the gold dimensions and facts from silver."""
+    lake = Lake.at(spark, args.lake)
+    seasons = args.season or complete_seasons(lake)
+    if not seasons:
+        raise PressboxError("silver holds no season with schedules, plays and rosters")
+    tables = build_star_schema(lake, StarInputs.silver(lake, seasons))
+    print(f"built {', '.join(tables)} for {', '.join(map(str, seasons))}")
+
+
 def publish(spark: SparkSession, args: Args) -> None:
-    """Build and test the gold facts and dimensions, and send them to a warehouse."""
-    warehouse = Warehouse(args.format, json.loads(args.options.read_text("utf-8")))
-    gold_warehouse_publish(spark, args.landing, args.lake, warehouse).show(100, truncate=False)
+    """Test the stored gold dimensions and facts, and send them to a warehouse."""
+    lake, warehouse = Lake.at(spark, args.lake), Warehouse(args.format, json.loads(args.options.read_text("utf-8")))
+    tables = {name: star_table(lake, name).read() for name in STAR_SCHEMA}
+    publish_tables(lake, tables, STAR_SCHEMA, warehouse).show(REPORT_LINES, truncate=False)
 
 
 def stream(spark: SparkSession, args: Args) -> None:
@@ -104,6 +135,13 @@ def stream(spark: SparkSession, args: Args) -> None:
     start(Lake.at(spark, args.lake), *streams, **options).awaitTermination()
 
 
+def _declared_schema(args: Args) -> str:
+    schema = args.schema or FEED_SCHEMAS.get(args.dataset)
+    if schema is None:
+        raise PressboxError(f"{args.dataset} has no declared schema; pass --schema")
+    return schema
+
+
 def _options_of(job: Callable, **options: object) -> dict[str, object]:
     """The options that were given. One that the job cannot use is an error rather than ignored."""
     given = {name: value for name, value in options.items() if value is not None}
@@ -124,14 +162,21 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(name, **SHARED_OPTIONS[name])
         return options
 
-    options = command(ingest, "dataset", "--landing", "--lake", "--season")
+    options = command(ingest, "dataset", "--landing", "--lake", "--season", "--schema")
     options.add_argument("--format", choices=["parquet", *TEXT_FORMATS], default="parquet")
-    options.add_argument("--schema", help="columns of a text extract, such as 'game_id string, season int'")
+
+    options = command(fetch, "dataset", "--lake", "--schema")
+    options.add_argument("--season", type=int, nargs="+", required=True)
+    options.add_argument("--client", required=True, help="module:function that returns the table of one season")
 
     options = command(clean, "dataset", "--lake", "--season")
     options.add_argument("--partition-by", nargs="*", default=BY_SEASON, help="default: season")
     options.add_argument("--loaded-at", default=LOADED_AT, help="name of the load-time column; '' for none")
 
+    options = command(diff, "dataset", "--lake")
+    options.add_argument("--season", type=int, nargs="+", required=True)
+    options.add_argument("--key", nargs="+", required=True, help="the silver columns that identify a row in a season")
+
     command(refine, "dataset", "--landing", "--lake", "--season")
 
     options = command(backfill, "--landing", "--lake", "--season")
@@ -145,14 +190,16 @@ def build_parser() -> argparse.ArgumentParser:
     listing = "\n".join(f"  {name}: {job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
     options = command(run, "--landing", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawTextHelpFormatter)
     options.add_argument("job", choices=JOBS, metavar="job")
-    options.add_argument("--lake", help="where the job stores its tables (default: a new lake in the shared folder)")
+    options.add_argument("--lake", help="where the job stores its tables (default: a trial run that keeps none)")
     options.add_argument("--output", help="a new folder for the whole result (default: show its first rows)")
     options.add_argument("--rules", type=Path, help="JSON file of row rules for pbp_rule_quarantine")
 
     options = command(refresh, "--landing", "--lake")
     options.add_argument("--until", help="take in rows received up to this UTC time (default: all)")
 
-    options = command(publish, "--landing", "--lake")
+    command(gold, "--lake", "--season")
+
+    options = command(publish, "--lake")
     options.add_argument("--format", required=True, help="a Spark data source, such as jdbc")
     options.add_argument("--options", required=True, type=Path, help="JSON file of its options, with {table}")
 

@@ -65,15 +65,6 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
 
 
-def fingerprint(names: Iterable[str]) -> Column:
-    """128 bits that stand for a row's values, so that wide rows can be compared after a narrow shuffle.
-
-    Spark's hashes skip nulls, so each value is preceded by a flag that says whether it is null.
-    """
-    parts = [part for column in map(named, names) for part in (column.isNull(), column)]
-    return F.struct(F.xxhash64(F.lit(0), *parts).alias("high"), F.xxhash64(F.lit(1), *parts).alias("low"))
-
-
 def height_inches(name: str) -> Column:
     """A height written as "74" or "6-2", in inches; null for any other text."""
     text = F.trim(name)

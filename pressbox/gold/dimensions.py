@@ -12,16 +12,15 @@ from pressbox.sources.landing import read_landed
 from pressbox.sources.tables import UNPARTITIONED, Lake
 
 
-def dim_player(rosters: DataFrame) -> DataFrame:
-    """One row per player. Each attribute is the newest usable one, so a sparse snapshot erases nothing."""
+def dim_player(snapshots: DataFrame) -> DataFrame:
+    """One row per player. Each attribute is the newest usable one, so a sparse roster snapshot erases nothing."""
     usable = {
         **{name: F.nullif(F.trim(name), F.lit("")) for name in ("full_name", "position", "team", "college")},
         **{name: finite_or_null(name) for name in ("height", "weight")},
         "birth_date": F.col("birth_date"),
     }
     recency = F.struct("season", "record_id")
-    players = normalized_rosters(rosters).groupBy("player_id")
-    return players.agg(
+    return snapshots.groupBy("player_id").agg(
         *(F.max_by(value, F.when(value.isNotNull(), recency)).alias(name) for name, value in usable.items()),
         F.min("season").alias("first_season"),
         F.max("season").alias("last_season"),
@@ -55,7 +54,7 @@ def dim_game(games: DataFrame) -> DataFrame:
 
 def gold_dim_player(spark: SparkSession, landing: str, lake_root: str | None = None) -> DataFrame:
     """Store and return ``gold/dim_player``, built from all roster rows."""
-    players = dim_player(read_landed(spark, landing, "rosters"))
+    players = dim_player(normalized_rosters(read_landed(spark, landing, "rosters")))
     return Lake.at(spark, lake_root).table("gold", "dim_player", UNPARTITIONED).publish(players)
 
 

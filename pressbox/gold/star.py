@@ -19,7 +19,7 @@ from pressbox.runtime import concurrently, literal_frame, union_all
 from pressbox.sources.landing import read_landed
 from pressbox.sources.scratch import materialize
 from pressbox.sources.seasons import Seasons
-from pressbox.sources.tables import BY_SEASON, UNPARTITIONED, Lake
+from pressbox.sources.tables import BY_SEASON, UNPARTITIONED, Lake, Table
 
 STAR_SCHEMA = {
     "dim_player": Expectations(("player_id",), {"seasons_in_order": "first_season <= last_season"}),
@@ -65,6 +65,11 @@ class StarInputs:
         return cls(plays, landed_games(spark, landing), latest_players(rosters), normalized_rosters(rosters))
 
 
+def star_table(lake: Lake, name: str) -> Table:
+    """Where a dimension or fact is stored: by season, unless it spans the seasons."""
+    return lake.table("gold", name, BY_SEASON if "season" in STAR_SCHEMA[name].key else UNPARTITIONED)
+
+
 def build_star_schema(lake: Lake, inputs: StarInputs) -> dict[str, DataFrame]:
     """Store the dimensions and facts in gold, side by side, and return the whole tables as read back.
 
@@ -82,8 +87,7 @@ def build_star_schema(lake: Lake, inputs: StarInputs) -> dict[str, DataFrame]:
     def store(name: str) -> DataFrame:
         if name == "fact_play":
             return facts.store_fact_play(lake, tables[name])
-        layout = BY_SEASON if "season" in STAR_SCHEMA[name].key else UNPARTITIONED
-        return lake.table("gold", name, layout).publish(tables[name])
+        return star_table(lake, name).publish(tables[name])
 
     return dict(zip(tables, concurrently(lake.spark, store, tables)))
 

@@ -40,8 +40,8 @@ def assign_archetypes(lake: Lake, prospects: DataFrame, archetypes: int = ARCHET
 
     points = prospects.withColumns({name: _standardized(name, mean, deviation) for name, mean, deviation in scaling})
     points = points.withColumn("features", array_to_vector(F.array(*MEASUREMENTS)))
-    # The default solver fails when it is seeded with fewer than k distinct points.
-    learner = KMeans(k=archetypes, seed=SEED, tol=0.01, solver="block", predictionCol="archetype")
+    # Spark's choice for dense points, the block solver, fails on fewer than k distinct ones.
+    learner = KMeans(k=archetypes, seed=SEED, tol=0.01, solver="row", predictionCol="archetype")
     grouped = learner.fit(points).transform(points)
 
     # Taken from the final groups, since k-means stops with centers that are one assignment behind.
@@ -55,7 +55,7 @@ def assign_archetypes(lake: Lake, prospects: DataFrame, archetypes: int = ARCHET
 def _scaling(prospects: DataFrame) -> list[tuple[str, float, float]]:
     """Each measurement's mean and deviation, taken relative to its largest value so that no square overflows."""
     largest = prospects.agg(*(F.max(F.abs(name)) for name in MEASUREMENTS)).first()
-    if None in largest:
+    if largest[0] is None:
         return []
     units = {name: size or 1.0 for name, size in zip(MEASUREMENTS, largest)}
     moments = (

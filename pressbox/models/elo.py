@@ -4,13 +4,16 @@ All games of a week are judged by the ratings from before that week, and a team
 times the mean of its score minus its expected score.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox.datasets.schedules import game_results, landed_games, team_results
 from pressbox.operators.columns import drop_nulls
+from pressbox.operators.dedup import keep_first
 from pressbox.operators.joins import look_up
 from pressbox.operators.kernels import TASK_ROWS
 from pressbox.runtime import literal_frame, union_all
@@ -20,26 +23,58 @@ START_RATING = 1500.0
 K_FACTOR = 20
 # The lead in rating at which a team expects ten times its opponent's score.
 TENFOLD_LEAD = 400
+WEEK = ["season", "week"]
 HISTORY_SCHEMA = "season int, week bigint, team string, games bigint, rating_before double, rating_after double"
 
 
+@dataclass(frozen=True)
+class Stretch:
+    """Consecutive weeks that are played in one go, from ``first`` to ``last``, each a season and week."""
+
+    first: tuple[int, int]
+    last: tuple[int, int]
+    pairs: int
+
+    @property
+    def covers(self) -> Column:
+        """Whether a row belongs to these weeks, in a form that the scan can filter by."""
+        season, week = map(F.col, WEEK)
+        begun = (season > self.first[0]) | ((season == self.first[0]) & (week >= self.first[1]))
+        not_over = (season < self.last[0]) | ((season == self.last[0]) & (week <= self.last[1]))
+        return begun & not_over
+
+
 def elo_history(results: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Each team's rating before and after every week in which it has a result.
 
-    Games are summed per week and pair of teams first, and the seasons are then played in order. A season
-    with more than ``task_rows`` such pairs is played with one join per week, spread over the cluster;
-    a smaller one in a single task.
+    Games are summed per week and pair of teams first, and the weeks are then played in order. A week with
+    more than ``task_rows`` such pairs is played with joins, spread over the cluster. Smaller weeks are not
+    worth a job each, so they share a task until they add up to that many pairs.
     """
-    by_pair = team_results(drop_nulls(results, "week")).groupBy("season", "week", "team", "opponent")
+    by_pair = team_results(drop_nulls(results, "week")).groupBy(*WEEK, "team", "opponent")
     score = (F.signum("margin") + 1) / 2
-    pairs = materialize(by_pair.agg(F.count("*").alias("games"), F.sum(score).alias("score")), ["season"])
-
-    history = literal_frame(results.sparkSession, [], HISTORY_SCHEMA)
-    for season, size in sorted(pairs.groupBy("season").count().collect()):
-        ratings = history.groupBy("team").agg(F.max_by("rating_after", F.struct("season", "week")).alias("rating"))
-        play = _play_in_task if size <= task_rows else _play_with_joins
-        history = history.unionByName(materialize(play(pairs.where(F.col("season") == season), ratings)))
-    return history
+    pairs = by_pair.agg(F.count("*").alias("games"), F.sum(score).alias("score"))
+    pairs = materialize(pairs.sortWithinPartitions(WEEK))
+
+    latest = literal_frame(results.sparkSession, [], HISTORY_SCHEMA)
+    played = []
+    for stretch in _stretches(pairs, task_rows):
+        if played:
+            latest = materialize(keep_first(latest.unionByName(played[-1]), ["team"], list(map(F.desc, WEEK))))
+        play = _play_in_task if stretch.pairs <= task_rows else _play_with_joins
+        played.append(materialize(play(pairs.where(stretch.covers), latest.select("team", "rating_after"))))
+    return union_all(played or [latest])
+
+
+def _stretches(pairs: DataFrame, task_rows: int) -> list[Stretch]:
+    """Cut the calendar by the number of pairs. Only one count per week reaches the application."""
+    stretches = []
+    for season, week, size in sorted(pairs.groupBy(WEEK).count().collect()):
+        if stretches and stretches[-1].pairs + size <= task_rows:
+            stretches[-1] = Stretch(stretches[-1].first, (season, week), stretches[-1].pairs + size)
+        else:
+            stretches.append(Stretch((season, week), (season, week), size))
+    return stretches
 
 
 def _with_rating(pairs: DataFrame, ratings: DataFrame, side: str) -> DataFrame:
@@ -50,37 +85,30 @@ def _with_rating(pairs: DataFrame, ratings: DataFrame, side: str) -> DataFrame:
 def _play_with_joins(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     own = F.col("team_rating")
     expected = F.col("games") / (1 + 10 ** ((F.col("opponent_rating") - own) / TENFOLD_LEAD))
-    pairs, weeks = materialize(pairs, ["week"]), []
-    for (week,) in sorted(pairs.select("week").distinct().collect()):
-        ratings = materialize(ratings)
-        rated = _with_rating(_with_rating(pairs.where(F.col("week") == week), ratings, "team"), ratings, "opponent")
-        played = rated.groupBy("season", "week", "team").agg(
-            F.sum("games").alias("games"),
-            F.max(own).alias("rating_before"),
-            (F.max(own) + K_FACTOR * F.sum(F.col("score") - expected) / F.sum("games")).alias("rating_after"),
-        )
-        weeks.append(materialize(played))
-        moved = weeks[-1].select("team", F.col("rating_after").alias("rating"))
-        ratings = ratings.join(moved, "team", "anti").union(moved).hint("rebalance")
-    return union_all(weeks)
+    rated = _with_rating(_with_rating(pairs, ratings, "team"), ratings, "opponent")
+    return rated.groupBy(*WEEK, "team").agg(
+        F.sum("games").alias("games"),
+        F.max(own).alias("rating_before"),
+        (F.max(own) + K_FACTOR * F.sum(F.col("score") - expected) / F.sum("games")).alias("rating_after"),
+    )
 
 
 def _play_in_task(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
-    def play(season: pd.DataFrame) -> pd.DataFrame:
-        teams = season.groupby("team")["team_rating"].first()
-        own, other = (teams.index.get_indexer(season[side]) for side in ("team", "opponent"))
-        rating, games, score = teams.to_numpy(copy=True), season["games"].to_numpy(), season["score"].to_numpy()
-        before, after = np.empty((2, len(season)))
-        for _, rows in sorted(season.groupby("week").indices.items()):
+    def play(block: pd.DataFrame) -> pd.DataFrame:
+        teams = block.groupby("team")["team_rating"].first()
+        own, other = (teams.index.get_indexer(block[side]) for side in ("team", "opponent"))
+        rating, games, score = teams.to_numpy(copy=True), block["games"].to_numpy(), block["score"].to_numpy()
+        before, after = np.empty((2, len(block)))
+        for _, rows in sorted(block.groupby(WEEK).indices.items()):
             playing, place = np.unique(own[rows], return_inverse=True)
             before[rows] = rating[own[rows]]
             expected = games[rows] / (1 + 10 ** ((rating[other[rows]] - before[rows]) / TENFOLD_LEAD))
             rating[playing] += K_FACTOR * np.bincount(place, score[rows] - expected) / np.bincount(place, games[rows])
             after[rows] = rating[own[rows]]
-        weeks = season.assign(rating_before=before, rating_after=after).groupby(["season", "week", "team"])
+        weeks = block.assign(rating_before=before, rating_after=after).groupby([*WEEK, "team"])
         return weeks.agg({"games": "sum", "rating_before": "first", "rating_after": "first"}).reset_index()
 
-    return _with_rating(pairs, ratings, "team").groupBy("season").applyInPandas(play, HISTORY_SCHEMA)
+    return _with_rating(pairs, ratings, "team").groupBy().applyInPandas(play, HISTORY_SCHEMA)
 
 
 def team_elo_ratings(spark: SparkSession, landing: str) -> DataFrame:

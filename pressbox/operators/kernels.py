@@ -14,6 +14,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The most rows that one task is given. Rows of a few ids and numbers then take about 100 MB in pandas.
 TASK_ROWS = 500_000
+# A chance that stays far below any tolerance, even when it is summed over every row of the largest table.
+NEGLIGIBLE_CHANCE = 1e-30
 
 
 def component_roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
@@ -44,11 +46,19 @@ def conjugate_gradient(
 
 
 def absorbed_rewards(
-    reward: np.ndarray, row: np.ndarray, column: np.ndarray, chance: np.ndarray, tolerance: float
+    gain: np.ndarray, ending: np.ndarray, row: np.ndarray, column: np.ndarray, chance: np.ndarray, tolerance: float
 ) -> np.ndarray:
-    """Solve ``x = reward + P x`` for a sparse P, until a walk is still under way with at most that chance."""
-    value, under_way = np.zeros(len(reward)), np.ones(len(reward))
-    while under_way.max() > tolerance:
-        value = reward + np.bincount(row, chance * value[column], len(reward))
-        under_way = np.bincount(row, chance * under_way[column], len(reward))
-    return value
+    """The expected reward of random walks that are paid only when they end, within the tolerance.
+
+    From each state a walk ends at once with the chance ``ending``, which is worth ``gain`` on average,
+    or moves from ``row`` to ``column`` with that ``chance``. Walks that end later are paid a mix of what
+    those ending now are paid, so the lowest and highest of these payoffs bound all that is still to come.
+    """
+    worth, under_way = np.zeros(len(gain)), np.ones(len(gain))
+    while (alive := ending > NEGLIGIBLE_CHANCE).any():
+        worth, under_way = worth + gain, under_way - ending
+        payoffs = gain[alive] / ending[alive]
+        if under_way.max() * np.ptp(payoffs) <= tolerance:
+            return worth + under_way * payoffs.min()
+        gain, ending = (np.bincount(row, chance * later[column], len(worth)) for later in (gain, ending))
+    return worth

@@ -12,7 +12,7 @@ from pressbox.operators.columns import require_columns
 from pressbox.operators.gates import Check, min_rows, no_nulls
 from pressbox.plans.loads import JudgedRows, LoadReport, SeasonLoad, judge_seasons, write_passing
 from pressbox.runtime import concurrently, union_all
-from pressbox.sources.landing import RAW_TEXT, SOURCE_FILE
+from pressbox.sources.landing import RAW_TEXT, SOURCE_FILE, read_text
 from pressbox.sources.scratch import materialize
 from pressbox.sources.seasons import Seasons, group_by_schema, season_list, seasons_in, select_seasons
 from pressbox.sources.tables import BY_SEASON, UNPARTITIONED, Lake, Table
@@ -91,8 +91,16 @@ def ingest_landed(lake: Lake, dataset: Dataset, landing: str, seasons: Seasons |
     return ingest_each_season(lake, dataset, load_season, seasons)
 
 
+def ingest_text(
+    lake: Lake, dataset: Dataset, path: str, file_format: str, schema: str, seasons: Seasons | None = None
+) -> LoadReport:
+    """Load CSV or JSON lines under a declared schema. Records that do not fit it go to a quarantine."""
+    records = read_text(lake.spark, path, file_format, schema)
+    return ingest_bronze(lake, dataset, set_aside_unfit(lake, dataset, records), seasons)
+
+
 def set_aside_unfit(lake: Lake, dataset: Dataset, records: DataFrame) -> DataFrame:
-    """Add the text records that do not fit their schema to a quarantine, and return the others.
+    """Add the text records that do not fit their schema to ``quarantine/<table>_unfit``, and return the others.
 
     ``records`` comes from ``read_text``. It is parsed once into a table, both to save work and because
     Spark only notices a bad field when a query happens to read that field.

@@ -1,7 +1,7 @@
 """The ingest and clean jobs of each dataset, run over every season in a landing folder.
 
 Each takes the session, the landing folder and optionally the root of the lake to write to. Without a
-root it writes to a new lake in the cluster's shared folder.
+root it is a trial run, whose tables go away when the application ends.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ def _ingested(lake: Lake, dataset: Dataset, landing: str) -> DataFrame:
 def _adopted_and_cleaned(lake: Lake, dataset: Dataset, landing: str) -> DataFrame:
     extract = dataset.load(lake.spark, landing)
     adopt_as_bronze(lake, dataset, extract)
-    clean_silver(lake, dataset)
+    clean_silver(lake, dataset, bronze_schema=select_seasons(extract).schema)
     return silver_table(lake, dataset).read(silver_schema(dataset, extract))
 
 

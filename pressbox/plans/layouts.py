@@ -1,21 +1,22 @@
 """Choosing how a table is laid out and written, and seeing what the choice leads to."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox.datasets.pbp import latest_plays
 from pressbox.runtime import concurrently, union_all
 from pressbox.sources.landing import read_landed
-from pressbox.sources.tables import Lake
+from pressbox.sources.tables import BY_SEASON, UNPARTITIONED, Lake, with_load_time
 
 log = logging.getLogger(__name__)
 
 WRITE_MODES = ("append", "overwrite", "ignore", "error")
+LAYOUTS = {"season": BY_SEASON, "flat": UNPARTITIONED}
 
 
 def publish_plays(
@@ -28,8 +29,7 @@ def publish_plays(
     plays = latest_plays(pbp)
     table = lake.table("silver", name, partition_by)
     table.write(plays, "rebuild", loaded_at=loaded_at, rebalance=True)
-    stamped = plays.withColumn(loaded_at, F.current_timestamp()) if loaded_at else plays
-    return table.read(stamped.schema)
+    return table.read(with_load_time(plays, loaded_at).schema)
 
 
 def silver_weekly_layout(spark: SparkSession, landing: str, lake_root: str | None = None) -> DataFrame:
@@ -47,18 +47,16 @@ def silver_weekly_layout(spark: SparkSession, landing: str, lake_root: str | Non
     )
 
 
-def rehearse_write_modes(
-    lake: Lake, existing: DataFrame, batch: DataFrame, layouts: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """Show what writing a batch would leave of a table, for every write mode and each named layout.
+def rehearse_write_modes(lake: Lake, existing: DataFrame, batch: DataFrame, *measures: Column) -> DataFrame:
+    """Show what writing a batch would leave of a table, under each layout and write mode.
 
-    Each combination is tried on a copy of ``existing`` under ``<lake>/rehearsal``. Returns the rows of
-    all copies as read back, with ``layout`` and ``write_mode``.
+    Each combination is tried on a copy of ``existing`` under ``<lake>/rehearsal``. Returns, per layout,
+    write mode and season, the ``row_count`` and any further aggregates of the copy as read back.
     """
 
     def rehearse(trial: tuple[str, str]) -> DataFrame:
         layout, mode = trial
-        table = lake.table("rehearsal", f"{layout}_{mode}", layouts[layout])
+        table = lake.table("rehearsal", f"{layout}_{mode}", LAYOUTS[layout])
         table.write(existing, "rebuild")
         try:
             table.write(batch, mode)
@@ -68,4 +66,5 @@ def rehearse_write_modes(
             log.info("%s exists, so mode %s refused the batch", table.path, mode)
         return table.read(existing.schema).withColumns({"layout": F.lit(layout), "write_mode": F.lit(mode)})
 
-    return union_all(concurrently(lake.spark, rehearse, product(layouts, WRITE_MODES)))
+    copies = union_all(concurrently(lake.spark, rehearse, product(LAYOUTS, WRITE_MODES)))
+    return copies.groupBy("layout", "write_mode", "season").agg(F.count("*").alias("row_count"), *measures)

@@ -2,14 +2,15 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql.types import StructType
 
 from pressbox.errors import FailedCheckError
 from pressbox.operators.gates import Check, gate_report
 from pressbox.runtime import concurrently, union_all
-from pressbox.sources.tables import Table
+from pressbox.sources.tables import Table, with_load_time
 
 log = logging.getLogger(__name__)
 
@@ -63,10 +64,15 @@ class JudgedRows:
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The outcome of one job on one table, season by season."""
+    """The outcome of one job on one table, season by season.
+
+    Attributes:
+        schema: The columns of the seasons that were written, if they all have the same.
+    """
 
     path: str
     loads: tuple[SeasonLoad, ...]
+    schema: StructType | None = field(default=None, repr=False)
 
     @property
     def published_seasons(self) -> list[int]:
@@ -112,4 +118,5 @@ def write_passing(table: Table, groups: Sequence[JudgedRows], loaded_at: str | N
     loads = sorted((load for group in groups for load in group.loads), key=lambda load: load.season or 0)
     for load in loads:
         log.log(logging.INFO if load.published else logging.WARNING, "%s: %s", table.path, load)
-    return LoadReport(table.path, tuple(loads))
+    schemas = [with_load_time(rows, loaded_at).schema for rows, _ in passing]
+    return LoadReport(table.path, tuple(loads), schemas[0] if len(schemas) == 1 else None)

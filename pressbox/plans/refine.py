@@ -20,7 +20,7 @@ def bronze_to_silver(
 ) -> tuple[LoadReport, LoadReport]:
     """Ingest the seasons, then clean from the stored bronze those that were accepted. Returns both reports."""
     ingested = ingest_landed(lake, dataset, landing, seasons)
-    return ingested, clean_silver(lake, dataset, ingested.published_seasons)
+    return ingested, clean_silver(lake, dataset, ingested.published_seasons, bronze_schema=ingested.schema)
 
 
 def season_outcomes(lake: Lake, dataset: Dataset, ingested: LoadReport, cleaned: LoadReport) -> DataFrame:

@@ -40,6 +40,7 @@ def clean_silver(
     *,
     partition_by: Sequence[str] | None = BY_SEASON,
     loaded_at: str | None = LOADED_AT,
+    bronze_schema: StructType | None = None,
 ) -> LoadReport:
     """Clean the given bronze seasons, or all that are stored. A season that fails keeps its old silver rows.
 
@@ -47,6 +48,10 @@ def clean_silver(
     cleaned rows for the write would. Seasons stored with different columns are cleaned apart, so that a
     column a season never had is skipped instead of being judged as all null.
 
+    Args:
+        loaded_at: The name of the load-time column; None leaves it out.
+        bronze_schema: The columns of all those seasons, for a caller that has just written them.
+
     Raises:
         MissingSeasonError: If bronze lacks a requested season.
         MissingColumnsError: If a season lacks a required key. Nothing is written in either case.
@@ -58,6 +63,6 @@ def clean_silver(
         return JudgedRows(cleaned.drop(BAD_CAST), judge_seasons(cleaned, silver_checks(dataset, cleaned), alike))
 
     bronze = bronze_table(lake, dataset)
-    stored = bronze.read_by_schema(bronze.seasons() if seasons is None else seasons)
+    stored = bronze.read_by_schema(bronze.seasons() if seasons is None else seasons, bronze_schema)
     groups = concurrently(lake.spark, lambda group: judge(*group), stored)
     return write_passing(silver_table(lake, dataset, partition_by), groups, loaded_at)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pressbox.datasets.pbp import PLAYER_ROLES, PLAY_KEY, SCORES, landed_plays, play_slice
 from pressbox.datasets.rosters import CODES, NAMES, PLAYER_KEY, normalized_rosters, with_completeness
 from pressbox.datasets.schedules import GAME_KEY, landed_games
-from pressbox.functions.values import any_null, fingerprint, names_where, to_int, total
+from pressbox.functions.values import any_null, named, to_int, total
 from pressbox.operators.columns import convert, drop_nulls
 from pressbox.operators.dedup import with_repeated_keys
 from pressbox.operators.joins import look_up
@@ -21,23 +21,16 @@ from pressbox.sources.landing import read_landed
 def duplicate_plays(pbp: DataFrame) -> DataFrame:
     """The plays with several rows, and in how many deliveries, raw ids and versions of content they came.
 
-    Most plays come once, so a count of the keys alone picks out the others before anything is compared.
-    Content is compared by fingerprint, so that the long descriptions never enter a shuffle.
+    Most plays come once. A count of the keys alone picks out the others, and only their content is shuffled.
     """
-    content = [name for name in pbp.columns if name not in (*PLAY_KEY, "record_id", "received_at")]
-    rows = pbp.select(
-        *GAME_KEY,
-        to_int("play_id").alias("play_id"),
-        F.col("play_id").alias("raw_play_id"),
-        "record_id",
-        fingerprint(content).alias("content"),
-    )
+    content = [named(name) for name in pbp.columns if name not in (*PLAY_KEY, "record_id", "received_at")]
+    rows = convert(pbp.withColumn("raw_play_id", F.col("play_id")), to_int, "play_id")
     plays = with_repeated_keys(drop_nulls(rows, "game_id", "play_id"), PLAY_KEY).groupBy(*PLAY_KEY)
     counted = plays.agg(
         F.count("*").alias("copies"),
         F.count_distinct("record_id").alias("deliveries"),
         F.count_distinct("raw_play_id").alias("raw_play_ids"),
-        F.count_distinct("content").alias("versions"),
+        F.count_distinct(F.struct(*content)).alias("versions"),
     )
     return counted.withColumn("conflicting", F.col("versions") > 1)
 
@@ -49,12 +42,12 @@ def rank_roster_rows(rosters: DataFrame) -> DataFrame:
     is the row that silver keeps.
     """
     shown = ("record_id", *PLAYER_KEY, *CODES, *NAMES, "completeness")
-    rows = with_completeness(normalized_rosters(rosters)).select(*shown).distinct()
+    scored = with_completeness(normalized_rosters(rosters)).select(*shown)
     rivals = SlicedWindow(PLAYER_KEY, [F.desc("completeness"), F.desc("record_id")])
-    placed = rivals.running_sum(rivals.cut(rows), F.lit(1), "place")
+    placed = rivals.running_sum(rivals.cut(scored.distinct()), F.lit(1), "place")
 
     # A player has at most one level per possible score, however many rows there are.
-    levels = rows.groupBy(*PLAYER_KEY, "completeness").count()
+    levels = scored.groupBy(*PLAYER_KEY, "completeness").agg(F.count_distinct("record_id").alias("count"))
     at_or_above = F.sum("count").over(Window.partitionBy(*PLAYER_KEY).orderBy(F.desc("completeness")))
     ranks = levels.withColumn("score_rank", at_or_above - F.col("count") + 1)
     ranked = look_up(placed, ranks, (*PLAYER_KEY, "completeness"))
@@ -109,21 +102,24 @@ def compare_final_scores(plays: DataFrame, games: DataFrame) -> DataFrame:
     return finished.join(last_plays, list(GAME_KEY), "left").withColumn("verdict", verdict)
 
 
-def backward_plays(plays: DataFrame) -> DataFrame:
-    """The plays at which a game runs backward against the play before, with the ways in which it does."""
-    shown = ("play_id", "qtr", "game_seconds_remaining", *SCORES)
+def game_sequences(plays: DataFrame) -> DataFrame:
+    """For each game how often it runs backward from one play to the next, and the most clock that it skips."""
+    shown = ("qtr", "game_seconds_remaining", *SCORES)
     game = SlicedWindow(GAME_KEY, ["play_id"])
-    compared = game.lag(game.cut(plays.select(*GAME_KEY, *shown), by=play_slice()), F.struct(*shown), "before")
-
-    def fell(name: str) -> Column:
-        return F.col(name) < F.col("before")[name]
-
-    # Overtime winds the clock up again, so it is compared only within a quarter.
-    clock_rose = F.expr("qtr = before.qtr AND game_seconds_remaining > before.game_seconds_remaining")
-    home_fell, away_fell = map(fell, SCORES)
-    issues = names_where({"quarter_fell": fell("qtr"), "clock_rose": clock_rose, "score_fell": home_fell | away_fell})
-    listed = compared.select(*PLAY_KEY, F.col("before.play_id").alias("previous_play_id"), issues.alias("issues"))
-    return listed.where(F.col("issues") != "")
+    compared = game.lag(game.cut(plays.select(*PLAY_KEY, *shown), by=play_slice()), F.struct(*shown), "before")
+
+    def fall(name: str) -> Column:
+        return F.col("before")[name].cast("bigint") - F.col(name)
+
+    quarter_fall, clock_fall, home_fall, away_fall = map(fall, shown)
+    return compared.groupBy(*GAME_KEY).agg(
+        F.count("*").alias("plays"),
+        F.count_if(quarter_fall > 0).alias("quarter_falls"),
+        # Overtime winds the clock up again, so it is compared only within a quarter.
+        F.count_if((quarter_fall == 0) & (clock_fall < 0)).alias("clock_rises"),
+        F.count_if((home_fall > 0) | (away_fall > 0)).alias("score_falls"),
+        F.max(clock_fall).alias("longest_gap_seconds"),
+    )
 
 
 def duplicate_key_audit(spark: SparkSession, landing: str) -> DataFrame:
@@ -154,5 +150,5 @@ def final_score_reconciliation(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def play_sequence_audit(spark: SparkSession, landing: str) -> DataFrame:
-    """Plays that lower the quarter or a score or turn the clock back, which points to a misfiled play."""
-    return backward_plays(landed_plays(spark, landing))
+    """Check that each game's plays follow on: steps backward point to misfiled plays, gaps to lost ones."""
+    return game_sequences(landed_plays(spark, landing))

@@ -1,12 +1,16 @@
-SELECT season, game_id, play_id, lag(play_id) OVER game AS previous_play_id,
-    concat_ws(
-        ',',
-        if(qtr < lag(qtr) OVER game, 'quarter_fell', NULL),
-        if(qtr = lag(qtr) OVER game AND game_seconds_remaining > lag(game_seconds_remaining) OVER game,
-            'clock_rose', NULL),
-        if(total_home_score < lag(total_home_score) OVER game OR total_away_score < lag(total_away_score) OVER game,
-            'score_fell', NULL)
-    ) AS issues
-FROM plays
-WINDOW game AS (PARTITION BY season, game_id ORDER BY play_id)
-QUALIFY issues <> ''
+WITH steps AS (
+    SELECT season, game_id,
+        lag(qtr::BIGINT) OVER game - qtr AS quarter_fall,
+        lag(game_seconds_remaining::BIGINT) OVER game - game_seconds_remaining AS clock_fall,
+        total_home_score < lag(total_home_score) OVER game
+            OR total_away_score < lag(total_away_score) OVER game AS score_fell
+    FROM plays
+    WINDOW game AS (PARTITION BY season, game_id ORDER BY play_id)
+)
+SELECT season, game_id, count(*) AS plays,
+    count(*) FILTER (quarter_fall > 0) AS quarter_falls,
+    count(*) FILTER (quarter_fall = 0 AND clock_fall < 0) AS clock_rises,
+    count(*) FILTER (score_fell) AS score_falls,
+    max(clock_fall) AS longest_gap_seconds
+FROM steps
+GROUP BY ALL

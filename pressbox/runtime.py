@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from threading import RLock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+_SETTINGS_LOCK = RLock()
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -33,18 +35,22 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
 
 @contextmanager
 def session_settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a ``with`` block, and then leave them as they were."""
-    before = {key: spark.conf.get(key, None) for key in changed}
-    try:
-        for key, value in changed.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Change session settings for the length of a ``with`` block, and then leave them as they were.
+
+    Threads take turns, so that none mistakes another's change for the value to restore.
+    """
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in changed}
+        try:
+            for key, value in changed.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -56,8 +62,8 @@ def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Da
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, with the given columns."""
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+    """No rows, with the given columns. The limit lets the optimizer drop it from unions and joins."""
+    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

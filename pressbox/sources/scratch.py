@@ -25,14 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def unused_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/pressbox-{purpose}-{uuid4().hex}"
-
-
 def temporary_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder in the shared folder, which goes away when the application ends."""
-    path = unused_path(spark, purpose)
+    path = f"{shared_folder(spark)}/pressbox-{purpose}-{uuid4().hex}"
     files.make_temporary_folder(spark, path)
     return path
 

@@ -11,7 +11,7 @@ from pressbox.errors import MissingSeasonError
 from pressbox.functions.values import named
 from pressbox.runtime import concurrently, empty_frame, union_all
 from pressbox.sources import files
-from pressbox.sources.scratch import unused_path
+from pressbox.sources.scratch import temporary_folder
 from pressbox.sources.seasons import Seasons, group_by_schema, season_list
 
 BY_SEASON = ("season",)
@@ -19,6 +19,11 @@ UNPARTITIONED = ()
 LOADED_AT = "silver_loaded_at"
 
 
+def with_load_time(rows: DataFrame, name: str | None) -> DataFrame:
+    """Add the time of the load, which is the same for all rows of one write. Without a name nothing is added."""
+    return rows.withColumn(name, F.current_timestamp()) if name else rows
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table and the columns that it is partitioned by."""
@@ -47,10 +52,9 @@ class Table:
         """
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        if loaded_at:
-            rows = rows.withColumn(loaded_at, F.current_timestamp())
         rebuild = mode == "rebuild"
-        rows.write.option("partitionOverwriteMode", "static" if rebuild else "dynamic").parquet(
+        writer = with_load_time(rows, loaded_at).write
+        writer.option("partitionOverwriteMode", "static" if rebuild else "dynamic").parquet(
             self.path,
             mode="overwrite" if rebuild else mode,
             partitionBy=list(self.partition_by),
@@ -114,9 +118,11 @@ class Table:
         """One season or several, with the ``season`` column. Other seasons' files are not even listed."""
         return union_all(rows for _, rows in self.read_by_schema(seasons))
 
-    def read_by_schema(self, seasons: Seasons) -> list[tuple[list[int], DataFrame]]:
+    def read_by_schema(self, seasons: Seasons, schema: StructType | None = None) -> list[tuple[list[int], DataFrame]]:
         """The seasons in groups that were stored with the same columns, each with its rows.
 
+        One file of each season is opened to find its columns, unless all are known to have ``schema``.
+
         Raises:
             MissingSeasonError: Naming all the seasons that are not stored.
         """
@@ -124,6 +130,8 @@ class Table:
         missing = sorted(set(requested) - set(self.seasons()))
         if missing:
             raise MissingSeasonError(self.path, missing)
+        if requested and schema is not None:
+            return [(requested, self.scan(requested, schema))]
         frames = dict(zip(requested, concurrently(self.spark, lambda one: self.scan([one]), requested)))
         return [(alike, self.scan(alike, frames[alike[0]].schema)) for alike in group_by_schema(frames)]
 
@@ -142,8 +150,8 @@ class Lake:
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> "Lake":
-        """The lake at ``root``, or a new, empty one in the cluster's shared folder."""
-        return cls(spark, root.rstrip("/") if root else unused_path(spark, "lake"))
+        """The lake at ``root``. Without one, an empty lake for a trial run that lasts as long as the application."""
+        return cls(spark, root.rstrip("/") if root else temporary_folder(spark, "lake"))
 
     def path(self, layer: str, name: str) -> str:
         """Where a table, model or stream checkpoint lies."""

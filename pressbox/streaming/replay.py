@@ -34,9 +34,9 @@ class ReplayedFeed:
         dealt.write.parquet(self._waiting, partitionBy="delivery")
         files.make_folder(spark, self._arrived)
 
-        self.file_count = len(files.list_names(spark, f"{self._waiting}/delivery=*", "part-"))
-        files_per_batch = min(max(math.ceil(self.file_count / DELIVERIES), 1), FILES_PER_BATCH)
-        self.stream = read_feed(spark, folder, name, files_per_batch).select(*columns)
+        file_count = len(files.list_names(spark, f"{self._waiting}/delivery=*", "part-"))
+        self.files_per_batch = min(max(math.ceil(file_count / DELIVERIES), 1), FILES_PER_BATCH)
+        self.stream = read_feed(spark, folder, name, self.files_per_batch).select(*columns)
 
     def deliver(self, delivery: int) -> None:
         """Let one delivery arrive. A table with very few rows leaves some deliveries empty."""
@@ -49,10 +49,10 @@ def replay(start_job: Callable[[], StreamingQuery], *feeds: ReplayedFeed) -> Non
     """Run a job over all of the feeds' deliveries, stopping it once on the way.
 
     Spark never merges the partitions of a stream's state, and each costs files in every batch. The job
-    therefore gets no more partitions than the feeds have files.
+    therefore gets no more partitions than a batch has files.
     """
     spark = feeds[0].stream.sparkSession
-    partitions = min(max(sum(feed.file_count for feed in feeds), 1), int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    partitions = min(sum(feed.files_per_batch for feed in feeds), int(spark.conf.get(SHUFFLE_PARTITIONS)))
     for deliveries in RUNS:
         for delivery in deliveries:
             for feed in feeds:

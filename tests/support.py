@@ -1,14 +1,15 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from pressbox.statements import CLEANED_FEEDS
+from pressbox.runtime import concurrently
+from pressbox.statements import CLEANED_FEEDS, statement_for
 from tests.odd_tables import TABLES
 
 
@@ -68,14 +69,12 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: dict[str, str]):
-    """Change session settings for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key) for key in changed}
-    try:
-        for key, value in changed.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+def assert_matches_statement(spark: SparkSession, job: Callable, landings: Mapping[str, str]) -> None:
+    """The job returns what its SQL statement does, on the sample tables, on odd ones and on empty ones."""
+
+    def compare(tables: str) -> None:
+        expected = run_sql(statement_for(job), landings[tables])
+        assert expected.num_rows > 0 or tables == "empty"
+        assert_same_table(job(spark.newSession(), landings[tables]), expected)
+
+    concurrently(spark, compare, ["sf0.01", "odd", "empty"])

@@ -6,6 +6,7 @@ import shutil
 import pytest
 
 from pressbox.cli import main
+from tests.support import tuples
 
 
 @pytest.fixture
@@ -45,6 +46,22 @@ def test_ingest_reads_text_under_the_declared_schema(pressbox, lake, tmp_path):
     assert lake.table("quarantine", "schedules_unfit").read().count() == 1
 
 
+def test_fetch_loads_what_a_client_returns_under_the_requested_seasons(spark, pressbox, lake, tmp_path):
+    # A provider's client, made up for the test.
+    (tmp_path / "made_up_client.py").write_text("def games(season):\n    return {'game_id': [f'g{season}']}\n")
+    spark.sparkContext.addPyFile(str(tmp_path / "made_up_client.py"))
+    options = "--client made_up_client:games --schema struct<game_id:string> --season 2023 2024"
+    assert pressbox(f"fetch schedules LAKE {options}") == 0
+    assert tuples(lake.table("bronze", "schedules").read()) == [("g2023", 2023), ("g2024", 2024)]
+
+
+def test_diff_finds_nothing_right_after_a_clean(pressbox, capsys):
+    assert pressbox("refine schedules LANDING LAKE --season 2024") == 0
+    assert pressbox("diff schedules LAKE --season 2024 --key game_id") == 0
+    shown = capsys.readouterr().out
+    assert "|column_name|" in shown and "|2024" not in shown
+
+
 def test_preview_lists_the_first_columns(pressbox, capsys):
     assert pressbox("preview pbp LANDING --columns 2") == 0
     assert capsys.readouterr().out.split() == ["1", "record_id", "bigint", "2", "game_id", "string"]
@@ -62,10 +79,12 @@ def test_refresh_continues_where_it_stopped(pressbox, capsys):
     assert capsys.readouterr().out.splitlines()[-1] == "seasons rebuilt: none"
 
 
-def test_publish_writes_through_the_given_data_source(spark, pressbox, tmp_path):
+def test_silver_goes_through_gold_to_the_given_data_source(spark, pressbox, lake, tmp_path):
+    assert pressbox("gold LAKE") == 1
+    assert pressbox("backfill LANDING LAKE --season 2024") == pressbox("gold LAKE") == 0
     (tmp_path / "warehouse.json").write_text(json.dumps({"path": f"{tmp_path}/out/{{table}}"}))
-    assert pressbox(f"publish LANDING LAKE --format orc --options {tmp_path}/warehouse.json") == 0
-    assert spark.read.orc(f"{tmp_path}/out/fact_drive").count() > 0
+    assert pressbox(f"publish LAKE --format orc --options {tmp_path}/warehouse.json") == 0
+    assert spark.read.orc(f"{tmp_path}/out/fact_play").count() == lake.table("silver", "pbp_clean").read().count() > 0
 
 
 def test_stream_takes_what_has_arrived(spark, pressbox, lake, landings, tmp_path):

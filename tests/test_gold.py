@@ -76,7 +76,8 @@ def test_the_warehouse_gets_every_table_and_the_test_results(spark, lake, landin
     assert_same_table(spark.read.parquet(lake.path("warehouse", "test_results")), results)
     for name in STAR_SCHEMA:
         job = getattr(facts if name.startswith("fact") else dimensions, f"gold_{name}")
-        assert_same_table(spark.read.parquet(lake.path("warehouse", name)), run_sql(statement_for(job), landings[tables]))
+        expected = run_sql(statement_for(job), landings[tables])
+        assert_same_table(spark.read.parquet(lake.path("warehouse", name)), expected)
 
 
 def test_a_failed_test_keeps_everything_out_of_the_warehouse(spark, lake, tmp_path):

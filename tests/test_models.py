@@ -1,6 +1,6 @@
 """Ratings against dense solutions, and learned models by their error on the held-out season."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from pressbox.datasets.pbp import latest_plays
 from pressbox.models.archetypes import MEASUREMENTS, assign_archetypes, prospect_archetypes
+from pressbox.models.efficiency import team_play_efficiency
 from pressbox.models.elo import elo_history, team_elo_ratings
-from pressbox.models.expected_points import drive_expected_points, expected_points
+from pressbox.models.expected_points import drive_expected_points, drive_moves, expected_points
 from pressbox.models.forecast import fantasy_points_forecast, forecast_examples, forecast_model
 from pressbox.models.probabilities import pass_examples, pass_model, pass_probability_model, win_probability_model
 from pressbox.models.strength import strength_ratings, team_strength_ratings
@@ -20,6 +21,13 @@ from tests.support import assert_same_table, sql_rows, tuples
 
 all_tables = pytest.mark.parametrize("tables", ["sf0.01", "odd", "empty"])
 SIDES = "SELECT season, week, team, opponent, points_for::BIGINT - points_against FROM sides"
+MOVES = """SELECT concat_ws(' ', down, ydstogo, yardline_100) AS state,
+        lead(state) OVER (PARTITION BY season, game_id, drive ORDER BY play_id) AS successor,
+        CASE WHEN successor IS NOT NULL THEN 0 WHEN touchdown THEN 7
+            WHEN play_type = 'field_goal' AND kick_result = 'made' THEN 3 ELSE 0 END,
+        season, trim(posteam, ' '), play_type
+    FROM plays WHERE play_type IN ('pass', 'run', 'punt', 'field_goal')
+        AND list_count([drive, down, ydstogo, yardline_100]) = 4"""
 POINTS_SCHEMA = "season int, stats_id string, week int, fantasy_points double"
 
 
@@ -35,7 +43,8 @@ def results(spark):
 
 @all_tables
 def test_strength_ratings_solve_their_equations(spark, landings, tables):
-    terms = [((season, team), (season, other), margin) for season, _, team, other, margin in sql_rows(SIDES, landings[tables])]
+    sides = sql_rows(SIDES, landings[tables])
+    terms = [((season, team), (season, other), margin) for season, _, team, other, margin in sides]
     ratings = brute_force.solve(terms, extra_diagonal=2)
     found = tuples(team_strength_ratings(spark, landings[tables]))
     assert [row[:2] for row in found] == sorted(ratings)
@@ -57,33 +66,49 @@ def test_elo_ratings_follow_the_games_in_order(spark, landings, tables):
     assert [row[4:] for row in found] == [pytest.approx(row[4:], rel=1e-12) for row in expected]
 
 
-def test_large_seasons_get_the_same_elo_ratings_from_joins(results):
-    assert_same_table(elo_history(results, task_rows=2), elo_history(results))
+@pytest.mark.parametrize("task_rows", [0, 2, 4])
+def test_elo_ratings_are_the_same_however_the_weeks_are_shared_out(results, task_rows):
+    assert_same_table(elo_history(results, task_rows), elo_history(results))
 
 
 @all_tables
 def test_expected_points_solve_their_equations(spark, landings, tables):
-    moves = sql_rows(
-        """SELECT concat_ws(' ', down, ydstogo, yardline_100) AS state,
-            lead(state) OVER (PARTITION BY season, game_id, drive ORDER BY play_id) AS successor,
-            CASE WHEN successor IS NOT NULL THEN 0 WHEN touchdown THEN 7
-                WHEN play_type = 'field_goal' AND kick_result = 'made' THEN 3 ELSE 0 END
-        FROM plays WHERE play_type IN ('pass', 'run', 'punt', 'field_goal')
-            AND list_count([drive, down, ydstogo, yardline_100]) = 4""",
-        landings[tables],
-    )
+    moves = [move[:3] for move in sql_rows(MOVES, landings[tables])]
     found = {" ".join(map(str, row[:3])): row[3:] for row in tuples(drive_expected_points(spark, landings[tables]))}
     assert {state: plays for state, (plays, _) in found.items()} == Counter(state for state, _, _ in moves)
     assert {state: points for state, (_, points) in found.items()} == pytest.approx(brute_force.solve(moves), abs=1e-7)
 
 
-def test_many_moves_get_the_same_expected_points_from_joins(spark):
-    drives = [[50, 50, 20]] + [[50, 20]] * 40 + [[80, 50], [20]]
+def moves_of(spark, drives: list[list[int]], touchdowns: int):
+    """The moves of drives that are given as field positions. The first so many drives end in a touchdown."""
     rows = [(drive, play, spot) for drive, spots in enumerate(drives) for play, spot in enumerate(spots)]
-    plays = spark.createDataFrame(rows, "drive int, play_id int, yardline_100 int").selectExpr(
-        "*", "2024 season", "'g' game_id", "1 down", "10 ydstogo", "'run' play_type", "drive < 20 touchdown", "'' kick_result"
-    )
-    assert_same_table(expected_points(plays, task_rows=0), expected_points(plays))
+    plays = spark.createDataFrame(rows, "drive int, play_id int, yardline_100 int")
+    constants = ("2024 season", "'g' game_id", "1 down", "10 ydstogo", "'run' play_type", "'' kick_result")
+    return drive_moves(plays.selectExpr("*", f"drive < {touchdowns} AS touchdown", *constants))
+
+
+def test_many_moves_get_the_same_expected_points_from_joins(spark):
+    moves = moves_of(spark, [[50, 50, 20]] + [[50, 20]] * 40 + [[80, 50], [20], [*range(99, 90, -1), 50]], 20)
+    assert_same_table(expected_points(moves, task_rows=0), expected_points(moves))
+
+
+@pytest.mark.parametrize("task_rows", [0, 100])
+def test_a_drive_that_hardly_ever_ends_is_valued_without_being_walked(spark, task_rows):
+    states = tuples(expected_points(moves_of(spark, [[50, 40] * 20_000, [30]], 1), task_rows))
+    assert [state[2:] for state in states] == [(30, 1, 0), *((spot, 20_000, pytest.approx(7)) for spot in (40, 50))]
+
+
+@all_tables
+def test_points_added_are_the_change_in_expected_points(spark, landings, tables):
+    moves = sql_rows(MOVES, landings[tables])
+    worth, added = brute_force.solve([move[:3] for move in moves]), defaultdict(list)
+    for state, successor, points, season, team, play_type in moves:
+        if team is not None:
+            added[season, team, play_type].append(points + worth.get(successor, 0) - worth[state])
+    found = {row[:3]: row[3:] for row in tuples(team_play_efficiency(spark, landings[tables]))}
+    assert found == {
+        offense: pytest.approx((len(gains), sum(gains), np.mean(gains)), abs=1e-5) for offense, gains in added.items()
+    }
 
 
 def held_out(examples: str, landing: str) -> tuple[list[tuple], float]:
@@ -132,8 +157,9 @@ def test_pass_probability_beats_the_pass_rate_and_is_saved_with_its_error(spark,
 @pytest.mark.parametrize("tables", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_the_mean(spark, landings, tables):
     examples, mean = held_out(
-        """SELECT season, stats_id, week, row_number() OVER (PARTITION BY stats_id ORDER BY season, week) - 1 AS earlier,
-        fantasy_points FROM weekly_points QUALIFY earlier > 0""",
+        """SELECT season, stats_id, week,
+            row_number() OVER (PARTITION BY stats_id ORDER BY season, week) - 1 AS earlier, fantasy_points
+        FROM weekly_points QUALIFY earlier > 0""",
         landings[tables],
     )
     scored = tuples(fantasy_points_forecast(spark, landings[tables]))
@@ -147,7 +173,8 @@ def test_a_forecast_sees_nothing_of_its_own_or_later_weeks(spark, lake):
         rows = [(2023, player, week, float(week % 3 + len(player))) for player in ("a", "bbbb") for week in range(9)]
         rows += [(2024, "a", 1, 2.0), (2024, "a", 2, late_points), (2024, "a", 3, late_points)]
         examples = forecast_examples(spark.createDataFrame(rows, POINTS_SCHEMA))
-        return [row[1] for row in tuples(forecast_model().score_latest_season(lake, examples).select("week", "forecast"))]
+        scored = forecast_model().score_latest_season(lake, examples)
+        return [forecast for _, forecast in tuples(scored.select("week", "forecast"))]
 
     plain, wild = forecasts(1.0), forecasts(1e308)
     assert plain[:2] == pytest.approx(wild[:2]) and np.isfinite(wild).all()
@@ -197,7 +224,7 @@ def test_archetypes_are_tight_and_distances_are_from_their_means(spark, lake, la
 @pytest.mark.parametrize("weights", [[], [0.1], [0.1] * 7, [0.1, 0.1, 300.0], [1e308, -1e308, 1e308]])
 def test_equal_prospects_share_an_archetype(spark, lake, weights):
     schema = "season int, scout_id string, " + ", ".join(f"{name} double" for name in MEASUREMENTS)
-    prospects = spark.createDataFrame([(2024, str(n), weight, 4.7, 0.0, 0.3) for n, weight in enumerate(weights)], schema)
-    found = tuples(assign_archetypes(lake, prospects))
+    prospects = [(2024, str(number), weight, 4.7, 0.0, 0.3) for number, weight in enumerate(weights)]
+    found = tuples(assign_archetypes(lake, spark.createDataFrame(prospects, schema)))
     assert len({archetype for _, _, archetype, _ in found}) == len(set(weights))
     assert [distance for *_, distance in found] == pytest.approx([0] * len(weights))

@@ -7,16 +7,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pressbox.functions.values import fingerprint
 from pressbox.operators.components import connected_components
-from pressbox.operators.dedup import keep_latest
+from pressbox.operators.dedup import keep_latest, upsert
 from pressbox.operators.fuzzy import near_pairs
 from pressbox.operators.gates import gate_report, max_null_rate, min_rows, no_nulls
 from pressbox.operators.joins import look_up
 from pressbox.operators.windows import SLICE, SlicedWindow
+from pressbox.runtime import session_settings
 from pressbox.sources.landing import read_landed
 from tests.brute_force import clusters, edit_distance
-from tests.support import assert_same_table, executed_plan, settings, tuples
+from tests.support import assert_same_table, executed_plan, tuples
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 # Spark's thresholds scaled down, so that a small table counts as too large to broadcast and as skewed.
@@ -44,6 +44,17 @@ def test_without_record_ids_the_survivor_does_not_depend_on_partitioning(spark):
     assert one == seven and len(one) == 101
 
 
+@pytest.mark.parametrize(("few", "broadcasts"), [(3, False), (4, True)])
+def test_an_upsert_broadcasts_only_few_changes_and_gives_the_same_rows_either_way(spark, few, broadcasts):
+    stored, changes = (
+        spark.createDataFrame(rows, "key string, version int")
+        for rows in ([("a", 2), ("b", 2), ("c", 2), (None, 2)], [("a", 1), ("b", 3), ("d", 1), (None, 3)])
+    )
+    merged = upsert(stored, changes, ["key"], [F.desc("version")], few)
+    assert ("Broadcast" in executed_plan(merged)) == broadcasts
+    assert tuples(merged) == [(None, 3), ("a", 2), ("b", 3), ("c", 2), ("d", 1)]
+
+
 def test_all_checks_share_one_narrow_scan(spark, landings):
     pbp = read_landed(spark, landings["sf0.001"], "pbp")
     plan = executed_plan(gate_report(pbp, [no_nulls("game_id"), min_rows(1), max_null_rate(pbp, "posteam", 0.1)]))
@@ -55,7 +66,7 @@ def test_all_checks_share_one_narrow_scan(spark, landings):
 def test_a_lookup_splits_its_hot_key(spark, how):
     rows = with_hot_key(spark, 100_000).withColumn("key", F.nullif("key", F.lit(5)))
     lookup = rows.where("key IS NULL OR key < 50").groupBy("key").agg(F.max("id").alias("highest"))
-    with settings(spark, TINY_CLUSTER):
+    with session_settings(spark, TINY_CLUSTER):
         joined = look_up(rows, lookup, ["key"], how)
         assert "skew=true" in executed_plan(joined)
     assert_same_table(joined, rows.join(lookup, "key", how).select(joined.columns))
@@ -69,13 +80,13 @@ def test_sliced_windows_equal_plain_ones(spark, by):
     expected = rows.withColumns(
         {"lag": F.lag(value).over(plain), "lead": F.lead(value).over(plain), "sum": F.sum(amount).over(plain)}
     )
-    with settings(spark, MANY_TASKS):
+    with session_settings(spark, MANY_TASKS):
         found = sliced.lead(sliced.lag(sliced.cut(rows, by and F.expr(by)), value, "lag"), value, "lead")
         assert_same_table(sliced.running_sum(found, amount, "sum").drop(SLICE), expected)
 
 
 def test_a_hot_group_is_cut_into_several_slices(spark):
-    with settings(spark, MANY_TASKS):
+    with session_settings(spark, MANY_TASKS):
         slices = SlicedWindow(["key"], ["id"]).cut(with_hot_key(spark, 9000)).groupBy("key", SLICE).count()
         assert slices.agg(F.max("count")).first()[0] < 1500
 
@@ -112,9 +123,3 @@ def test_near_pairs_miss_nothing(spark):
     distances = ((probe, match, edit_distance(probe, match)) for probe, match in product(probes, known))
     expected = sorted((1, probe, match, edits) for probe, match, edits in distances if edits <= 2 and probe and match)
     assert tuples(near_pairs(*frames, "block", "text")) == expected
-
-
-def test_fingerprints_tell_apart_exactly_what_grouping_does(spark):
-    values = product([None, "", "a", "ab"], [None, "", "a", "b"], [None, 0.0, -0.0, float("nan")])
-    rows = spark.createDataFrame(list(values) * 2, "one string, other string, number double")
-    assert rows.select(fingerprint(rows.columns)).distinct().count() == rows.distinct().count()

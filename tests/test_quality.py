@@ -1,10 +1,17 @@
 """Reports and row rules on cases that the sample tables do not hold."""
 
-from pressbox.datasets import PBP
+import math
+from itertools import product
+
+from pressbox import clean_silver
+from pressbox.datasets import PBP, SCHEDULES
+from pressbox.plans.bronze import adopt_as_bronze
+from pressbox.quality.audits import duplicate_plays
+from pressbox.quality.changes import preview_clean
 from pressbox.quality.gate_reports import required_columns_report
 from pressbox.quality.profiles import season_request_report
 from pressbox.quality.rules import screen_rows
-from tests.support import tuples
+from tests.support import data_files, tuples
 
 
 def test_required_columns_match_in_exact_case(spark):
@@ -36,3 +43,25 @@ def test_every_distinct_row_is_on_exactly_one_side_even_after_the_rules_change(s
 
     assert tuples(screen_rows(lake, "gains", rows, {"long": "yards > 5"})) == [(3, 7, 2024, "long")]
     assert tuples(screened.read()) == [(1, -5, 2023), (2, None, 2024)]
+
+
+def test_versions_of_a_play_differ_exactly_where_grouping_says_so(spark):
+    contents = product([None, "", "a", "ab"], [None, "", "a", "b"], [None, 0.0, -0.0, math.nan])
+    content = spark.createDataFrame(list(contents) * 2, "one string, other string, number double")
+    pbp = content.selectExpr("*", "2024 AS season", "'g' AS game_id", "1.0D AS play_id", "1L AS record_id")
+    assert tuples(duplicate_plays(pbp).select("copies", "versions")) == [(content.count(), content.distinct().count())]
+
+
+def test_a_preview_counts_what_a_new_clean_would_change_and_writes_nothing(spark, lake):
+    def land(*rows):
+        adopt_as_bronze(lake, SCHEDULES, spark.createDataFrame(list(rows), "season int, game_id string, roof string"))
+
+    land((2024, "same", "open"), (2024, "altered", "open"), (2024, "filled", None), (2024, "lost", None))
+    clean_silver(lake, SCHEDULES)
+    land((2024, "same", "open"), (2024, "altered", "dome"), (2024, "filled", "dome"), (2024, "new", "dome"))
+    before = data_files(lake.root)
+
+    changes = preview_clean(lake, SCHEDULES, ["season", "game_id"], 2024)
+
+    assert tuples(changes) == [(2024, "game_id", 1, 1, 0), (2024, "roof", 2, 0, 1)]
+    assert data_files(lake.root) == before

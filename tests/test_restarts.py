@@ -113,9 +113,10 @@ def test_a_season_lost_in_the_middle_of_its_rewrite_is_rebuilt(merged, versions,
 
 def test_a_large_season_waits_for_a_backlog_but_reads_current(spark, merged, versions):
     def many(first, last):
-        return spark.range(first, last).selectExpr("2023 season", "string(id) id", "0L record_id", "md5(string(id)) value")
+        columns = ("2023 season", "string(id) id", "0L record_id", "md5(string(id)) value")
+        return spark.range(first, last).selectExpr(*columns)
 
-    table = merged(eager_bytes=0)
+    table = merged(eager_bytes=0, shuffle_bytes=0)
     table.merge(many(0, 5000))
     before = data_files(table.stored.path)
     table.merge(versions([(2023, "7", 1, "corrected")]))

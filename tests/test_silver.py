@@ -11,7 +11,8 @@ from pressbox.datasets import COMBINE_RESULTS, PBP, ROSTERS, SCHEDULES
 from pressbox.errors import MissingColumnsError, MissingSeasonError
 from pressbox.plans.bronze import adopt_as_bronze
 from pressbox.plans.silver import silver_table
-from tests.support import data_files, settings, tuples
+from pressbox.runtime import session_settings
+from tests.support import data_files, tuples
 
 
 @pytest.fixture
@@ -31,14 +32,15 @@ def stored(lake, dataset, *columns):
 
 def test_a_fractional_id_corrects_its_play_and_teams_keep_their_padding(lake, clean):
     schema = "record_id long, game_id string, play_id double, down double, posteam string"
-    clean(PBP, schema, (2024, 1, "g", 1.0, math.nan, "x"), (2024, 2, "g", 1.2, -2.7, " ßc"), (2024, 3, None, 1.0, 1.0, ""))
+    rows = [(2024, 1, "g", 1.0, math.nan, "x"), (2024, 2, "g", 1.2, -2.7, " ßc"), (2024, 3, None, 1.0, 1.0, "")]
+    clean(PBP, schema, *rows)
     assert stored(lake, PBP, "record_id", "play_id", "down", "posteam") == [(2, 1, -2, " SSC")]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_a_number_that_is_no_int_refuses_only_its_season(spark, clean, ansi):
     rows = [(2021, "g", math.nan, 1.0), (2022, "g", 1.0, 2.0**31), (2023, "g", 1.0, None), (2024, "g", None, 1.0)]
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         statuses = clean(PBP, "game_id string, play_id double, qtr double", *rows)
     assert statuses == {2021: "bad_cast", 2022: "bad_cast", 2023: "published", 2024: "no_rows"}
 
@@ -114,6 +116,13 @@ def test_silver_can_be_partitioned_more_finely(lake, clean):
     assert stored(lake, SCHEDULES, "game_id", "week") == [("a", 1), ("b", None)]
 
 
+def test_under_a_finer_layout_a_season_is_still_replaced_whole(lake, clean):
+    weekly = {"partition_by": ("season", "week")}
+    clean(SCHEDULES, "game_id string, week int", (2023, "a", 1), (2024, "b", 1), **weekly)
+    clean(SCHEDULES, "game_id string, week int", (2024, "b", 2), seasons=2024, **weekly)
+    assert stored(lake, SCHEDULES, "season", "game_id", "week") == [(2023, "a", 1), (2024, "b", 2)]
+
+
 def test_a_season_refused_at_ingest_is_not_cleaned_from_older_bronze(spark, lake):
     games = spark.createDataFrame([(2023, "a"), (2024, "b"), (2024, None)], "season int, game_id string")
     adopt_as_bronze(lake, SCHEDULES, games)

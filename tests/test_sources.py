@@ -1,16 +1,21 @@
 """Tables, text files and scratch space."""
 
 import json
+import os
 from datetime import datetime
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from pressbox.datasets import SCHEDULES
 from pressbox.errors import MissingSeasonError, PressboxError
 from pressbox.plans.bronze import set_aside_unfit
 from pressbox.plans.layouts import publish_plays, rehearse_write_modes
 from pressbox.sources import files
+from pressbox.sources.fetched import fetch_extract
 from pressbox.sources.landing import read_extract, read_text
 from pressbox.sources.scratch import materialize, shared_folder
 from pressbox.sources.seasons import select_seasons
@@ -39,10 +44,10 @@ def test_reading_seasons_keeps_the_column_and_touches_no_other_season(lake, game
 
 def test_write_modes_under_both_layouts(lake, games):
     existing, batch = games(("a", 2023), ("b", 2024)), games(("c", 2024))
-    rows = rehearse_write_modes(lake, existing, batch, {"season": ["season"], "flat": []})
     left = {}
-    for game, _, layout, mode in tuples(rows):
-        left[layout, mode] = left.get((layout, mode), "") + game
+    for layout, mode, _, row_count, names in tuples(rehearse_write_modes(lake, existing, batch, F.listagg("game_id"))):
+        assert row_count == len(names)
+        left[layout, mode] = left.get((layout, mode), "") + "".join(sorted(names))
     for layout, overwritten in {"season": "ac", "flat": "c"}.items():
         found = [left[layout, mode] for mode in ("append", "overwrite", "ignore", "error")]
         assert found == ["abc", overwritten, "ab", "ab"]
@@ -77,7 +82,9 @@ def json_line(*fields):
     return json.dumps(dict(zip(("id", "at", "notes"), fields)))
 
 
-@pytest.mark.parametrize(("file_format", "header", "line"), [("csv", "id,at,notes\n", csv_line), ("json", "", json_line)])
+@pytest.mark.parametrize(
+    ("file_format", "header", "line"), [("csv", "id,at,notes\n", csv_line), ("json", "", json_line)]
+)
 def test_text_survives_and_unfit_records_are_set_aside(spark, lake, tmp_path, file_format, header, line):
     at = datetime(2023, 3, 12, 2, 30, 0, 123456)
     unfit = line("TBD", None, "two\nlines " * 500)
@@ -91,6 +98,21 @@ def test_text_survives_and_unfit_records_are_set_aside(spark, lake, tmp_path, fi
     assert source.endswith("/landed") and raw_text.strip("\n") == unfit
 
 
+def test_a_provider_is_asked_once_per_request_and_by_the_executors(spark, tmp_path):
+    def made_up_provider(season):
+        (tmp_path / str(season)).touch(exist_ok=False)
+        return pd.DataFrame({"unwanted": 1, "process": os.getpid(), "season": [season] * (season - 2022)})
+
+    extract = fetch_extract(spark, made_up_provider, [2022, 2023, 2024], "season int, process bigint")
+    assert tuples(extract.select("season")) == [(2023,), (2024,), (2024,)]
+    assert extract.where(F.col("process") == os.getpid()).isEmpty()
+
+
+def test_a_download_that_lacks_a_declared_column_fails(spark):
+    with pytest.raises(PythonException, match="game_id"):
+        fetch_extract(spark, lambda season: {"season": [season]}, [2024], "season int, game_id string")
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     rows = materialize(spark.range(3))
     assert rows.count() == 3

@@ -4,12 +4,9 @@ import pytest
 
 from pressbox.catalog import JOBS
 from pressbox.statements import statement_for
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_matches_statement
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "odd", "empty"])
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if statement_for(job)])
-def test_job_matches_its_statement(spark, landings, name, tables):
-    expected = run_sql(statement_for(JOBS[name]), landings[tables])
-    assert expected.num_rows > 0 or tables == "empty"
-    assert_same_table(JOBS[name](spark, landings[tables]), expected)
+def test_job_matches_its_statement(spark, landings, name):
+    assert_matches_statement(spark, JOBS[name], landings)

@@ -37,7 +37,8 @@ def deliver(landings, tmp_path):
     numbers = count()
 
     def drop_file(name, *rows):
-        schema, file = pq.read_schema(f"{landings['empty']}/{name}.parquet"), tmp_path / name / f"{next(numbers)}.parquet"
+        schema = pq.read_schema(f"{landings['empty']}/{name}.parquet")
+        file = tmp_path / name / f"{next(numbers)}.parquet"
         filled = [{"season": 2024, "game_id": "g", "received_at": KICKOFF, **row} for row in rows]
         pq.write_table(pa.Table.from_pylist(filled, schema), file)
         return file
@@ -105,7 +106,8 @@ def test_a_late_quote_counts_in_its_hour_unless_lateness_is_limited(lake, feed,
 @pytest.mark.parametrize("max_lateness", [None, "1 day"])
 def test_a_late_touchdown_meets_the_quotes_of_exactly_ten_minutes(spark, lake, feed, deliver, max_lateness):
     pbp, lines = feed("pbp"), feed("betting_lines")
-    early, first, last, late = quote(1, microseconds=-1), quote(2), quote(3, minutes=10), quote(4, minutes=10, microseconds=1)
+    early, first = quote(1, microseconds=-1), quote(2)
+    last, late = quote(3, minutes=10), quote(4, minutes=10, microseconds=1)
     deliver("betting_lines", early, first, last, late)
     start_touchdown_quotes(lake, pbp, lines, max_lateness=max_lateness).awaitTermination()
     deliver("pbp", *[{"record_id": 9, "touchdown": True, "play_time": KICKOFF}] * 2)
