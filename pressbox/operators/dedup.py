@@ -1,7 +1,9 @@
 """One whole row per key, and the same one on every run."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,6 +67,21 @@ def drop_replays(rows: DataFrame) -> DataFrame:
     return keep_latest(rows, [RECORD_ID])
 
 
+def thin_replays(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a delivery that lie close together, without a shuffle.
+
+    A stream's ``dropDuplicates`` sends every copy to the one task that holds its key. After this step a
+    delivery that is replayed without end reaches that task once per Arrow batch of some thousand rows.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch[RECORD_ID], return_index=True)
+            yield batch.take(first_places)
+
+    return rows.mapInArrow(first_copies, rows.schema)
+
+
 def with_repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not null and occurs more than once. Only the keys are read to find those."""
     repeated = rows.groupBy(*key).count().where(F.col("count") > 1)

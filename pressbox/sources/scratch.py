@@ -2,7 +2,6 @@
 
 import re
 import tempfile
-from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +31,7 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a temporary table and read them from there.
 
     This cuts the lineage in a way that outlives executors, and it gives the planner the rows' true
@@ -40,6 +39,5 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{temporary_folder(spark, 'rows')}/table"
-    gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
-    gathered.write.parquet(path, partitionBy=list(partition_by))
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

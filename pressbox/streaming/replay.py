@@ -49,10 +49,11 @@ def replay(start_job: Callable[[], StreamingQuery], *feeds: ReplayedFeed) -> Non
     """Run a job over all of the feeds' deliveries, stopping it once on the way.
 
     Spark never merges the partitions of a stream's state, and each costs files in every batch. The job
-    therefore gets no more partitions than a batch has files.
+    therefore gets no more partitions than the cluster has cores or a batch has files, whichever is more.
     """
     spark = feeds[0].stream.sparkSession
-    partitions = min(sum(feed.files_per_batch for feed in feeds), int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    useful = max(spark.sparkContext.defaultParallelism, sum(feed.files_per_batch for feed in feeds))
+    partitions = min(useful, int(spark.conf.get(SHUFFLE_PARTITIONS)))
     for deliveries in RUNS:
         for delivery in deliveries:
             for feed in feeds:

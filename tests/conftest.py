@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         # Thousands of tiny jobs never repay the JVM's optimizing compiler.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

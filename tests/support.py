@@ -26,30 +26,29 @@ def sql_rows(select: str, landing: str) -> list[tuple]:
     return tuples(run_sql(CLEANED_FEEDS.read_text("utf-8") + select, landing))
 
 
-def tuples(table: DataFrame | pa.Table) -> list[tuple]:
-    """The rows in a fixed order that last-digit differences in floats hardly disturb."""
+def sorted_table(table: DataFrame | pa.Table) -> pa.Table:
+    """The rows in a fixed order, nulls first. Floats decide last, so that their final digits hardly disturb it."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    rows = zip(*(column.to_pylist() for column in table.columns))
-    floats = [pa.types.is_floating(field.type) for field in table.schema]
+    numbered = table.rename_columns(list(map(str, range(table.num_columns))))
+    fields = sorted(numbered.schema, key=lambda field: pa.types.is_floating(field.type))
+    in_order = numbered.sort_by([(field.name, "ascending") for field in fields], null_placement="at_start")
+    return in_order.rename_columns(table.column_names)
 
-    def order(row: tuple) -> tuple:
-        exact = [value for value, is_float in zip(row, floats) if not is_float]
-        rough = [value if value is None else f"{value + 0.0:.6e}" for value, is_float in zip(row, floats) if is_float]
-        return tuple((value is not None, value) for value in exact + rough)
 
-    return sorted(rows, key=order)
+def tuples(table: DataFrame | pa.Table) -> list[tuple]:
+    """The rows of the ``sorted_table``."""
+    return list(zip(*(column.to_pylist() for column in sorted_table(table).columns)))
 
 
 def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows, in any order of rows."""
-    actual = actual.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert [(field.name, field.type) for field in actual.schema] == [
-        (field.name, field.type) for field in expected.schema
-    ]
+    actual, expected = sorted_table(actual), sorted_table(expected)
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
-    for found, wanted in zip(tuples(actual), tuples(expected)):
-        assert found == wanted or all(map(_same_value, found, wanted)), f"{found} is not {wanted}"
+    for name, found, wanted in zip(actual.column_names, actual.columns, expected.columns):
+        if not found.equals(wanted):
+            for row, values in enumerate(zip(found.to_pylist(), wanted.to_pylist())):
+                assert _same_value(*values), f"{name} should be {values[1]!r} in {actual.slice(row, 1).to_pylist()}"
 
 
 def _same_value(found: object, wanted: object) -> bool:
