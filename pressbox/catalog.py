@@ -34,6 +34,7 @@ JOBS = {
         history.player_team_history,
         profiles.dataset_schema_preview,
         profiles.column_null_profile,
+        profiles.feed_delay_profile,
         gate_reports.bronze_gate_report,
         gate_reports.null_rate_gate_report,
         audits.duplicate_key_audit,

@@ -223,4 +223,4 @@ def main(argv: Sequence[str] | None = None) -> int:
     except PressboxError as error:
         print(f"pressbox: {error}", file=sys.stderr)
         return 1
-    return int(any(report.refused for report in reports))
+    return 0 if all(report.succeeded for report in reports) else 1

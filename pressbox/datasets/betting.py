@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame
 from pressbox.datasets.spec import Dataset
 from pressbox.functions.values import code, finite_or_null
 from pressbox.operators.columns import convert, drop_nulls
-from pressbox.operators.dedup import keep_latest
+from pressbox.operators.dedup import drop_replays, keep_latest
 
 
 def clean_betting_lines(bronze: DataFrame) -> DataFrame:
     """One copy of each quote that names a game and a time, with finite lines."""
-    quotes = keep_latest(drop_nulls(bronze, "game_id", "quoted_at"), ("season", "record_id"))
+    quotes = drop_replays(drop_nulls(bronze, "game_id", "quoted_at"))
     return convert(quotes, finite_or_null, "spread_line", "total_line")
 
 

@@ -15,6 +15,10 @@ class MissingColumnsError(PressboxError, ValueError):
         self.columns = tuple(columns)
 
 
+class MissingTableError(PressboxError, FileNotFoundError):
+    """There is no extract or table at a path."""
+
+
 class MissingSeasonError(PressboxError, FileNotFoundError):
     """A season was asked of a table that never stored it."""
 

@@ -9,6 +9,7 @@ from pressbox.datasets.weekly_stats import WEEK_KEY, weekly_points
 from pressbox.functions.values import clip
 from pressbox.models.holdout import SeasonModel
 from pressbox.sources.landing import read_landed
+from pressbox.sources.scratch import materialize
 from pressbox.sources.tables import Lake
 
 # Points are held within this range for learning, so that one mistyped week cannot sway the fit.
@@ -53,6 +54,7 @@ def forecast_model() -> SeasonModel:
 
 def fantasy_points_forecast(spark: SparkSession, landing: str, lake_root: str | None = None) -> DataFrame:
     """Learn the forecast from the earlier seasons, and return it beside the points of the latest."""
-    examples = forecast_examples(weekly_points(read_landed(spark, landing, "weekly_stats")))
+    # Even the latest season's examples need every season's rows, so they are computed only once.
+    examples = materialize(forecast_examples(weekly_points(read_landed(spark, landing, "weekly_stats"))))
     scored = forecast_model().score_latest_season(Lake.at(spark, lake_root), examples)
     return scored.select(*WEEK_KEY, "earlier_weeks", "fantasy_points", "forecast")

@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from pressbox.functions.values import total
 from pressbox.runtime import literal_frame
 from pressbox.sources.scratch import materialize
+from pressbox.sources.seasons import seasons_in
 from pressbox.sources.tables import UNPARTITIONED, Lake
 
 log = logging.getLogger(__name__)
@@ -49,25 +51,16 @@ class SeasonModel:
     def score_latest_season(self, lake: Lake, examples: DataFrame) -> DataFrame:
         """The latest season's examples with a prediction that was learned from the other seasons only."""
         cases = materialize(self._count_cases(examples))
-        weight, label = F.col("weight"), F.col("label")
-        seasons = sorted(cases.groupBy("season").agg(F.sum(weight), F.sum(weight * label)).collect())
-        if not seasons:
-            return examples.withColumn(self.output, self.untrained)
-        *earlier, (latest, held_out_rows, _) = seasons
-        scored, held_out = (rows.where(F.col("season") == latest) for rows in (examples, cases))
-        if earlier:
-            is_flag = isinstance(examples.schema[self.label].dataType, BooleanType)
-            model = self._train(lake, cases.where(F.col("season") < latest), is_flag)
-            scored, held_out = self.score(model, scored), self._predict(model, held_out, self._inputs.keys())
-        else:
-            scored = scored.withColumn(self.output, self.untrained)
+        seasons = seasons_in(cases)
+        in_latest = F.col("season").isin(seasons[-1:])
+        training, held_out = cases.where(~in_latest), cases.where(in_latest)
+        if len(seasons) < 2:
+            self._report(lake, training, held_out)
+            return examples.where(in_latest).withColumn(self.output, self.untrained)
 
-        training_rows = sum(rows for _, rows, _ in earlier)
-        training_mean = sum(labels for _, _, labels in earlier) / training_rows if earlier else None
-        guesses = F.col(self.output), F.lit(training_mean)
-        errors = held_out.agg(*(F.sum(weight * (guess - label) ** 2) / held_out_rows for guess in guesses)).first()
-        self._report(lake, (latest, training_rows, held_out_rows, *errors))
-        return scored
+        model = self._train(lake, training, isinstance(examples.schema[self.label].dataType, BooleanType))
+        self._report(lake, training, self._predict(model, held_out, self._inputs.keys()))
+        return self.score(model, examples.where(in_latest))
 
     def score(self, model: Fitted, examples: DataFrame) -> DataFrame:
         """Add a saved model's prediction to any examples, such as those of a season under way."""
@@ -107,7 +100,12 @@ class SeasonModel:
             *rows.drop(self.output).columns, prediction.alias(self.output)
         )
 
-    def _report(self, lake: Lake, metrics: tuple) -> None:
+    def _report(self, lake: Lake, training: DataFrame, held_out: DataFrame) -> None:
+        """Log and store the held-out error, beside that of always answering the training mean."""
+        label = F.col("label")
+        training_rows, training_mean = training.agg(total("weight"), _weighted_mean(label)).first()
+        errors = (_weighted_mean((guess - label) ** 2) for guess in (F.col(self.output), F.lit(training_mean)))
+        metrics = held_out.agg(F.max("season"), F.lit(training_rows), total("weight"), *errors).first()
         log.info(
             "%s: season %s, trained on %s rows, scored %s, mean squared error %s against %s for the training mean",
             self.name,
@@ -117,5 +115,9 @@ class SeasonModel:
         lake.table("metrics", self.name, UNPARTITIONED).write(line, "append", loaded_at="trained_at")
 
 
+def _weighted_mean(value: Column) -> Column:
+    return F.sum(F.col("weight") * value) / F.sum("weight")
+
+
 def _with_features(rows: DataFrame, inputs: Iterable[Column | str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*inputs)))

@@ -63,8 +63,11 @@ def keep_most_complete(rows: DataFrame, key: Sequence[str], scored: Iterable[str
 
 
 def drop_replays(rows: DataFrame) -> DataFrame:
-    """One copy of each delivery. Rows that share a ``record_id`` are copies, so only that is compared."""
-    return keep_latest(rows, [RECORD_ID])
+    """One copy of each delivery. Rows that share a ``record_id`` are copies, so their content is not compared.
+
+    With ``season`` leading the key, the rows come out in the order that a write by season needs.
+    """
+    return keep_latest(rows, ["season", RECORD_ID])
 
 
 def thin_replays(rows: DataFrame) -> DataFrame:

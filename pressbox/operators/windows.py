@@ -1,9 +1,4 @@
-"""Window functions for groups that are too large for one task.
-
-Spark sends a whole window partition to one task. Here each group is cut into slices of consecutive
-rows. The work inside the slices runs in parallel, and only the first and last row of each slice meet
-in one place to carry the result across the cuts. The results equal those of the plain window.
-"""
+"""Window functions for groups that are too large for one task, to which Spark would send each group whole."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -12,12 +7,42 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
+# A prime, so that ids that rise in even steps still fill every pile.
+PILES = 4093
+
+
+def salted_ranks(rows: DataFrame, group: Sequence[str], score: str, row_id: str) -> DataFrame:
+    """Add each row's ``rank`` and ``place`` in its group, highest score first. Equal scores share a rank only.
+
+    The score must take few values and the integer id must be unique; no column may be null. Rows of one
+    score are dealt into piles and numbered there, and only the sizes of a group's piles meet in one task.
+    The highest id of a score comes first.
+    """
+    pile = [*group, score, "_pile"]
+    dealt = rows.withColumn("_pile", F.pmod(row_id, F.lit(PILES)))
+    numbered = dealt.withColumn("_in_pile", F.row_number().over(Window.partitionBy(pile).orderBy(F.desc(row_id))))
+
+    piles = dealt.groupBy(pile).agg(F.count("*").alias("size"), F.max(row_id).alias("highest_id"))
+    whole_group = Window.partitionBy(*group)
+    higher_scores = whole_group.orderBy(F.desc(score)).rangeBetween(Window.unboundedPreceding, -1)
+    earlier_piles = whole_group.orderBy(F.desc(score), F.desc("highest_id")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = piles.select(
+        *pile,
+        (F.zeroifnull(F.sum("size").over(higher_scores)) + 1).alias("rank"),
+        F.zeroifnull(F.sum("size").over(earlier_piles)).alias("_ahead"),
+    )
+    placed = numbered.join(offsets, pile).withColumn("place", F.col("_ahead") + F.col("_in_pile"))
+    return placed.select(*rows.columns, "rank", "place")
 
 
 @dataclass(frozen=True)
 class SlicedWindow:
     """Groups of rows and an order without ties within each group.
 
+    Each group is cut into slices of consecutive rows. The work inside the slices runs in parallel, and only
+    the first and last row of each slice meet in one place to carry the result across the cuts. The results
+    equal those of the plain window.
+
     Call ``cut`` once and then any of the window functions; rows may be filtered in between.
     """
 

@@ -13,7 +13,6 @@ from pressbox.plans.loads import PUBLISHED, LoadReport
 from pressbox.plans.refine import LAYERS, with_stored_rows
 from pressbox.plans.silver import clean_silver
 from pressbox.runtime import concurrently, literal_frame, union_all
-from pressbox.sources.seasons import season_list
 from pressbox.sources.tables import UNPARTITIONED, Lake, Table
 
 LEDGER_SCHEMA = "layer string, season int, status string, row_count bigint, failed_check string, observed bigint"
@@ -45,12 +44,9 @@ class Backfill:
     def _resume(self, dataset: Dataset, layers: Sequence[str]) -> list[LoadReport]:
         finished = self._finished(dataset)
         reports = []
-        for layer in (layer for layer in LAYERS if layer in layers):
-            due = [
-                season
-                for season in season_list(self.seasons)
-                if season not in finished[layer] and finished["bronze"].get(season, PUBLISHED) == PUBLISHED
-            ]
+        for layer in sorted(layers, key=LAYERS.index):
+            refused = [season for season, status in finished["bronze"].items() if status != PUBLISHED]
+            due = sorted(set(self.seasons).difference(finished[layer], refused))
             if due:
                 report = self._load(dataset, layer, due)
                 self._record(dataset, layer, report)

@@ -65,17 +65,26 @@ def ingest_each_season(
     """Load from a source that serves one extract per season. The loader is called from several threads.
 
     An extract without a ``season`` column gets the season it was requested for. One that holds rows of
-    another season is refused, since they would replace that season. Extracts may differ in their
-    columns; those that agree share one job.
+    another season is refused, since they would replace that season, and so is a season for which the
+    loader raises ``FileNotFoundError``. Extracts may differ in their columns; those that agree share one job.
     """
+
+    def load(season: int) -> DataFrame | None:
+        try:
+            return dataset.require_table(loader(season))
+        except FileNotFoundError:
+            return None
+
     requested = season_list(seasons)
-    extracts = dict(zip(requested, map(dataset.require_table, concurrently(lake.spark, loader, requested))))
+    loaded = zip(requested, concurrently(lake.spark, load, requested))
+    extracts = {season: extract for season, extract in loaded if extract is not None}
+    absent = [SeasonLoad(season, "no_rows", 0, "extract_exists", 0) for season in requested if season not in extracts]
 
     def judge(alike: list[int]) -> JudgedRows:
         return _judge(dataset, union_all(_as_season(extracts[season], season) for season in alike), alike)
 
     groups = concurrently(lake.spark, judge, group_by_schema(extracts))
-    return write_passing(bronze_table(lake, dataset, partition_by), groups)
+    return write_passing(bronze_table(lake, dataset, partition_by), groups, absent=absent)
 
 
 def ingest_landed(lake: Lake, dataset: Dataset, landing: str, seasons: Seasons | None = None) -> LoadReport:

@@ -82,10 +82,15 @@ class LoadReport:
     def refused(self) -> list[SeasonLoad]:
         return [load for load in self.loads if not load.published]
 
+    @property
+    def succeeded(self) -> bool:
+        """Whether every season was written. A load that found no season at all has not succeeded."""
+        return bool(self.loads) and not self.refused
+
     def raise_if_refused(self) -> "LoadReport":
-        """For callers that want a refused season to fail their task."""
-        if self.refused:
-            raise FailedCheckError(f"{self.path}: {'; '.join(map(str, self.refused))}")
+        """For callers that want a refused season, or an empty load, to fail their task."""
+        if not self.succeeded:
+            raise FailedCheckError(f"{self.path}: {'; '.join(map(str, self.refused)) or 'no season to load'}")
         return self
 
 
@@ -105,18 +110,24 @@ def _verdict(season: int | None, lines: Sequence[Row]) -> SeasonLoad:
     return SeasonLoad(season, PUBLISHED, lines[0].row_count, skipped_checks=skipped)
 
 
-def write_passing(table: Table, groups: Sequence[JudgedRows], loaded_at: str | None = None) -> LoadReport:
-    """Replace the seasons that passed, and log and return the report on all. If none passed, nothing is written.
+def write_passing(
+    table: Table, groups: Sequence[JudgedRows], loaded_at: str | None = None, absent: Sequence[SeasonLoad] = ()
+) -> LoadReport:
+    """Replace the seasons that passed, and log and return the report on all, the ``absent`` ones included.
 
-    Each group keeps its own columns, unless the table has no season folders and must be written whole.
+    If none passed, nothing is written. Each group keeps its own columns, unless the table has no season
+    folders and must be written whole.
     """
-    passing = [(group.rows, group.passing) for group in groups if group.passing]
+    judged = [load for group in groups for load in group.loads]
+    passing = [group for group in groups if group.passing]
     if passing and not table.is_seasonal:
-        passing = [(union_all(rows for rows, _ in passing), [one for _, seasons in passing for one in seasons])]
-    concurrently(table.spark, lambda part: table.replace_seasons(*part, loaded_at), passing)
+        passing = [JudgedRows(union_all(group.rows for group in passing), judged)]
+    concurrently(table.spark, lambda group: table.replace_seasons(group.rows, group.passing, loaded_at), passing)
 
-    loads = sorted((load for group in groups for load in group.loads), key=lambda load: load.season or 0)
+    loads = sorted([*judged, *absent], key=lambda load: load.season or 0)
     for load in loads:
         log.log(logging.INFO if load.published else logging.WARNING, "%s: %s", table.path, load)
-    schemas = [with_load_time(rows, loaded_at).schema for rows, _ in passing]
-    return LoadReport(table.path, tuple(loads), schemas[0] if len(schemas) == 1 else None)
+    if not loads:
+        log.warning("%s: found no season to load", table.path)
+    schema = with_load_time(passing[0].rows, loaded_at).schema if len(passing) == 1 else None
+    return LoadReport(table.path, tuple(loads), schema)

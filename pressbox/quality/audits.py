@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox.datasets.pbp import PLAYER_ROLES, PLAY_KEY, SCORES, landed_plays, play_slice
@@ -10,9 +10,9 @@ from pressbox.datasets.rosters import CODES, NAMES, PLAYER_KEY, normalized_roste
 from pressbox.datasets.schedules import GAME_KEY, landed_games
 from pressbox.functions.values import any_null, named, to_int, total
 from pressbox.operators.columns import convert, drop_nulls
-from pressbox.operators.dedup import with_repeated_keys
+from pressbox.operators.dedup import drop_replays, with_repeated_keys
 from pressbox.operators.joins import look_up
-from pressbox.operators.windows import SlicedWindow
+from pressbox.operators.windows import SlicedWindow, salted_ranks
 from pressbox.quality.per_dataset import report_on
 from pressbox.runtime import union_all
 from pressbox.sources.landing import read_landed
@@ -38,20 +38,13 @@ def duplicate_plays(pbp: DataFrame) -> DataFrame:
 def rank_roster_rows(rosters: DataFrame) -> DataFrame:
     """Each distinct roster row with its completeness, and its rank and place among the player's rows that season.
 
-    Rows of equal completeness share a ``score_rank``. ``place`` puts the newest of them first, so place 1
-    is the row that silver keeps.
+    Rows of equal completeness share a ``score_rank``. The newest of them takes the first of their places,
+    so ``place`` 1 is the row that silver keeps.
     """
     shown = ("record_id", *PLAYER_KEY, *CODES, *NAMES, "completeness")
     scored = with_completeness(normalized_rosters(rosters)).select(*shown)
-    rivals = SlicedWindow(PLAYER_KEY, [F.desc("completeness"), F.desc("record_id")])
-    placed = rivals.running_sum(rivals.cut(scored.distinct()), F.lit(1), "place")
-
-    # A player has at most one level per possible score, however many rows there are.
-    levels = scored.groupBy(*PLAYER_KEY, "completeness").agg(F.count_distinct("record_id").alias("count"))
-    at_or_above = F.sum("count").over(Window.partitionBy(*PLAYER_KEY).orderBy(F.desc("completeness")))
-    ranks = levels.withColumn("score_rank", at_or_above - F.col("count") + 1)
-    ranked = look_up(placed, ranks, (*PLAYER_KEY, "completeness"))
-    return ranked.select(*shown, F.col("score_rank").cast("int"), F.col("place").cast("int"))
+    ranked = salted_ranks(drop_replays(scored), PLAYER_KEY, "completeness", "record_id")
+    return ranked.select(*shown, F.col("rank").cast("int").alias("score_rank"), F.col("place").cast("int"))
 
 
 def row_balance(rows: DataFrame, key: Sequence[str]) -> DataFrame:

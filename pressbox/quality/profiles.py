@@ -1,4 +1,4 @@
-"""A first look at data: its columns, how full they are, and which seasons a table can serve."""
+"""A first look at data: its columns, how full they are, how late it arrives, and which seasons a table can serve."""
 
 import logging
 from collections.abc import Mapping
@@ -6,9 +6,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pressbox.datasets import CORE_DATASETS
+from pressbox.datasets import CORE_DATASETS, DATASETS
 from pressbox.errors import MissingSeasonError
 from pressbox.functions.values import named
+from pressbox.operators.columns import drop_nulls
 from pressbox.quality.per_dataset import report_on
 from pressbox.runtime import concurrently, literal_frame, union_all
 from pressbox.sources.seasons import Seasons, season_list
@@ -17,6 +18,9 @@ from pressbox.sources.tables import Table
 log = logging.getLogger(__name__)
 
 PREVIEW_COLUMNS = 40
+# The live feeds, and the column that says when each row happened.
+EVENT_TIMES = {"pbp": "play_time", "betting_lines": "quoted_at"}
+DELAY_SECONDS = {"minute": 60, "hour": 3600, "day": 86_400, "week": 7 * 86_400}
 
 
 def preview_columns(extract: DataFrame, limit: int = PREVIEW_COLUMNS) -> list[tuple[int, str, str]]:
@@ -46,6 +50,20 @@ def null_profile(rows: DataFrame, alert_rate: float = 0.10) -> DataFrame:
     return rates.withColumn("previous_rate", previous).withColumn("crossed", crossed.eqNullSafe(True))
 
 
+def delay_profile(rows: DataFrame, event_time: str) -> DataFrame:
+    """Per season how many rows landed over a minute, an hour, a day and a week after they happened.
+
+    Delays are counted in whole seconds, and rows without a time are left out.
+    """
+    delay = F.timestamp_diff("SECOND", event_time, "received_at")
+    seasons = drop_nulls(rows, event_time).groupBy("season")
+    return seasons.agg(
+        F.count("*").alias("row_count"),
+        *(F.count_if(delay > seconds).alias(f"over_one_{unit}") for unit, seconds in DELAY_SECONDS.items()),
+        F.max(delay).alias("longest_delay_seconds"),
+    )
+
+
 def season_request_report(table: Table, requests: Mapping[str, Seasons]) -> DataFrame:
     """Serve named requests for seasons of a table of games, and count the rows and games in each answer.
 
@@ -85,3 +103,9 @@ def dataset_schema_preview(spark: SparkSession, landing: str) -> DataFrame:
 def column_null_profile(spark: SparkSession, landing: str) -> DataFrame:
     """Null rates of every column of the landed schedules, plays and rosters, flagging sudden changes."""
     return report_on(spark, landing, lambda _, rows: null_profile(rows))
+
+
+def feed_delay_profile(spark: SparkSession, landing: str) -> DataFrame:
+    """How late plays and quotes have landed, which tells what limit on lateness a stream can afford."""
+    feeds = [DATASETS[name] for name in EVENT_TIMES]
+    return report_on(spark, landing, lambda feed, rows: delay_profile(rows, EVENT_TIMES[feed.name]), feeds)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from pressbox.errors import MissingTableError
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -14,6 +16,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def existing(spark: SparkSession, path: str) -> str:
+    """The path of a table that must be there. It may be a pattern."""
+    store, pattern = _locate(spark, path)
+    if not store.globStatus(pattern):
+        raise MissingTableError(f"there is no table at {path}")
+    return path
+
+
 def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The names directly inside a folder that start with ``prefix``; none if there is no such folder."""
     store, pattern = _locate(spark, f"{folder}/{prefix}*")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pressbox.sources import files
 from pressbox.sources.seasons import select_seasons
 
 RAW_TEXT = "raw_text"
@@ -20,7 +21,7 @@ TEXT_FORMATS = {
 
 def read_extract(spark: SparkSession, landing: str, name: str) -> DataFrame:
     """A landed Parquet table exactly as it is stored, with its embedded schema."""
-    return spark.read.parquet(f"{landing}/{name}.parquet")
+    return spark.read.parquet(files.existing(spark, f"{landing}/{name}.parquet"))
 
 
 def read_landed(spark: SparkSession, landing: str, name: str) -> DataFrame:
@@ -42,6 +43,6 @@ def read_text(spark: SparkSession, path: str, file_format: str, schema: str, **o
         # Spark nulls each field that equals this text, by default the empty one. No field equals a fresh id.
         .options(nullValue=uuid4().hex)
         .options(**{**TEXT_FORMATS[file_format], **options})
-        .load(path)
+        .load(files.existing(spark, path))
         .withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
     )

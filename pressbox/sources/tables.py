@@ -96,8 +96,9 @@ class Table:
         reads as empty.
         """
         if schema is None:
-            seasons = self.seasons()
-            return self.read_seasons(seasons) if seasons else self.spark.read.parquet(self.path)
+            if seasons := self.seasons():
+                return self.read_seasons(seasons)
+            return self.spark.read.parquet(files.existing(self.spark, self.path))
         if not files.exists(self.spark, self.path):
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path).select(list(map(named, schema.names)))

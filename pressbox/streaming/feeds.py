@@ -42,7 +42,8 @@ def start(lake: Lake, name: str, writer: DataStreamWriter, interval: str | None)
 
 def write_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Store a batch in a table partitioned by ``batch_id``. A batch that runs again replaces itself."""
-    table.write(rows.withColumn(BATCH_ID, F.lit(batch_id)))
+    # As text, because Spark compiles a number into the scan's code and would then compile it anew for each batch.
+    table.write(rows.withColumn(BATCH_ID, F.lit(str(batch_id))))
 
 
 def publish_updates(lake: Lake, name: str, aggregate: DataFrame, interval: str | None) -> StreamingQuery:

@@ -33,6 +33,11 @@ def test_each_season_is_judged_alone_and_reported_with_its_first_failure(lake, p
         report.raise_if_refused()
 
 
+def test_an_empty_extract_is_no_success_even_if_no_season_was_named(lake, plays):
+    with pytest.raises(FailedCheckError, match="no season"):
+        ingest_bronze(lake, PBP, plays()).raise_if_refused()
+
+
 def test_nan_and_empty_text_are_keys(lake, plays):
     assert ingest_bronze(lake, PBP, plays(("", math.nan, 2024))).published_seasons == [2024]
 
@@ -95,8 +100,9 @@ def test_extracts_per_season_may_differ_but_not_hold_foreign_rows(lake, plays):
     assert tuples(bronze_table(lake, PBP).read()) == [("b", 1.0, "x", 2022), ("c", 1.0, None, 2023)]
 
 
-def test_a_landing_path_may_name_one_folder_per_season(lake, plays, tmp_path):
+def test_a_landing_path_may_name_one_folder_per_season_and_a_missing_one_stops_no_other(lake, plays, tmp_path):
     for season in (2023, 2024):
         plays((f"g{season}", 1.0, 0)).drop("season").write.parquet(f"{tmp_path}/{season}/pbp.parquet")
-    ingest_landed(lake, PBP, f"{tmp_path}/{{season}}", [2023, 2024])
+    report = ingest_landed(lake, PBP, f"{tmp_path}/{{season}}", [2022, 2023, 2024])
+    assert report.refused == [SeasonLoad(2022, "no_rows", 0, "extract_exists", 0)]
     assert tuples(bronze_table(lake, PBP).read()) == [("g2023", 1.0, 2023), ("g2024", 1.0, 2024)]

@@ -31,6 +31,12 @@ def test_a_refused_or_missing_season_fails_the_command(pressbox, lake, capsys):
     assert "holds no season 1999" in capsys.readouterr().err
 
 
+def test_a_command_with_nothing_to_work_on_fails(pressbox, tmp_path, capsys):
+    assert pressbox("clean rosters LAKE") == 1
+    assert pressbox(f"ingest rosters --landing {tmp_path} LAKE") == 1
+    assert f"no table at {tmp_path}/rosters.parquet" in capsys.readouterr().err
+
+
 def test_backfill_takes_datasets_layers_and_seasons(pressbox, lake):
     assert pressbox("backfill LANDING LAKE --datasets officials win_totals --layers bronze --season 2024") == 0
     assert lake.table("silver", "officials_clean").seasons() == []

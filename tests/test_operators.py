@@ -8,11 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pressbox.operators.components import connected_components
-from pressbox.operators.dedup import keep_latest, upsert
+from pressbox.operators.dedup import keep_latest, thin_replays, upsert
 from pressbox.operators.fuzzy import near_pairs
 from pressbox.operators.gates import gate_report, max_null_rate, min_rows, no_nulls
 from pressbox.operators.joins import look_up
-from pressbox.operators.windows import SLICE, SlicedWindow
+from pressbox.operators.windows import SLICE, SlicedWindow, salted_ranks
 from pressbox.runtime import session_settings
 from pressbox.sources.landing import read_landed
 from tests.brute_force import clusters, edit_distance
@@ -38,6 +38,12 @@ def test_dedup_drops_copies_before_the_shuffle(spark):
     assert "Partial" in plan.split("Exchange")[1] and plan.count("WindowGroupLimit") == 2
 
 
+def test_thinning_keeps_every_delivery_and_few_of_its_copies(spark):
+    rows = with_hot_key(spark, 9000).select(F.col("key").alias("record_id"))
+    copies = dict(tuples(thin_replays(rows).groupBy("record_id").count()))
+    assert copies == dict.fromkeys(range(101), 8)
+
+
 def test_without_record_ids_the_survivor_does_not_depend_on_partitioning(spark):
     rows = with_hot_key(spark, 500).withColumn("un.orderable", F.create_map("id", "key"))
     one, seven = (tuples(keep_latest(rows.repartition(tasks), ["key"]).select("id")) for tasks in (1, 7))
@@ -91,6 +97,17 @@ def test_a_hot_group_is_cut_into_several_slices(spark):
         assert slices.agg(F.max("count")).first()[0] < 1500
 
 
+def test_salted_ranks_equal_plain_ones_and_number_every_row_once(spark):
+    rows = with_hot_key(spark, 60_000).selectExpr("id - 30000 AS id", "key", "pmod(hash(id), 3) AS score")
+    ranked = salted_ranks(rows, ["key"], "score", "id")
+    by_score, by_place = (Window.partitionBy("key").orderBy(F.desc("score"), *ties) for ties in ([], ["place"]))
+    plain = {"rank": F.rank().over(by_score).cast("bigint"), "place": F.row_number().over(by_place).cast("bigint")}
+    assert_same_table(ranked, ranked.withColumns(plain))
+    assert_same_table(ranked.select(rows.columns), rows)
+    leaders = ranked.where("place = rank").select("key", "score", "id")
+    assert_same_table(leaders, rows.groupBy("key", "score").agg(F.max("id").alias("id")))
+
+
 @pytest.mark.parametrize("task_rows", [0, 40, 10_000])
 def test_components_of_a_chain_a_star_and_scattered_pairs(spark, task_rows):
     chance = random.Random(3)
