@@ -12,6 +12,8 @@ from pressbox.sources.landing import read_extract, read_landed
 from pressbox.sources.scratch import materialize
 from pressbox.sources.tables import UNPARTITIONED, Lake
 
+PERSON = ("birth_date", "name")
+
 
 def id_crosswalk(links: DataFrame) -> DataFrame:
     """Every id of every source with the identity it belongs to, named after the identity's smallest id.
@@ -47,21 +49,33 @@ def match_prospects(combine_results: DataFrame, rosters: DataFrame) -> DataFrame
 
     Names are matched as distinct spellings, so namesakes and repeated rows do not multiply the work.
     """
-    person = ["birth_date", "name"]
     prospects = keep_latest(drop_nulls(combine_results, "scout_id"), ["scout_id"])
     prospects = prospects.select("scout_id", "birth_date", F.lower(F.trim("player_name")).alias("name"))
-    players = drop_nulls(rosters, "gsis_id", "birth_date")
-    players = players.select("gsis_id", "birth_date", F.lower(F.trim("full_name")).alias("name")).distinct()
+    players = drop_nulls(rosters, "gsis_id", "birth_date", "full_name")
+    namesakes = materialize(_namesakes(players.withColumn("name", F.lower(F.trim("full_name")))))
 
-    spellings = near_pairs(prospects, players, *person)
-    matches = spellings.join(players.withColumnRenamed("name", "match"), ["birth_date", "match"])
+    spellings = near_pairs(prospects, namesakes, *PERSON)
+    matches = spellings.join(namesakes.withColumnRenamed("name", "match"), ["birth_date", "match"])
+    # A player who matches under several spellings counts once.
+    nearest = matches.groupBy(*PERSON, "gsis_id", "players").agg(F.min("edits").alias("edits"))
     closest = F.min(F.struct("edits", "gsis_id"))
-    proposals = matches.groupBy(person).agg(
-        closest["gsis_id"].alias("player_id"),
-        closest["edits"].alias("edits"),
-        F.count_distinct("gsis_id").alias("candidates"),
+    proposals = nearest.groupBy(*PERSON).agg(
+        closest["gsis_id"].alias("player_id"), closest["edits"].alias("edits"), F.sum("players").alias("candidates")
     )
-    return look_up(prospects, proposals, person).drop(*person).fillna(0, ["candidates"])
+    return look_up(prospects, proposals, PERSON).drop(*PERSON).fillna(0, ["candidates"])
+
+
+def _namesakes(players: DataFrame) -> DataFrame:
+    """Those who share a birth date and their only name, as one row with their lowest id and number of ``players``.
+
+    A player who is spelt in several ways keeps a row for each, since several may match one prospect.
+    """
+    player = ("gsis_id", "birth_date")
+    spelt = players.groupBy(*player).agg(F.min("name").alias("name"), (F.min("name") == F.max("name")).alias("one_way"))
+    by_name = spelt.where("one_way").groupBy(*PERSON)
+    alike = by_name.agg(F.min("gsis_id").alias("gsis_id"), F.count("*").alias("players"))
+    respelt = look_up(players.select("gsis_id", *PERSON), spelt.where("NOT one_way").select(*player), player, "semi")
+    return alike.unionByName(respelt.distinct().withColumn("players", F.lit(1)))
 
 
 def player_identity_clusters(spark: SparkSession, landing: str, lake_root: str | None = None) -> DataFrame:

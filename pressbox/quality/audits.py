@@ -16,12 +16,13 @@ from pressbox.operators.windows import SlicedWindow, salted_ranks
 from pressbox.quality.per_dataset import report_on
 from pressbox.runtime import union_all
 from pressbox.sources.landing import read_landed
+from pressbox.sources.scratch import materialize
 
 
 def duplicate_plays(pbp: DataFrame) -> DataFrame:
     """The plays with several rows, and in how many deliveries, raw ids and versions of content they came.
 
-    Most plays come once. A count of the keys alone picks out the others, and only their content is shuffled.
+    Most plays come once. A count of the keys alone picks out the others, and only their content is compared.
     """
     content = [named(name) for name in pbp.columns if name not in (*PLAY_KEY, "record_id", "received_at")]
     rows = convert(pbp.withColumn("raw_play_id", F.col("play_id")), to_int, "play_id")
@@ -63,22 +64,25 @@ def row_balance(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def dangling_ids(pbp: DataFrame, schedules: DataFrame, rosters: DataFrame) -> DataFrame:
-    """The games and players that one feed names in a season and another does not know."""
-    players = pbp.withColumn("gsis_id", F.explode(F.array(*PLAYER_ROLES)))
-    return union_all(
-        [
-            _unknown("unknown_game", pbp, schedules, "game_id"),
-            _unknown("game_without_plays", drop_nulls(schedules, "home_score"), pbp, "game_id"),
-            _unknown("unknown_player", players, rosters, "gsis_id"),
-        ]
-    )
-
+    """The games and players that one feed names in a season and another does not know.
 
-def _unknown(issue: str, mentions: DataFrame, known: DataFrame, id_column: str) -> DataFrame:
-    key = ("season", id_column)
-    unknown = look_up(drop_nulls(mentions, id_column), known.select(*key).distinct(), key, "anti")
-    counted = unknown.groupBy(*key).agg(F.count_distinct("record_id").alias("records"))
-    return counted.select(F.lit(issue).alias("issue"), "season", F.col(id_column).alias("entity_id"), "records")
+    The feeds are compared by their distinct ids. Records are then counted for the few ids that dangle.
+    """
+    # For each issue, the ids that are mentioned and the ids that are known.
+    issues = {
+        "unknown_game": (_ids(pbp, "game_id"), _ids(schedules, "game_id")),
+        "game_without_plays": (_ids(drop_nulls(schedules, "home_score"), "game_id"), _ids(pbp, "game_id")),
+        "unknown_player": (_ids(pbp, *PLAYER_ROLES), _ids(rosters, "gsis_id")),
+    }
+    mentions = union_all(ids.withColumn("issue", F.lit(issue)) for issue, (ids, _) in issues.items())
+    known = union_all(ids.withColumn("issue", F.lit(issue)) for issue, (_, ids) in issues.items())
+    key = ["issue", "season", "entity_id"]
+    dangling = materialize(mentions.select(key).distinct().join(known.select(key).distinct(), key, "anti"))
+    return look_up(mentions, dangling, key, "inner").groupBy(key).agg(F.count_distinct("record_id").alias("records"))
+
+
+def _ids(rows: DataFrame, *columns: str) -> DataFrame:
+    return drop_nulls(rows.select("season", "record_id", F.explode(F.array(*columns)).alias("entity_id")), "entity_id")
 
 
 def compare_final_scores(plays: DataFrame, games: DataFrame) -> DataFrame:

@@ -20,8 +20,12 @@ TEXT_FORMATS = {
 
 
 def read_extract(spark: SparkSession, landing: str, name: str) -> DataFrame:
-    """A landed Parquet table exactly as it is stored, with its embedded schema."""
-    return spark.read.parquet(files.existing(spark, f"{landing}/{name}.parquet"))
+    """A landed Parquet table exactly as it is stored, with its embedded schema.
+
+    The ending ``.parquet`` may be left off, so the bronze layer of a lake can serve as a landing folder.
+    """
+    path = f"{landing}/{name}"
+    return spark.read.parquet(path if files.exists(spark, path) else files.existing(spark, f"{path}.parquet"))
 
 
 def read_landed(spark: SparkSession, landing: str, name: str) -> DataFrame:

@@ -44,8 +44,8 @@ class Table:
 
         Args:
             mode: ``overwrite`` replaces the partitions that ``rows`` has and no others, once the job
-                has succeeded; an unpartitioned table is one partition. ``rebuild`` replaces the whole
-                table. ``append``, ``ignore`` and ``error`` are Spark's.
+                has succeeded. ``rebuild`` empties the whole table first, as does ``overwrite`` if there
+                are no partitions. ``append``, ``ignore`` and ``error`` are Spark's.
             loaded_at: The name of a column to add with the time of this write.
             rebalance: Shuffle the rows into well-sized files first; Spark splits partitions that are
                 too large for one task. Without it every task writes a file for each partition it meets.
@@ -70,7 +70,8 @@ class Table:
         """Replace the given seasons, whole, by their rows. A layout not led by ``season`` is rebuilt.
 
         Under a layout finer than seasons each season's folder is rebuilt, since overwriting partitions
-        would leave behind one whose rows have all moved elsewhere.
+        would leave behind one whose rows have all moved elsewhere. Only the plain layout by season keeps
+        the old rows until the new ones are written.
         """
         rows = rows.where(F.col("season").isin(list(seasons)))
         layout = tuple(self.partition_by)

@@ -80,6 +80,12 @@ def test_run_passes_on_rules_and_rejects_options_that_a_job_ignores(spark, press
     assert pressbox("run column_null_profile LANDING LAKE") == 1
 
 
+def test_a_job_can_read_the_bronze_layer_instead_of_the_landing_folder(spark, pressbox, lake, tmp_path):
+    assert pressbox("ingest schedules LANDING LAKE --season 2024") == 0
+    assert pressbox(f"run team_strength_ratings --landing {lake.root}/bronze --output {tmp_path}/out") == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/out").select("season").distinct()) == [(2024,)]
+
+
 def test_refresh_continues_where_it_stopped(pressbox, capsys):
     assert pressbox("refresh LANDING LAKE") == pressbox("refresh LANDING LAKE") == 0
     assert capsys.readouterr().out.splitlines()[-1] == "seasons rebuilt: none"

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pressbox.identity.matching import id_crosswalk, player_identity_clusters, prospect_roster_match
+from pressbox.identity.matching import id_crosswalk, match_prospects, player_identity_clusters, prospect_roster_match
 from pressbox.identity.standardize import player_id_standardize, team_code_standardize
 from tests.brute_force import clusters, edit_distance
 from tests.support import sql_rows, tuples
@@ -51,6 +51,19 @@ def test_prospects_get_the_closest_name_born_the_same_day(spark, landings, table
     assert tuples(prospect_roster_match(spark, landings[tables])) == expected
 
 
+def test_a_crowd_of_namesakes_is_counted_without_being_paired(spark):
+    born = "DATE '2000-01-01' AS birth_date"
+    crowd = spark.range(100_000).selectExpr("string(id) AS gsis_id", born, "'Pat Doe' AS full_name")
+    spellings = ("Pat Doe", "Pat Do", "Pat Doe7")
+    respelt = spark.sql(f"SELECT 'x', {born}, explode(array{spellings})")
+    prospects = spark.range(100).selectExpr("id AS scout_id", born, "'Pat Doe' || id AS player_name")
+
+    rivals = [("0", "Pat Doe"), *(("x", name) for name in spellings)]
+    closest = [min((edit_distance(f"Pat Doe{n}", name), player) for player, name in rivals) for n in range(100)]
+    expected = [(n, player, edits, 100_001) for n, (edits, player) in enumerate(closest)]
+    assert tuples(match_prospects(prospects, crowd.union(respelt))) == expected
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [(player_id_standardize, "weekly_stats_standardized"), (team_code_standardize, "game_teams_standardized")],
