@@ -26,6 +26,7 @@ from pressbox.quality.changes import preview_clean
 from pressbox.quality.profiles import PREVIEW_COLUMNS, preview_columns
 from pressbox.sources.fetched import fetch_extract
 from pressbox.sources.landing import TEXT_FORMATS, read_extract
+from pressbox.sources.parquet import write_parquet
 from pressbox.sources.schemas import FEED_SCHEMAS
 from pressbox.sources.tables import BY_SEASON, LOADED_AT, Lake
 from pressbox.streaming.feeds import FILES_PER_BATCH, read_feed
@@ -99,7 +100,7 @@ def run(spark: SparkSession, args: Args) -> None:
     job, rules = JOBS[args.job], json.loads(args.rules.read_text("utf-8")) if args.rules else None
     result = job(spark, args.landing, **_options_of(job, lake_root=args.lake, rules=rules))
     if args.output:
-        result.write.parquet(args.output)
+        write_parquet(result, args.output)
     else:
         result.show(truncate=40)
 

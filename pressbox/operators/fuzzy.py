@@ -47,6 +47,8 @@ def _ways_to_damage() -> list[Damage]:
 
 def _signatures(rows: DataFrame, block: str, text: str, ways: Sequence[Damage]) -> DataFrame:
     texts = rows.where(F.col(block).isNotNull() & (F.col(text) != "")).select(block, text).distinct()
+    # With a stated number of tasks, Spark does not merge them by the small size they have before the explosion.
+    texts = texts.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), text, block)
     listed = F.expr(f"array({', '.join(map(str, ways))})")
     damaged = texts.select("*", F.inline(listed).alias("first", "second", "shift", "growth"))
     first, second, shift, growth = map(F.col, ("first", "second", "shift", "growth"))

@@ -53,6 +53,23 @@ def session_settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterato
                     spark.conf.set(key, value)
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for the length of a ``with`` block.
+
+    Threads need not take turns, since each only unsets what it found unset. That suits settings that
+    bear on speed alone, because one thread may lose them early when another finishes.
+    """
+    left_open = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in left_open:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)
+
+
 def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few report lines as a DataFrame. Going through Arrow spares the Python workers."""
     fields = StructType.fromDDL(schema)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pressbox.errors import PressboxError
 from pressbox.sources import files
+from pressbox.sources.parquet import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -39,5 +40,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{temporary_folder(spark, 'rows')}/table"
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -11,6 +11,7 @@ from pressbox.errors import MissingSeasonError
 from pressbox.functions.values import named
 from pressbox.runtime import concurrently, empty_frame, union_all
 from pressbox.sources import files
+from pressbox.sources.parquet import write_parquet
 from pressbox.sources.scratch import temporary_folder
 from pressbox.sources.seasons import Seasons, group_by_schema, season_list
 
@@ -52,14 +53,8 @@ class Table:
         """
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        rebuild = mode == "rebuild"
-        writer = with_load_time(rows, loaded_at).write
-        writer.option("partitionOverwriteMode", "static" if rebuild else "dynamic").parquet(
-            self.path,
-            mode="overwrite" if rebuild else mode,
-            partitionBy=list(self.partition_by),
-            compression="snappy",
-        )
+        mode, reach = ("overwrite", "static") if mode == "rebuild" else (mode, "dynamic")
+        write_parquet(with_load_time(rows, loaded_at), self.path, self.partition_by, mode, partitionOverwriteMode=reach)
 
     @property
     def is_seasonal(self) -> bool:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from pressbox.operators.dedup import keep_first
-from pressbox.runtime import session_settings
+from pressbox.runtime import session_defaults
 from pressbox.sources.schemas import FEED_SCHEMAS
 from pressbox.sources.seasons import select_seasons
 from pressbox.sources.tables import Lake, Table
@@ -35,8 +35,7 @@ def read_feed(spark: SparkSession, feed_root: str, name: str, files_per_batch: i
 def start(lake: Lake, name: str, writer: DataStreamWriter, interval: str | None) -> StreamingQuery:
     """Start or resume the named query. The session's settings are left as they were."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    defaults = {key: value for key, value in STATE_SETTINGS.items() if lake.spark.conf.get(key, None) is None}
-    with session_settings(lake.spark, defaults):
+    with session_defaults(lake.spark, STATE_SETTINGS):
         return writer.option("checkpointLocation", lake.path("checkpoints", name)).trigger(**trigger).start()
 
 

@@ -14,9 +14,11 @@ from pressbox.datasets import SCHEDULES
 from pressbox.errors import MissingSeasonError, PressboxError
 from pressbox.plans.bronze import set_aside_unfit
 from pressbox.plans.layouts import publish_plays, rehearse_write_modes
+from pressbox.runtime import concurrently, session_settings
 from pressbox.sources import files
 from pressbox.sources.fetched import fetch_extract
 from pressbox.sources.landing import read_extract, read_text
+from pressbox.sources.parquet import WRITE_SETTINGS
 from pressbox.sources.scratch import materialize, shared_folder
 from pressbox.sources.seasons import select_seasons
 from tests.support import executed_plan, tuples
@@ -61,6 +63,14 @@ def test_a_failing_write_leaves_the_stored_season(lake, games):
     assert tuples(table.read()) == [("a", 2024)]
 
 
+@pytest.mark.parametrize("chosen", [{}, dict.fromkeys(WRITE_SETTINGS, "77")])
+def test_writes_side_by_side_leave_the_settings_as_they_were(spark, lake, games, chosen):
+    with session_settings(spark, chosen):
+        before = spark.conf.getAll
+        concurrently(spark, lambda name: lake.table("bronze", name).write(games(("a", 2024))), "abcd")
+        assert spark.conf.getAll == before
+
+
 def test_a_play_that_moves_to_another_week_leaves_its_old_one(spark, lake):
     schema = "record_id long, season int, game_id string, play_id double, week double"
     first, correction = (1, 2024, "g", 1.0, 1.0), (2, 2024, "g", 1.0, 2.0)
