@@ -12,9 +12,10 @@ from pressbox.sources.seasons import select_seasons
 RAW_TEXT = "raw_text"
 SOURCE_FILE = "source_file"
 
-# The text dialects: CSV with a header and doubled quotes, and one JSON object per line.
+# The text dialects: CSV with a header and doubled quotes, and one JSON object per line. Unless
+# told what escapes the escape, the CSV reader takes the NUL character for it and drops that from quoted text.
 TEXT_FORMATS = {
-    "csv": {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False},
+    "csv": {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True, "enforceSchema": False},
     "json": {},
 }
 

@@ -37,10 +37,19 @@ def solve(terms, extra_diagonal: float = 0) -> dict:
     return dict(zip(index, np.linalg.solve(matrix, constants)))
 
 
-def elo(sides) -> list[tuple]:
+def sides(games) -> list[tuple]:
+    """Each (season, week, home, away, home score, away score) twice, as (season, week, team, opponent, margin)."""
+    return [
+        side
+        for *when, home, away, scored, conceded in games
+        for side in ((*when, home, away, scored - conceded), (*when, away, home, conceded - scored))
+    ]
+
+
+def elo(results) -> list[tuple]:
     """Play (season, week, team, opponent, margin) rows in order; returns the rows of the rating history."""
     weeks, ratings, history = defaultdict(list), defaultdict(lambda: 1500.0), []
-    for season, week, *game in sides:
+    for season, week, *game in results:
         weeks[season, week].append(game)
     for when in sorted(weeks):
         surprises = defaultdict(list)

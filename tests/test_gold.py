@@ -13,6 +13,7 @@ from pressbox.gold.dashboards import (
     approx_yardage_quantiles,
     estimate_keys,
     key_sketches,
+    yardage_quantiles,
 )
 from pressbox.gold.star import STAR_SCHEMA
 from pressbox.gold.warehouse import Warehouse, gold_warehouse_publish, publish_tables
@@ -69,6 +70,13 @@ def test_quantiles_are_values_near_their_rank(spark, landings, tables):
             assert estimate in gains[max(first - 1, 0) : last]
 
 
+def test_quantiles_of_a_few_plays_are_exact_and_skip_unusable_ones(spark):
+    rows = [(2024, team, "run", yards) for team, yards in [(" kc", -(2**31)), ("KC", 3), ("kc ", 2**31 - 1)]]
+    rows += [(2024, "KC", "run", None), (2024, None, "run", 1), (2024, "KC", "RUN", 1), (2024, "KC", "punt", 1)]
+    plays = spark.createDataFrame(rows, "season int, posteam string, play_type string, yards_gained int")
+    assert tuples(yardage_quantiles(plays)) == [(2024, "KC", "run", 3, -(2**31), 3, 2**31 - 1, 2**31 - 1)]
+
+
 @pytest.mark.parametrize("tables", ["odd", "empty"])
 def test_the_warehouse_gets_every_table_and_the_test_results(spark, lake, landings, tables):
     results = gold_warehouse_publish(spark, landings[tables], lake.root)

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressbox.datasets.pbp import latest_plays
@@ -29,46 +30,63 @@ MOVES = """SELECT concat_ws(' ', down, ydstogo, yardline_100) AS state,
     FROM plays WHERE play_type IN ('pass', 'run', 'punt', 'field_goal')
         AND list_count([drive, down, ydstogo, yardline_100]) = 4"""
 POINTS_SCHEMA = "season int, stats_id string, week int, fantasy_points double"
+# A small season, then one with a tie, a rematch within a week, a league of its own and a game without a week,
+# then a small one.
+GAMES = [
+    (2022, 1, "A", "B", 7, 0),
+    (2023, 1, "A", "B", 3, 3),
+    (2023, 1, "B", "A", 20, 3),
+    (2023, 1, "A", "C", 9, 0),
+    (2023, 2, "B", "C", 0, 14),
+    (2023, 2**40, "X", "Y", 1, 0),
+    (2023, None, "X", "Y", 0, 6),
+    (2024, 1, "C", "A", 3, 0),
+]
 
 
 @pytest.fixture
 def results(spark):
-    """A small season, then one with a tie, a rematch within a week and a league of its own, then a small one."""
-    games = [(2022, 1, "A", "B", 7, 0), (2024, 1, "C", "A", 3, 0)]
-    games += [(2023, 1, "A", "B", 3, 3), (2023, 1, "B", "A", 20, 3), (2023, 1, "A", "C", 9, 0)]
-    games += [(2023, 2, "B", "C", 0, 14), (2023, 2**40, "X", "Y", 1, 0)]
     schema = "season int, week bigint, home_team string, away_team string, home_score int, away_score int"
-    return spark.createDataFrame(games, schema)
+    return spark.createDataFrame(GAMES, schema)
 
 
-@all_tables
-def test_strength_ratings_solve_their_equations(spark, landings, tables):
-    sides = sql_rows(SIDES, landings[tables])
+def assert_strength_ratings(found: DataFrame, sides: list[tuple]) -> None:
     terms = [((season, team), (season, other), margin) for season, _, team, other, margin in sides]
-    ratings = brute_force.solve(terms, extra_diagonal=2)
-    found = tuples(team_strength_ratings(spark, landings[tables]))
-    assert [row[:2] for row in found] == sorted(ratings)
-    for season, team, *figures in found:
+    ratings, rows = brute_force.solve(terms, extra_diagonal=2), tuples(found)
+    assert [row[:2] for row in rows] == sorted(ratings)
+    for season, team, *figures in rows:
         games = [(margin, ratings[other]) for own, other, margin in terms if own == (season, team)]
         mean_margin, opposition = np.mean(games, axis=0)
         assert figures == pytest.approx([len(games), mean_margin, ratings[season, team], opposition], rel=0, abs=1e-6)
 
 
+def assert_elo_history(found: DataFrame, sides: list[tuple]) -> None:
+    expected, rows = brute_force.elo(side for side in sides if side[1] is not None), tuples(found)
+    assert [row[:4] for row in rows] == [row[:4] for row in expected]
+    assert [row[4:] for row in rows] == [pytest.approx(row[4:], rel=1e-12) for row in expected]
+
+
+@all_tables
+def test_strength_ratings_solve_their_equations(spark, landings, tables):
+    assert_strength_ratings(team_strength_ratings(spark, landings[tables]), sql_rows(SIDES, landings[tables]))
+
+
 def test_large_seasons_get_the_same_strength_ratings_from_joins(results):
-    assert_same_table(strength_ratings(results, task_rows=2), strength_ratings(results))
+    from_joins = strength_ratings(results, task_rows=2)
+    assert_strength_ratings(from_joins, brute_force.sides(GAMES))
+    assert_same_table(from_joins, strength_ratings(results))
 
 
 @all_tables
 def test_elo_ratings_follow_the_games_in_order(spark, landings, tables):
-    expected = brute_force.elo(sql_rows(f"{SIDES} WHERE week IS NOT NULL", landings[tables]))
-    found = tuples(team_elo_ratings(spark, landings[tables]))
-    assert [row[:4] for row in found] == [row[:4] for row in expected]
-    assert [row[4:] for row in found] == [pytest.approx(row[4:], rel=1e-12) for row in expected]
+    assert_elo_history(team_elo_ratings(spark, landings[tables]), sql_rows(SIDES, landings[tables]))
 
 
 @pytest.mark.parametrize("task_rows", [0, 2, 4])
 def test_elo_ratings_are_the_same_however_the_weeks_are_shared_out(results, task_rows):
-    assert_same_table(elo_history(results, task_rows), elo_history(results))
+    shared_out = elo_history(results, task_rows)
+    assert_elo_history(shared_out, brute_force.sides(GAMES))
+    assert_same_table(shared_out, elo_history(results))
 
 
 @all_tables

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pressbox import Dataset, bronze_to_silver, clean_silver
 from pressbox.datasets import COMBINE_RESULTS, PBP, ROSTERS, SCHEDULES
+from pressbox.datasets.pbp import PBP_LENIENT
 from pressbox.errors import MissingColumnsError, MissingSeasonError
 from pressbox.plans.bronze import adopt_as_bronze
 from pressbox.plans.silver import silver_table
@@ -45,6 +46,12 @@ def test_a_number_that_is_no_int_refuses_only_its_season(spark, clean, ansi):
     assert statuses == {2021: "bad_cast", 2022: "bad_cast", 2023: "published", 2024: "no_rows"}
 
 
+def test_the_lenient_rules_publish_such_a_season_with_nulls(lake, clean):
+    rows = [(2021, "g", math.nan, 1.0, "kc"), (2021, "g", 1.0, 2.0**31, None)]
+    clean(PBP_LENIENT, "game_id string, play_id double, qtr double, posteam string", *rows)
+    assert stored(lake, PBP_LENIENT, "play_id", "qtr", "posteam") == [(1, None, None)]
+
+
 def test_exactly_a_tenth_of_nulls_passes(clean):
     rows = [(2022 + nulls, str(game), None if game < nulls else "kc") for nulls in (1, 2) for game in range(10)]
     assert clean(SCHEDULES, "game_id string, home_team string", *rows) == {2023: "published", 2024: "null_rate"}

@@ -25,7 +25,8 @@ from tests.support import executed_plan, tuples
 
 TEXT_SCHEMA = "id int, at timestamp_ntz, notes string"
 # Made up for the test: text that trips careless parsers.
-NOTES = [None, "", "  padded ", 'a "quote", \\ \\N', "line\nbreak\r\nand\rreturn", "null", "再確認 𝒳", "long " * 8000]
+NOTES = [None, "", "  padded ", 'a "quote", \\ \\N', "line\nbreak\r\nand\rreturn", "null", '\0"\0', "再確認 𝒳"]
+NOTES.append("long " * 8000)
 
 
 @pytest.fixture
