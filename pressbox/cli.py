@@ -40,7 +40,7 @@ SHARED_OPTIONS = {
     "--landing": {"required": True, "help": "folder of landed extracts; may hold {season} for loads"},
     "--lake": {"required": True, "help": "storage root of the lake"},
     "--season": {"type": int, "nargs": "+", "help": "one or more seasons (default: all that are found)"},
-    "--schema": {"help": "columns of a source that carries none, such as 'game_id string, season int'"},
+    "--schema": {"help": "the columns to load, such as 'game_id string, season int'"},
 }
 # Reports of one line per season and column, or per table and test, fit within this many.
 REPORT_LINES = 10_000
@@ -51,16 +51,19 @@ def ingest(spark: SparkSession, args: Args) -> Reports:
     lake, dataset = Lake.at(spark, args.lake), DATASETS[args.dataset]
     if args.format == "parquet":
         return [ingest_landed(lake, dataset, args.landing, args.season)]
+    schema = args.schema or FEED_SCHEMAS.get(dataset.name)
+    if schema is None:
+        raise PressboxError(f"{dataset.name} has no declared schema; pass --schema")
     path = f"{args.landing}/{dataset.name}.{args.format}"
-    return [ingest_text(lake, dataset, path, args.format, _declared_schema(args), args.season)]
+    return [ingest_text(lake, dataset, path, args.format, schema, args.season)]
 
 
 def fetch(spark: SparkSession, args: Args) -> Reports:
     """Download seasons of a dataset with a provider's Python client, and load them into bronze."""
-    client, schema = pkgutil.resolve_name(args.client), _declared_schema(args)
+    client = pkgutil.resolve_name(args.client)
 
     def download(season: int) -> DataFrame:
-        return fetch_extract(spark, client, [season], schema)
+        return fetch_extract(spark, client, [season], args.schema)
 
     return [ingest_each_season(Lake.at(spark, args.lake), DATASETS[args.dataset], download, args.season)]
 
@@ -136,13 +139,6 @@ def stream(spark: SparkSession, args: Args) -> None:
     start(Lake.at(spark, args.lake), *streams, **options).awaitTermination()
 
 
-def _declared_schema(args: Args) -> str:
-    schema = args.schema or FEED_SCHEMAS.get(args.dataset)
-    if schema is None:
-        raise PressboxError(f"{args.dataset} has no declared schema; pass --schema")
-    return schema
-
-
 def _options_of(job: Callable, **options: object) -> dict[str, object]:
     """The options that were given. One that the job cannot use is an error rather than ignored."""
     given = {name: value for name, value in options.items() if value is not None}

@@ -1,11 +1,12 @@
 """Extracts that a provider's Python client serves, downloaded by the executors."""
 
+import json
 from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pressbox.sources.scratch import materialize
@@ -16,17 +17,19 @@ BATCH_ROWS = 10_000
 
 
 def fetch_extract(
-    spark: SparkSession, fetch: Callable[[Request], object], requests: Iterable[Request], schema: str
+    spark: SparkSession, fetch: Callable[[Request], object], requests: Iterable[Request], schema: str | None = None
 ) -> DataFrame:
     """Call ``fetch`` once per request, each in a task of its own, and return all the answers as one extract.
 
     A request is whatever the provider serves in one piece, such as a season or a page. An answer is
     any table that Arrow can read: a pandas, Polars or Arrow table, or a dict of columns. It is cast to
-    the declared ``schema``, and a declared column that it lacks is an error.
+    the ``schema``, and a column of the schema that it lacks is an error. Without a schema the first
+    request is made one more time, to learn its columns.
 
     The answers are stored before they are returned, so the checks and the load see the same download.
     """
-    asked, fields = list(requests), StructType.fromDDL(schema)
+    asked = list(requests)
+    fields = StructType.fromDDL(schema) if schema else _columns_of_answer(spark, fetch, asked[0])
     declared = to_arrow_schema(fields)
 
     def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,3 +39,14 @@ def fetch_extract(
                 yield from answer.cast(declared).to_batches(BATCH_ROWS)
 
     return materialize(spark.range(len(asked), numPartitions=max(len(asked), 1)).mapInArrow(download, fields))
+
+
+def _columns_of_answer(spark: SparkSession, fetch: Callable[[Request], object], request: Request) -> StructType:
+    def describe(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Polars hands over its text as views, for which Spark has no type.
+        found = pa.table(fetch(request)).schema
+        plain = pa.schema(field.with_type(pa.string()) if field.type == pa.string_view() else field for field in found)
+        yield pa.record_batch({"fields": [from_arrow_schema(plain, prefer_timestamp_ntz=True).json()]})
+
+    (described,) = spark.range(1, numPartitions=1).mapInArrow(describe, "fields string").collect()
+    return StructType.fromJson(json.loads(described.fields))

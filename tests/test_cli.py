@@ -56,8 +56,7 @@ def test_fetch_loads_what_a_client_returns_under_the_requested_seasons(spark, pr
     # A provider's client, made up for the test.
     (tmp_path / "made_up_client.py").write_text("def games(season):\n    return {'game_id': [f'g{season}']}\n")
     spark.sparkContext.addPyFile(str(tmp_path / "made_up_client.py"))
-    options = "--client made_up_client:games --schema struct<game_id:string> --season 2023 2024"
-    assert pressbox(f"fetch schedules LAKE {options}") == 0
+    assert pressbox("fetch schedules LAKE --client made_up_client:games --season 2023 2024") == 0
     assert tuples(lake.table("bronze", "schedules").read()) == [("g2023", 2023), ("g2024", 2024)]
 
 

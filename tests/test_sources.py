@@ -6,6 +6,7 @@ from datetime import datetime
 from types import SimpleNamespace
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -119,6 +120,17 @@ def test_a_provider_is_asked_once_per_request_and_by_the_executors(spark, tmp_pa
     assert extract.where(F.col("process") == os.getpid()).isEmpty()
 
 
+def test_without_a_schema_a_download_keeps_its_own_columns(spark):
+    kickoff = datetime(2023, 3, 12, 2, 30)
+
+    def made_up_provider(season):
+        return {"game_id": pa.array(["g", None], pa.string_view()), "kickoff_at": [kickoff, None], "week": [1.5, None]}
+
+    extract = fetch_extract(spark, made_up_provider, [2024])
+    assert extract.dtypes == [("game_id", "string"), ("kickoff_at", "timestamp_ntz"), ("week", "double")]
+    assert tuples(extract) == [(None, None, None), ("g", kickoff, 1.5)]
+
+
 def test_a_download_that_lacks_a_declared_column_fails(spark):
     with pytest.raises(PythonException, match="game_id"):
         fetch_extract(spark, lambda season: {"season": [season]}, [2024], "season int, game_id string")
