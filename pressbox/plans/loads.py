@@ -44,11 +44,17 @@ class SeasonLoad:
 
     def __str__(self) -> str:
         if not self.published:
-            found = f"{self.failed_check}: counted {self.observed}, {self.rows} rows read"
-            return f"season {self.season} refused as {self.status} ({found})"
+            return f"season {self.season} refused as {self.status} ({self._finding()})"
         skipped = f" (no column to check: {', '.join(self.skipped_checks)})" if self.skipped_checks else ""
         return f"season {self.season} written, {self.rows} rows{skipped}"
 
+    def _finding(self) -> str:
+        if self.status == "missing_columns":
+            return self.failed_check
+        if self.status == "no_rows":
+            return f"{self.failed_check}: {self.rows} rows"
+        return f"{self.failed_check}: {self.observed} of {self.rows} rows, {self.observed / self.rows:.1%}"
+
 
 @dataclass(frozen=True)
 class JudgedRows:

@@ -25,7 +25,10 @@ STATE_SETTINGS = {
 
 
 def read_feed(spark: SparkSession, feed_root: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files arriving under ``<feed_root>/<name>``, read with the feed's declared schema."""
+    """The Parquet files arriving under ``<feed_root>/<name>``, read with the feed's declared schema.
+
+    A file must appear whole, so write it elsewhere and move it in.
+    """
     reader = spark.readStream.schema(FEED_SCHEMAS[name]).option("recursiveFileLookup", True)
     # By default Spark ignores a file that is stamped over a week before the newest one it has seen.
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -52,6 +52,7 @@ def test_prospects_get_the_closest_name_born_the_same_day(spark, landings, table
 
 
 def test_a_crowd_of_namesakes_is_counted_without_being_paired(spark):
+    # The person is made up for the test.
     born = "DATE '2000-01-01' AS birth_date"
     crowd = spark.range(100_000).selectExpr("string(id) AS gsis_id", born, "'Pat Doe' AS full_name")
     spellings = ("Pat Doe", "Pat Do", "Pat Doe7")

@@ -52,9 +52,10 @@ def test_the_lenient_rules_publish_such_a_season_with_nulls(lake, clean):
     assert stored(lake, PBP_LENIENT, "play_id", "qtr", "posteam") == [(1, None, None)]
 
 
-def test_exactly_a_tenth_of_nulls_passes(clean):
+def test_exactly_a_tenth_of_nulls_passes(clean, caplog):
     rows = [(2022 + nulls, str(game), None if game < nulls else "kc") for nulls in (1, 2) for game in range(10)]
     assert clean(SCHEDULES, "game_id string, home_team string", *rows) == {2023: "published", 2024: "null_rate"}
+    assert "season 2024 refused as null_rate (home_team: 2 of 10 rows, 20.0%)" in caplog.text
 
 
 def test_a_failed_season_keeps_its_stored_rows(lake, clean):

@@ -13,7 +13,7 @@ from pressbox.sources.tables import Table
 from pressbox.streaming.feeds import STATE_SETTINGS, latest_updates, read_feed
 from pressbox.streaming.layers import appended_plays, live_plays, start_live_plays, start_pbp_bronze
 from pressbox.streaming.markets import line_movement, start_line_movement, start_touchdown_quotes
-from pressbox.streaming.monitors import start_scoreboard
+from pressbox.streaming.monitors import start_feed_health, start_scoreboard
 from pressbox.streaming.replay import ReplayedFeed, replay
 from tests.support import tuples
 
@@ -40,8 +40,9 @@ def deliver(landings, tmp_path):
         schema = pq.read_schema(f"{landings['empty']}/{name}.parquet")
         file = tmp_path / name / f"{next(numbers)}.parquet"
         filled = [{"season": 2024, "game_id": "g", "received_at": KICKOFF, **row} for row in rows]
-        pq.write_table(pa.Table.from_pylist(filled, schema), file)
-        return file
+        # Written beside the feed first, so that a running stream never sees half a file.
+        pq.write_table(pa.Table.from_pylist(filled, schema), tmp_path / file.name)
+        return (tmp_path / file.name).rename(file)
 
     return drop_file
 
@@ -81,6 +82,17 @@ def test_live_silver_is_current_after_each_batch(lake, feed, deliver):
         assert row.record_id == newest and row.silver_loaded_at is not None
 
 
+def test_a_running_monitor_raises_its_alert_as_soon_as_a_key_is_missing(lake, feed, deliver):
+    monitor = start_feed_health(lake, feed("pbp"), interval="1 second")
+    try:
+        for play_id, day in [(1.0, (1, False)), (None, (2, True))]:
+            deliver("pbp", {"play_id": play_id, "posteam": "A", "defteam": "B"})
+            monitor.processAllAvailable()
+            assert tuples(lake.table("live", "pbp_feed_health").read().select("row_count", "alert")) == [day]
+    finally:
+        monitor.stop()
+
+
 def test_the_scoreboard_publishes_touched_games_and_never_turns_back(spark, lake, feed, deliver):
     pbp = feed("pbp")
     deliver("pbp", play(1, 9.0, 7), {**play(2, 1.0, 3), "game_id": "other"})
