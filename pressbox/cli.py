@@ -167,7 +167,9 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--client", required=True, help="module:function that returns the table of one season")
 
     options = command(clean, "dataset", "--lake", "--season")
-    options.add_argument("--partition-by", nargs="*", default=BY_SEASON, help="default: season")
+    options.add_argument(
+        "--partition-by", nargs="*", default=BY_SEASON, help="unless season comes first, the whole table is replaced"
+    )
     options.add_argument("--loaded-at", default=LOADED_AT, help="name of the load-time column; '' for none")
 
     options = command(diff, "dataset", "--lake")

@@ -21,12 +21,14 @@ TEXT_FORMATS = {
 
 
 def read_extract(spark: SparkSession, landing: str, name: str) -> DataFrame:
-    """A landed Parquet table exactly as it is stored, with its embedded schema.
+    """A landed Parquet table exactly as it is stored, with every column that any of its files has.
 
     The ending ``.parquet`` may be left off, so the bronze layer of a lake can serve as a landing folder.
     """
     path = f"{landing}/{name}"
-    return spark.read.parquet(path if files.exists(spark, path) else files.existing(spark, f"{path}.parquet"))
+    if not files.exists(spark, path):
+        path = files.existing(spark, f"{path}.parquet")
+    return spark.read.parquet(path, mergeSchema=True)
 
 
 def read_landed(spark: SparkSession, landing: str, name: str) -> DataFrame:

@@ -100,6 +100,14 @@ def test_extracts_per_season_may_differ_but_not_hold_foreign_rows(lake, plays):
     assert tuples(bronze_table(lake, PBP).read()) == [("b", 1.0, "x", 2022), ("c", 1.0, None, 2023)]
 
 
+def test_a_column_that_only_some_landed_files_have_is_kept(lake, plays, tmp_path):
+    for note in ("one", "other"):
+        landed = plays((note, 1.0, 2024)).selectExpr("*", f"true AS {note}")
+        landed.write.parquet(f"{tmp_path}/pbp.parquet", mode="append")
+    ingest_landed(lake, PBP, str(tmp_path))
+    assert tuples(bronze_table(lake, PBP).read().select("one", "other")) == [(None, True), (True, None)]
+
+
 def test_a_landing_path_may_name_one_folder_per_season_and_a_missing_one_stops_no_other(lake, plays, tmp_path):
     for season in (2023, 2024):
         plays((f"g{season}", 1.0, 0)).drop("season").write.parquet(f"{tmp_path}/{season}/pbp.parquet")
