@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from pressbox.operators.dedup import keep_first
 from pressbox.runtime import session_defaults
+from pressbox.sources.parquet import WRITE_SETTINGS
 from pressbox.sources.schemas import FEED_SCHEMAS
 from pressbox.sources.seasons import select_seasons
 from pressbox.sources.tables import Lake, Table
@@ -38,7 +39,8 @@ def read_feed(spark: SparkSession, feed_root: str, name: str, files_per_batch: i
 def start(lake: Lake, name: str, writer: DataStreamWriter, interval: str | None) -> StreamingQuery:
     """Start or resume the named query. The session's settings are left as they were."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with session_defaults(lake.spark, STATE_SETTINGS):
+    # A query plans all of its batches with the settings that it was started with.
+    with session_defaults(lake.spark, STATE_SETTINGS | WRITE_SETTINGS):
         return writer.option("checkpointLocation", lake.path("checkpoints", name)).trigger(**trigger).start()
 
 
