@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the store that Spark takes it to be on, so that it means the same on every machine."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     store, location = _locate(spark, path)
@@ -57,6 +63,13 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     store.deleteOnExit(location)
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder early that this application made with ``make_temporary_folder``. Any other path is left alone."""
+    store, location = _locate(spark, path)
+    if store.cancelDeleteOnExit(location):
+        store.delete(location, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists."""
     store, location = _locate(spark, path)

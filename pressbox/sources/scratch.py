@@ -3,14 +3,20 @@
 import re
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pressbox.errors import PressboxError
+from pressbox.runtime import session_defaults
 from pressbox.sources import files
 from pressbox.sources.parquet import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# The shuffle files behind a stored table are of no more use, yet by default stay until a garbage collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,13 +38,22 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a temporary table and read them from there.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute rows once into a temporary table and read them from there. ``options`` go to the Parquet writer.
 
     This cuts the lineage in a way that outlives executors, and it gives the planner the rows' true
     size, from which it decides whether they may be broadcast.
     """
     spark = rows.sparkSession
-    path = f"{temporary_folder(spark, 'rows')}/table"
-    write_parquet(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = temporary_folder(spark, "rows")
+    with session_defaults(spark, FREE_SHUFFLES):
+        write_parquet(rows, f"{folder}/table", **options)
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/table")
+    _TABLE_FOLDERS[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        files.remove_temporary_folder(table.sparkSession, _TABLE_FOLDERS.pop(table))
