@@ -1,35 +1,45 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from itertools import count
+import sys
+from collections.abc import Iterator
+from itertools import count, islice
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressbox.operators.joins import look_up
-from pressbox.operators.kernels import TASK_ROWS, component_roots
-from pressbox.sources.scratch import materialize
+from pressbox.sources.scratch import discard, materialize
 
+# Sent along with the tasks, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
-    """Label the ends of the edges (``left``, ``right``, both text) as ``node`` and ``component``.
+# How many Arrow batches of edges a task joins up at a time. A batch has 10,000 rows by default.
+BLOCK_BATCHES = 25
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label the ends of the edges (``left``, ``right``, both text or both numbers) as ``node`` and ``component``.
 
     A component is named after one of its nodes. A node whose only edge leads to itself is left out.
 
-    In each pass every node joins the neighbour with the lowest hash, and the edges are redrawn between
-    the groups so formed. That shrinks chains and stars alike by a constant factor, so the number of
-    passes grows with the logarithm of the size, and no node's neighbours are ever gathered in one
-    place. Once at most ``task_rows`` edges are left, one task joins up that remainder.
+    In each pass the tasks join up the edges that they read, block by block, and every node moves to the
+    lowest hash that any of its blocks connects it to. The edges are then redrawn between the groups so
+    formed, until none is left. That shrinks chains and stars alike by a constant factor or better, so
+    the passes grow with the logarithm of the size, and no node's neighbours are gathered in one place.
     """
-    edges = edges.where(F.col("left") != F.col("right"))
+    edges = materialize(edges.select("left", "right").where(F.col("left") != F.col("right")))
     passes = []
     for seed in count():
-        passes.append(materialize(_join_lowest_neighbour(edges, seed)))
-        edges = materialize(_redraw(edges, passes[-1]))
-        if edges.count() <= task_rows:
+        passes.append(materialize(_join_lowest_in_reach(edges, seed)))
+        edges, spent = materialize(_redraw(edges, passes[-1])), edges
+        discard(spent)
+        if edges.isEmpty():
             break
 
-    labels = _label_remainder(edges)
+    labels = passes.pop()
     for groups in reversed(passes):
         coarser = labels.select(F.col("node").alias("component"), F.col("component").alias("merged"))
         joined = look_up(groups, coarser, ["component"])
@@ -37,12 +47,33 @@ def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFr
     return labels
 
 
-def _join_lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(
-        *(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("left", "right"))
-    )
-    offers = edges.select(lower_end.alias("offer"), F.explode(F.array("left", "right")).alias("node"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+def component_roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` nodes the lowest node that the edges connect it to."""
+    roots = np.arange(size)
+    while (roots[left] != roots[right]).any():
+        ends = roots[left], roots[right]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
+def _join_lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
+    node_type = edges.schema["left"].dataType.simpleString()
+    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("left", "right")})
+    offers = hashed.mapInArrow(_offers, f"node {node_type}, hash long, component {node_type}")
+    return offers.groupBy("node").agg(F.min_by("component", "hash").alias("component"))
+
+
+def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while block := list(islice(batches, BLOCK_BATCHES)):
+        ends = pa.concat_arrays([batch[end] for end in ("left", "right") for batch in block]).dictionary_encode()
+        nodes, codes = ends.dictionary, ends.indices.to_numpy()
+        hashes = np.empty(len(nodes), np.int64)
+        hashes[codes] = np.concatenate([batch[end] for end in ("left_hash", "right_hash") for batch in block])
+        by_hash = np.argsort(hashes)
+        lowest = by_hash[component_roots(*np.split(np.argsort(by_hash)[codes], 2), len(nodes))]
+        yield pa.record_batch({"node": nodes.take(by_hash), "hash": hashes[lowest], "component": nodes.take(lowest)})
 
 
 def _redraw(edges: DataFrame, groups: DataFrame) -> DataFrame:
@@ -51,12 +82,3 @@ def _redraw(edges: DataFrame, groups: DataFrame) -> DataFrame:
     ends = "left_group", "right_group"
     between = edges.where(F.col("left_group") != F.col("right_group"))
     return between.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right")).distinct()
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    def label(block: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(pd.concat([block["left"], block["right"]]))
-        roots = component_roots(codes[: len(block)], codes[len(block) :], len(nodes))
-        return pd.DataFrame({"node": nodes, "component": nodes[roots]})
-
-    return edges.groupBy().applyInPandas(label, "node string, component string")

@@ -108,8 +108,8 @@ def test_salted_ranks_equal_plain_ones_and_number_every_row_once(spark):
     assert_same_table(leaders, rows.groupBy("key", "score").agg(F.max("id").alias("id")))
 
 
-@pytest.mark.parametrize("task_rows", [0, 40, 10_000])
-def test_components_of_a_chain_a_star_and_scattered_pairs(spark, task_rows):
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_components_of_a_chain_a_star_and_scattered_pairs(spark, partitions):
     chance = random.Random(3)
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(200)] + [(f"leaf{n}", "hub") for n in range(200)]
     edges += [(str(chance.randrange(300)), str(chance.randrange(300))) for _ in range(150)]
@@ -117,7 +117,7 @@ def test_components_of_a_chain_a_star_and_scattered_pairs(spark, task_rows):
     frame = spark.createDataFrame([*edges, (None, "hub")], "left string, right string")
 
     found = {}
-    for node, component in tuples(connected_components(frame, task_rows)):
+    for node, component in tuples(connected_components(frame.repartition(partitions))):
         found.setdefault(component, []).append(node)
     assert sorted(found.values()) == clusters((left, right) for left, right in edges if left != right)
 
