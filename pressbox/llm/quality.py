@@ -25,6 +25,7 @@ from pressbox.sources.scratch import discard, materialize
 
 # The patterns of votes are counted by Spark and then collected. There are at most 3 ** MAX_LABELLERS.
 MAX_LABELLERS = 12
+SHORT_WORDS = 25
 
 
 @dataclass(frozen=True)
@@ -104,11 +105,13 @@ def hashed_features(measured: MeasuredTexts, dimensions: int) -> tuple[np.ndarra
     """The text, slot and value of every feature: each word by the root of its share, and each signal's band."""
     owners, hashes = [measured.owners], [measured.hashes]
     values = [np.sqrt(measured.counts / measured.signals["n_words"][measured.owners])]
+    # Shares of a few words swing to extremes that would mean junk in a longer text, so they get bands of their own.
+    short = (measured.signals["n_words"] < SHORT_WORDS).astype(np.uint64) << np.uint64(32)
     for name, signal in measured.signals.items():
         # Ten bands between 0 and 1, narrowest near 0, and one for each doubling beyond.
         band = 10 * np.sqrt(np.minimum(signal, 1)) + np.log2(np.maximum(signal, 1))
         owners.append(np.arange(measured.size))
-        hashes.append(scramble(band.astype(np.uint64) + np.uint64(xxh3_64_intdigest(name.encode()))))
+        hashes.append(scramble(band.astype(np.uint64) + short + np.uint64(xxh3_64_intdigest(name.encode()))))
         values.append(np.ones(measured.size))
     slots = (np.concatenate(hashes) % np.uint64(dimensions)).astype(np.int64)
     return np.concatenate(owners), slots, np.concatenate(values)
