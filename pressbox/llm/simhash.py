@@ -47,7 +47,7 @@ def find_near_copies(
     prints = materialize(map_texts(keyed_texts(docs), work, f"{KEY_SCHEMA}, fingerprint long"))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(document_key()).alias("first")))
 
-    members = _bounded_buckets(distinct.select("fingerprint"), max_distance, bucket_rows)
+    members = bounded_buckets(distinct.select("fingerprint"), max_distance, bucket_rows)
     links = map_groups(members, "bucket", partial(_forest, max_distance=max_distance), "left long, right long")
     labels = connected_components(links).toDF("fingerprint", "component")
 
@@ -101,7 +101,7 @@ def _fingerprints(docs: pa.RecordBatch, shingle_words: int) -> pa.RecordBatch:
     return docs.select(KEY).append_column("fingerprint", pa.array(np.frombuffer(prints, ">i8").astype(np.int64)))
 
 
-def _bounded_buckets(prints: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
+def bounded_buckets(prints: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
     """Deal distinct fingerprints into buckets of at most ``bucket_rows``, so that every close pair shares one."""
     members, masks, settled = prints.withColumn("mask", F.lit(0).cast("long")), [0], []
     while masks:

@@ -46,7 +46,7 @@ DAMAGE = ValueError, EOFError, zlib.error, gzip.BadGzipFile
 def write_archives(
     pages: DataFrame, folder: str, min_revisit_bytes: int = 100, captured_at: datetime | None = None, level: int = 1
 ) -> DataFrame:
-    """Write a record for every row of ``page_id``, ``url`` and ``html`` into a new folder. Returns each file's ``path``.
+    """Write each row of ``page_id``, ``url`` and ``html`` as a record into a new folder. Returns every ``path``.
 
     Each task writes one gzip stream. Of equal payloads of at least ``min_revisit_bytes``, the page with the
     smallest id is the response and the others are revisits of it. Only digests are grouped to find those.
