@@ -26,6 +26,8 @@ def clean_win_totals(bronze: DataFrame) -> DataFrame:
 
 
 # Books send stray rows without a game or team in every season and never resend them. Bronze therefore
-# asks only for the landing stamp, and silver drops those rows.
-BETTING_LINES = Dataset("betting_lines", ("record_id",), clean_betting_lines, {"book": 0.10, "spread_line": 0.10})
-WIN_TOTALS = Dataset("win_totals", ("record_id",), clean_win_totals, {"win_line": 0.10})
+# only limits their share, and silver drops them.
+BETTING_LINES = Dataset(
+    "betting_lines", (), clean_betting_lines, {"book": 0.10, "spread_line": 0.10}, loose_keys=("game_id", "quoted_at")
+)
+WIN_TOTALS = Dataset("win_totals", (), clean_win_totals, {"win_line": 0.10}, loose_keys=("team", "book"))

@@ -23,6 +23,8 @@ class Dataset:
             ``<landing>/<name>.parquet``.
         bronze_name: The bronze table, if not ``<name>``.
         silver_name: The silver table, if not ``<name>_clean``.
+        loose_keys: Raw key columns that must exist, but that stray rows may lack. The transform drops those rows.
+        max_keyless_rate: The largest share of such rows with which a season may enter bronze.
     """
 
     name: str
@@ -33,15 +35,17 @@ class Dataset:
     loader: Callable[[SparkSession, str], DataFrame] | None = None
     bronze_name: str | None = None
     silver_name: str | None = None
+    loose_keys: Sequence[str] = ()
+    max_keyless_rate: float = 0.10
 
     def table_name(self, layer: str) -> str:
         """The dataset's table in the bronze or silver layer."""
         return {"bronze": self.bronze_name or self.name, "silver": self.silver_name or f"{self.name}_clean"}[layer]
 
     def load(self, spark: SparkSession, landing: str) -> DataFrame:
-        """The landed extract, unchanged."""
+        """The landed extract, unchanged, with every column that any of its files has."""
         if self.loader is None:
-            return read_extract(spark, landing, self.name)
+            return read_extract(spark, landing, self.name, all_columns=True)
         return self.require_table(self.loader(spark, landing))
 
     def require_table(self, extract: object) -> DataFrame:

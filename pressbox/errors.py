@@ -27,5 +27,15 @@ class MissingSeasonError(PressboxError, FileNotFoundError):
         self.seasons = tuple(seasons)
 
 
+class LayoutError(PressboxError, ValueError):
+    """A load would have to rebuild a table, and so lose the seasons that it was not given."""
+
+    def __init__(self, path: str, seasons: Sequence):
+        super().__init__(
+            f"writing {path} would lose {', '.join(map(str, seasons))}: "
+            "load those too, or keep to the stored partition columns, with season among them"
+        )
+
+
 class FailedCheckError(PressboxError, ValueError):
     """Data failed a check and was not written."""

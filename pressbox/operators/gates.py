@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pressbox.functions.values import any_null
 from pressbox.runtime import literal_frame, union_all
 
 
@@ -39,7 +40,16 @@ def min_rows(least: int) -> Check:
 def max_null_rate(table: DataFrame, column: str, limit: float) -> Check:
     """At most this share of the column is null. Skipped if the table has no such column."""
     nulls = F.col(column).isNull() if column in table.columns else None
-    return Check(column, "null_rate", nulls, lambda observed, rows: observed / F.greatest(rows, F.lit(1)) <= limit)
+    return Check(column, "null_rate", nulls, _share_within(limit))
+
+
+def max_keyless_rate(key: Sequence[str], limit: float) -> Check:
+    """At most this share of the rows has a null in the key."""
+    return Check("keyless_rate", "null_key", any_null(key), _share_within(limit))
+
+
+def _share_within(limit: float) -> Callable[[Column, Column], Column]:
+    return lambda observed, rows: observed / F.greatest(rows, F.lit(1)) <= limit
 
 
 def gate_report(rows: DataFrame, checks: Sequence[Check], seasons: Sequence[int] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from pressbox.datasets import CORE_DATASETS, Dataset
 from pressbox.plans.bronze import ingest_landed, landed_seasons
-from pressbox.plans.loads import PUBLISHED, LoadReport
+from pressbox.plans.loads import LoadReport, SeasonLoad
 from pressbox.plans.refine import LAYERS, with_stored_rows
 from pressbox.plans.silver import clean_silver
 from pressbox.runtime import concurrently, literal_frame, union_all
@@ -37,6 +37,15 @@ class Backfill:
         reports = concurrently(self.lake.spark, lambda dataset: self._resume(dataset, layers), datasets)
         return [report for of_dataset in reports for report in of_dataset]
 
+    def reports(self, datasets: Sequence[Dataset], layers: Sequence[str] = LAYERS) -> list[LoadReport]:
+        """For each dataset how the seasons ended in the last of the layers that they reached, in any sitting.
+
+        A season that bronze refused reaches no further layer, and counts as refused whichever are asked for.
+        """
+        return [
+            LoadReport(self._ledger(dataset).path, tuple(self._last_loads(dataset, layers))) for dataset in datasets
+        ]
+
     def outcomes(self, datasets: Sequence[Dataset]) -> DataFrame:
         """Per dataset and season the status in the last layer it reached, and the rows each layer holds."""
         return union_all(concurrently(self.lake.spark, self._outcomes_of, datasets))
@@ -45,12 +54,12 @@ class Backfill:
         finished = self._finished(dataset)
         reports = []
         for layer in sorted(layers, key=LAYERS.index):
-            refused = [season for season, status in finished["bronze"].items() if status != PUBLISHED]
+            refused = [season for season, load in finished["bronze"].items() if not load.published]
             due = sorted(set(self.seasons).difference(finished[layer], refused))
             if due:
                 report = self._load(dataset, layer, due)
                 self._record(dataset, layer, report)
-                finished[layer].update((load.season, load.status) for load in report.loads)
+                finished[layer].update((load.season, load) for load in report.loads)
                 reports.append(report)
         return reports
 
@@ -69,14 +78,20 @@ class Backfill:
         one_file = literal_frame(self.lake.spark, lines, LEDGER_SCHEMA).coalesce(1)
         self._ledger(dataset).write(one_file, "append", loaded_at="finished_at")
 
-    def _finished(self, dataset: Dataset) -> dict[str, dict[int, str]]:
-        """The recorded status by layer and season."""
-        lines = self._ledger(dataset).read(StructType.fromDDL(LEDGER_SCHEMA)).collect()
-        return {layer: {line.season: line.status for line in lines if line.layer == layer} for layer in LAYERS}
+    def _finished(self, dataset: Dataset) -> dict[str, dict[int, SeasonLoad]]:
+        """The recorded loads by layer and season."""
+        finished = {layer: {} for layer in LAYERS}
+        for layer, season, *outcome in self._ledger(dataset).read(StructType.fromDDL(LEDGER_SCHEMA)).collect():
+            finished[layer][season] = SeasonLoad(season, *outcome)
+        return finished
 
-    def _outcomes_of(self, dataset: Dataset) -> DataFrame:
+    def _last_loads(self, dataset: Dataset, layers: Sequence[str]) -> list[SeasonLoad]:
         finished = self._finished(dataset)
-        final = [line for line in (finished["bronze"] | finished["silver"]).items() if line[0] in self.seasons]
+        last = finished["bronze"] | (finished["silver"] if "silver" in layers else {})
+        return [last[season] for season in sorted(last) if season in self.seasons]
+
+    def _outcomes_of(self, dataset: Dataset) -> DataFrame:
+        final = [(load.season, load.status) for load in self._last_loads(dataset, LAYERS)]
         statuses = literal_frame(self.lake.spark, final, "season int, status string")
         return with_stored_rows(statuses, self.lake, dataset).select(F.lit(dataset.name).alias("dataset"), "*")
 

@@ -9,15 +9,16 @@ from pressbox.datasets.spec import Dataset
 from pressbox.errors import MissingColumnsError
 from pressbox.functions.values import to_int
 from pressbox.operators.columns import require_columns
-from pressbox.operators.gates import Check, min_rows, no_nulls
+from pressbox.operators.gates import Check, max_keyless_rate, min_rows, no_nulls
 from pressbox.plans.loads import JudgedRows, LoadReport, SeasonLoad, judge_seasons, write_passing
 from pressbox.runtime import concurrently, union_all
 from pressbox.sources.landing import RAW_TEXT, SOURCE_FILE, read_text
 from pressbox.sources.scratch import materialize
 from pressbox.sources.seasons import Seasons, group_by_schema, season_list, seasons_in, select_seasons
-from pressbox.sources.tables import BY_SEASON, UNPARTITIONED, Lake, Table
+from pressbox.sources.tables import BY_SEASON, Lake, Table, with_load_time
 
 SEASON_PLACEHOLDER = "{season}"
+SOURCE_ID = "source_id"
 WRONG_SEASON = "_wrong_season"
 
 
@@ -28,7 +29,8 @@ def bronze_table(lake: Lake, dataset: Dataset, partition_by: Sequence[str] | Non
 
 def bronze_checks(dataset: Dataset) -> list[Check]:
     """What a season's rows must meet to enter bronze, in the order in which failures are reported."""
-    return [*map(no_nulls, dataset.required_keys), min_rows(dataset.min_rows)]
+    loose = [max_keyless_rate(dataset.loose_keys, dataset.max_keyless_rate)] if dataset.loose_keys else []
+    return [*map(no_nulls, dataset.required_keys), *loose, min_rows(dataset.min_rows)]
 
 
 def landed_seasons(spark: SparkSession, landing: str, datasets: Sequence[Dataset]) -> list[int]:
@@ -87,37 +89,61 @@ def ingest_each_season(
     return write_passing(bronze_table(lake, dataset, partition_by), groups, absent=absent)
 
 
-def ingest_landed(lake: Lake, dataset: Dataset, landing: str, seasons: Seasons | None = None) -> LoadReport:
+def ingest_landed(
+    lake: Lake,
+    dataset: Dataset,
+    landing: str,
+    seasons: Seasons | None = None,
+    *,
+    partition_by: Sequence[str] | None = BY_SEASON,
+) -> LoadReport:
     """Load a dataset from a landing folder. A path with ``{season}`` in it names one folder per season."""
     if SEASON_PLACEHOLDER not in landing:
-        return ingest_bronze(lake, dataset, dataset.load(lake.spark, landing), seasons)
+        return ingest_bronze(lake, dataset, dataset.load(lake.spark, landing), seasons, partition_by=partition_by)
     if seasons is None:
         raise ValueError(f"name the seasons to load from {landing}")
 
     def load_season(season: int) -> DataFrame:
         return dataset.load(lake.spark, landing.replace(SEASON_PLACEHOLDER, str(season)))
 
-    return ingest_each_season(lake, dataset, load_season, seasons)
+    return ingest_each_season(lake, dataset, load_season, seasons, partition_by=partition_by)
 
 
 def ingest_text(
-    lake: Lake, dataset: Dataset, path: str, file_format: str, schema: str, seasons: Seasons | None = None
+    lake: Lake,
+    dataset: Dataset,
+    path: str,
+    file_format: str,
+    schema: str,
+    seasons: Seasons | None = None,
+    *,
+    partition_by: Sequence[str] | None = BY_SEASON,
+    **options: str,
 ) -> LoadReport:
-    """Load CSV or JSON lines under a declared schema. Records that do not fit it go to a quarantine."""
-    records = read_text(lake.spark, path, file_format, schema)
-    return ingest_bronze(lake, dataset, set_aside_unfit(lake, dataset, records), seasons)
+    """Load CSV or JSON lines under a declared schema. Records that do not fit it go to a quarantine.
+
+    ``options`` go to Spark's reader. With ``multiLine="false"`` a large CSV file is read by many tasks.
+    """
+    fitting = set_aside_unfit(lake, dataset, read_text(lake.spark, path, file_format, schema, **options))
+    return ingest_bronze(lake, dataset, fitting, seasons, partition_by=partition_by)
 
 
 def set_aside_unfit(lake: Lake, dataset: Dataset, records: DataFrame) -> DataFrame:
-    """Add the text records that do not fit their schema to ``quarantine/<table>_unfit``, and return the others.
+    """Put the text records that do not fit their schema into ``quarantine/<table>_unfit``, and return the others.
+
+    The quarantine is partitioned by a hash of the source file's path, so a file that is loaded again
+    replaces what it left there before, also if it has been mended since.
 
     ``records`` comes from ``read_text``. It is parsed once into a table, both to save work and because
     Spark only notices a bad field when a query happens to read that field.
     """
     parsed = materialize(records)
-    quarantine = lake.table("quarantine", f"{dataset.table_name('bronze')}_unfit", UNPARTITIONED)
-    unfit = parsed.where(F.col(RAW_TEXT).isNotNull()).select(SOURCE_FILE, RAW_TEXT)
-    quarantine.write(unfit, "append", loaded_at="quarantined_at", rebalance=True)
+    # The letter keeps readers from taking a hash for a number.
+    source_id = F.concat(F.lit("f"), F.md5(SOURCE_FILE)).alias(SOURCE_ID)
+    quarantine = lake.table("quarantine", f"{dataset.table_name('bronze')}_unfit", [SOURCE_ID])
+    unfit = parsed.where(F.col(RAW_TEXT).isNotNull()).select(SOURCE_FILE, RAW_TEXT, source_id)
+    sources = [row[0] for row in parsed.select(SOURCE_FILE).distinct().select(source_id).collect()]
+    quarantine.replace(with_load_time(unfit, "quarantined_at"), SOURCE_ID, sources, rebalance=True)
     return parsed.where(F.col(RAW_TEXT).isNull()).drop(SOURCE_FILE, RAW_TEXT)
 
 
@@ -135,7 +161,7 @@ def _as_season(extract: DataFrame, season: int) -> DataFrame:
 
 def _judge(dataset: Dataset, rows: DataFrame, seasons: list[int] | None) -> JudgedRows:
     try:
-        require_columns(rows, dataset.required_keys, dataset.name)
+        require_columns(rows, [*dataset.required_keys, *dataset.loose_keys], dataset.name)
     except MissingColumnsError as error:
         refused = (seasons_in(rows) or [None]) if seasons is None else seasons
         loads = [SeasonLoad(season, "missing_columns", 0, str(error), len(error.columns)) for season in refused]

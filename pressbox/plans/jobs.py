@@ -4,6 +4,8 @@ Each takes the session, the landing folder and optionally the root of the lake t
 root it is a trial run, whose tables go away when the application ends.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pressbox import datasets
@@ -12,6 +14,7 @@ from pressbox.datasets.prospects import MEASURES, PROSPECT_KEY
 from pressbox.plans.bronze import adopt_as_bronze, bronze_table, ingest_bronze
 from pressbox.plans.refine import bronze_to_silver, season_outcomes
 from pressbox.plans.silver import clean_silver, silver_schema, silver_table
+from pressbox.quality.rules import PLAY_RULES
 from pressbox.sources.seasons import select_seasons
 from pressbox.sources.tables import Lake
 
@@ -22,10 +25,12 @@ def _ingested(lake: Lake, dataset: Dataset, landing: str) -> DataFrame:
     return bronze_table(lake, dataset).read(select_seasons(extract).schema)
 
 
-def _adopted_and_cleaned(lake: Lake, dataset: Dataset, landing: str) -> DataFrame:
+def _adopted_and_cleaned(
+    lake: Lake, dataset: Dataset, landing: str, rules: Mapping[str, str] | None = None
+) -> DataFrame:
     extract = dataset.load(lake.spark, landing)
     adopt_as_bronze(lake, dataset, extract)
-    clean_silver(lake, dataset, bronze_schema=select_seasons(extract).schema)
+    clean_silver(lake, dataset, rules=rules, bronze_schema=select_seasons(extract).schema)
     return silver_table(lake, dataset).read(silver_schema(dataset, extract))
 
 
@@ -63,6 +68,13 @@ def pbp_silver_clean(spark: SparkSession, landing: str, lake_root: str | None =
     return _adopted_and_cleaned(Lake.at(spark, lake_root), datasets.PBP, landing)
 
 
+def pbp_rules_to_silver(
+    spark: SparkSession, landing: str, lake_root: str | None = None, rules: Mapping[str, str] = PLAY_RULES
+) -> DataFrame:
+    """Clean plays behind row rules, so that a few bad rows no longer block their season, and return silver."""
+    return _adopted_and_cleaned(Lake.at(spark, lake_root), datasets.PBP, landing, rules)
+
+
 def rosters_silver_clean(spark: SparkSession, landing: str, lake_root: str | None = None) -> DataFrame:
     """Take all landed rosters as bronze, keep each player's fullest row per season and return silver."""
     return _adopted_and_cleaned(Lake.at(spark, lake_root), datasets.ROSTERS, landing)

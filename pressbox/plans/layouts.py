@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pressbox.datasets.pbp import latest_plays
 from pressbox.runtime import concurrently, union_all
 from pressbox.sources.landing import read_landed
+from pressbox.sources.seasons import seasons_in
 from pressbox.sources.tables import BY_SEASON, UNPARTITIONED, Lake, with_load_time
 
 log = logging.getLogger(__name__)
@@ -24,12 +25,12 @@ def publish_plays(
 ) -> DataFrame:
     """Store each play's newest version in silver under the given partition columns, and read it back.
 
-    ``loaded_at`` names the column for the load time; None leaves it out.
+    Only the seasons in ``pbp`` are replaced. ``loaded_at`` names the column for the load time; None leaves it out.
     """
-    plays = latest_plays(pbp)
+    plays = with_load_time(latest_plays(pbp), loaded_at)
     table = lake.table("silver", name, partition_by)
-    table.write(plays, "rebuild", loaded_at=loaded_at, rebalance=True)
-    return table.read(with_load_time(plays, loaded_at).schema)
+    table.replace_seasons(plays, seasons_in(pbp), rebalance=True)
+    return table.read(plays.schema)
 
 
 def silver_weekly_layout(spark: SparkSession, landing: str, lake_root: str | None = None) -> DataFrame:

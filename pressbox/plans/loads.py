@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
@@ -29,6 +30,7 @@ class SeasonLoad:
         failed_check: The first check that the season failed.
         observed: What that check counted.
         skipped_checks: The checks on columns that the season does not have.
+        quarantined: The rows that row rules held back before the checks; None if no rules applied.
     """
 
     season: int | None
@@ -37,16 +39,18 @@ class SeasonLoad:
     failed_check: str | None = None
     observed: int | None = None
     skipped_checks: tuple[str, ...] = ()
+    quarantined: int | None = None
 
     @property
     def published(self) -> bool:
         return self.status == PUBLISHED
 
     def __str__(self) -> str:
+        held = "" if self.quarantined is None else f", {self.quarantined} quarantined"
         if not self.published:
-            return f"season {self.season} refused as {self.status} ({self._finding()})"
+            return f"season {self.season} refused as {self.status} ({self._finding()}){held}"
         skipped = f" (no column to check: {', '.join(self.skipped_checks)})" if self.skipped_checks else ""
-        return f"season {self.season} written, {self.rows} rows{skipped}"
+        return f"season {self.season} written, {self.rows} rows{held}{skipped}"
 
     def _finding(self) -> str:
         if self.status == "missing_columns":
@@ -122,18 +126,21 @@ def write_passing(
     """Replace the seasons that passed, and log and return the report on all, the ``absent`` ones included.
 
     If none passed, nothing is written. Each group keeps its own columns, unless the table has no season
-    folders and must be written whole.
+    folders and must be written whole. All groups get the same load time.
     """
     judged = [load for group in groups for load in group.loads]
     passing = [group for group in groups if group.passing]
-    if passing and not table.is_seasonal:
+    layout = tuple(table.partition_by)
+    if len(passing) > 1 and ("season" not in layout or table.stored_layout() not in (None, layout)):
         passing = [JudgedRows(union_all(group.rows for group in passing), judged)]
-    concurrently(table.spark, lambda group: table.replace_seasons(group.rows, group.passing, loaded_at), passing)
+    now = datetime.now(timezone.utc)
+    passing = [JudgedRows(with_load_time(group.rows, loaded_at, now), group.loads) for group in passing]
+    concurrently(table.spark, lambda group: table.replace_seasons(group.rows, group.passing), passing)
 
     loads = sorted([*judged, *absent], key=lambda load: load.season or 0)
     for load in loads:
         log.log(logging.INFO if load.published else logging.WARNING, "%s: %s", table.path, load)
     if not loads:
         log.warning("%s: found no season to load", table.path)
-    schema = with_load_time(passing[0].rows, loaded_at).schema if len(passing) == 1 else None
+    schema = passing[0].rows.schema if len(passing) == 1 else None
     return LoadReport(table.path, tuple(loads), schema)

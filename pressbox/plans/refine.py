@@ -1,5 +1,7 @@
 """The whole way from landing to silver for one dataset."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,17 +12,25 @@ from pressbox.plans.loads import LoadReport
 from pressbox.plans.silver import clean_silver
 from pressbox.runtime import literal_frame, union_all
 from pressbox.sources.seasons import Seasons
-from pressbox.sources.tables import Lake
+from pressbox.sources.tables import BY_SEASON, Lake
 
 LAYERS = ("bronze", "silver")
 
 
 def bronze_to_silver(
-    lake: Lake, dataset: Dataset, landing: str, seasons: Seasons | None = None
+    lake: Lake,
+    dataset: Dataset,
+    landing: str,
+    seasons: Seasons | None = None,
+    *,
+    partition_by: Sequence[str] | None = BY_SEASON,
+    rules: Mapping[str, str] | None = None,
 ) -> tuple[LoadReport, LoadReport]:
     """Ingest the seasons, then clean from the stored bronze those that were accepted. Returns both reports."""
-    ingested = ingest_landed(lake, dataset, landing, seasons)
-    return ingested, clean_silver(lake, dataset, ingested.published_seasons, bronze_schema=ingested.schema)
+    ingested = ingest_landed(lake, dataset, landing, seasons, partition_by=partition_by)
+    return ingested, clean_silver(
+        lake, dataset, ingested.published_seasons, partition_by=partition_by, rules=rules, bronze_schema=ingested.schema
+    )
 
 
 def season_outcomes(lake: Lake, dataset: Dataset, ingested: LoadReport, cleaned: LoadReport) -> DataFrame:

@@ -1,6 +1,7 @@
 """Clean: type, standardize and deduplicate stored bronze, and publish the seasons that pass."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pressbox.operators.columns import BAD_CAST, require_columns
 from pressbox.operators.gates import Check, max_null_rate, min_rows
 from pressbox.plans.bronze import bronze_table
 from pressbox.plans.loads import JudgedRows, LoadReport, judge_seasons, write_passing
+from pressbox.quality.rules import passing_rows, quarantine_rows
 from pressbox.runtime import concurrently
 from pressbox.sources.seasons import Seasons, select_seasons
 from pressbox.sources.tables import BY_SEASON, LOADED_AT, Lake, Table
@@ -40,6 +42,7 @@ def clean_silver(
     *,
     partition_by: Sequence[str] | None = BY_SEASON,
     loaded_at: str | None = LOADED_AT,
+    rules: Mapping[str, str] | None = None,
     bronze_schema: StructType | None = None,
 ) -> LoadReport:
     """Clean the given bronze seasons, or all that are stored. A season that fails keeps its old silver rows.
@@ -50,19 +53,38 @@ def clean_silver(
 
     Args:
         loaded_at: The name of the load-time column; None leaves it out.
+        rules: Row rules, such as ``PLAY_RULES``. Bronze rows that break one go to the quarantine before
+            anything else is done, so they reach no check and leave an older version of their key standing.
         bronze_schema: The columns of all those seasons, for a caller that has just written them.
 
     Raises:
         MissingSeasonError: If bronze lacks a requested season.
         MissingColumnsError: If a season lacks a required key. Nothing is written in either case.
     """
+    groups = judge_bronze(lake, dataset, seasons, rules, bronze_schema)
+    return write_passing(silver_table(lake, dataset, partition_by), groups, loaded_at)
+
+
+def judge_bronze(
+    lake: Lake,
+    dataset: Dataset,
+    seasons: Seasons | None = None,
+    rules: Mapping[str, str] | None = None,
+    bronze_schema: StructType | None = None,
+) -> list[JudgedRows]:
+    """Clean and check bronze seasons as ``clean_silver`` does. Only the quarantine of the ``rules`` is written."""
 
     def judge(alike: list[int], rows: DataFrame) -> JudgedRows:
-        require_columns(rows, dataset.required_keys, dataset.name)
-        cleaned = rows.transform(dataset.transform)
-        return JudgedRows(cleaned.drop(BAD_CAST), judge_seasons(cleaned, silver_checks(dataset, cleaned), alike))
+        cleaned = (passing_rows(rows, rules) if rules else rows).transform(dataset.transform)
+        loads = judge_seasons(cleaned, silver_checks(dataset, cleaned), alike)
+        if rules:
+            quarantined = quarantine_rows(lake, dataset.table_name("bronze"), rows, alike, rules)
+            counts = dict(quarantined.groupBy("season").count().collect())
+            loads = [replace(load, quarantined=counts.get(load.season, 0)) for load in loads]
+        return JudgedRows(cleaned.drop(BAD_CAST), loads)
 
     bronze = bronze_table(lake, dataset)
     stored = bronze.read_by_schema(bronze.seasons() if seasons is None else seasons, bronze_schema)
-    groups = concurrently(lake.spark, lambda group: judge(*group), stored)
-    return write_passing(silver_table(lake, dataset, partition_by), groups, loaded_at)
+    for _, rows in stored:
+        require_columns(rows, [*dataset.required_keys, *dataset.loose_keys], dataset.name)
+    return concurrently(lake.spark, lambda group: judge(*group), stored)

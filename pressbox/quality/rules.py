@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox.functions.values import names_where
 from pressbox.operators.dedup import drop_replays
 from pressbox.runtime import concurrently
 from pressbox.sources.landing import read_landed
+from pressbox.sources.seasons import seasons_in
 from pressbox.sources.tables import Lake
 
 # Each rule's name and the Spark SQL condition under which a raw play breaks it. A condition that is
@@ -23,19 +24,38 @@ PLAY_RULES = {
 }
 
 
+def passing_rows(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """The rows that break no rule."""
+    return rows.where(_reasons(rules) == "")
+
+
+def quarantine_rows(lake: Lake, name: str, rows: DataFrame, seasons: list[int], rules: Mapping[str, str]) -> DataFrame:
+    """Replace the seasons of ``quarantine/<name>`` by their distinct rows that break a rule, and read those back.
+
+    The rows are kept whole, with the broken rules in ``reasons``.
+    """
+    failing = drop_replays(rows.withColumn("reasons", _reasons(rules)).where(F.col("reasons") != ""))
+    quarantine = lake.table("quarantine", name)
+    quarantine.replace_seasons(failing, seasons)
+    return quarantine.read(failing.schema).where(F.col("season").isin(seasons))
+
+
 def screen_rows(lake: Lake, name: str, rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """Sort each distinct row into ``screened/<name>`` or ``quarantine/<name>``, and return the quarantine.
+    """Sort each distinct row into ``screened/<name>`` or ``quarantine/<name>``, and return the quarantined ones.
 
-    Quarantined rows are kept whole, with the broken rules in ``reasons``. Both tables are rebuilt, so
-    that no row is left on the wrong side when the rules change.
+    The seasons of the rows are replaced in both tables, so that no row is left on the wrong side when
+    the rules change. Other seasons stay.
     """
-    judged = rows.withColumn("reasons", names_where({rule: F.expr(broken) for rule, broken in rules.items()}))
-    sides = {
-        "screened": judged.where(F.col("reasons") == "").drop("reasons"),
-        "quarantine": judged.where(F.col("reasons") != ""),
-    }
-    concurrently(lake.spark, lambda side: lake.table(side, name).write(drop_replays(sides[side]), "rebuild"), sides)
-    return lake.table("quarantine", name).read(judged.schema)
+    seasons = seasons_in(rows)
+    sides = [
+        lambda: quarantine_rows(lake, name, rows, seasons, rules),
+        lambda: lake.table("screened", name).replace_seasons(drop_replays(passing_rows(rows, rules)), seasons),
+    ]
+    return concurrently(lake.spark, lambda write: write(), sides)[0]
+
+
+def _reasons(rules: Mapping[str, str]) -> Column:
+    return names_where({rule: F.expr(broken) for rule, broken in rules.items()})
 
 
 def pbp_rule_quarantine(

@@ -39,13 +39,20 @@ def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
 def list_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """The numbers that follow ``prefix`` in a folder's names, rising: 2024 for ``season=2024``."""
     endings = (name.removeprefix(prefix) for name in list_names(spark, folder, prefix))
-    return sorted(int(ending) for ending in endings if ending.isdigit())
+    return sorted({int(ending) for ending in endings if ending.isdigit()})
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of everything under the path; 0 if it does not exist."""
-    store, location = _locate(spark, path)
-    return store.getContentSummary(location).getLength() if store.exists(location) else 0
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a pattern."""
+    store, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in store.globStatus(location) or ()]
+
+
+def first_entry(spark: SparkSession, folder: str) -> str | None:
+    """One name in a folder that readers do not skip as hidden; None if there is none, or no such folder."""
+    store, location = _locate(spark, folder)
+    names = (entry.getPath().getName() for entry in (store.listStatus(location) if store.exists(location) else ()))
+    return next((name for name in names if "=" in name or not name.startswith(("_", "."))), None)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

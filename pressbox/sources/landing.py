@@ -20,15 +20,16 @@ TEXT_FORMATS = {
 }
 
 
-def read_extract(spark: SparkSession, landing: str, name: str) -> DataFrame:
-    """A landed Parquet table exactly as it is stored, with every column that any of its files has.
+def read_extract(spark: SparkSession, landing: str, name: str, all_columns: bool = False) -> DataFrame:
+    """A landed Parquet table exactly as it is stored.
 
+    Its columns are those of one file. With ``all_columns`` they are those of any, for which every file is opened.
     The ending ``.parquet`` may be left off, so the bronze layer of a lake can serve as a landing folder.
     """
     path = f"{landing}/{name}"
     if not files.exists(spark, path):
         path = files.existing(spark, f"{path}.parquet")
-    return spark.read.parquet(path, mergeSchema=True)
+    return spark.read.parquet(path, mergeSchema=all_columns)
 
 
 def read_landed(spark: SparkSession, landing: str, name: str) -> DataFrame:

@@ -2,27 +2,28 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pressbox.errors import MissingSeasonError
+from pressbox.errors import LayoutError, MissingSeasonError
 from pressbox.functions.values import named
 from pressbox.runtime import concurrently, empty_frame, union_all
 from pressbox.sources import files
 from pressbox.sources.parquet import write_parquet
-from pressbox.sources.scratch import temporary_folder
-from pressbox.sources.seasons import Seasons, group_by_schema, season_list
+from pressbox.sources.scratch import discard, materialize, temporary_folder
+from pressbox.sources.seasons import Seasons, group_by_schema, season_list, seasons_in
 
 BY_SEASON = ("season",)
 UNPARTITIONED = ()
 LOADED_AT = "silver_loaded_at"
 
 
-def with_load_time(rows: DataFrame, name: str | None) -> DataFrame:
-    """Add the time of the load, which is the same for all rows of one write. Without a name nothing is added."""
-    return rows.withColumn(name, F.current_timestamp()) if name else rows
+def with_load_time(rows: DataFrame, name: str | None, time: datetime | None = None) -> DataFrame:
+    """Add the time of the load, by default the present. Without a name nothing is added."""
+    return rows.withColumn(name, F.lit(time or datetime.now(timezone.utc))) if name else rows
 
 
 @dataclass(frozen=True)
@@ -56,29 +57,53 @@ class Table:
         mode, reach = ("overwrite", "static") if mode == "rebuild" else (mode, "dynamic")
         write_parquet(with_load_time(rows, loaded_at), self.path, self.partition_by, mode, partitionOverwriteMode=reach)
 
-    @property
-    def is_seasonal(self) -> bool:
-        """Whether each season has a folder of its own, and so can be replaced alone."""
-        return tuple(self.partition_by[:1]) == BY_SEASON
+    def replace_seasons(self, rows: DataFrame, seasons: Sequence[int], rebalance: bool = False) -> None:
+        """Replace the given seasons, whole, by their rows. See ``replace``."""
+        self.replace(rows.where(F.col("season").isin(list(seasons))), "season", seasons, rebalance)
 
-    def replace_seasons(self, rows: DataFrame, seasons: Sequence[int], loaded_at: str | None = None) -> None:
-        """Replace the given seasons, whole, by their rows. A layout not led by ``season`` is rebuilt.
+    def replace(self, rows: DataFrame, column: str, values: Sequence, rebalance: bool = False) -> None:
+        """Let ``rows`` take the place of all stored rows in which ``column`` has one of the values.
 
-        Under a layout finer than seasons each season's folder is rebuilt, since overwriting partitions
-        would leave behind one whose rows have all moved elsewhere. Only the plain layout by season keeps
-        the old rows until the new ones are written.
+        The column may stand anywhere among the partition columns. One job overwrites the partitions that
+        the rows have, once it has succeeded. Partitions of those values that got no row, such as a week whose
+        games have all moved, are then overwritten with none. No other file is touched.
+
+        Raises:
+            LayoutError: If the table must be rebuilt, because it is not partitioned by the column or was stored
+                under other partition columns, and holds further values. Nothing is written then.
         """
-        rows = rows.where(F.col("season").isin(list(seasons)))
-        layout = tuple(self.partition_by)
-        if layout == BY_SEASON:
-            self.write(rows, loaded_at=loaded_at)
-        elif self.is_seasonal:
-            for season in seasons:
-                of_season = rows.where(F.col("season") == season).drop("season")
-                folder = Table(self.spark, self.season_path(season), layout[1:])
-                folder.write(of_season, "rebuild", loaded_at=loaded_at, rebalance=True)
-        else:
-            self.write(rows, "rebuild", loaded_at=loaded_at, rebalance=bool(layout))
+        layout, stored_layout = tuple(self.partition_by), self.stored_layout()
+        if stored_layout is not None and (layout != stored_layout or column not in layout):
+            self._rebuild(rows, column, values)
+            return
+        folders = (
+            "/".join([self.path, *(f"{name}={value if name == column else '*'}" for name in layout)])
+            for value in (values if stored_layout else ())
+        )
+        partitions = [path for pattern in folders for path in files.list_paths(self.spark, pattern)]
+        old_files = {partition: files.first_entry(self.spark, partition) for partition in partitions}
+        self.write(rows, rebalance=rebalance or len(layout) > 1)
+
+        stale = [path for path, file in old_files.items() if file and files.exists(self.spark, f"{path}/{file}")]
+        no_rows = empty_frame(self.spark, rows.drop(*layout).schema)
+        concurrently(self.spark, lambda partition: write_parquet(no_rows, partition, mode="overwrite"), stale)
+
+    def _rebuild(self, rows: DataFrame, column: str, values: Sequence) -> None:
+        stored = {row[0] for row in self.read().select(column).distinct().collect()}
+        if lost := sorted(stored - set(values), key=str):
+            raise LayoutError(self.path, lost)
+        # Computed first, since the table is emptied before the write begins.
+        computed = materialize(rows)
+        self.write(computed, "rebuild", rebalance=bool(self.partition_by))
+        discard(computed)
+
+    def stored_layout(self) -> tuple[str, ...] | None:
+        """The partition columns that the folders show, whatever ``partition_by`` says; None if nothing is stored."""
+        folder, layout = self.path, []
+        while (name := files.first_entry(self.spark, folder)) and "=" in name:
+            folder = f"{folder}/{name}"
+            layout.append(name.partition("=")[0])
+        return tuple(layout) if name or layout else None
 
     def publish(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Store a derived table, by default in well-sized files, and return it as read back."""
@@ -92,7 +117,7 @@ class Table:
         reads as empty.
         """
         if schema is None:
-            if seasons := self.seasons():
+            if self._season_parents() and (seasons := self.seasons()):
                 return self.read_seasons(seasons)
             return self.spark.read.parquet(files.existing(self.spark, self.path))
         if not files.exists(self.spark, self.path):
@@ -100,16 +125,19 @@ class Table:
         return self.spark.read.schema(schema).parquet(self.path).select(list(map(named, schema.names)))
 
     def seasons(self) -> list[int]:
-        """The stored seasons, from the folder names."""
-        return files.list_numbers(self.spark, self.path, "season=")
+        """The stored seasons, from the folder names if the table is partitioned by season."""
+        if parents := self._season_parents():
+            return files.list_numbers(self.spark, parents, "season=")
+        return [] if self.stored_layout() is None else seasons_in(self.read())
 
     def season_path(self, season: int) -> str:
-        """The folder of one season."""
+        """The folder of one season, in a table whose partition columns begin with it."""
         return f"{self.path}/season={season}"
 
-    def season_bytes(self, season: int) -> int:
-        """The size of one season's files; 0 if it is not stored."""
-        return files.size_in_bytes(self.spark, self.season_path(season))
+    def _season_parents(self) -> str | None:
+        """A pattern for the folders that hold the seasons' folders, if there are such."""
+        layout = self.stored_layout() or ()
+        return self.path + "/*=*" * layout.index("season") if "season" in layout else None
 
     def read_seasons(self, seasons: Seasons) -> DataFrame:
         """One season or several, with the ``season`` column. Other seasons' files are not even listed."""
@@ -135,7 +163,9 @@ class Table:
     def scan(self, seasons: Sequence[int], schema: StructType | None = None) -> DataFrame:
         """Seasons that are known to be stored, and with the same columns."""
         reader = self.spark.read.option("basePath", self.path)
-        return reader.load([self.season_path(season) for season in seasons], "parquet", schema)
+        if parents := self._season_parents():
+            return reader.load([f"{parents}/season={season}" for season in seasons], "parquet", schema)
+        return reader.load(self.path, "parquet", schema).where(F.col("season").isin(list(seasons)))
 
 
 @dataclass(frozen=True)

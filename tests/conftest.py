@@ -1,8 +1,11 @@
 """The Spark session and the landing folders that the tests share."""
 
 import os
+from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -43,3 +46,22 @@ def landings(tmp_path_factory):
     folders["odd"] = write_odd_tables(folders["sf0.01"], tmp_path_factory.mktemp("odd"))
     folders["empty"] = write_empty_tables(folders["sf0.01"], tmp_path_factory.mktemp("empty"))
     return {name: str(folder) for name, folder in folders.items()}
+
+
+@pytest.fixture
+def land(landings, tmp_path_factory):
+    """Write rows, given as dictionaries by table, into a new landing folder in which the other tables are empty.
+
+    Unless a row says otherwise it is of season 2024, newer than the rows before it, and null in every other column.
+    """
+
+    def write(**tables):
+        folder = write_empty_tables(Path(landings["empty"]), tmp_path_factory.mktemp("landing"))
+        for name, rows in tables.items():
+            stamps = {"season": 2024, "received_at": datetime(2024, 9, 1)}
+            stamped = [{"record_id": number, **stamps, **row} for number, row in enumerate(rows, 1)]
+            file = folder / f"{name}.parquet"
+            pq.write_table(pa.Table.from_pylist(stamped, pq.read_schema(file)), file)
+        return str(folder)
+
+    return write

@@ -106,7 +106,7 @@ def test_text_survives_and_unfit_records_are_set_aside(spark, lake, tmp_path, fi
     fitting = set_aside_unfit(lake, SCHEDULES, read_text(spark, f"{tmp_path}/landed", file_format, TEXT_SCHEMA))
 
     assert tuples(fitting) == [(index, at, note) for index, note in enumerate(NOTES)]
-    ((source, raw_text, _),) = tuples(lake.table("quarantine", "schedules_unfit", None).read())
+    ((source, raw_text, _, _),) = tuples(lake.table("quarantine", "schedules_unfit", None).read())
     assert source.endswith("/landed") and raw_text.strip("\n") == unfit
 
 
