@@ -1,9 +1,7 @@
 """One whole row per key, and the same one on every run."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +10,6 @@ from pressbox.operators.columns import present
 from pressbox.operators.joins import look_up
 
 RECORD_ID = "record_id"
-# The most key hashes that are broadcast. Their hash table takes under 100 MB, however long the keys are.
-BROADCAST_HASHES = 1_000_000
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -26,30 +22,24 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) ->
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def upsert(
-    stored: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[Column], few: int = BROADCAST_HASHES
-) -> DataFrame:
-    """Each key's first row among the changes and the stored rows, which hold no key twice.
-
-    If there are at most ``few`` changes, the hashes of their keys are broadcast, and the stored rows that
-    they do not touch pass through without a shuffle. A hash that collides only costs a row that shortcut.
-    """
-    if changes.count() > few:
-        return keep_first(stored.unionByName(changes), key, order)
-    changed = F.broadcast(changes.select(F.xxhash64(*key).alias("_changed")).distinct())
-    touched, untouched = (stored.join(changed, F.xxhash64(*key) == F.col("_changed"), how) for how in ("semi", "anti"))
-    return untouched.unionByName(keep_first(touched.unionByName(changes), key, order))
-
-
 def latest_first(rows: DataFrame) -> Column:
     """The order from the newest delivery to the oldest.
 
     Extracts without ``record_id`` have no such order. Theirs is by a hash of the row, so that the
     checks, the write and any retried task all see the same survivor.
     """
+    return _record_id(rows).desc()
+
+
+def with_record_id(rows: DataFrame) -> DataFrame:
+    """The rows with the ``record_id`` by which ``latest_first`` orders them, also if they came without one."""
+    return rows.withColumn(RECORD_ID, _record_id(rows))
+
+
+def _record_id(rows: DataFrame) -> Column:
     if RECORD_ID in rows.columns:
-        return F.desc(RECORD_ID)
-    return F.xxhash64(F.to_json(F.struct(*map(named, rows.columns)))).desc()
+        return F.col(RECORD_ID)
+    return F.xxhash64(F.to_json(F.struct(*map(named, rows.columns))))
 
 
 def keep_latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -65,24 +55,10 @@ def keep_most_complete(rows: DataFrame, key: Sequence[str], scored: Iterable[str
 def drop_replays(rows: DataFrame) -> DataFrame:
     """One copy of each delivery. Rows that share a ``record_id`` are copies, so their content is not compared.
 
-    With ``season`` leading the key, the rows come out in the order that a write by season needs.
+    With ``season`` leading the key, the rows come out in the order that a write by season needs. Rows that
+    came without ``record_id`` are compared whole.
     """
-    return keep_latest(rows, ["season", RECORD_ID])
-
-
-def thin_replays(rows: DataFrame) -> DataFrame:
-    """Drop the copies of a delivery that lie close together, without a shuffle.
-
-    A stream's ``dropDuplicates`` sends every copy to the one task that holds its key. After this step a
-    delivery that is replayed without end reaches that task once per Arrow batch of some thousand rows.
-    """
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_places = np.unique(batch[RECORD_ID], return_index=True)
-            yield batch.take(first_places)
-
-    return rows.mapInArrow(first_copies, rows.schema)
+    return keep_latest(rows, ["season", RECORD_ID]) if RECORD_ID in rows.columns else rows.distinct()
 
 
 def with_repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

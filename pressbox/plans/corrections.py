@@ -1,25 +1,32 @@
 """Keep silver plays current as corrections arrive, without going back to the source for whole seasons."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox.datasets.pbp import PLAY_KEY, typed_plays
 from pressbox.operators.dedup import latest_first
+from pressbox.sources import files
 from pressbox.sources.landing import read_landed
 from pressbox.sources.merged import MergedTable
+from pressbox.sources.parquet import write_parquet
+from pressbox.sources.scratch import temporary_folder
 from pressbox.sources.tables import LOADED_AT, Lake
 
 
 def pbp_corrections_upsert(spark: SparkSession, landing: str, lake_root: str | None = None) -> DataFrame:
     """Merge the landed plays into ``silver/pbp_current``, a batch per year of arrival, and return the table.
 
-    A stored play gives way, whole, only to a higher ``record_id``. Each batch rewrites the seasons it
+    A stored play gives way, whole, only to a higher ``record_id``. Each batch rewrites the buckets it
     touches and no others. The landing folder may hold the whole history or only new deliveries.
     """
     deliveries = typed_plays(read_landed(spark, landing, "pbp"))
     lake, newest = Lake.at(spark, lake_root), [latest_first(deliveries)]
-    table = MergedTable(lake, "pbp_current", deliveries.schema, PLAY_KEY, newest, eager_bytes=math.inf)
-    table.merge(deliveries, batch_by=F.year("received_at"))
+    table = MergedTable(lake, "pbp_current", deliveries.schema, PLAY_KEY, newest, "game_id")
+
+    # The landed rows are in no order, so they are dealt out once instead of being scanned for every year.
+    folder = temporary_folder(spark, "batches")
+    write_parquet(deliveries.withColumn("year", F.year("received_at")), f"{folder}/plays", ["year"])
+    for year in files.list_numbers(spark, f"{folder}/plays", "year="):
+        table.merge(spark.read.schema(deliveries.schema).parquet(f"{folder}/plays/year={year}"))
+    files.remove_temporary_folder(spark, folder)
     return table.read().drop(LOADED_AT)

@@ -106,6 +106,6 @@ def column_null_profile(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def feed_delay_profile(spark: SparkSession, landing: str) -> DataFrame:
-    """How late plays and quotes have landed, which tells what limit on lateness a stream can afford."""
+    """How late plays and quotes have landed, which tells how long a live figure may still change."""
     feeds = [DATASETS[name] for name in EVENT_TIMES]
     return report_on(spark, landing, lambda feed, rows: delay_profile(rows, EVENT_TIMES[feed.name]), feeds)

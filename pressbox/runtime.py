@@ -70,6 +70,13 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def assured_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Like ``session_defaults``, for settings that must hold to the end of the block. Threads take turns."""
+    with _SETTINGS_LOCK, session_defaults(spark, defaults):
+        yield
+
+
 def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few report lines as a DataFrame. Going through Arrow spares the Python workers."""
     fields = StructType.fromDDL(schema)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from pressbox.operators.dedup import keep_first
-from pressbox.runtime import session_defaults
+from pressbox.runtime import assured_defaults
 from pressbox.sources.parquet import WRITE_SETTINGS
 from pressbox.sources.schemas import FEED_SCHEMAS
 from pressbox.sources.seasons import select_seasons
@@ -40,7 +40,7 @@ def start(lake: Lake, name: str, writer: DataStreamWriter, interval: str | None)
     """Start or resume the named query. The session's settings are left as they were."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # A query plans all of its batches with the settings that it was started with.
-    with session_defaults(lake.spark, STATE_SETTINGS | WRITE_SETTINGS):
+    with assured_defaults(lake.spark, STATE_SETTINGS | WRITE_SETTINGS):
         return writer.option("checkpointLocation", lake.path("checkpoints", name)).trigger(**trigger).start()
 
 
@@ -58,6 +58,6 @@ def publish_updates(lake: Lake, name: str, aggregate: DataFrame, interval: str |
 
 
 def latest_updates(lake: Lake, name: str, schema: StructType, key: tuple[str, ...]) -> DataFrame:
-    """Each key's last row among those that ``publish_updates`` stored."""
+    """Each key's last row among the batches in ``<lake>/live/<name>``."""
     updates = lake.table("live", name, [BATCH_ID]).read(StructType(list(schema)).add(BATCH_ID, "long"))
     return keep_first(updates, key, [F.desc(BATCH_ID)]).drop(BATCH_ID)

@@ -37,13 +37,13 @@ def start_pbp_bronze(lake: Lake, pbp: DataFrame, interval: str | None = None) ->
 
 def live_plays(lake: Lake, pbp: DataFrame) -> MergedTable:
     """The silver table of each play's newest delivery on the feed."""
-    return MergedTable(lake, "pbp_live", typed_plays(pbp).schema, PLAY_KEY, [F.desc("record_id")])
+    return MergedTable(lake, "pbp_live", typed_plays(pbp).schema, PLAY_KEY, [F.desc("record_id")], "game_id")
 
 
 def live_rosters(lake: Lake, rosters: DataFrame) -> MergedTable:
     """The silver table of each player's most complete, then newest, row of a season on the feed."""
     preference = [F.desc("completeness"), F.desc("record_id")]
-    return MergedTable(lake, "rosters_live", _scored(rosters).schema, PLAYER_KEY, preference)
+    return MergedTable(lake, "rosters_live", _scored(rosters).schema, PLAYER_KEY, preference, "player_id")
 
 
 def start_live_plays(lake: Lake, pbp: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -76,10 +76,10 @@ def stream_pbp_bronze_ingest(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def stream_pbp_dedup(spark: SparkSession, landing: str) -> DataFrame:
-    """Replay the situation and result of the landed plays into live silver, and return that table."""
+    """Replay the landed plays, whole, into live silver, and return the situation and result of each."""
     situation = ("week", "qtr", "down", "ydstogo", "yardline_100", *PLAY_TEAMS)
     columns = (*PLAY_KEY, "record_id", *situation, "play_type", "yards_gained")
-    lake, feed = Lake.at(spark), ReplayedFeed(spark, landing, "pbp", columns)
+    lake, feed = Lake.at(spark), ReplayedFeed(spark, landing, "pbp")
     replay(lambda: start_live_plays(lake, feed.stream), feed)
     return live_plays(lake, feed.stream).read().select(*columns)
 

@@ -1,5 +1,6 @@
 """Backfills, merges and refreshes do only the work that is left, and survive a stop at any point."""
 
+from datetime import datetime
 from itertools import permutations
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pressbox import Backfill, Lake
 from pressbox.datasets import ROSTERS, SCHEDULES
 from pressbox.gold.refresh import refresh_game_summary
+from pressbox.plans.corrections import pbp_corrections_upsert
 from pressbox.sources.merged import MergedTable
 from pressbox.sources.tables import Table
 from tests.support import data_files, tuples
@@ -53,7 +55,7 @@ def versions(spark):
 @pytest.fixture
 def merged(lake, versions):
     schema, newest = versions([]).schema, [F.desc("record_id")]
-    return lambda name="t", **options: MergedTable(lake, name, schema, ("season", "id"), newest, **options)
+    return lambda name="t", **options: MergedTable(lake, name, schema, ("season", "id"), newest, "id", **options)
 
 
 def current(table):
@@ -79,6 +81,7 @@ def test_a_restarted_backfill_does_only_unfinished_work(lake, landings):
     assert [report.published_seasons for report in backfill.run([SCHEDULES])] == [[2024], [2023, 2024]]
     assert loaded.items() <= data_files(lake.root).items()
     assert backfill.run([SCHEDULES]) == []
+    assert [report.published_seasons for report in backfill.reports([SCHEDULES])] == [[2023, 2024]]
 
 
 def test_the_order_of_batches_does_not_matter(merged, versions):
@@ -101,33 +104,53 @@ def test_a_merge_leaves_other_seasons_alone_and_repeating_it_changes_nothing(mer
     assert data_files(table.stored.season_path(2024)) == untouched
 
 
-def test_a_season_lost_in_the_middle_of_its_rewrite_is_rebuilt(merged, versions, stopped_before, tmp_path):
-    table = merged()
+def test_a_bucket_lost_in_the_middle_of_its_rewrite_is_restored(merged, versions, stopped_before, tmp_path):
+    table = merged(buckets=1)
     table.merge(versions(BATCHES[0] + BATCHES[2]))
     stopped_before("/silver/", lambda: table.merge(versions(BATCHES[1])))
-    Path(table.stored.season_path(2023)).rename(tmp_path / "lost")
-    assert current(table) == MERGED
+    Path(table.stored.season_path(2023), "bucket=0").rename(tmp_path / "lost")
     table.merge(versions(BATCHES[1]))
     assert tuples(table.stored.read(table.schema)) == MERGED
 
 
-def test_a_large_season_waits_for_a_backlog_but_reads_current(spark, merged, versions):
-    def many(first, last):
-        columns = ("2023 season", "string(id) id", "0L record_id", "md5(string(id)) value")
-        return spark.range(first, last).selectExpr(*columns)
-
-    table = merged(eager_bytes=0, shuffle_bytes=0)
-    table.merge(many(0, 5000))
+def test_a_stop_before_the_batch_is_staged_changes_nothing(merged, versions, stopped_before):
+    table = merged()
+    table.merge(versions(BATCHES[0] + BATCHES[2]))
     before = data_files(table.stored.path)
-    table.merge(versions([(2023, "7", 1, "corrected")]))
+    stopped_before("/staged/", lambda: table.merge(versions(BATCHES[1])))
     assert data_files(table.stored.path) == before
-    assert len(current(table)) == 5000 and (2023, "7", 1, "corrected") in current(table)
+    table.merge(versions(BATCHES[1]))
+    assert current(table) == MERGED
+
 
-    table.merge(many(5000, 8000))
-    assert tuples(table.stored.read(table.schema)) == current(table)
-    table.merge(versions([(2023, "8", 1, "corrected")]))
-    table.compact()
-    assert table.stored.read().where("value = 'corrected'").count() == 2
+def test_a_correction_reaches_the_files_at_once_and_rewrites_only_its_bucket(spark, merged, versions):
+    columns = ("2023 season", "string(id) id", "0L record_id", "md5(string(id)) value")
+    merged(buckets=16).merge(spark.range(5000).selectExpr(*columns))
+    # The stored number of buckets holds, whatever a later caller asks for.
+    table = merged(buckets=3)
+    for corrections, play in enumerate("78", 1):
+        before = data_files(table.stored.path)
+        table.merge(versions([(2023, play, 1, "corrected")]))
+        plain = spark.read.parquet(table.stored.path)
+        assert (plain.count(), plain.where("value = 'corrected'").count()) == (5000, corrections)
+        assert len(before) == 16 and len(before.items() & data_files(table.stored.path).items()) == 15
+        assert table.stage.read().count() < 500
+
+
+def test_corrections_are_merged_a_calendar_year_at_a_time(spark, land, monkeypatch):
+    merge, years = MergedTable.merge, []
+
+    def noting_merge(table, rows):
+        years.append({row.received_at.year for row in rows.collect()})
+        return merge(table, rows)
+
+    monkeypatch.setattr(MergedTable, "merge", noting_merge)
+    plays = [
+        {"season": season, "game_id": "g", "play_id": 1.0, "received_at": datetime(year, 1, 1)}
+        for season, year in [(2024, 2025), (2022, 2022), (2022, 2023)]
+    ]
+    stored = pbp_corrections_upsert(spark, land(pbp=plays))
+    assert years == [{2022}, {2023}, {2025}] and tuples(stored.select("season", "record_id")) == [(2022, 3), (2024, 1)]
 
 
 def test_a_refresh_rebuilds_only_seasons_with_new_rows(spark, lake, stopped_before):

@@ -1,6 +1,7 @@
 """Streams across stops, crashes and late files."""
 
 import os
+import time
 from datetime import datetime, timedelta
 from itertools import count
 
@@ -9,15 +10,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pressbox.runtime import concurrently, session_settings
 from pressbox.sources.tables import Table
-from pressbox.streaming.feeds import STATE_SETTINGS, latest_updates, read_feed
+from pressbox.streaming import feeds
+from pressbox.streaming.feeds import STATE_SETTINGS, read_feed
 from pressbox.streaming.layers import appended_plays, live_plays, start_live_plays, start_pbp_bronze
-from pressbox.streaming.markets import line_movement, start_line_movement, start_touchdown_quotes
+from pressbox.streaming.markets import start_line_movement, start_touchdown_quotes
 from pressbox.streaming.monitors import start_feed_health, start_scoreboard
 from pressbox.streaming.replay import ReplayedFeed, replay
 from tests.support import tuples
 
 KICKOFF = datetime(2024, 9, 8, 17, 5)
+TOUCHDOWN = {"record_id": 9, "touchdown": True, "play_time": KICKOFF}
+MANY_TASKS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture
@@ -105,30 +110,67 @@ def test_the_scoreboard_publishes_touched_games_and_never_turns_back(spark, lake
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
-@pytest.mark.parametrize(("max_lateness", "quotes"), [(None, 2), ("1 day", 1)])
-def test_a_late_quote_counts_in_its_hour_unless_lateness_is_limited(lake, feed, deliver, max_lateness, quotes):
+def test_a_late_quote_counts_in_its_hour_and_only_that_hour_is_published_again(spark, lake, feed, deliver):
     lines = feed("betting_lines")
-    for delivery in ([quote(1), quote(2, days=30)], [quote(1), quote(3, minutes=5)]):
+    for delivery in ([quote(1), quote(2, days=30)], [quote(1), quote(2, days=30), quote(3, minutes=5)]):
         deliver("betting_lines", *delivery)
-        start_line_movement(lake, lines, max_lateness=max_lateness).awaitTermination()
-    hours = latest_updates(lake, "line_movement", line_movement(lines).schema, ("game_id", "hour_start"))
-    assert tuples(hours.select("hour_start", "quotes"))[0] == (KICKOFF.replace(minute=0), quotes)
+        job = start_line_movement(lake, lines)
+        job.awaitTermination()
+    published = spark.read.parquet(lake.path("live", "line_movement")).select("batch_id", "hour_start", "quotes")
+    hour = KICKOFF.replace(minute=0)
+    assert tuples(published) == [(0, hour, 1), (0, hour + timedelta(days=30), 1), (1, hour, 2)]
+    assert job.lastProgress.stateOperators == []
 
 
-@pytest.mark.parametrize("max_lateness", [None, "1 day"])
-def test_a_late_touchdown_meets_the_quotes_of_exactly_ten_minutes(spark, lake, feed, deliver, max_lateness):
+def test_a_late_touchdown_meets_the_quotes_of_exactly_ten_minutes(spark, lake, feed, deliver):
     pbp, lines = feed("pbp"), feed("betting_lines")
     early, first = quote(1, microseconds=-1), quote(2)
     last, late = quote(3, minutes=10), quote(4, minutes=10, microseconds=1)
     deliver("betting_lines", early, first, last, late)
-    start_touchdown_quotes(lake, pbp, lines, max_lateness=max_lateness).awaitTermination()
-    deliver("pbp", *[{"record_id": 9, "touchdown": True, "play_time": KICKOFF}] * 2)
+    start_touchdown_quotes(lake, pbp, lines).awaitTermination()
+    deliver("pbp", *[TOUCHDOWN] * 2)
     deliver("betting_lines", first)
-    start_touchdown_quotes(lake, pbp, lines, max_lateness=max_lateness).awaitTermination()
+    start_touchdown_quotes(lake, pbp, lines).awaitTermination()
     pairs = spark.read.parquet(lake.path("live", "touchdown_quotes"))
     assert tuples(pairs.select("play_record_id", "quote_record_id")) == [(9, 2), (9, 3)]
 
 
+def test_a_hot_slot_is_spread_over_tasks_and_gives_each_pair_once_across_a_crash(
+    spark, lake, feed, deliver, monkeypatch
+):
+    def die(*_):
+        raise RuntimeError("made-up crash")
+
+    pbp, lines = feed("pbp"), feed("betting_lines")
+    quotes = [quote(number, hours=number if number % 3 else 0) for number in range(3000)]
+    deliver("pbp", TOUCHDOWN)
+    deliver("betting_lines", *quotes[:2000])
+    with session_settings(spark, MANY_TASKS):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+            patch.setattr("pressbox.streaming.markets.write_batch", die)
+            start_touchdown_quotes(lake, pbp, lines).awaitTermination()
+        deliver("betting_lines", *quotes[1000:])
+        start_touchdown_quotes(lake, pbp, lines).awaitTermination()
+
+    pairs = spark.read.parquet(lake.path("live", "touchdown_quotes"))
+    assert tuples(pairs.select("play_record_id", "quote_record_id")) == [(9, number) for number in range(0, 3000, 3)]
+    assert max(size for _, size in tuples(pairs.groupBy("_metadata.file_path").count())) < 250
+
+
+def test_streams_that_start_together_all_get_their_state_store(spark, lake):
+    class Writer:
+        """Stands in for a stream that is slow to start."""
+
+        def __getattr__(self, _):
+            return lambda *args, **options: self
+
+        def start(self):
+            time.sleep(0.05)
+            return {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+
+    assert concurrently(spark, lambda name: feeds.start(lake, name, Writer(), None), "abcd") == [STATE_SETTINGS] * 4
+
+
 def test_a_replay_takes_several_batches_and_a_restart(spark, lake, landings):
     plays, runs = ReplayedFeed(spark, landings["sf0.001"], "pbp"), []
 
