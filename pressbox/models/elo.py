@@ -4,111 +4,84 @@ All games of a week are judged by the ratings from before that week, and a team
 times the mean of its score minus its expected score.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pressbox.datasets.schedules import game_results, landed_games, team_results
 from pressbox.operators.columns import drop_nulls
-from pressbox.operators.dedup import keep_first
-from pressbox.operators.joins import look_up
-from pressbox.operators.kernels import TASK_ROWS
-from pressbox.runtime import literal_frame, union_all
-from pressbox.sources.scratch import materialize
+from pressbox.operators.iteration import LINKS_PER_SALT, Links
+from pressbox.sources.scratch import discard, materialize
 
 START_RATING = 1500.0
 K_FACTOR = 20
 # The lead in rating at which a team expects ten times its opponent's score.
 TENFOLD_LEAD = 400
 WEEK = ["season", "week"]
-HISTORY_SCHEMA = "season int, week bigint, team string, games bigint, rating_before double, rating_after double"
+SWEEPS_PER_JOB = 8
+# The history is settled once a sweep moves no rating by more than this, which is close to what rounding does.
+SETTLED = 1e-9
 
 
-@dataclass(frozen=True)
-class Stretch:
-    """Consecutive weeks that are played in one go, from ``first`` to ``last``, each a season and week."""
-
-    first: tuple[int, int]
-    last: tuple[int, int]
-    pairs: int
-
-    @property
-    def covers(self) -> Column:
-        """Whether a row belongs to these weeks, in a form that the scan can filter by."""
-        season, week = map(F.col, WEEK)
-        begun = (season > self.first[0]) | ((season == self.first[0]) & (week >= self.first[1]))
-        not_over = (season < self.last[0]) | ((season == self.last[0]) & (week <= self.last[1]))
-        return begun & not_over
-
-
-def elo_history(results: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def elo_history(results: DataFrame, links_per_salt: int = LINKS_PER_SALT) -> DataFrame:
     """Each team's rating before and after every week in which it has a result.
 
-    Games are summed per week and pair of teams first, and the weeks are then played in order. A week with
-    more than ``task_rows`` such pairs is played with joins, spread over the cluster. Smaller weeks are not
-    worth a job each, so they share a task until they add up to that many pairs.
+    Playing the weeks in turn would take a Spark step for each. Instead all weeks are played at once, by the
+    ratings of the sweep before, and each team's moves are summed up to new ratings (Picard iteration). Every
+    sweep makes at least one more week exact, and the errors of the others fall faster than any power, since
+    a rating hardly moves within a week. Eight seasons settle in about thirty sweeps.
     """
-    by_pair = team_results(drop_nulls(results, "week")).groupBy(*WEEK, "team", "opponent")
+    teams = F.least("team", "opponent").alias("one"), F.greatest("team", "opponent").alias("other")
+    sides = team_results(drop_nulls(results, "week"))
+    by_pair = sides.groupBy(F.struct(*WEEK, "team").alias("source"), F.struct(*WEEK, *teams).alias("pair"))
     score = (F.signum("margin") + 1) / 2
-    pairs = by_pair.agg(F.count("*").alias("games"), F.sum(score).alias("score"))
-    pairs = materialize(pairs.sortWithinPartitions(WEEK))
-
-    latest = literal_frame(results.sparkSession, [], HISTORY_SCHEMA)
-    played = []
-    for stretch in _stretches(pairs, task_rows):
-        if played:
-            latest = materialize(keep_first(latest.unionByName(played[-1]), ["team"], list(map(F.desc, WEEK))))
-        play = _play_in_task if stretch.pairs <= task_rows else _play_with_joins
-        played.append(materialize(play(pairs.where(stretch.covers), latest.select("team", "rating_after"))))
-    return union_all(played or [latest])
-
-
-def _stretches(pairs: DataFrame, task_rows: int) -> list[Stretch]:
-    """Cut the calendar by the number of pairs. Only one count per week reaches the application."""
-    stretches = []
-    for season, week, size in sorted(pairs.groupBy(WEEK).count().collect()):
-        if stretches and stretches[-1].pairs + size <= task_rows:
-            stretches[-1] = Stretch(stretches[-1].first, (season, week), stretches[-1].pairs + size)
-        else:
-            stretches.append(Stretch((season, week), (season, week), size))
-    return stretches
-
-
-def _with_rating(pairs: DataFrame, ratings: DataFrame, side: str) -> DataFrame:
-    name = f"{side}_rating"
-    return look_up(pairs, ratings.toDF(side, name), [side]).fillna(START_RATING, [name])
-
-
-def _play_with_joins(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
-    own = F.col("team_rating")
-    expected = F.col("games") / (1 + 10 ** ((F.col("opponent_rating") - own) / TENFOLD_LEAD))
-    rated = _with_rating(_with_rating(pairs, ratings, "team"), ratings, "opponent")
-    return rated.groupBy(*WEEK, "team").agg(
-        F.sum("games").alias("games"),
-        F.max(own).alias("rating_before"),
-        (F.max(own) + K_FACTOR * F.sum(F.col("score") - expected) / F.sum("games")).alias("rating_after"),
-    )
-
-
-def _play_in_task(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
-    def play(block: pd.DataFrame) -> pd.DataFrame:
-        teams = block.groupby("team")["team_rating"].first()
-        own, other = (teams.index.get_indexer(block[side]) for side in ("team", "opponent"))
-        rating, games, score = teams.to_numpy(copy=True), block["games"].to_numpy(), block["score"].to_numpy()
-        before, after = np.empty((2, len(block)))
-        for _, rows in sorted(block.groupby(WEEK).indices.items()):
-            playing, place = np.unique(own[rows], return_inverse=True)
-            before[rows] = rating[own[rows]]
-            expected = games[rows] / (1 + 10 ** ((rating[other[rows]] - before[rows]) / TENFOLD_LEAD))
-            rating[playing] += K_FACTOR * np.bincount(place, score[rows] - expected) / np.bincount(place, games[rows])
-            after[rows] = rating[own[rows]]
-        weeks = block.assign(rating_before=before, rating_after=after).groupby([*WEEK, "team"])
-        return weeks.agg({"games": "sum", "rating_before": "first", "rating_after": "first"}).reset_index()
-
-    return _with_rating(pairs, ratings, "team").groupBy().applyInPandas(play, HISTORY_SCHEMA)
+    links = Links(by_pair.agg(F.count("*").alias("games"), F.sum(score).alias("score")), links_per_salt)
+    sweep = _sweep(links)
+
+    unrated = links.table.select(F.col("source").alias("node"), "salts", F.lit(START_RATING).alias("rating_before"))
+    history = materialize(unrated.distinct())
+    weeks = history.select("node.season", "node.week").distinct().count()
+    for _ in range(weeks // SWEEPS_PER_JOB + 1):
+        spent = history
+        for _ in range(SWEEPS_PER_JOB):
+            history = sweep(history)
+        history = links.run(history)
+        discard(spent)
+        if history.where(F.abs(F.col("rating_before") - F.col("assumed")) > SETTLED).isEmpty():
+            break
+    discard(links.table)
+    return history.select("node.*", "games", "rating_before", "rating_after")
+
+
+def _sweep(links: Links) -> Callable[[DataFrame], DataFrame]:
+    """The step from one estimate of the whole history to the next."""
+
+    def of(side: str, name: str) -> Column:
+        return F.max(F.when(F.col("source.team") == F.col(f"pair.{side}"), F.col(name)))
+
+    def outcome(side: str, opponent: str) -> Column:
+        node = F.struct("pair.season", "pair.week", F.col(f"pair.{side}").alias("team"))
+        games, rating = of(side, "games"), of(side, "rating_before")
+        surprise = of(side, "score") - games / (1 + 10 ** ((of(opponent, "rating_before") - rating) / TENFOLD_LEAD))
+        fields = {"node": node, "salts": of(side, "salts"), "games": games, "assumed": rating, "surprise": surprise}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    outcomes = F.array(outcome("one", "other"), outcome("other", "one")).alias("outcomes")
+    totals = [F.max("salts").alias("salts"), F.max("assumed").alias("assumed"), F.sum("games").alias("games")]
+    totals.append((K_FACTOR * F.sum("surprise") / F.sum("games")).alias("move"))
+    # This window has one row for each week of a team.
+    career = Window.partitionBy("node.team").orderBy("node.season", "node.week")
+    ratings = {
+        name: START_RATING + F.zeroifnull(F.sum("move").over(career.rowsBetween(Window.unboundedPreceding, last)))
+        for name, last in {"rating_before": -1, "rating_after": Window.currentRow}.items()
+    }
+
+    def sweep(history: DataFrame) -> DataFrame:
+        played = links.meet(history, "rating_before").groupBy("pair").agg(outcomes).selectExpr("inline(outcomes)")
+        return played.groupBy("node").agg(*totals).withColumns(ratings)
+
+    return sweep
 
 
 def team_elo_ratings(spark: SparkSession, landing: str) -> DataFrame:

@@ -6,18 +6,14 @@ scored, any other play is worth the state that follows it, and a state is worth
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox.datasets.pbp import DRIVE_TYPES, landed_plays, play_slice
 from pressbox.datasets.schedules import GAME_KEY
 from pressbox.operators.columns import drop_nulls
-from pressbox.operators.joins import look_up
-from pressbox.operators.kernels import NEGLIGIBLE_CHANCE, TASK_ROWS, absorbed_rewards
+from pressbox.operators.equations import solve_means
 from pressbox.operators.windows import SlicedWindow
-from pressbox.sources.scratch import materialize
 
 STATE = ["down", "ydstogo", "yardline_100"]
 NEXT_STATE = [f"next_{name}" for name in STATE]
@@ -25,8 +21,6 @@ TOUCHDOWN_POINTS = 7
 FIELD_GOAL_POINTS = 3
 # Drives are followed until no value can be off by more than this.
 MAX_ERROR = 1e-8
-# The steps in one Spark job share one shuffle of the moves.
-STEPS_PER_JOB = 4
 
 
 def drive_moves(plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -44,53 +38,17 @@ def drive_moves(plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return moves.agg(F.count("*").alias("plays"), F.sum(final_points).alias("points"))
 
 
-def expected_points(moves: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
-    """Each state's number of plays and expected points, from the ``drive_moves``.
-
-    If there are at most ``task_rows`` distinct moves, one task follows them to their ends; otherwise
-    each step is a join.
-    """
-    moves = materialize(moves.withColumn("endings", F.when(F.isnull(NEXT_STATE[0]), F.col("plays")).otherwise(0)))
-    return _follow_in_task(moves) if moves.count() <= task_rows else _follow_with_joins(moves)
-
-
-def _follow_in_task(moves: DataFrame) -> DataFrame:
-    def follow(block: pd.DataFrame) -> pd.DataFrame:
-        states, onward = block.groupby(STATE)[["plays", "points", "endings"]].sum(), block.dropna().astype("int64")
-        row, column = (states.index.get_indexer(pd.MultiIndex.from_frame(onward[end])) for end in (STATE, NEXT_STATE))
-        plays, points, endings = np.asarray(states).T
-        chance = np.asarray(onward["plays"]) / plays[row]
-        worth = absorbed_rewards(points / plays, endings / plays, row, column, chance, MAX_ERROR)
-        return states[["plays"]].assign(expected_points=worth).reset_index()
-
-    schema = "down int, ydstogo int, yardline_100 int, plays bigint, expected_points double"
-    return moves.groupBy().applyInPandas(follow, schema)
-
-
-def _follow_with_joins(moves: DataFrame) -> DataFrame:
-    """The method of ``absorbed_rewards``, with a join and a grouping for each step."""
-    scored, ended = F.col("points") / F.col("plays"), F.col("endings") / F.col("plays")
-    start = {"worth": F.lit(0.0), "under_way": 1 - ended, "gain": scored, "ending": ended}
-
-    def mean(value: Column) -> Column:
-        return F.sum(F.col("plays") * value) / F.sum("plays")
-
-    def by_state(valued: DataFrame) -> DataFrame:
-        states = valued.withColumn("worth", scored + F.col("worth")).groupBy(STATE)
-        return states.agg(F.sum("plays").alias("plays"), *(mean(F.col(name)).alias(name) for name in start))
-
-    states = by_state(moves.withColumns(start))
-    payoff = F.when(F.col("ending") > NEGLIGIBLE_CHANCE, F.col("gain") / F.col("ending"))
-    while True:
-        for _ in range(STEPS_PER_JOB):
-            reached = states.drop("plays").toDF(*NEXT_STATE, *start)
-            states = by_state(look_up(moves, reached, NEXT_STATE).fillna(0.0, list(start)))
-        states = materialize(states)
-        bounds = states.agg(F.max("under_way"), F.min(payoff), F.max(payoff)).first()
-        under_way, lowest, highest = (bound or 0.0 for bound in bounds)
-        if under_way * (highest - lowest) <= MAX_ERROR:
-            worth = F.col("worth") + F.col("under_way") * lowest
-            return states.select(*STATE, "plays", worth.alias("expected_points"))
+def expected_points(moves: DataFrame) -> DataFrame:
+    """Each state's number of plays and expected points, from the ``drive_moves``."""
+    successor = F.struct(*(F.col(name).alias(field) for name, field in zip(NEXT_STATE, STATE)))
+    terms = moves.select(
+        F.struct(*STATE).alias("node"),
+        F.when(F.col(NEXT_STATE[0]).isNotNull(), successor).alias("source"),
+        F.col("plays").alias("weight"),
+        F.col("points").alias("constant"),
+    )
+    solved = solve_means(terms, MAX_ERROR)
+    return solved.select("node.*", F.col("weight").alias("plays"), F.col("value").alias("expected_points"))
 
 
 def drive_expected_points(spark: SparkSession, landing: str) -> DataFrame:

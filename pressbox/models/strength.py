@@ -2,76 +2,37 @@
 
 For every team, rating * (games + 2) equals the sum over its games of margin + the opponent's rating.
 The 2 stands for two drawn games against an average team. They pull short records toward zero and give
-the equations exactly one solution, which no rating misses by more than half the largest residual.
+the equations exactly one solution.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox.datasets.schedules import TEAM_KEY, game_results, landed_games, team_results
-from pressbox.operators.joins import look_up
-from pressbox.operators.kernels import TASK_ROWS, conjugate_gradient
-from pressbox.sources.scratch import materialize
+from pressbox.operators.equations import solve_means
 
 PRIOR_GAMES = 2
-MAX_RESIDUAL = 1e-9
+MAX_ERROR = 1e-7
 
 
-def strength_ratings(results: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def strength_ratings(results: DataFrame) -> DataFrame:
     """Each team's games, mean margin, rating and its opponents' mean rating in each season.
 
-    Games are summed per pair of teams first. Seasons with at most ``task_rows`` pairs are solved side by
-    side, one per task; larger ones by the same method, conjugate gradients, with a join per step.
+    Games are summed per pair of teams first, and all seasons are solved side by side.
     """
-    by_pair = team_results(results).groupBy(*TEAM_KEY, "opponent")
-    pairs = materialize(by_pair.agg(F.count("*").alias("games"), F.sum("margin").alias("margin")))
-    large = [row.season for row in pairs.groupBy("season").count().collect() if row["count"] > task_rows]
-    solved = _solve_in_tasks(pairs.where(~F.col("season").isin(large)))
-    if large:
-        solved = solved.unionByName(_solve_with_joins(pairs.where(F.col("season").isin(large))))
+    team, opponent = F.struct(*TEAM_KEY), F.struct("season", F.col("opponent").alias("team"))
+    by_pair = team_results(results).groupBy(team.alias("node"), opponent.alias("source"))
+    terms = by_pair.agg(F.count("*").alias("weight"), F.sum("margin").alias("constant"))
+    solved = solve_means(terms, MAX_ERROR, PRIOR_GAMES).toDF("node", "games", "margin", "rating")
 
     games, margin, rating = F.col("games"), F.col("margin"), F.col("rating")
     # A team's own equation holds the sum of its opponents' ratings, which saves joining them.
     opposition = (rating * (games + PRIOR_GAMES) - margin) / games
     return solved.select(
-        *TEAM_KEY, games, (margin / games).alias("mean_margin"), rating, opposition.alias("schedule_strength")
+        "node.*", games, (margin / games).alias("mean_margin"), rating, opposition.alias("schedule_strength")
     )
 
 
-def _solve_in_tasks(pairs: DataFrame) -> DataFrame:
-    def solve(season: pd.DataFrame) -> pd.DataFrame:
-        teams = season.groupby(["season", "team"], as_index=False)[["games", "margin"]].sum()
-        row, column = (pd.Index(teams["team"]).get_indexer(season[side]) for side in ("team", "opponent"))
-        diagonal, weight, target = map(np.asarray, (teams["games"] + PRIOR_GAMES, season["games"], teams["margin"]))
-        return teams.assign(rating=conjugate_gradient(diagonal, row, column, weight, target, MAX_RESIDUAL))
-
-    schema = "season int, team string, games bigint, margin bigint, rating double"
-    return pairs.groupBy("season").applyInPandas(solve, schema)
-
-
-def _solve_with_joins(pairs: DataFrame) -> DataFrame:
-    rating, residual, direction = F.col("rating"), F.col("residual"), F.col("direction")
-    diagonal = F.col("games") + PRIOR_GAMES
-    totals = pairs.groupBy(*TEAM_KEY).agg(F.sum("games").alias("games"), F.sum("margin").alias("margin"))
-    start = {"rating": F.lit(0.0), "residual": F.col("margin").cast("double"), "direction": F.lit(0.0)}
-    teams, previous_energy = materialize(totals).withColumns(start), 1.0
-    while True:
-        energy, largest = teams.agg(F.sum(residual * residual / diagonal), F.max(F.abs(residual))).first()
-        if largest <= MAX_RESIDUAL:
-            return teams.drop("residual", "direction")
-        teams = teams.withColumn("direction", residual / diagonal + direction * (energy / previous_energy))
-        opponents = teams.select("season", F.col("team").alias("opponent"), "direction")
-        met = look_up(pairs, opponents, ("season", "opponent"), "inner")
-        pull = met.groupBy(*TEAM_KEY).agg(F.sum(F.col("games") * direction).alias("pull"))
-        teams = materialize(teams.join(pull, list(TEAM_KEY)))
-        image = diagonal * direction - F.col("pull")
-        step = energy / teams.agg(F.sum(direction * image)).first()[0]
-        teams = teams.withColumns({"rating": rating + direction * step, "residual": residual - image * step})
-        teams, previous_energy = teams.drop("pull"), energy
-
-
 def team_strength_ratings(spark: SparkSession, landing: str) -> DataFrame:
     """Rate each season's teams by how many points they are better than an average opponent."""
     return strength_ratings(game_results(landed_games(spark, landing)))

@@ -1,5 +1,6 @@
 """Ratings against dense solutions, and learned models by their error on the held-out season."""
 
+import os
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -16,7 +17,9 @@ from pressbox.models.expected_points import drive_expected_points, drive_moves,
 from pressbox.models.forecast import fantasy_points_forecast, forecast_examples, forecast_model
 from pressbox.models.probabilities import pass_examples, pass_model, pass_probability_model, win_probability_model
 from pressbox.models.strength import strength_ratings, team_strength_ratings
+from pressbox.operators.equations import solve_means
 from pressbox.sources.landing import read_landed
+from pressbox.sources.scratch import shared_folder
 from tests import brute_force
 from tests.support import assert_same_table, sql_rows, tuples
 
@@ -71,10 +74,17 @@ def test_strength_ratings_solve_their_equations(spark, landings, tables):
     assert_strength_ratings(team_strength_ratings(spark, landings[tables]), sql_rows(SIDES, landings[tables]))
 
 
-def test_large_seasons_get_the_same_strength_ratings_from_joins(results):
-    from_joins = strength_ratings(results, task_rows=2)
-    assert_strength_ratings(from_joins, brute_force.sides(GAMES))
-    assert_same_table(from_joins, strength_ratings(results))
+def test_strength_ratings_of_ties_rematches_and_separate_leagues(results):
+    assert_strength_ratings(strength_ratings(results), brute_force.sides(GAMES))
+
+
+def test_equations_with_a_hot_source_are_solved_by_salted_joins_that_leave_one_table(spark):
+    terms = [(node, source, node % 7) for node in range(60) for source in (0, (node * 17 + 5) % 60, node // 2)]
+    frame = spark.createDataFrame(terms, "node int, source int, constant int").withColumn("weight", F.lit(1))
+    tables_before = len(os.listdir(shared_folder(spark)))
+    solved = solve_means(frame, 1e-9, prior_weight=0.5, links_per_salt=5)
+    assert dict(tuples(solved.select("node", "value"))) == pytest.approx(brute_force.solve(terms, 0.5), abs=1e-9)
+    assert len(os.listdir(shared_folder(spark))) == tables_before + 1
 
 
 @all_tables
@@ -82,11 +92,9 @@ def test_elo_ratings_follow_the_games_in_order(spark, landings, tables):
     assert_elo_history(team_elo_ratings(spark, landings[tables]), sql_rows(SIDES, landings[tables]))
 
 
-@pytest.mark.parametrize("task_rows", [0, 2, 4])
-def test_elo_ratings_are_the_same_however_the_weeks_are_shared_out(results, task_rows):
-    shared_out = elo_history(results, task_rows)
-    assert_elo_history(shared_out, brute_force.sides(GAMES))
-    assert_same_table(shared_out, elo_history(results))
+@pytest.mark.parametrize("links_per_salt", [1, 1000])
+def test_elo_ratings_are_the_same_however_the_games_are_salted(results, links_per_salt):
+    assert_elo_history(elo_history(results, links_per_salt), brute_force.sides(GAMES))
 
 
 @all_tables
@@ -105,14 +113,19 @@ def moves_of(spark, drives: list[list[int]], touchdowns: int):
     return drive_moves(plays.selectExpr("*", f"drive < {touchdowns} AS touchdown", *constants))
 
 
-def test_many_moves_get_the_same_expected_points_from_joins(spark):
-    moves = moves_of(spark, [[50, 50, 20]] + [[50, 20]] * 40 + [[80, 50], [20], [*range(99, 90, -1), 50]], 20)
-    assert_same_table(expected_points(moves, task_rows=0), expected_points(moves))
+def test_expected_points_of_drives_with_loops_and_long_chains(spark):
+    drives = [[50, 50, 20]] + [[50, 20]] * 40 + [[80, 50], [20], [*range(99, 60, -1), 50]]
+    plays = [
+        (spot, successor, 7 * (successor is None and drive < 20))
+        for drive, spots in enumerate(drives)
+        for spot, successor in zip(spots, [*spots[1:], None])
+    ]
+    found = expected_points(moves_of(spark, drives, 20)).select("yardline_100", "expected_points")
+    assert dict(tuples(found)) == pytest.approx(brute_force.solve(plays), abs=1e-7)
 
 
-@pytest.mark.parametrize("task_rows", [0, 100])
-def test_a_drive_that_hardly_ever_ends_is_valued_without_being_walked(spark, task_rows):
-    states = tuples(expected_points(moves_of(spark, [[50, 40] * 20_000, [30]], 1), task_rows))
+def test_a_drive_that_hardly_ever_ends_is_valued_without_being_walked(spark):
+    states = tuples(expected_points(moves_of(spark, [[50, 40] * 20_000, [30]], 1)))
     assert [state[2:] for state in states] == [(30, 1, 0), *((spot, 20_000, pytest.approx(7)) for spot in (40, 50))]
 
 
