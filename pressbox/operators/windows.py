@@ -1,47 +1,59 @@
 """Window functions for groups that are too large for one task, to which Spark would send each group whole."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pressbox.operators.joins import look_up
+from pressbox.sources.scratch import materialize
+
 SLICE = "_slice"
 # A prime, so that ids that rise in even steps still fill every pile.
 PILES = 4093
+# The most rows of a group that one task is left to sort whole.
+GROUP_ROWS = 100_000
 
 
-def salted_ranks(rows: DataFrame, group: Sequence[str], score: str, row_id: str) -> DataFrame:
+def salted_ranks(
+    rows: DataFrame, group: Sequence[str], score: str, row_id: str, group_rows: int = GROUP_ROWS
+) -> DataFrame:
     """Add each row's ``rank`` and ``place`` in its group, highest score first. Equal scores share a rank only.
 
-    The score must take few values and the integer id must be unique; no column may be null. Rows of one
-    score are dealt into piles and numbered there, and only the sizes of a group's piles meet in one task.
-    The highest id of a score comes first.
+    The score must take few values and the integer id must be unique; no column may be null. The highest id
+    of a score comes first. A group of up to ``group_rows`` is one pile. In a larger one the rows of each
+    score are dealt into piles and numbered there, and only the sizes of the piles meet in one task.
     """
-    pile = [*group, score, "_pile"]
-    dealt = rows.withColumn("_pile", F.pmod(row_id, F.lit(PILES)))
-    numbered = dealt.withColumn("_in_pile", F.row_number().over(Window.partitionBy(pile).orderBy(F.desc(row_id))))
+    # Stored, so that Spark knows how few they are before it would shuffle the rows to join them.
+    crowded = materialize(rows.groupBy(*group).agg((F.count("*") > group_rows).alias("_crowded")).where("_crowded"))
+    dealt = look_up(rows, crowded, group).withColumn(
+        "_pile", F.when(F.col("_crowded"), F.struct(score, F.pmod(row_id, F.lit(PILES)).alias("_salt")))
+    )
+    pile = [*group, "_pile"]
+    by_score, by_id = (Window.partitionBy(pile).orderBy(F.desc(score), *ties) for ties in ([], [F.desc(row_id)]))
+    numbered = dealt.withColumns({"rank": F.rank().over(by_score), "place": F.row_number().over(by_id)})
 
-    piles = dealt.groupBy(pile).agg(F.count("*").alias("size"), F.max(row_id).alias("highest_id"))
+    piles = dealt.where("_crowded").groupBy(*pile, score).agg(F.count("*").alias("size"), F.max(row_id).alias(row_id))
     whole_group = Window.partitionBy(*group)
     higher_scores = whole_group.orderBy(F.desc(score)).rangeBetween(Window.unboundedPreceding, -1)
-    earlier_piles = whole_group.orderBy(F.desc(score), F.desc("highest_id")).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_piles = whole_group.orderBy(F.desc(score), F.desc(row_id)).rowsBetween(Window.unboundedPreceding, -1)
     offsets = piles.select(
-        *pile,
-        (F.zeroifnull(F.sum("size").over(higher_scores)) + 1).alias("rank"),
-        F.zeroifnull(F.sum("size").over(earlier_piles)).alias("_ahead"),
+        *pile, F.sum("size").over(higher_scores).alias("_rank"), F.sum("size").over(earlier_piles).alias("_place")
     )
-    placed = numbered.join(offsets, pile).withColumn("place", F.col("_ahead") + F.col("_in_pile"))
-    return placed.select(*rows.columns, "rank", "place")
+    shifted = ((F.col(name) + F.zeroifnull(f"_{name}")).alias(name) for name in ("rank", "place"))
+    return look_up(numbered, offsets, pile).select(*rows.columns, *shifted)
 
 
 @dataclass(frozen=True)
 class SlicedWindow:
     """Groups of rows and an order without ties within each group.
 
-    Each group is cut into slices of consecutive rows. The work inside the slices runs in parallel, and only
-    the first and last row of each slice meet in one place to carry the result across the cuts. The results
-    equal those of the plain window.
+    Each group is cut into slices of consecutive rows. The rows are shuffled once, by slice, and the work inside
+    the slices runs in parallel. Only a few rows of each slice are sent on to meet in one place, and carry the
+    result across the cuts. The results equal those of the plain window.
 
     Call ``cut`` once and then any of the window functions; rows may be filtered in between.
     """
@@ -52,59 +64,59 @@ class SlicedWindow:
     def cut(self, rows: DataFrame, by: Column | None = None) -> DataFrame:
         """Add the ``SLICE`` column.
 
-        By default Spark's range partitioner places the cuts, which balances any data. A retried task
-        gets the same ranges, since they are drawn once per shuffle. Passing ``by`` saves that shuffle:
-        it must be equal on runs of consecutive rows, such as the high bits of an integer order.
+        By default Spark's range partitioner places the cuts, which balances any data, and the rows are stored
+        so that the cuts stay put. Passing ``by`` saves that shuffle and that table: it must be equal on runs
+        of consecutive rows, such as the high bits of an integer order.
         """
         if by is not None:
-            return rows.withColumn(SLICE, by)
-        return rows.repartitionByRange(*self.group, *self.order).withColumn(SLICE, F.spark_partition_id())
+            return rows.withColumn(SLICE, F.struct(*self.group, by.alias("_cut")))
+        return materialize(self.cut(rows.repartitionByRange(*self.group, *self.order), F.spark_partition_id()))
 
     def lag(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the value of the group's previous row; null for its first."""
-        return self._neighbour(rows, F.lag, value, name)
+        return self._neighbour(rows, value, name, "lag")
 
     def lead(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the value of the group's next row; null for its last."""
-        return self._neighbour(rows, F.lead, value, name)
+        return self._neighbour(rows, value, name, "lead")
+
+    def last_known(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        """Add, under each name, the last earlier value that is not null. It is null where the row's own is."""
+        return self._nearest(rows, values, "lag")
 
     def running_sum(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the sum of a non-null value over the group's rows up to and including this one."""
-        within = self._within_slice()
-        earlier_edges = self._across_edges().rowsBetween(Window.unboundedPreceding, -1)
-        so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        slice_total = F.when(F.col("_ends"), F.col("_local"))
-        return (
-            self._mark_edges(rows)
-            .withColumn("_local", F.sum(value).over(so_far))
-            .withColumn("_carried", F.coalesce(F.sum(slice_total).over(earlier_edges), F.lit(0)))
-            .withColumn(name, F.first("_carried").over(so_far) + F.col("_local"))
-            .drop("_starts", "_ends", "_local", "_carried")
-        )
-
-    def _neighbour(self, rows: DataFrame, shift: Callable[..., Column], value: Column, name: str) -> DataFrame:
-        # The struct tells a neighbour whose value is null from no neighbour at all.
-        neighbour = shift(F.struct(value.alias("value")))
-        return (
-            self._mark_edges(rows)
-            .withColumn("_local", neighbour.over(self._within_slice()))
-            .withColumn(name, F.coalesce("_local", neighbour.over(self._across_edges()))["value"])
-            .drop("_starts", "_ends", "_local")
-        )
-
-    def _mark_edges(self, rows: DataFrame) -> DataFrame:
-        within = self._within_slice()
-        return rows.withColumns(
-            {
-                "_starts": F.lag(F.lit(False), default=True).over(within),
-                "_ends": F.lead(F.lit(False), default=True).over(within),
-            }
-        )
+        # Slices do not overlap, so any row of a slice puts it in its place among the others.
+        totals = rows.groupBy(SLICE).agg(F.first(F.struct(*rows.columns)).alias("_row"), F.sum(value).alias("_total"))
+        earlier = F.sum("_total").over(self._across_slices().rowsBetween(Window.unboundedPreceding, -1))
+        carried = totals.select("_row.*", "_total").select(SLICE, earlier.alias("_carried"))
+        so_far = F.sum(value).over(self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return rows.join(carried, SLICE).select(*rows.columns, (F.zeroifnull("_carried") + so_far).alias(name))
+
+    def _neighbour(self, rows: DataFrame, value: Column, name: str, shift: str) -> DataFrame:
+        # Within a struct a null is a known value too.
+        wrapped = self._nearest(rows, {name: F.struct(value.alias("value"))}, shift)
+        return wrapped.withColumn(name, F.col(name)["value"])
+
+    def _nearest(self, rows: DataFrame, values: Mapping[str, Column], shift: str) -> DataFrame:
+        """The nearest known value before (``lag``) or after (``lead``) each known one."""
+
+        def nearest(name: str, direction: str, window: WindowSpec) -> Column:
+            return F.expr(f"{direction}(_own_{name}) IGNORE NULLS").over(window)
+
+        def known(name: str) -> Column:
+            return F.col(f"_own_{name}").isNotNull()
+
+        within, across = self._within_slice(), self._across_slices()
+        own = {f"_own_{name}": value for name, value in values.items()}
+        at_edge = (known(name) & nearest(name, side, within).isNull() for name in values for side in ("lag", "lead"))
+        local = {name: F.when(known(name), nearest(name, shift, within)) for name in values}
+        marked = rows.withColumns(own).withColumns(local | {"_edge": reduce(or_, at_edge)})
+        linked = {name: F.when(known(name), F.coalesce(name, nearest(name, shift, across))) for name in values}
+        return marked.where("NOT _edge").union(marked.where("_edge").withColumns(linked)).drop("_edge", *own)
 
     def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.group, SLICE).orderBy(*self.order)
+        return Window.partitionBy(SLICE).orderBy(*self.order)
 
-    def _across_edges(self) -> WindowSpec:
-        """A group's edge rows together, while the inner rows stay apart in their slices."""
-        inner_slice = F.when(~F.col("_starts") & ~F.col("_ends"), F.struct(SLICE))
-        return Window.partitionBy(*self.group, inner_slice).orderBy(*self.order)
+    def _across_slices(self) -> WindowSpec:
+        return Window.partitionBy(*self.group).orderBy(*self.order)

@@ -96,21 +96,24 @@ def compare_final_scores(plays: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def game_sequences(plays: DataFrame) -> DataFrame:
-    """For each game how often it runs backward from one play to the next, and the most clock that it skips."""
-    shown = ("qtr", "game_seconds_remaining", *SCORES)
-    game = SlicedWindow(GAME_KEY, ["play_id"])
-    compared = game.lag(game.cut(plays.select(*PLAY_KEY, *shown), by=play_slice()), F.struct(*shown), "before")
+    """For each game how often it runs backward from one play to the next, and the most clock that it skips.
 
-    def fall(name: str) -> Column:
-        return F.col("before")[name].cast("bigint") - F.col(name)
+    Each measure is compared with the last play that had it, so a row of nulls in between hides nothing.
+    """
+    clock = F.col("game_seconds_remaining")
+    measures = {f"last_{name}": F.col(name) for name in ("qtr", *SCORES)}
+    measures["last_clock"] = F.when(clock.isNotNull(), F.struct("qtr", clock.cast("bigint").alias("seconds")))
+    game = SlicedWindow(GAME_KEY, ["play_id"])
+    compared = game.last_known(game.cut(plays.select(*PLAY_KEY, "qtr", clock, *SCORES), by=play_slice()), measures)
 
-    quarter_fall, clock_fall, home_fall, away_fall = map(fall, shown)
+    quarter_fell, home_fell, away_fell = (F.col(name) < F.col(f"last_{name}") for name in ("qtr", *SCORES))
+    clock_fall = F.col("last_clock.seconds") - clock
     return compared.groupBy(*GAME_KEY).agg(
         F.count("*").alias("plays"),
-        F.count_if(quarter_fall > 0).alias("quarter_falls"),
+        F.count_if(quarter_fell).alias("quarter_falls"),
         # Overtime winds the clock up again, so it is compared only within a quarter.
-        F.count_if((quarter_fall == 0) & (clock_fall < 0)).alias("clock_rises"),
-        F.count_if((home_fall > 0) | (away_fall > 0)).alias("score_falls"),
+        F.count_if((F.col("qtr") == F.col("last_clock.qtr")) & (clock_fall < 0)).alias("clock_rises"),
+        F.count_if(home_fell | away_fell).alias("score_falls"),
         F.max(clock_fall).alias("longest_gap_seconds"),
     )
 

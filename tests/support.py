@@ -68,6 +68,20 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """How many rows each shuffle wrote while the rows were computed."""
+
+    def under(node) -> list[int]:
+        if node.nodeName().endswith("QueryStage"):
+            return under(node.plan())
+        children = (node.children().apply(place) for place in range(node.children().size()))
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+        return own + [written for child in children for written in under(child)]
+
+    rows.collect()
+    return under(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def assert_matches_statement(spark: SparkSession, job: Callable, landings: Mapping[str, str]) -> None:
     """The job returns what its SQL statement does, on the sample tables, on odd ones and on empty ones."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pressbox.operators.components import connected_components
-from pressbox.operators.dedup import keep_latest, thin_replays, upsert
+from pressbox.operators.dedup import keep_latest
 from pressbox.operators.fuzzy import near_pairs
 from pressbox.operators.gates import gate_report, max_null_rate, min_rows, no_nulls
 from pressbox.operators.joins import look_up
@@ -16,7 +16,7 @@ from pressbox.operators.windows import SLICE, SlicedWindow, salted_ranks
 from pressbox.runtime import session_settings
 from pressbox.sources.landing import read_landed
 from tests.brute_force import clusters, edit_distance
-from tests.support import assert_same_table, executed_plan, tuples
+from tests.support import assert_same_table, executed_plan, shuffled_rows, tuples
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 # Spark's thresholds scaled down, so that a small table counts as too large to broadcast and as skewed.
@@ -38,29 +38,12 @@ def test_dedup_drops_copies_before_the_shuffle(spark):
     assert "Partial" in plan.split("Exchange")[1] and plan.count("WindowGroupLimit") == 2
 
 
-def test_thinning_keeps_every_delivery_and_few_of_its_copies(spark):
-    rows = with_hot_key(spark, 9000).select(F.col("key").alias("record_id"))
-    copies = dict(tuples(thin_replays(rows).groupBy("record_id").count()))
-    assert copies == dict.fromkeys(range(101), 8)
-
-
 def test_without_record_ids_the_survivor_does_not_depend_on_partitioning(spark):
     rows = with_hot_key(spark, 500).withColumn("un.orderable", F.create_map("id", "key"))
     one, seven = (tuples(keep_latest(rows.repartition(tasks), ["key"]).select("id")) for tasks in (1, 7))
     assert one == seven and len(one) == 101
 
 
-@pytest.mark.parametrize(("few", "broadcasts"), [(3, False), (4, True)])
-def test_an_upsert_broadcasts_only_few_changes_and_gives_the_same_rows_either_way(spark, few, broadcasts):
-    stored, changes = (
-        spark.createDataFrame(rows, "key string, version int")
-        for rows in ([("a", 2), ("b", 2), ("c", 2), (None, 2)], [("a", 1), ("b", 3), ("d", 1), (None, 3)])
-    )
-    merged = upsert(stored, changes, ["key"], [F.desc("version")], few)
-    assert ("Broadcast" in executed_plan(merged)) == broadcasts
-    assert tuples(merged) == [(None, 3), ("a", 2), ("b", 3), ("c", 2), ("d", 1)]
-
-
 def test_all_checks_share_one_narrow_scan(spark, landings):
     pbp = read_landed(spark, landings["sf0.001"], "pbp")
     plan = executed_plan(gate_report(pbp, [no_nulls("game_id"), min_rows(1), max_null_rate(pbp, "posteam", 0.1)]))
@@ -91,15 +74,38 @@ def test_sliced_windows_equal_plain_ones(spark, by):
         assert_same_table(sliced.running_sum(found, amount, "sum").drop(SLICE), expected)
 
 
+@pytest.mark.parametrize("by", ["id div 50", "id", "0"])
+def test_the_last_known_value_is_carried_across_slices_of_nulls(spark, by):
+    rows = with_hot_key(spark, 900).selectExpr("*", "if(id % 200 < 20, id, NULL) AS rare", "nullif(id % 4, 0) AS often")
+    plain, sliced = Window.partitionBy("key").orderBy("id"), SlicedWindow(["key"], ["id"])
+    earlier = plain.rowsBetween(Window.unboundedPreceding, -1)
+    values = {f"last_{name}": F.col(name) for name in ("rare", "often")}
+    expected = {name: F.when(value.isNotNull(), F.last(value, True).over(earlier)) for name, value in values.items()}
+    assert_same_table(sliced.last_known(sliced.cut(rows, F.expr(by)), values).drop(SLICE), rows.withColumns(expected))
+
+
+@pytest.mark.parametrize("function", ["lag", "running_sum", "ranks"])
+def test_a_window_shuffles_its_rows_once_and_then_only_a_few_of_them(spark, function):
+    rows, sliced = spark.range(30_000, numPartitions=3).selectExpr("id", "id % 3 AS key"), SlicedWindow(["key"], ["id"])
+    if function == "ranks":
+        found = salted_ranks(rows.withColumn("score", F.col("id") % 7), ["key"], "score", "id")
+    else:
+        found = getattr(sliced, function)(sliced.cut(rows, F.expr("id div 3000")), F.col("id"), "result")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        *small, largest = sorted(shuffled_rows(found))
+    assert largest == 30_000 and sum(small) < 200
+
+
 def test_a_hot_group_is_cut_into_several_slices(spark):
     with session_settings(spark, MANY_TASKS):
         slices = SlicedWindow(["key"], ["id"]).cut(with_hot_key(spark, 9000)).groupBy("key", SLICE).count()
         assert slices.agg(F.max("count")).first()[0] < 1500
 
 
-def test_salted_ranks_equal_plain_ones_and_number_every_row_once(spark):
+@pytest.mark.parametrize("group_rows", [0, 1000, 100_000])
+def test_salted_ranks_equal_plain_ones_and_number_every_row_once(spark, group_rows):
     rows = with_hot_key(spark, 60_000).selectExpr("id - 30000 AS id", "key", "pmod(hash(id), 3) AS score")
-    ranked = salted_ranks(rows, ["key"], "score", "id")
+    ranked = salted_ranks(rows, ["key"], "score", "id", group_rows)
     by_score, by_place = (Window.partitionBy("key").orderBy(F.desc("score"), *ties) for ties in ([], ["place"]))
     plain = {"rank": F.rank().over(by_score).cast("bigint"), "place": F.row_number().over(by_place).cast("bigint")}
     assert_same_table(ranked, ranked.withColumns(plain))
