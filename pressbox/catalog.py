@@ -1,6 +1,18 @@
 """The jobs by name, for the command line and for schedulers."""
 
-from pressbox.gold import betting, dashboards, dimensions, facts, officiating, players, refresh, star, teams, warehouse
+from pressbox.gold import (
+    betting,
+    careers,
+    dashboards,
+    dimensions,
+    facts,
+    officiating,
+    players,
+    refresh,
+    star,
+    teams,
+    warehouse,
+)
 from pressbox.identity import matching, standardize
 from pressbox.models import archetypes, efficiency, elo, expected_points, forecast, probabilities, strength
 from pressbox.plans import backfill, corrections, history, jobs, layouts
@@ -17,6 +29,7 @@ JOBS = {
         jobs.rosters_bronze_ingest,
         jobs.schedules_silver_clean,
         jobs.pbp_silver_clean,
+        jobs.pbp_rules_to_silver,
         jobs.rosters_silver_clean,
         jobs.schedules_bronze_to_silver,
         jobs.pbp_bronze_to_silver,
@@ -58,6 +71,8 @@ JOBS = {
         refresh.gold_incremental_refresh,
         warehouse.gold_warehouse_publish,
         star.landing_to_gold,
+        careers.gold_player_week_mart,
+        careers.gold_draft_career_mart,
         teams.team_standings,
         teams.draft_capital_by_team,
         players.season_yardage_leaders,

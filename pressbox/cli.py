@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pressbox.catalog import JOBS, STREAMS
 from pressbox.datasets import CORE_DATASETS, DATASETS
-from pressbox.errors import PressboxError
+from pressbox.errors import MissingSeasonError, PressboxError
 from pressbox.gold.refresh import refresh_game_summary
 from pressbox.gold.star import STAR_SCHEMA, StarInputs, build_star_schema, complete_seasons, star_table
 from pressbox.gold.warehouse import Warehouse, publish_tables
@@ -34,6 +34,11 @@ from pressbox.streaming.feeds import FILES_PER_BATCH, read_feed
 Args = argparse.Namespace
 Reports = Iterable[LoadReport]
 
+
+def _json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text("utf-8"))
+
+
 # Options that several commands take.
 SHARED_OPTIONS = {
     "dataset": {"choices": DATASETS},
@@ -41,6 +46,8 @@ SHARED_OPTIONS = {
     "--lake": {"required": True, "help": "storage root of the lake"},
     "--season": {"type": int, "nargs": "+", "help": "one or more seasons (default: all that are found)"},
     "--schema": {"help": "the columns to load, such as 'game_id string, season int'"},
+    "--partition-by": {"nargs": "*", "default": BY_SEASON, "help": "with season among them, it can be reloaded alone"},
+    "--rules": {"type": _json_file, "help": "JSON file of row rules: each name with the SQL condition that breaks it"},
 }
 # Reports of one line per season and column, or per table and test, fit within this many.
 REPORT_LINES = 10_000
@@ -50,12 +57,12 @@ def ingest(spark: SparkSession, args: Args) -> Reports:
     """Load a dataset's landed seasons into bronze."""
     lake, dataset = Lake.at(spark, args.lake), DATASETS[args.dataset]
     if args.format == "parquet":
-        return [ingest_landed(lake, dataset, args.landing, args.season)]
+        return [ingest_landed(lake, dataset, args.landing, args.season, partition_by=args.partition_by)]
     schema = args.schema or FEED_SCHEMAS.get(dataset.name)
     if schema is None:
         raise PressboxError(f"{dataset.name} has no declared schema; pass --schema")
-    path = f"{args.landing}/{dataset.name}.{args.format}"
-    return [ingest_text(lake, dataset, path, args.format, schema, args.season)]
+    path, options = f"{args.landing}/{dataset.name}.{args.format}", dict(args.option, partition_by=args.partition_by)
+    return [ingest_text(lake, dataset, path, args.format, schema, args.season, **options)]
 
 
 def fetch(spark: SparkSession, args: Args) -> Reports:
@@ -71,7 +78,7 @@ def fetch(spark: SparkSession, args: Args) -> Reports:
 def clean(spark: SparkSession, args: Args) -> Reports:
     """Clean a dataset's bronze seasons into silver."""
     layout = {"partition_by": args.partition_by, "loaded_at": args.loaded_at}
-    return [clean_silver(Lake.at(spark, args.lake), DATASETS[args.dataset], args.season, **layout)]
+    return [clean_silver(Lake.at(spark, args.lake), DATASETS[args.dataset], args.season, rules=args.rules, **layout)]
 
 
 def diff(spark: SparkSession, args: Args) -> None:
@@ -82,14 +89,17 @@ def diff(spark: SparkSession, args: Args) -> None:
 
 def refine(spark: SparkSession, args: Args) -> Reports:
     """Ingest and then clean the same seasons of a dataset."""
-    return bronze_to_silver(Lake.at(spark, args.lake), DATASETS[args.dataset], args.landing, args.season)
+    lake, dataset = Lake.at(spark, args.lake), DATASETS[args.dataset]
+    return bronze_to_silver(lake, dataset, args.landing, args.season, partition_by=args.partition_by, rules=args.rules)
 
 
 def backfill(spark: SparkSession, args: Args) -> Reports:
     """Load many datasets and seasons; run it again after a stop to do what is left."""
     datasets = [DATASETS[name] for name in dict.fromkeys(args.datasets)]
     seasons = args.season or landed_seasons(spark, args.landing, datasets)
-    return Backfill(Lake.at(spark, args.lake), args.landing, seasons, args.name).run(datasets, args.layers)
+    job = Backfill(Lake.at(spark, args.lake), args.landing, seasons, args.name)
+    job.run(datasets, args.layers)
+    return [report.raise_if_refused() for report in job.reports(datasets, args.layers)]
 
 
 def preview(spark: SparkSession, args: Args) -> None:
@@ -100,8 +110,8 @@ def preview(spark: SparkSession, args: Args) -> None:
 
 def run(spark: SparkSession, args: Args) -> None:
     """Run a report, gold or model job by name."""
-    job, rules = JOBS[args.job], json.loads(args.rules.read_text("utf-8")) if args.rules else None
-    result = job(spark, args.landing, **_options_of(job, lake_root=args.lake, rules=rules))
+    job = JOBS[args.job]
+    result = job(spark, args.landing, **_options_of(job, lake_root=args.lake, rules=args.rules))
     if args.output:
         write_parquet(result, args.output)
     else:
@@ -125,18 +135,20 @@ def gold(spark: SparkSession, args: Args) -> None:
 
 
 def publish(spark: SparkSession, args: Args) -> None:
-    """Test the stored gold dimensions and facts, and send them to a warehouse."""
-    lake, warehouse = Lake.at(spark, args.lake), Warehouse(args.format, json.loads(args.options.read_text("utf-8")))
+    """Test seasons of the stored gold dimensions and facts, and send them to a warehouse."""
+    lake, warehouse = Lake.at(spark, args.lake), Warehouse(args.format, args.options)
     tables = {name: star_table(lake, name).read() for name in STAR_SCHEMA}
-    publish_tables(lake, tables, STAR_SCHEMA, warehouse).show(REPORT_LINES, truncate=False)
+    stored = star_table(lake, "dim_game").seasons()
+    if missing := sorted(set(args.season or ()) - set(stored)):
+        raise MissingSeasonError(lake.path("gold", "dim_game"), missing)
+    publish_tables(lake, tables, args.season or stored, STAR_SCHEMA, warehouse).show(REPORT_LINES, truncate=False)
 
 
 def stream(spark: SparkSession, args: Args) -> None:
     """Start or resume a streaming job."""
     start, feeds = STREAMS[args.job]
     streams = (read_feed(spark, args.feeds, name, args.files_per_batch) for name in feeds)
-    options = _options_of(start, interval=args.interval, max_lateness=args.max_lateness)
-    start(Lake.at(spark, args.lake), *streams, **options).awaitTermination()
+    start(Lake.at(spark, args.lake), *streams, interval=args.interval).awaitTermination()
 
 
 def _options_of(job: Callable, **options: object) -> dict[str, object]:
@@ -159,24 +171,22 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(name, **SHARED_OPTIONS[name])
         return options
 
-    options = command(ingest, "dataset", "--landing", "--lake", "--season", "--schema")
+    options = command(ingest, "dataset", "--landing", "--lake", "--season", "--schema", "--partition-by")
     options.add_argument("--format", choices=["parquet", *TEXT_FORMATS], default="parquet")
+    options.add_argument("--option", nargs=2, action="append", default=[], help="for text, such as: multiLine false")
 
     options = command(fetch, "dataset", "--lake", "--schema")
     options.add_argument("--season", type=int, nargs="+", required=True)
     options.add_argument("--client", required=True, help="module:function that returns the table of one season")
 
-    options = command(clean, "dataset", "--lake", "--season")
-    options.add_argument(
-        "--partition-by", nargs="*", default=BY_SEASON, help="unless season comes first, the whole table is replaced"
-    )
+    options = command(clean, "dataset", "--lake", "--season", "--partition-by", "--rules")
     options.add_argument("--loaded-at", default=LOADED_AT, help="name of the load-time column; '' for none")
 
     options = command(diff, "dataset", "--lake")
     options.add_argument("--season", type=int, nargs="+", required=True)
     options.add_argument("--key", nargs="+", required=True, help="the silver columns that identify a row in a season")
 
-    command(refine, "dataset", "--landing", "--lake", "--season")
+    command(refine, "dataset", "--landing", "--lake", "--season", "--partition-by", "--rules")
 
     options = command(backfill, "--landing", "--lake", "--season")
     options.add_argument("--datasets", nargs="+", choices=DATASETS, default=[core.name for core in CORE_DATASETS])
@@ -187,27 +197,26 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--columns", type=int, default=PREVIEW_COLUMNS)
 
     listing = "\n".join(f"  {name}: {job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
-    options = command(run, "--landing", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawTextHelpFormatter)
+    listed = {"epilog": f"jobs:\n{listing}", "formatter_class": argparse.RawTextHelpFormatter}
+    options = command(run, "--landing", "--rules", **listed)
     options.add_argument("job", choices=JOBS, metavar="job")
     options.add_argument("--lake", help="where the job stores its tables (default: a trial run that keeps none)")
     options.add_argument("--output", help="a new folder for the whole result (default: show its first rows)")
-    options.add_argument("--rules", type=Path, help="JSON file of row rules for pbp_rule_quarantine")
 
     options = command(refresh, "--landing", "--lake")
     options.add_argument("--until", help="take in rows received up to this UTC time (default: all)")
 
     command(gold, "--lake", "--season")
 
-    options = command(publish, "--lake")
+    options = command(publish, "--lake", "--season")
     options.add_argument("--format", required=True, help="a Spark data source, such as jdbc")
-    options.add_argument("--options", required=True, type=Path, help="JSON file of its options, with {table}")
+    options.add_argument("--options", required=True, type=_json_file, help="JSON file of its options, with {table}")
 
     options = command(stream, "--lake")
     options.add_argument("job", choices=STREAMS)
     options.add_argument("--feeds", required=True, help="folder with one folder of arriving files per feed")
     options.add_argument("--interval", help="such as '1 minute' (default: take what has arrived, then end)")
     options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
-    options.add_argument("--max-lateness", help="such as '90 days'; bounds the state of the jobs on quotes")
     return parser
 
 

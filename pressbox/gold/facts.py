@@ -17,13 +17,6 @@ from pressbox.sources.tables import Lake
 
 # What a player did in a play, and the column that names who did it.
 BALL_ROLES = {"passing": "passer_player_id", "rushing": "rusher_player_id", "receiving": "receiver_player_id"}
-# All that the facts read of a play.
-PLAY_COLUMNS = (
-    *PLAY_KEY,
-    *BALL_ROLES.values(),
-    *("posteam", "drive", "down", "yardline_100", "play_type", "yards_gained", "kick_result"),
-    *("complete_pass", "sack", "interception", "fumble_lost", "first_down", "touchdown"),
-)
 
 
 def fact_play(plays: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:

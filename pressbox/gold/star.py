@@ -1,26 +1,30 @@
-"""The star schema: two dimensions and four facts, built together from silver or from the landing area."""
+"""The star schema: two dimensions and four facts, built together from the seasons that passed the gates."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox.datasets import CORE_DATASETS, PBP, ROSTERS, SCHEDULES
-from pressbox.datasets.pbp import PLAY_KEY, landed_plays
-from pressbox.datasets.rosters import latest_players, normalized_rosters
-from pressbox.datasets.schedules import GAME_KEY, SIDES, game_results, landed_games
+from pressbox.datasets.pbp import PLAY_KEY
+from pressbox.datasets.rosters import PLAYER_KEY, normalized_rosters
+from pressbox.datasets.schedules import GAME_KEY, SIDES, game_results
+from pressbox.errors import MissingSeasonError
 from pressbox.functions.values import code
 from pressbox.gold import dimensions, facts
 from pressbox.operators.columns import convert, present
+from pressbox.operators.dedup import keep_latest, with_record_id
+from pressbox.plans.bronze import bronze_table
 from pressbox.plans.refine import bronze_to_silver
-from pressbox.plans.silver import silver_table
+from pressbox.plans.silver import judge_bronze, silver_table
 from pressbox.quality.expectations import Expectations
 from pressbox.runtime import concurrently, literal_frame, union_all
-from pressbox.sources.landing import read_landed
-from pressbox.sources.scratch import materialize
-from pressbox.sources.seasons import Seasons
+from pressbox.sources.seasons import Seasons, season_list
 from pressbox.sources.tables import BY_SEASON, UNPARTITIONED, Lake, Table
 
+log = logging.getLogger(__name__)
+
 STAR_SCHEMA = {
     "dim_player": Expectations(("player_id",), {"seasons_in_order": "first_season <= last_season"}),
     "dim_game": Expectations(GAME_KEY, {"known_outcome": "outcome IN ('home', 'away', 'tie', 'unplayed')"}),
@@ -38,31 +42,43 @@ class StarInputs:
     """What the star schema is built from.
 
     Attributes:
-        plays: One row per play.
-        games: One row per game, with standard team codes.
-        players: One row per player and season.
+        seasons: The seasons to build.
+        plays: One row per play of those seasons.
+        games: One row per game of those seasons, with standard team codes.
         snapshots: The roster rows of all seasons, since the player dimension spans them.
     """
 
+    seasons: list[int]
     plays: DataFrame
     games: DataFrame
-    players: DataFrame
     snapshots: DataFrame
 
     @classmethod
     def silver(cls, lake: Lake, seasons: Seasons) -> "StarInputs":
-        """The given seasons as they passed the gates. Nothing has to be deduplicated again."""
-        plays, games, players = concurrently(
-            lake.spark, lambda dataset: silver_table(lake, dataset).read_seasons(seasons), (PBP, SCHEDULES, ROSTERS)
-        )
-        return cls(plays, convert(games, code, *SIDES), players, silver_table(lake, ROSTERS).read())
-
-    @classmethod
-    def landed(cls, spark: SparkSession, landing: str) -> "StarInputs":
-        """Each key's newest delivery in every landed season. The plays are deduplicated once for all facts."""
-        plays = materialize(landed_plays(spark, landing).select(*facts.PLAY_COLUMNS))
-        rosters = read_landed(spark, landing, "rosters")
-        return cls(plays, landed_games(spark, landing), latest_players(rosters), normalized_rosters(rosters))
+        """The given seasons as they passed the gates. Plays and games need not be deduplicated again."""
+        seasons, rosters = season_list(seasons), silver_table(lake, ROSTERS)
+        if missing := sorted(set(seasons) - set(rosters.seasons())):
+            raise MissingSeasonError(rosters.path, missing)
+        reads = [
+            lambda: silver_table(lake, PBP).read_seasons(seasons),
+            lambda: convert(silver_table(lake, SCHEDULES).read_seasons(seasons), code, *SIDES),
+            lambda: accepted_snapshots(lake),
+        ]
+        return cls(seasons, *concurrently(lake.spark, lambda read: read(), reads))
+
+
+def accepted_snapshots(lake: Lake) -> DataFrame:
+    """The roster rows of the seasons that silver holds.
+
+    Silver keeps each player's fullest row, but gold wants the newest values, so the rows come from bronze.
+    Where bronze has since taken in an extract that silver refuses, silver's own rows stand in.
+    """
+    bronze, silver = bronze_table(lake, ROSTERS), silver_table(lake, ROSTERS)
+    accepted = set(silver.seasons())
+    judged = judge_bronze(lake, ROSTERS, accepted.intersection(bronze.seasons()))
+    parts = [normalized_rosters(bronze.scan(group.passing)) for group in judged if group.passing]
+    parts += [rows for _, rows in silver.read_by_schema(accepted.difference(*(group.passing for group in judged)))]
+    return union_all(map(with_record_id, parts))
 
 
 def star_table(lake: Lake, name: str) -> Table:
@@ -76,7 +92,7 @@ def build_star_schema(lake: Lake, inputs: StarInputs) -> dict[str, DataFrame]:
     The seasons of the inputs are replaced and the others stay.
     """
     tables = {
-        "fact_play": facts.fact_play(inputs.plays, inputs.games, inputs.players),
+        "fact_play": facts.fact_play(inputs.plays, inputs.games, keep_latest(inputs.snapshots, PLAYER_KEY)),
         "fact_drive": facts.fact_drive(inputs.plays),
         "fact_team_game": facts.fact_team_game(inputs.plays, game_results(inputs.games)),
         "fact_player_game": facts.fact_player_game(inputs.plays),
@@ -85,9 +101,15 @@ def build_star_schema(lake: Lake, inputs: StarInputs) -> dict[str, DataFrame]:
     }
 
     def store(name: str) -> DataFrame:
+        table, rows = star_table(lake, name), tables[name]
+        if not table.partition_by:
+            return table.publish(rows)
         if name == "fact_play":
-            return facts.store_fact_play(lake, tables[name])
-        return star_table(lake, name).publish(tables[name])
+            # The plays fill their files without the shuffle that the smaller tables get.
+            table.replace_seasons(rows.sortWithinPartitions(*PLAY_KEY), inputs.seasons)
+        else:
+            table.replace_seasons(rows, inputs.seasons, rebalance=True)
+        return table.read(rows.schema)
 
     return dict(zip(tables, concurrently(lake.spark, store, tables)))
 
@@ -97,18 +119,29 @@ def complete_seasons(lake: Lake) -> list[int]:
     return sorted(set.intersection(*(set(silver_table(lake, dataset).seasons()) for dataset in CORE_DATASETS)))
 
 
+def load_star_schema(lake: Lake, landing: str) -> tuple[list[int], dict[str, DataFrame]]:
+    """Take the landed schedules, plays and rosters to silver, and build gold for the seasons that this changed.
+
+    A season reaches gold only once silver has all three of its feeds; those kept out are logged. Returns the
+    seasons that were built and, unless there are none, the whole gold tables.
+    """
+    reports = concurrently(lake.spark, lambda dataset: bronze_to_silver(lake, dataset, landing), CORE_DATASETS)
+    changed = {dataset.name: cleaned.published_seasons for dataset, (_, cleaned) in zip(CORE_DATASETS, reports)}
+    seasons = sorted(set().union(*changed.values()).intersection(complete_seasons(lake)))
+    for season in sorted({load.season for ingested, _ in reports for load in ingested.loads} - {None, *seasons}):
+        lacking = [name for name, published in changed.items() if season not in published]
+        log.warning("season %s kept out of gold: no %s reached silver", season, " or ".join(lacking))
+    return seasons, build_star_schema(lake, StarInputs.silver(lake, seasons)) if seasons else {}
+
+
 def landing_to_gold(spark: SparkSession, landing: str, lake_root: str | None = None) -> DataFrame:
     """Take schedules, plays and rosters through every layer, and count gold's rows by table and season.
 
-    A season reaches gold only if all three of its feeds passed the gates. The player dimension spans
-    the seasons and is listed without one.
+    The player dimension spans the seasons and is listed without one. If no season was built, nothing is listed.
     """
-    lake = Lake.at(spark, lake_root)
-    concurrently(spark, lambda dataset: bronze_to_silver(lake, dataset, landing), CORE_DATASETS)
-    seasons = complete_seasons(lake)
+    seasons, tables = load_star_schema(Lake.at(spark, lake_root), landing)
     if not seasons:
         return literal_frame(spark, [], "table_name string, season int, row_count bigint")
-    tables = build_star_schema(lake, StarInputs.silver(lake, seasons))
     stored = union_all(
         rows.select(F.lit(name).alias("table_name"), *present(rows, BY_SEASON)) for name, rows in tables.items()
     )

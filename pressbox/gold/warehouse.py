@@ -1,17 +1,23 @@
 """Test gold tables, and only then hand them to the warehouse that feeds the dashboards."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from time import time_ns
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pressbox.errors import FailedCheckError
-from pressbox.gold.star import STAR_SCHEMA, StarInputs, build_star_schema
+from pressbox.gold.star import STAR_SCHEMA, load_star_schema
+from pressbox.operators.columns import present
 from pressbox.quality.expectations import Expectations, check_tables
-from pressbox.runtime import concurrently
-from pressbox.sources.tables import UNPARTITIONED, Lake
+from pressbox.runtime import concurrently, literal_frame
+from pressbox.sources.tables import BY_SEASON, UNPARTITIONED, Lake
 
 TEST_RESULTS = "test_results"
+RESULT_SCHEMA = "table_name string, test_name string, severity string, failing_rows bigint, passed boolean"
+RELEASES = "releases"
+RELEASE_SCHEMA = "table_name string, season int, release_id bigint"
 
 
 @dataclass(frozen=True)
@@ -19,6 +25,10 @@ class Warehouse:
     """A destination that Spark can write: a data source such as ``jdbc`` or ``parquet``, and its options.
 
     ``{table}`` in an option's value stands for the name of the table being written.
+
+    Rows are only ever appended, each with the ``release_id`` that sent it. A release ends by adding a line for
+    each table and season to the table ``releases``, and readers take each season from its newest release
+    there, as ``read`` does. So they see all of a release or, if it failed on the way, nothing of it.
     """
 
     format: str
@@ -26,39 +36,69 @@ class Warehouse:
 
     def __post_init__(self):
         if not any("{table}" in value for value in self.options.values()):
-            raise ValueError("one warehouse option must hold {table}, or the tables would replace each other")
-
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace one table, writing from all executors at once."""
-        options = {name: value.replace("{table}", table) for name, value in self.options.items()}
-        rows.write.format(self.format).options(**options).mode("overwrite").save()
+            raise ValueError("one warehouse option must hold {table}, or the tables would run into each other")
+
+    def release(self, tables: Mapping[str, DataFrame], seasons: Sequence[int]) -> None:
+        """Send the tables as the new content of those seasons. A table without seasons is sent as a whole."""
+        spark, release_id = next(iter(tables.values())).sparkSession, time_ns()
+        stamped = {name: rows.withColumn("release_id", F.lit(release_id)) for name, rows in tables.items()}
+        concurrently(spark, lambda name: self._append(name, stamped[name]), stamped)
+        lines = [
+            (name, season, release_id)
+            for name, rows in tables.items()
+            for season in (seasons if "season" in rows.columns else [None])
+        ]
+        # One task, and so one file or one transaction.
+        self._append(RELEASES, literal_frame(spark, lines, RELEASE_SCHEMA).coalesce(1))
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """A table as the dashboards should see it."""
+        rows, releases = (spark.read.load(format=self.format, **self._options(name)) for name in (table, RELEASES))
+        of_table = releases.where(F.col("table_name") == table)
+        newest = of_table.groupBy("season").agg(F.max("release_id").alias("release_id"))
+        current = rows.join(F.broadcast(newest), ["release_id", *present(rows, BY_SEASON)], "semi")
+        return current.select(rows.drop("release_id").columns)
+
+    def _append(self, table: str, rows: DataFrame) -> None:
+        rows.write.format(self.format).options(**self._options(table)).mode("append").save()
+
+    def _options(self, table: str) -> dict[str, str]:
+        return {name: value.replace("{table}", table) for name, value in self.options.items()}
 
 
 def publish_tables(
-    lake: Lake, tables: Mapping[str, DataFrame], expected: Mapping[str, Expectations], warehouse: Warehouse
+    lake: Lake,
+    tables: Mapping[str, DataFrame],
+    seasons: Sequence[int],
+    expected: Mapping[str, Expectations],
+    warehouse: Warehouse,
 ) -> DataFrame:
-    """Test the tables, send them to the warehouse and return the test results, which are sent last.
+    """Test the given seasons of the tables, release them together with the test results, and return those.
 
     Raises:
         FailedCheckError: If a test of severity ``error`` fails. The warehouse is then left as it was.
     """
+    chosen = F.col("season").isin(list(seasons))
+    tables = {name: rows.where(chosen) if "season" in rows.columns else rows for name, rows in tables.items()}
     results = lake.table("gold", TEST_RESULTS, UNPARTITIONED).publish(check_tables(tables, expected))
     errors = results.where("severity = 'error' AND NOT passed").collect()
     if errors:
         failed = ", ".join(f"{row.table_name}.{row.test_name} ({row.failing_rows} rows)" for row in errors)
         raise FailedCheckError(f"nothing was published, because these tests failed: {failed}")
-    concurrently(lake.spark, lambda name: warehouse.replace(name, tables[name]), tables)
-    warehouse.replace(TEST_RESULTS, results)
+    warehouse.release(tables | {TEST_RESULTS: results}, seasons)
     return results
 
 
 def gold_warehouse_publish(
     spark: SparkSession, landing: str, lake_root: str | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Build, test and publish the dimensions and facts, and return the test results.
+    """Take what has landed through the gates to gold, publish the seasons that changed, and return the test results.
 
     Without a ``warehouse`` they are exported as Parquet under ``<lake>/warehouse``, ready for a bulk load.
     """
     lake = Lake.at(spark, lake_root)
+    seasons, tables = load_star_schema(lake, landing)
+    if not seasons:
+        return literal_frame(spark, [], RESULT_SCHEMA)
     warehouse = warehouse or Warehouse("parquet", {"path": lake.path("warehouse", "{table}")})
-    return publish_tables(lake, build_star_schema(lake, StarInputs.landed(spark, landing)), STAR_SCHEMA, warehouse)
+    return publish_tables(lake, tables, seasons, STAR_SCHEMA, warehouse)

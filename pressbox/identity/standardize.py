@@ -1,5 +1,9 @@
 """Translate a provider's ids and codes to ours, and publish only the seasons where that mostly worked."""
 
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,13 +12,31 @@ from pressbox.functions.values import code
 from pressbox.operators.columns import drop_nulls
 from pressbox.operators.dedup import drop_replays
 from pressbox.operators.joins import look_up
+from pressbox.runtime import literal_frame
 from pressbox.sources.landing import read_extract, read_landed
 from pressbox.sources.scratch import materialize
 from pressbox.sources.tables import Lake, Table
 
+log = logging.getLogger(__name__)
+
 MAX_UNMAPPED_RATE = 0.10
 
 
+@dataclass(frozen=True)
+class Standardized:
+    """What a translation leaves behind.
+
+    Attributes:
+        stored: The table as read back.
+        seasons: The seasons that it holds.
+        judged: The rows of all landed seasons with ``unmapped_rate`` and ``season_passed``, to study the failures.
+    """
+
+    stored: DataFrame
+    seasons: list[int]
+    judged: DataFrame
+
+
 def with_player_ids(rows: DataFrame, links: DataFrame, source: str, id_column: str) -> DataFrame:
     """Add the roster's ``player_id`` by direct links from a source's id, and how the ``mapping`` went.
 
@@ -32,30 +54,47 @@ def with_player_ids(rows: DataFrame, links: DataFrame, source: str, id_column: s
     return translated.drop("target", "linked")
 
 
-def with_current_teams(games: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Replace both sides' codes by the one team that each is an alias of, and count the ``unmapped_sides``."""
+def with_current_teams(rows: DataFrame, aliases: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
+    """Replace the codes in ``sides`` by the one team that each is an alias of, and count the ``unmapped_sides``."""
     targets = _sole_targets(aliases.select(code("alias_code").alias("alias"), code("team").alias("target")), "alias")
-    games = games.withColumn("unmapped_sides", F.lit(0))
-    for side in SIDES:
-        joined = look_up(games, targets.withColumnRenamed("alias", side), [side])
+    rows = rows.withColumn("unmapped_sides", F.lit(0))
+    for side in sides:
+        joined = look_up(rows, targets.withColumnRenamed("alias", side), [side])
         missed = F.col("unmapped_sides") + F.isnull("target").cast("int")
-        games = joined.withColumns({side: F.coalesce("target", side), "unmapped_sides": missed}).drop("target")
-    return games
+        rows = joined.withColumns({side: F.coalesce("target", side), "unmapped_sides": missed}).drop("target")
+    return rows
 
 
 def publish_mapped_seasons(
     table: Table, rows: DataFrame, unmapped: Column, limit: float = MAX_UNMAPPED_RATE
-) -> DataFrame:
-    """Write the seasons whose mean of ``unmapped``, a share per row, is within the limit.
-
-    Returns the rows of all seasons with ``unmapped_rate`` and ``season_passed``, so that the failures can
-    be studied.
-    """
+) -> Standardized:
+    """Write the seasons whose mean of ``unmapped``, a share per row, is within the limit, and log the others."""
     rows = materialize(rows)
-    rates = rows.groupBy("season").agg(F.avg(unmapped).alias("unmapped_rate"))
-    verdicts = F.broadcast(rates.withColumn("season_passed", F.col("unmapped_rate") <= limit))
-    table.write(rows.join(verdicts.where("season_passed"), "season", "semi"), rebalance=True)
-    return rows.join(verdicts, "season")
+    rates = dict(rows.groupBy("season").agg(F.avg(unmapped)).collect())
+    passed = sorted(season for season, rate in rates.items() if rate <= limit)
+    for season in sorted(rates.keys() - passed):
+        log.warning("%s: season %s refused, %.1f%% unmapped", table.path, season, 100 * rates[season])
+    table.replace_seasons(rows, passed, rebalance=True)
+
+    lines = [(season, rate, season in passed) for season, rate in rates.items()]
+    verdicts = literal_frame(table.spark, lines, "season int, unmapped_rate double, season_passed boolean")
+    return Standardized(table.read(rows.schema), table.seasons(), rows.join(F.broadcast(verdicts), "season"))
+
+
+def standardize_weekly_stats(lake: Lake, landing: str) -> Standardized:
+    """Store every distinct delivery of the weekly stats under the roster's player ids."""
+    stats = drop_replays(read_landed(lake.spark, landing, "weekly_stats"))
+    mapped = with_player_ids(stats, read_extract(lake.spark, landing, "player_id_links"), "stats", "stats_id")
+    unmapped = (F.col("mapping") != "mapped").cast("int")
+    return publish_mapped_seasons(lake.table("silver", "weekly_stats_standardized"), mapped, unmapped)
+
+
+def standardize_games(lake: Lake, landing: str) -> Standardized:
+    """Store each game's week and sides under the current team codes."""
+    games = landed_games(lake.spark, landing).select(*GAME_KEY, "week", *SIDES)
+    mapped = with_current_teams(games, read_extract(lake.spark, landing, "team_aliases"))
+    unmapped = F.col("unmapped_sides") / len(SIDES)
+    return publish_mapped_seasons(lake.table("silver", "game_teams_standardized"), mapped, unmapped)
 
 
 def _sole_targets(claims: DataFrame, key: str) -> DataFrame:
@@ -66,18 +105,11 @@ def _sole_targets(claims: DataFrame, key: str) -> DataFrame:
 
 def player_id_standardize(spark: SparkSession, landing: str, lake_root: str | None = None) -> DataFrame:
     """Give the weekly stats the roster's player ids, store the seasons that pass and report on every row."""
-    stats = drop_replays(read_landed(spark, landing, "weekly_stats"))
-    mapped = with_player_ids(stats, read_extract(spark, landing, "player_id_links"), "stats", "stats_id")
-    table = Lake.at(spark, lake_root).table("silver", "weekly_stats_standardized")
-    judged = publish_mapped_seasons(table, mapped, (F.col("mapping") != "mapped").cast("int"))
-    return judged.select(
+    return standardize_weekly_stats(Lake.at(spark, lake_root), landing).judged.select(
         "record_id", "season", "week", "stats_id", "player_id", "mapping", "unmapped_rate", "season_passed"
     )
 
 
 def team_code_standardize(spark: SparkSession, landing: str, lake_root: str | None = None) -> DataFrame:
     """Give the games current team codes, store the seasons that pass and report on every game."""
-    games = landed_games(spark, landing).select(*GAME_KEY, *SIDES)
-    mapped = with_current_teams(games, read_extract(spark, landing, "team_aliases"))
-    table = Lake.at(spark, lake_root).table("silver", "game_teams_standardized")
-    return publish_mapped_seasons(table, mapped, F.col("unmapped_sides") / len(SIDES))
+    return standardize_games(Lake.at(spark, lake_root), landing).judged.drop("week")

@@ -44,6 +44,20 @@ def test_backfill_takes_datasets_layers_and_seasons(pressbox, lake):
     assert lake.table("silver", "officials_clean").seasons() == lake.table("bronze", "win_totals").seasons() == [2024]
 
 
+def test_a_backfill_with_a_refused_season_fails_again_when_it_is_retried(pressbox, capsys):
+    for _ in range(2):
+        assert pressbox("backfill LANDING LAKE --datasets schedules --season 2019 2024") == 1
+        assert "season 2019 refused as null_key" in capsys.readouterr().err
+
+
+def test_refine_takes_partition_columns_and_row_rules(pressbox, lake, tmp_path):
+    (tmp_path / "rules.json").write_text(json.dumps({"opener": "week = 1"}))
+    options = f"--partition-by week season --rules {tmp_path}/rules.json"
+    assert pressbox(f"refine schedules LANDING LAKE --season 2024 {options}") == 0
+    silver = lake.table("silver", "schedules_clean")
+    assert silver.stored_layout() == ("week", "season") and silver.read().where("week = 1").isEmpty()
+
+
 def test_ingest_reads_text_under_the_declared_schema(pressbox, lake, tmp_path):
     # The second line is broken on purpose.
     (tmp_path / "schedules.json").write_text('{"game_id": "g", "season": 2024}\n{"game_id": \n')

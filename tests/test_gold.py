@@ -15,7 +15,7 @@ from pressbox.gold.dashboards import (
     key_sketches,
     yardage_quantiles,
 )
-from pressbox.gold.star import STAR_SCHEMA
+from pressbox.gold.star import STAR_SCHEMA, complete_seasons, load_star_schema, star_table
 from pressbox.gold.warehouse import Warehouse, gold_warehouse_publish, publish_tables
 from pressbox.quality.expectations import Expectations
 from pressbox.sources.landing import read_landed
@@ -77,15 +77,80 @@ def test_quantiles_of_a_few_plays_are_exact_and_skip_unusable_ones(spark):
     assert tuples(yardage_quantiles(plays)) == [(2024, "KC", "run", 3, -(2**31), 3, 2**31 - 1, 2**31 - 1)]
 
 
-@pytest.mark.parametrize("tables", ["odd", "empty"])
-def test_the_warehouse_gets_every_table_and_the_test_results(spark, lake, landings, tables):
-    results = gold_warehouse_publish(spark, landings[tables], lake.root)
+def test_the_warehouse_gets_the_seasons_that_passed_the_gates_and_the_test_results(spark, lake, landings):
+    warehouse = Warehouse("parquet", {"path": lake.path("warehouse", "{table}")})
+    results = gold_warehouse_publish(spark, landings["odd"], lake.root)
     assert results.where("severity = 'error' AND NOT passed").count() == 0
-    assert_same_table(spark.read.parquet(lake.path("warehouse", "test_results")), results)
-    for name in STAR_SCHEMA:
+    assert_same_table(warehouse.read(spark, "test_results"), results)
+    assert complete_seasons(lake) == [2022, 2024]
+    assert_same_table(warehouse.read(spark, "dim_player"), star_table(lake, "dim_player").read())
+    for name in STAR_SCHEMA.keys() - {"dim_player"}:
         job = getattr(facts if name.startswith("fact") else dimensions, f"gold_{name}")
-        expected = run_sql(statement_for(job), landings[tables])
-        assert_same_table(spark.read.parquet(lake.path("warehouse", name)), expected)
+        expected = run_sql(f"{statement_for(job)} WHERE season IN (2022, 2024)", landings["odd"])
+        assert_same_table(warehouse.read(spark, name), expected)
+
+
+def test_without_a_complete_season_nothing_is_published(spark, lake, landings):
+    assert gold_warehouse_publish(spark, landings["empty"], lake.root).isEmpty()
+    assert not data_files(lake.root)
+
+
+def test_a_release_replaces_its_own_seasons_and_one_that_fails_is_never_seen(spark, tmp_path):
+    def tables(season, version, broken="NULL"):
+        return {
+            "games": spark.sql(f"SELECT {season} AS season, {version} AS version"),
+            "teams": spark.sql(f"SELECT coalesce({broken}, {version}) AS version"),
+        }
+
+    warehouse = Warehouse("parquet", {"path": f"{tmp_path}/{{table}}"})
+    for season, version in [(2023, 1), (2024, 2), (2024, 3)]:
+        warehouse.release(tables(season, version), [season])
+    with pytest.raises(Exception, match="made-up failure"):
+        warehouse.release(tables(2024, 4, "int(raise_error('made-up failure'))"), [2024])
+    assert tuples(warehouse.read(spark, "games")) == [(2023, 1), (2024, 3)]
+    assert tuples(warehouse.read(spark, "teams")) == [(3,)]
+
+
+def one_game(season, *snapshots):
+    """The three feeds of a season in which the player "p" has one run."""
+    game = {"season": season, "game_id": "g"}
+    return {
+        "schedules": [{**game, "home_team": "A", "away_team": "B"}],
+        "pbp": [{**game, "play_id": 1.0, "posteam": "A", "defteam": "B", "rusher_player_id": "p"}],
+        "rosters": [{"season": season, "gsis_id": "p", **snapshot} for snapshot in snapshots],
+    }
+
+
+def test_a_trade_in_a_sparser_snapshot_reaches_gold_on_both_routes(spark, lake, land):
+    before = {"team": "A", "position": "RB", "full_name": "Pat Example", "college": "State", "weight": 200.0}
+    landing = land(**one_game(2024, before, {"team": "B", "position": "WR"}))
+    _, gold = load_star_schema(lake, landing)
+    assert tuples(gold["dim_player"].select("team", "full_name")) == [("B", "Pat Example")]
+    assert tuples(gold["fact_play"].select("position")) == [("WR",)]
+    assert_same_table(gold["dim_player"], dimensions.gold_dim_player(spark, landing))
+    assert_same_table(gold["fact_play"], facts.gold_fact_play(spark, landing))
+
+
+def test_only_changed_seasons_are_built_and_a_refused_roster_stays_out(lake, land, caplog):
+    load_star_schema(lake, land(**one_game(2023, {"team": "A", "position": "RB"})))
+    untouched = data_files(star_table(lake, "fact_play").season_path(2023))
+    assert load_star_schema(lake, land(**one_game(2024, {"team": "B", "position": "RB"})))[0] == [2024]
+    assert data_files(star_table(lake, "fact_play").season_path(2023)) == untouched
+
+    _, gold = load_star_schema(lake, land(**one_game(2024, {"team": "C"})))
+    assert tuples(gold["dim_player"].select("team", "seasons")) == [("B", 2)]
+    assert load_star_schema(lake, land(**one_game(2025, {"team": "C"}))) == ([], {})
+    assert "season 2025 kept out of gold: no rosters reached silver" in caplog.messages
+
+
+def test_extracts_without_landing_stamps_reach_gold(spark, lake, land, tmp_path):
+    stamped = land(**one_game(2024, {"team": "A", "position": "RB"}))
+    for name in ("schedules", "pbp", "rosters"):
+        rows = spark.read.parquet(f"{stamped}/{name}.parquet").drop("record_id", "received_at")
+        rows.union(rows).write.parquet(f"{tmp_path}/extracts/{name}")
+    _, gold = load_star_schema(lake, f"{tmp_path}/extracts")
+    assert_same_table(gold["dim_player"], dimensions.gold_dim_player(spark, stamped))
+    assert_same_table(gold["fact_play"], facts.gold_fact_play(spark, stamped))
 
 
 def test_a_failed_test_keeps_everything_out_of_the_warehouse(spark, lake, tmp_path):
@@ -95,7 +160,7 @@ def test_a_failed_test_keeps_everything_out_of_the_warehouse(spark, lake, tmp_pa
     }
     expected = {"teams": Expectations(["team"]), "games": Expectations(["id"], {"positive": "id > 0"}, ["teams"])}
     with pytest.raises(FailedCheckError, match="games.key_unique"):
-        publish_tables(lake, tables, expected, Warehouse("parquet", {"path": f"{tmp_path}/out/{{table}}"}))
+        publish_tables(lake, tables, [], expected, Warehouse("parquet", {"path": f"{tmp_path}/out/{{table}}"}))
     assert not data_files(f"{tmp_path}/out")
     failures = lake.table("gold", "test_results", None).read().where("NOT passed")
     assert tuples(failures.select("test_name", "severity", "failing_rows")) == [
