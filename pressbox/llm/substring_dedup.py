@@ -17,7 +17,7 @@ from pressbox.operators.joins import look_up
 from pressbox.sources.scratch import discard, materialize
 
 UNIT_SCHEMA = f"{KEY_SCHEMA}, start int, end int, digest long, bands array<long>"
-CUT_SCHEMA = "doc_id long, text string, n_removed_spans long, n_removed_words long"
+CUT_SCHEMA = "doc_id long, text string, n_removed_spans long, n_removed_words long, n_repeated_words long"
 
 
 def find_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules(), tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -62,13 +62,15 @@ def find_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules(), tile_rows:
 def cut_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     """Cut the removed ``repeats`` out of the documents.
 
-    Returns, for every input row: ``doc_id``, the new ``text``, ``n_removed_spans`` and ``n_removed_words``.
+    Returns, for every input row: ``doc_id``, the new ``text``, ``n_removed_spans``, ``n_removed_words`` and
+    ``n_repeated_words``, which also counts the first occurrences that stay.
+
     Repeats that overlap or touch are one span. Of the white space on its two sides, that with more line
     breaks stays. A text without repeats is returned as it is, a null one as empty. Of a passage that was
     found by its excerpts, up to ``passage_words - min_words`` words can remain at either end.
     """
-    spans = repeats.where("removed").groupBy(document_key().alias("key"))
-    spans = spans.agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    span = F.array("start", "end", F.col("removed").cast("int"))
+    spans = repeats.groupBy(document_key().alias("key")).agg(F.flatten(F.collect_set(span)).alias("spans"))
     marked = look_up(keyed_texts(docs).withColumn("key", document_key()), spans, ["key"])
     return map_texts(marked.select("doc_id", "text", "spans"), _cut_texts, CUT_SCHEMA)
 
@@ -116,27 +118,33 @@ def _fetch_shingles(texts: DataFrame, paragraphs: DataFrame, members: DataFrame,
 
 def _cut_texts(docs: pa.RecordBatch) -> pa.RecordBatch:
     texts = docs["text"].cast(pa.large_binary()).to_pylist()
-    counts = np.zeros((2, len(docs)), np.int64)
+    counts = np.zeros((3, len(docs)), np.int64)
     for row in np.flatnonzero(docs["spans"].is_valid()):
-        spans = docs["spans"][row].values.flatten().to_numpy().reshape(-1, 2)
-        texts[row], counts[0, row], counts[1, row] = _cut(texts[row], spans)
-    cut = {"text": pa.array(texts, docs["text"].type), "n_removed_spans": counts[0], "n_removed_words": counts[1]}
-    return pa.record_batch({"doc_id": docs["doc_id"]} | cut)
+        spans = docs["spans"][row].values.to_numpy().reshape(-1, 3)
+        removed = _covered(spans[spans[:, 2] == 1])
+        cuts = _edges(removed).reshape(-1, 2)
+        texts[row], counts[:, row] = _cut(texts[row], cuts), (len(cuts), removed.sum(), _covered(spans).sum())
+    cut = dict(zip(("n_removed_spans", "n_removed_words", "n_repeated_words"), counts))
+    return pa.record_batch({"doc_id": docs["doc_id"], "text": pa.array(texts, docs["text"].type)} | cut)
+
+
+def _covered(spans: np.ndarray) -> np.ndarray:
+    """For each word up to the end of the last span, whether it lies in any."""
+    ended = np.bincount(spans[:, 1])
+    return np.cumsum(np.bincount(spans[:, 0], minlength=len(ended)) - ended) > 0
 
 
-def _cut(text: bytes, spans: np.ndarray) -> tuple[bytes, int, int]:
-    """The text without the words in the spans, the number of cuts, and the number of words cut."""
+def _cut(text: bytes, cuts: np.ndarray) -> bytes:
+    """The text without the words from the start to the end of each cut."""
     # Gap i is the white space before word i, and the last gap ends the text.
     gaps = np.concatenate([[0], _edges(in_class(text, NOT_SPACE)), [len(text)]]).reshape(-1, 2)
-    depth = np.cumsum(np.bincount(spans[:, 0], minlength=len(gaps)) - np.bincount(spans[:, 1], minlength=len(gaps)))
-    cuts = _edges(depth > 0).reshape(-1, 2)
     parts, resume = [], 0
     for first, end in cuts:
         before, after = text[slice(*gaps[first])], text[slice(*gaps[end])]
         inner = first > 0 and end < len(gaps) - 1
         parts += [text[resume : gaps[first, 0]], max(before, after, key=lambda gap: gap.count(b"\n")) if inner else b""]
         resume = gaps[end, 1]
-    return b"".join([*parts, text[resume:]]), len(cuts), np.count_nonzero(depth)
+    return b"".join([*parts, text[resume:]])
 
 
 def _edges(flags: np.ndarray) -> np.ndarray:

@@ -70,7 +70,8 @@ def test_a_passage_of_fifty_words_is_cut_wherever_it_lies_and_its_first_copy_sta
         rows.append((100 + number, f"{prose(f'c{number}', 90)} {passage.upper().replace('. ', '.' + chr(10))} end"))
         rows.append((200 + number, f"{prose(f'd{number}', 90)} {' '.join(passage.split()[:25])} {prose(number, 9)}"))
     docs, texts = corpus(rows), dict(rows)
-    for doc_id, text, n_spans, n_words in tuples(cut_repeats(docs, find_repeats(docs))):
+    for doc_id, text, n_spans, n_words, n_repeated_words in tuples(cut_repeats(docs, find_repeats(docs))):
+        assert (n_repeated_words >= 32) == (doc_id < 200)
         if 100 <= doc_id < 200:
             assert n_spans == 1 and 32 <= n_words <= 52 and len(text.split()) == 141 - n_words
         else:
