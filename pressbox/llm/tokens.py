@@ -15,8 +15,9 @@ from pressbox.llm.words import NOT_SPACE, Words, byte_class, cut_words, in_class
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
-# A worker forgets the words that it has encoded when they are this many, which is about 140 MB.
-REMEMBERED_WORDS = 1_000_000
+# A worker forgets the words that it has encoded once they take this much memory, with Python's overhead for each.
+REMEMBERED_BYTES = 160 << 20
+ENTRY_OVERHEAD_BYTES = 120
 
 # The steps in front of the model under which a text's ids are those of its words, one after the other.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -55,6 +56,7 @@ class DocumentEncoder:
         self.end_id = end_id
         self.wordwise = _is_wordwise(json.loads(definition))
         self.known: dict[bytes, bytes] = {}
+        self.known_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row as unsigned 32-bit numbers, and the places that bound each text's ids."""
@@ -68,13 +70,14 @@ class DocumentEncoder:
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
     def _encode_words(self, vocabulary: pa.Array) -> pa.Array:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+        if self.known_bytes > REMEMBERED_BYTES:
+            self.known, self.known_bytes = {}, 0
         words = vocabulary.to_numpy(zero_copy_only=False)
         encoded = list(map(self.known.get, words))
         new = [place for place, ids in enumerate(encoded) if ids is None]
         for place, ids in zip(new, self._ask([word.decode() for word in words[new]])):
             encoded[place] = self.known[words[place]] = ids
+            self.known_bytes += len(words[place]) + len(ids) + ENTRY_OVERHEAD_BYTES
         return pa.array(encoded, pa.large_binary())
 
     def _ask(self, texts: list[str], at_once: int = 256) -> list[bytes]:

@@ -54,6 +54,14 @@ def test_ids_are_the_tokenizers_own(name, wordwise, texts):
     assert found == [token_ids(text, name) for text in texts]
 
 
+def test_text_without_spaces_cannot_fill_the_encoders_memory(monkeypatch):
+    monkeypatch.setattr("pressbox.llm.tokens.REMEMBERED_BYTES", 20_000)
+    for number in range(30):
+        text = "字" * (500 + number)
+        assert encoder("word_bpe_49k.json").encode(pa.array([text]))[0].tolist() == token_ids(text)
+    assert len(encoder("word_bpe_49k.json").known) < 6
+
+
 def test_an_item_goes_to_the_fullest_bin_with_room():
     bins, offsets = best_fit([7, 6, 3, 3, 1], 10)
     assert (bins.tolist(), offsets.tolist()) == ([0, 1, 0, 1, 1], [0, 0, 7, 6, 9])
