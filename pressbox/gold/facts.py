@@ -30,7 +30,10 @@ def fact_play(plays: DataFrame, games: DataFrame, players: DataFrame) -> DataFra
         F.coalesce("rusher_player_id", "receiver_player_id").alias("player_id"),
     )
     in_game = look_up(plays, games.select(*GAME_KEY, "kickoff_at", "roof", "home_team"), GAME_KEY)
-    by_player = look_up(in_game, players.select(*PLAYER_KEY, "full_name", "position"), PLAYER_KEY)
+    # Three plays in ten have no such player. They match nothing, and are salted so that they do not meet in one task.
+    salted = in_game.withColumn("salt", F.when(F.isnull("player_id"), F.hash(*PLAY_KEY)).otherwise(0))
+    profiles = players.select(*PLAYER_KEY, F.lit(0).alias("salt"), "full_name", "position")
+    by_player = look_up(salted, profiles, (*PLAYER_KEY, "salt"))
     return by_player.select(
         *PLAY_KEY,
         "posteam",

@@ -48,11 +48,18 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in store.globStatus(location) or ()]
 
 
-def first_entry(spark: SparkSession, folder: str) -> str | None:
-    """One name in a folder that readers do not skip as hidden; None if there is none, or no such folder."""
+def first_file(spark: SparkSession, folder: str) -> str | None:
+    """The path from a folder to one data file in it or below it; None if there is none. Hidden names are skipped."""
     store, location = _locate(spark, folder)
-    names = (entry.getPath().getName() for entry in (store.listStatus(location) if store.exists(location) else ()))
-    return next((name for name in names if "=" in name or not name.startswith(("_", "."))), None)
+    for entry in store.listStatus(location) if store.exists(location) else ():
+        name = entry.getPath().getName()
+        if "=" not in name and name.startswith(("_", ".")):
+            continue
+        if entry.isFile():
+            return name
+        if below := first_file(spark, f"{folder}/{name}"):
+            return f"{name}/{below}"
+    return None
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

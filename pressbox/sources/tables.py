@@ -81,7 +81,7 @@ class Table:
             for value in (values if stored_layout else ())
         )
         partitions = [path for pattern in folders for path in files.list_paths(self.spark, pattern)]
-        old_files = {partition: files.first_entry(self.spark, partition) for partition in partitions}
+        old_files = {partition: files.first_file(self.spark, partition) for partition in partitions}
         self.write(rows, rebalance=rebalance or len(layout) > 1)
 
         stale = [path for path, file in old_files.items() if file and files.exists(self.spark, f"{path}/{file}")]
@@ -99,11 +99,8 @@ class Table:
 
     def stored_layout(self) -> tuple[str, ...] | None:
         """The partition columns that the folders show, whatever ``partition_by`` says; None if nothing is stored."""
-        folder, layout = self.path, []
-        while (name := files.first_entry(self.spark, folder)) and "=" in name:
-            folder = f"{folder}/{name}"
-            layout.append(name.partition("=")[0])
-        return tuple(layout) if name or layout else None
+        file = files.first_file(self.spark, self.path)
+        return None if file is None else tuple(folder.partition("=")[0] for folder in file.split("/")[:-1])
 
     def publish(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Store a derived table, by default in well-sized files, and return it as read back."""
