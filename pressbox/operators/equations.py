@@ -1,10 +1,10 @@
 """Sparse linear equations in which each unknown is a mean of others, solved by joins at any size."""
 
 import math
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressbox.operators.iteration import LINKS_PER_SALT, Links
@@ -12,9 +12,6 @@ from pressbox.operators.joins import look_up
 from pressbox.sources.scratch import discard, materialize
 
 STEPS_PER_JOB = 16
-# The residual, and what each further step leaves of it.
-RESIDUALS = [f"residual_{step}" for step in range(STEPS_PER_JOB + 1)]
-GAINS = [f"{before} - {after}" for before, after in pairwise(RESIDUALS)]
 # Walks die out slowly if more than this share of those under way outlives a job.
 SLOW_DECAY = 0.1
 
@@ -49,10 +46,10 @@ def solve_means(
         stored, spent = links.run(passes.join(state.select("node", "mass", "base", "value"), "node")), stored
         discard(spent)
 
-        state, before = _blend(stored, np.zeros(STEPS_PER_JOB)), under_way
-        under_way, residual = _progress(state)
+        state, before = _blend(stored, np.ones(STEPS_PER_JOB)), under_way
+        under_way, residual = _progress(stored)
         if residual and under_way > SLOW_DECAY * before:
-            state = _blend(stored, _best_extras(stored))
+            state = _blend(stored, _best_shares(stored))
             _, residual = _progress(state)
             if job == 1:
                 # Rounding in a blend is in proportion to the residual, and so matters only in the first.
@@ -77,18 +74,18 @@ def _numbered_links(terms: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _passes(links: Links, state: DataFrame, column: str, steps: int) -> DataFrame:
-    """Pass a column through the links. Each result becomes the last of ``RESIDUALS``, and the others move up."""
-    carried = zip(["salts", *RESIDUALS], ["salts", *RESIDUALS[1:]])
-    measures = [F.expr(f"max(if(share IS NULL, {source}, NULL)) AS {name}") for name, source in carried]
-    measures += [F.expr(f"coalesce(sum(share * {name}), 0) AS {name}") for name in ("under_way", RESIDUALS[-1])]
-    passes = state.selectExpr("node", "salts", "under_way", *(f"{column} AS {name}" for name in RESIDUALS))
+    """Pass a column through the links. The last result is ``residual``, and ``passes`` has all before it."""
+    measures = [F.expr(f"first(if(share IS NULL, {name}, NULL), true) AS {name}") for name in ("salts", "passes")]
+    measures += [F.expr(f"coalesce(sum(share * {name}), 0) AS {name}") for name in ("under_way", "residual")]
+    state = state.selectExpr("node", "salts", "under_way", f"{column} AS residual", "array() AS passes")
     for _ in range(steps):
-        passes = links.meet(passes, "under_way", *RESIDUALS[1:]).groupBy("node").agg(*measures)
-    return passes
+        met = links.meet(state, "under_way", "residual", "passes || array(residual) AS passes")
+        state = met.groupBy("node").agg(*measures)
+    return state
 
 
 def _with_true_residual(links: Links, state: DataFrame) -> DataFrame:
-    means = _passes(links, state, "value", 1).select("node", F.col(RESIDUALS[-1]).alias("mean"))
+    means = _passes(links, state, "value", 1).select("node", F.col("residual").alias("mean"))
     return state.join(means, "node").withColumn("residual", F.expr("base + mean - value"))
 
 
@@ -98,18 +95,25 @@ def _progress(state: DataFrame) -> tuple[float, float]:
     return under_way or 0.0, residual or 0.0
 
 
-def _blend(passes: DataFrame, extras: np.ndarray) -> DataFrame:
-    """Add each pass to ``value``, once and then by its extra share, and work out the ``residual`` that this leaves."""
-    added = " + ".join(f"(1 + extras[{step}]) * {name}" for step, name in enumerate(RESIDUALS[:-1]))
-    gained = " + ".join(f"extras[{step}] * ({gain})" for step, gain in enumerate(GAINS))
-    blended = {"value": F.expr(f"value + ({added})"), "residual": F.expr(f"{RESIDUALS[-1]} - ({gained})")}
-    return passes.withColumn("extras", F.lit(extras.tolist())).withColumns(blended)
+def _blend(state: DataFrame, shares: np.ndarray) -> DataFrame:
+    """Add each of the ``passes`` to ``value`` by its share, and work out the ``residual`` that this leaves."""
 
+    def total(terms: str, weights: np.ndarray) -> Column:
+        weighted = F.zip_with(F.expr(terms), F.lit(weights.tolist()), lambda term, weight: term * weight)
+        return F.aggregate(weighted, F.lit(0.0), lambda so_far, term: so_far + term)
 
-def _best_extras(passes: DataFrame) -> np.ndarray:
-    """The extra shares that leave the least residual, with nodes weighted by mass. What rounding blurs gets none."""
-    sums = (F.expr(f"sum(mass * gain * ({other}))") for other in [*GAINS, RESIDUALS[-1]])
-    spread = passes.selectExpr("*", f"posexplode(array({', '.join(GAINS)})) AS (step, gain)")
+    # A pass takes itself off the residual and adds the next.
+    left = total("passes || array(residual)", -np.diff([1, *shares, 0]))
+    return state.withColumns({"value": F.col("value") + total("passes", shares), "residual": left})
+
+
+def _best_shares(state: DataFrame) -> np.ndarray:
+    """The shares that leave the least residual, with nodes weighted by mass. What rounding blurs keeps the share 1."""
+    # What each pass takes off the residual, and last the residual itself.
+    chain = state.withColumn("passes", F.expr("passes || array(residual)"))
+    gains = chain.selectExpr("mass", "transform(passes, (one, at) -> one - zeroifnull(get(passes, at + 1))) AS gains")
+    sums = (F.expr(f"sum(mass * gain * gains[{other}])") for other in range(STEPS_PER_JOB))
+    spread = gains.selectExpr("*", "posexplode(gains) AS (step, gain)")
     products = np.array(sorted(spread.groupBy("step").agg(*sums).collect()))[:, 1:]
     scale = np.sqrt(np.where(products.diagonal() > 0, products.diagonal(), 1))
-    return np.linalg.lstsq(products[:, :-1] / scale / scale[:, None], products[:, -1] / scale, rcond=1e-14)[0] / scale
+    return 1 + np.linalg.lstsq(products[:-1] / scale / scale[:, None], products[-1] / scale, rcond=1e-14)[0] / scale

@@ -13,11 +13,11 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # The most links of one source that share a salt, and the fewest that are worth a partition of their own.
 LINKS_PER_SALT = 100_000
 LINKS_PER_PARTITION = 20_000
-# What keeps a deep plan quick to make. Without a number in its name, a step's code is compiled once for all steps.
+# What keeps a deep plan quick to make. Unfused, a step's code is compiled once and serves all steps.
 LOOP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.constraintPropagation.enabled": "false",
-    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.wholeStage": "false",
     "spark.sql.ui.explainMode": "simple",
 }
 
