@@ -5,6 +5,8 @@ tables. All but the last return rows of their input unchanged. What becomes of n
 repeated rows is stated by the operator that each calls; no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pressbox.llm.decontamination import drop_contaminated
@@ -58,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         discard(*stored)
         stored = [docs]
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables and write the packing plan."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    args = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
