@@ -171,7 +171,8 @@ def _phrases(item_ids: list, texts: list, window: int) -> Phrases:
     items = np.repeat(np.arange(len(sizes)), counts)
     places = ranges(words.bounds[:-1], counts)[:, None] + np.arange(window)
     slots = np.where(places < words.bounds[items + 1, None], words.codes.take(places, mode="clip"), NO_WORD)
-    return Phrases(words.vocabulary, slots, items, pa.array(item_ids, pa.string()))
+    distinct = np.unique(np.column_stack([items.astype(slots.dtype), slots]), axis=0)
+    return Phrases(words.vocabulary, distinct[:, 1:], distinct[:, 0], pa.array(item_ids, pa.string()))
 
 
 def _search_segment(segment: pa.StructScalar, phrases: Phrases, slop: int) -> pa.RecordBatch:
