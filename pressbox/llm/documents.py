@@ -10,6 +10,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pressbox.functions.values import named
+
 KEY = ("doc_id", "text_hash")
 KEY_SCHEMA = "doc_id long, text_hash long"
 
@@ -35,22 +37,23 @@ def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     Rows that repeat a key are thinned before the shuffle, which the join then shares.
     """
     key, place = f"key_{uuid4().hex}", f"place_{uuid4().hex}"
-    others = F.to_json(F.struct(F.lit(0), *(_quoted(name) for name in docs.columns if name != "text")))
-    keyed = docs.withColumn(key, F.struct(*_key_fields()))
+    others = F.to_json(F.struct(F.lit(0), *(named(name) for name in docs.columns if name != "text")))
+    keyed = docs.withColumn(key, _joined(*_key_fields()))
     single = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(others))).where(f"{place} = 1")
-    return single.join(chosen.select(F.struct(*KEY).alias(key)), key, "semi").drop(key, place)
+    return single.join(chosen.select(_joined(*KEY).alias(key)), key, "semi").drop(key, place)
 
 
 def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose key is not in ``rejected``."""
     key = f"key_{uuid4().hex}"
-    keyed = docs.withColumn(key, F.struct(*_key_fields()))
-    return keyed.join(rejected.select(F.struct(*KEY).alias(key)), key, "anti").drop(key)
+    keyed = docs.withColumn(key, _joined(*_key_fields()))
+    return keyed.join(rejected.select(_joined(*KEY).alias(key)), key, "anti").drop(key)
 
 
 def _key_fields() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")]
 
 
-def _quoted(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
+def _joined(*fields: Column | str) -> Column:
+    """The key as text. Spark would cast a struct to join it, and then shuffle the rows a second time."""
+    return F.concat_ws(":", *fields)
