@@ -13,7 +13,7 @@ from pressbox.operators.joins import look_up
 from pressbox.sources.scratch import materialize
 
 # About how many paragraphs of each side one tile of a bucket compares.
-TILE_ROWS = 1000
+TILE_ROWS = 200
 
 
 def colliding_paragraphs(paragraphs: DataFrame) -> DataFrame:
@@ -32,8 +32,9 @@ def verified_links(members: DataFrame, shingles: DataFrame, similarity: float, t
     """Links (``left``, ``right``) that connect any two members of a bucket whose ``shingles`` are similar enough.
 
     Every member is first compared with its bucket's pivot, which settles pairs and floods of near copies
-    in linear work. Those that differ from it are strays, and may still resemble another member. So they are
-    compared with all members, in tiles of bounded size that return only a spanning forest.
+    in linear work. Those that differ from it are strays. Most have too many shingles of their own to resemble
+    anything, as when a much-quoted passage is all that they share. The others are compared with all members,
+    in tiles of bounded size that return only a spanning forest.
     """
     members = members.where(F.col("digest") != F.col("pivot"))
     pairs = look_up(members.select("digest", "pivot").distinct(), shingles, ["digest"], "inner")
@@ -43,12 +44,23 @@ def verified_links(members: DataFrame, shingles: DataFrame, similarity: float, t
     judged = look_up(members, pairs.select("digest", "pivot", (~alike).alias("stray")), ["digest", "pivot"], "inner")
     judged = materialize(judged)
 
-    tiles = look_up(_tiles(judged, tile_rows), shingles, ["digest"], "inner")
+    hopeful = look_up(judged, _loners(shingles, similarity), ["digest"], "anti")
+    tiles = look_up(_tiles(materialize(hopeful), tile_rows), shingles, ["digest"], "inner")
     among_strays = map_groups(tiles, "tile", partial(_forests, similarity=similarity), "left long, right long")
     to_pivots = judged.where(~F.col("stray")).select(F.col("pivot").alias("left"), F.col("digest").alias("right"))
     return to_pivots.union(among_strays).distinct()
 
 
+def _loners(shingles: DataFrame, similarity: float) -> DataFrame:
+    """The paragraphs that would fall short of the similarity even if one other held all their shared shingles."""
+    held = shingles.select("digest", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.max("digest").alias("digest"), F.max("size").alias("size")
+    )
+    own = holders.where("n = 1").groupBy("digest", "size").count()
+    return own.where((F.col("size") - F.col("count")) / F.col("size") < similarity).select("digest")
+
+
 def _tiles(judged: DataFrame, tile_rows: int) -> DataFrame:
     """Lay a grid over each unsettled bucket, with blocks of its strays as rows and of all its members as columns."""
     sizes = judged.groupBy("bucket").agg(F.count_if("stray").alias("strays"), F.count("*").alias("members"))
