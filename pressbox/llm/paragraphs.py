@@ -90,3 +90,18 @@ class HashedTexts:
         chosen = np.zeros(len(digests), bool)
         chosen[lowest[ranges(self.words.bounds[:-1], windows)].astype(np.uint32)] = True
         return np.flatnonzero(chosen), digests[chosen].view(np.int64)
+
+    def shingle_set(self, text: int, start: int, end: int) -> np.ndarray:
+        """The distinct shingles of the words from ``start`` up to ``end`` within one text."""
+        return np.unique(self.shingles[self.words.bounds[text] :][start : end - self.rules.shingle_words + 1])
+
+    def words_before(self, text: int, start: int, end: int) -> np.ndarray:
+        """The words by which a passage can begin before its first excerpt, nearest first."""
+        return self._words_of(text)[:start][::-1][: self.rules.passage_words - self.rules.min_words]
+
+    def words_after(self, text: int, start: int, end: int) -> np.ndarray:
+        """The words by which a passage can end after its last excerpt."""
+        return self._words_of(text)[end:][: self.rules.passage_words - self.rules.min_words]
+
+    def _words_of(self, text: int) -> np.ndarray:
+        return self.hashes[self.words.bounds[text] : self.words.bounds[text + 1]]

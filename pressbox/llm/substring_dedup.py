@@ -1,10 +1,11 @@
 """Cutting repeated and nearly repeated paragraphs out of documents, by MinHash banding (Broder, 1997)."""
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressbox.llm.batches import as_lists, map_texts
@@ -25,8 +26,8 @@ def find_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules(), tile_rows:
 
     Copies of a paragraph are folded by digest, distinct ones meet in MinHash bands, those that collide are
     verified by their exact Jaccard similarity, and the links are closed into clusters. Passages are found
-    through their excerpts, which must be equal; see ``HashedTexts.excerpts``. Words, shingles and digests
-    are compared as 64-bit hashes.
+    through their excerpts, which must be equal (see ``HashedTexts.excerpts``), and a removed passage reaches
+    as far as its words agree with the first occurrence. Words, shingles and digests are 64-bit hashes.
 
     Returns a row for each occurrence in a cluster of several: ``doc_id``, ``text_hash``, the words from
     ``start`` up to ``end``, ``cluster``, ``first_doc_id`` and ``removed``. A cluster's first occurrence, by id
@@ -47,16 +48,13 @@ def find_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules(), tile_rows:
     copied = units.groupBy("digest").count().where("count > 1").select("digest")
     clusters = copied.join(labels.toDF("digest", "cluster"), "digest", "full")
     clusters = clusters.withColumn("cluster", F.coalesce("cluster", "digest"))
-    repeats = materialize(look_up(units.drop("bands"), clusters, ["digest"], "inner").drop("digest"))
+    repeats = materialize(look_up(units.drop("bands"), clusters, ["digest"], "inner").drop("digest").distinct())
     discard(units)
 
-    place = F.struct(document_key().alias("key"), "start", "end")
-    ends = repeats.groupBy("cluster").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    firsts = ends.where(F.col("first") != F.col("last")).drop("last")
-    removed = (document_key() != F.col("first.key")) | (F.col("start") >= F.col("first.end"))
-    return look_up(repeats, firsts, ["cluster"], "inner").select(
-        *KEY, "start", "end", "cluster", F.col("first.key.doc_id").alias("first_doc_id"), removed.alias("removed")
-    )
+    judged = materialize(_judge(repeats, rules))
+    discard(repeats)
+    widened = judged.where("NOT outermost").unionByName(_widen(judged.where("outermost"), texts, rules))
+    return widened.select(*KEY, "start", "end", "cluster", F.col("first.key.doc_id").alias("first_doc_id"), "removed")
 
 
 def cut_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -66,8 +64,7 @@ def cut_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     ``n_repeated_words``, which also counts the first occurrences that stay.
 
     Repeats that overlap or touch are one span. Of the white space on its two sides, that with more line
-    breaks stays. A text without repeats is returned as it is, a null one as empty. Of a passage that was
-    found by its excerpts, up to ``passage_words - min_words`` words can remain at either end.
+    breaks stays. A text without repeats is returned as it is, a null one as empty.
     """
     span = F.array("start", "end", F.col("removed").cast("int"))
     spans = repeats.groupBy(document_key().alias("key")).agg(F.flatten(F.collect_set(span)).alias("spans"))
@@ -100,20 +97,65 @@ def _fetch_shingles(texts: DataFrame, paragraphs: DataFrame, members: DataFrame,
     Going back to the texts for these few costs less than storing the shingles of every paragraph.
     """
     wanted = paragraphs.drop("bands").dropDuplicates(["digest"]).join(members.select("digest").distinct(), "digest")
-    places = wanted.groupBy(document_key().alias("key"))
-    places = places.agg(F.collect_list(F.struct("digest", "start", "end")).alias("places"))
-
-    def extract(docs: pa.RecordBatch) -> pa.RecordBatch:
-        hashed, digests, sets = HashedTexts(docs["text"], rules), [], []
-        for base, stretches in zip(hashed.words.bounds, docs["places"].to_pylist()):
-            for digest, start, end in map(dict.values, stretches):
-                digests.append(digest)
-                sets.append(np.unique(hashed.shingles[base + start : base + end - rules.shingle_words + 1]))
-        shingles = as_lists(np.concatenate(sets).view(np.int64), np.cumsum([0, *map(len, sets)]))
-        return pa.record_batch({"digest": digests, "shingles": shingles})
-
-    holders = look_up(texts.withColumn("key", document_key()), places, ["key"], "inner").select("text", "places")
-    return map_texts(holders, extract, "digest long, shingles array<long>").dropDuplicates(["digest"])
+    stretches = wanted.select(F.col("digest").alias("tag"), _place().alias("place"))
+    return _revisit(texts, stretches, rules, shingles=HashedTexts.shingle_set).withColumnRenamed("tag", "digest")
+
+
+def _judge(repeats: DataFrame, rules: RepeatRules) -> DataFrame:
+    """Add each cluster's ``first`` place, what is ``removed``, and which removed excerpts are ``outermost``."""
+    clusters = repeats.groupBy("cluster").agg(F.min(_place()).alias("first"), F.count("*").alias("n"))
+    judged = look_up(repeats, clusters.where("n > 1").drop("n"), ["cluster"], "inner")
+    judged = judged.withColumn("removed", F.col("start") >= _end_of_first())
+    in_passage = F.col("removed") & (F.col("end") - F.col("start") == rules.min_words)
+    along_text = Window.partitionBy(*KEY, in_passage).orderBy("start", "cluster")
+    enclosed = (F.lag("end").over(along_text) >= F.col("start")) & (F.lead("start").over(along_text) <= F.col("end"))
+    return judged.withColumn("outermost", in_passage & ~enclosed.eqNullSafe(True))
+
+
+def _widen(excerpts: DataFrame, texts: DataFrame, rules: RepeatRules) -> DataFrame:
+    """Move each excerpt's ``start`` and ``end`` out over the words that surround its ``first`` occurrence too."""
+    places = excerpts.select(F.explode(F.array(_place(), "first")).alias("place")).distinct()
+    sides = {"before": HashedTexts.words_before, "after": HashedTexts.words_after}
+    margins = materialize(_revisit(texts, places.withColumn("tag", F.xxhash64("place")), rules, **sides))
+    compared = excerpts.withColumns({"tag": F.xxhash64(_place()), "first_tag": F.xxhash64("first")})
+    compared = look_up(compared, margins, ["tag"], "inner")
+    compared = look_up(compared, margins.toDF(*(f"first_{name}" for name in margins.columns)), ["first_tag"], "inner")
+
+    def agreeing(side: str) -> Column:
+        same = F.array_append(F.zip_with(side, f"first_{side}", lambda own, other: own.eqNullSafe(other)), False)
+        return F.array_position(same, False).cast("int") - 1
+
+    start, end = F.greatest(F.col("start") - agreeing("before"), _end_of_first()), F.col("end") + agreeing("after")
+    return compared.withColumns({"start": start, "end": end}).select(excerpts.columns)
+
+
+def _place() -> Column:
+    return F.struct(document_key().alias("key"), "start", "end")
+
+
+def _end_of_first() -> Column:
+    """Where the words that must stay end in the row's own document."""
+    return F.when(document_key() == F.col("first.key"), F.col("first.end")).otherwise(0)
+
+
+def _revisit(texts: DataFrame, stretches: DataFrame, rules: RepeatRules, **readers: Callable) -> DataFrame:
+    """For each stretch's ``tag``, the hashes that each named method of ``HashedTexts`` reads at its ``place``."""
+
+    def read(docs: pa.RecordBatch) -> pa.RecordBatch:
+        hashed, wanted = HashedTexts(docs["text"], rules), docs["wanted"].flatten()
+        owners = np.repeat(np.arange(len(docs)), docs["wanted"].value_lengths())
+        places = list(zip(owners.tolist(), wanted.field("start").to_pylist(), wanted.field("end").to_pylist()))
+        columns = {"tag": wanted.field("tag")}
+        for name, reader in readers.items():
+            found = [reader(hashed, *place) for place in places]
+            columns[name] = as_lists(np.concatenate(found).view(np.int64), np.cumsum([0, *map(len, found)]))
+        return pa.record_batch(columns)
+
+    of_text = F.collect_list(F.struct("tag", "place.start", "place.end"))
+    by_text = stretches.groupBy("place.key").agg(of_text.alias("wanted"))
+    holders = look_up(texts.withColumn("key", document_key()), by_text, ["key"], "inner").select("text", "wanted")
+    schema = ", ".join(["tag long", *(f"{name} array<long>" for name in readers)])
+    return map_texts(holders, read, schema).dropDuplicates(["tag"])
 
 
 def _cut_texts(docs: pa.RecordBatch) -> pa.RecordBatch:

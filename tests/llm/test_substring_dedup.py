@@ -62,18 +62,19 @@ def test_a_crowded_bucket_loses_no_link_between_those_unlike_its_pivot(spark, ti
     assert clusters(tuples(verified_links(members, stored, 0.8, tile_rows))) == expected
 
 
-def test_a_passage_of_fifty_words_is_cut_wherever_it_lies_and_its_first_copy_stays(corpus):
+def test_a_passage_of_fifty_words_is_cut_whole_wherever_it_lies_and_its_first_copy_stays(corpus):
     rows = []
     for number in range(40):
         passage = prose(f"passage{number}", 50)
         rows.append((number, f"{prose(f'a{number}', number)} {passage} {prose(f'b{number}', 70)}"))
-        rows.append((100 + number, f"{prose(f'c{number}', 90)} {passage.upper().replace('. ', '.' + chr(10))} end"))
+        quoted = passage.upper().replace(". ", ".\n")
+        rows.append((100 + number, f"{prose(f'c{number}', 90)} quote: {quoted} end"))
         rows.append((200 + number, f"{prose(f'd{number}', 90)} {' '.join(passage.split()[:25])} {prose(number, 9)}"))
     docs, texts = corpus(rows), dict(rows)
     for doc_id, text, n_spans, n_words, n_repeated_words in tuples(cut_repeats(docs, find_repeats(docs))):
         assert (n_repeated_words >= 32) == (doc_id < 200)
         if 100 <= doc_id < 200:
-            assert n_spans == 1 and 32 <= n_words <= 52 and len(text.split()) == 141 - n_words
+            assert (text, n_spans, n_words) == (f"{prose(f'c{doc_id - 100}', 90)} quote: end", 1, 50)
         else:
             assert (text, n_spans, n_words) == (texts[doc_id], 0, 0)
 
