@@ -4,8 +4,9 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
-from threading import RLock
+from threading import Lock, RLock
 from typing import TypeVar
+from weakref import WeakValueDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,7 +18,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
-_SETTINGS_LOCK = RLock()
+_SETTINGS_LOCKS = WeakValueDictionary()
+_REGISTRY_LOCK = Lock()
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -33,13 +35,19 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
         return [job.result() for job in running]
 
 
+def _settings_lock(spark: SparkSession) -> RLock:
+    """The lock on one session's settings. Several Python objects may stand for one session, hence its id."""
+    with _REGISTRY_LOCK:
+        return _SETTINGS_LOCKS.setdefault(spark._jsparkSession.sessionUUID(), RLock())
+
+
 @contextmanager
 def session_settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block, and then leave them as they were.
 
     Threads take turns, so that none mistakes another's change for the value to restore.
     """
-    with _SETTINGS_LOCK:
+    with _settings_lock(spark):
         before = {key: spark.conf.get(key, None) for key in changed}
         try:
             for key, value in changed.items():
@@ -73,7 +81,7 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
 @contextmanager
 def assured_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Like ``session_defaults``, for settings that must hold to the end of the block. Threads take turns."""
-    with _SETTINGS_LOCK, session_defaults(spark, defaults):
+    with _settings_lock(spark), session_defaults(spark, defaults):
         yield
 
 

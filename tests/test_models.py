@@ -18,10 +18,11 @@ from pressbox.models.forecast import fantasy_points_forecast, forecast_examples,
 from pressbox.models.probabilities import pass_examples, pass_model, pass_probability_model, win_probability_model
 from pressbox.models.strength import strength_ratings, team_strength_ratings
 from pressbox.operators.equations import solve_means
+from pressbox.runtime import concurrently
 from pressbox.sources.landing import read_landed
 from pressbox.sources.scratch import shared_folder
 from tests import brute_force
-from tests.support import assert_same_table, sql_rows, tuples
+from tests.support import sql_rows, tuples
 
 all_tables = pytest.mark.parametrize("tables", ["sf0.01", "odd", "empty"])
 SIDES = "SELECT season, week, team, opponent, points_for::BIGINT - points_against FROM sides"
@@ -47,6 +48,15 @@ GAMES = [
 ]
 
 
+def on_all_tables_at_once(check):
+    """Like ``all_tables``, but side by side, since a solver's many small steps leave most cores idle."""
+
+    def test(spark, landings):
+        concurrently(spark, lambda tables: check(spark.newSession(), landings[tables]), ["sf0.01", "odd", "empty"])
+
+    return test
+
+
 @pytest.fixture
 def results(spark):
     schema = "season int, week bigint, home_team string, away_team string, home_score int, away_score int"
@@ -69,9 +79,9 @@ def assert_elo_history(found: DataFrame, sides: list[tuple]) -> None:
     assert [row[4:] for row in rows] == [pytest.approx(row[4:], rel=1e-12) for row in expected]
 
 
-@all_tables
-def test_strength_ratings_solve_their_equations(spark, landings, tables):
-    assert_strength_ratings(team_strength_ratings(spark, landings[tables]), sql_rows(SIDES, landings[tables]))
+@on_all_tables_at_once
+def test_strength_ratings_solve_their_equations(spark, landing):
+    assert_strength_ratings(team_strength_ratings(spark, landing), sql_rows(SIDES, landing))
 
 
 def test_strength_ratings_of_ties_rematches_and_separate_leagues(results):
@@ -87,9 +97,9 @@ def test_equations_with_a_hot_source_are_solved_by_salted_joins_that_leave_one_t
     assert len(os.listdir(shared_folder(spark))) == tables_before + 1
 
 
-@all_tables
-def test_elo_ratings_follow_the_games_in_order(spark, landings, tables):
-    assert_elo_history(team_elo_ratings(spark, landings[tables]), sql_rows(SIDES, landings[tables]))
+@on_all_tables_at_once
+def test_elo_ratings_follow_the_games_in_order(spark, landing):
+    assert_elo_history(team_elo_ratings(spark, landing), sql_rows(SIDES, landing))
 
 
 @pytest.mark.parametrize("links_per_salt", [1, 1000])
@@ -97,10 +107,10 @@ def test_elo_ratings_are_the_same_however_the_games_are_salted(results, links_pe
     assert_elo_history(elo_history(results, links_per_salt), brute_force.sides(GAMES))
 
 
-@all_tables
-def test_expected_points_solve_their_equations(spark, landings, tables):
-    moves = [move[:3] for move in sql_rows(MOVES, landings[tables])]
-    found = {" ".join(map(str, row[:3])): row[3:] for row in tuples(drive_expected_points(spark, landings[tables]))}
+@on_all_tables_at_once
+def test_expected_points_solve_their_equations(spark, landing):
+    moves = [move[:3] for move in sql_rows(MOVES, landing)]
+    found = {" ".join(map(str, row[:3])): row[3:] for row in tuples(drive_expected_points(spark, landing))}
     assert {state: plays for state, (plays, _) in found.items()} == Counter(state for state, _, _ in moves)
     assert {state: points for state, (_, points) in found.items()} == pytest.approx(brute_force.solve(moves), abs=1e-7)
 
@@ -129,14 +139,14 @@ def test_a_drive_that_hardly_ever_ends_is_valued_without_being_walked(spark):
     assert [state[2:] for state in states] == [(30, 1, 0), *((spot, 20_000, pytest.approx(7)) for spot in (40, 50))]
 
 
-@all_tables
-def test_points_added_are_the_change_in_expected_points(spark, landings, tables):
-    moves = sql_rows(MOVES, landings[tables])
+@on_all_tables_at_once
+def test_points_added_are_the_change_in_expected_points(spark, landing):
+    moves = sql_rows(MOVES, landing)
     worth, added = brute_force.solve([move[:3] for move in moves]), defaultdict(list)
     for state, successor, points, season, team, play_type in moves:
         if team is not None:
             added[season, team, play_type].append(points + worth.get(successor, 0) - worth[state])
-    found = {row[:3]: row[3:] for row in tuples(team_play_efficiency(spark, landings[tables]))}
+    found = {row[:3]: row[3:] for row in tuples(team_play_efficiency(spark, landing))}
     assert found == {
         offense: pytest.approx((len(gains), sum(gains), np.mean(gains)), abs=1e-5) for offense, gains in added.items()
     }
