@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 # Working arrays take some 30 times the text that they describe, so this keeps a worker near 100 MB.
 SLICE_BYTES = 2 << 20
+# By default Spark sends up to 64 MB at a time, and both sides hold several copies of that.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7900k"}
 
 
 def spans_within(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pressbox.llm.batches import as_lists, ranges, split_at, text_slices
+from pressbox.llm.batches import SMALL_BATCHES, as_lists, ranges, split_at, text_slices
 from pressbox.llm.documents import keyed_texts
 from pressbox.llm.tokens import END_ID, share_encoder
 from pressbox.operators.joins import look_up
+from pressbox.runtime import session_defaults
 from pressbox.sources.scratch import materialize
 
 CAPACITY = 4096
@@ -144,4 +145,5 @@ def _pieces(docs: DataFrame, capacity: int, tokenizer_file: str | None, end_id:
     schema = f"{PIECE_SCHEMA}, ids array<int>" if with_ids else PIECE_SCHEMA
     pieces = keyed_texts(docs).drop("text_hash").mapInArrow(cut, schema)
     # Stored, so that texts are encoded once and the items keep their numbers when a task is run again.
-    return materialize(pieces.withColumn("item", F.monotonically_increasing_id()))
+    with session_defaults(docs.sparkSession, SMALL_BATCHES):
+        return materialize(pieces.withColumn("item", F.monotonically_increasing_id()))

@@ -16,11 +16,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pressbox.llm.batches import split_at, text_slices
+from pressbox.llm.batches import SMALL_BATCHES, split_at, text_slices
 from pressbox.llm.documents import keyed_texts
 from pressbox.llm.task_files import create_file, new_folder, open_file, spread_files
 from pressbox.llm.tokens import END_ID, DocumentEncoder, share_encoder
 from pressbox.llm.wavelet import BitPlane, WaveletMatrix
+from pressbox.runtime import session_defaults
 from pressbox.sources.files import qualified
 from pressbox.sources.parquet import write_parquet
 from pressbox.sources.scratch import discard, materialize
@@ -156,7 +157,8 @@ def write_token_shards(
     order = F.col("doc_id").asc_nulls_last(), "text_hash", "origin"
     texts = keyed_texts(docs).withColumn("origin", F.spark_partition_id())
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-    shards = materialize(in_order.mapInArrow(write, ENTRY_SCHEMA))
+    with session_defaults(spark, SMALL_BATCHES):
+        shards = materialize(in_order.mapInArrow(write, ENTRY_SCHEMA))
 
     # This window has one row for each task.
     parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("size"))

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -15,9 +16,9 @@ from pressbox.llm.words import NOT_SPACE, Words, byte_class, cut_words, in_class
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
-# A worker forgets the words that it has encoded once they take this much memory, with Python's overhead for each.
-REMEMBERED_BYTES = 160 << 20
-ENTRY_OVERHEAD_BYTES = 120
+# A worker forgets the words that it has encoded once they take this much memory, which holds over a million.
+REMEMBERED_BYTES = 56 << 20
+WORD_IDS = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
 
 # The steps in front of the model under which a text's ids are those of its words, one after the other.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -55,8 +56,7 @@ class DocumentEncoder:
         self.tokenizer.no_padding()
         self.end_id = end_id
         self.wordwise = _is_wordwise(json.loads(definition))
-        self.known: dict[bytes, bytes] = {}
-        self.known_bytes = 0
+        self.known = WORD_IDS.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row as unsigned 32-bit numbers, and the places that bound each text's ids."""
@@ -70,15 +70,16 @@ class DocumentEncoder:
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
     def _encode_words(self, vocabulary: pa.Array) -> pa.Array:
-        if self.known_bytes > REMEMBERED_BYTES:
-            self.known, self.known_bytes = {}, 0
-        words = vocabulary.to_numpy(zero_copy_only=False)
-        encoded = list(map(self.known.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(new, self._ask([word.decode() for word in words[new]])):
-            encoded[place] = self.known[words[place]] = ids
-            self.known_bytes += len(words[place]) + len(ids) + ENTRY_OVERHEAD_BYTES
-        return pa.array(encoded, pa.large_binary())
+        if self.known.nbytes > REMEMBERED_BYTES:
+            self.known = WORD_IDS.empty_table()
+        places = pc.index_in(self.known["word"], value_set=vocabulary)
+        old, old_ids = places.drop_null().to_numpy(), self.known["ids"].filter(places.is_valid())
+        new = np.delete(np.arange(len(vocabulary)), old)
+        words = vocabulary.take(new)
+        ids = pa.array(self._ask(words.cast(pa.large_string()).to_pylist()), pa.large_binary())
+        if len(new):
+            self.known = pa.concat_tables([self.known, pa.table([words, ids], schema=WORD_IDS)])
+        return pa.concat_arrays([*old_ids.chunks, ids]).take(np.argsort(np.append(old, new)))
 
     def _ask(self, texts: list[str], at_once: int = 256) -> list[bytes]:
         return [
