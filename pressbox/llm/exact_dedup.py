@@ -26,9 +26,9 @@ def find_exact_copies(docs: DataFrame, fan_in: int = 8, digest: Callable[[Column
     Returns, for every input row: ``doc_id``, ``keep_id`` (the smallest id of its group), ``group_size``,
     ``kept``, the binary ``digest`` of the evened text, and ``text_hash``.
 
-    Each input partition is a run of digests, sorted and holding each digest once. In every round a run
+    Each input partition is a run of digests, sorted and holding each digest once. At every level a run
     goes to the one whose number is its own with the next digit cleared, which is a binomial tree taken
-    ``log2(fan_in)`` levels at a time, and is merged there. Every merge keeps the smallest id of the
+    ``log2(fan_in)`` steps at a time, and is merged there. Every merge keeps the smallest id of the
     entries that agree in digest, length and an independent checksum. Runs are spread over tasks by
     digest, so even the root is in no single task, and a group of any size is at most ``fan_in`` rows of
     a merge. Texts are read once and never shuffled.
