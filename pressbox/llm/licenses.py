@@ -142,9 +142,19 @@ def _matches(
     words: list[str], by_seed: dict[str, list[Wording]], min_coverage: float
 ) -> Iterator[tuple[Wording, list[int]]]:
     """Each wording that the text holds, with the places of the text's aligned words."""
+
+    def has_enough(held: set[str], wording: Wording) -> bool:
+        return wording.keys <= held and sum(word in held for word in wording.words) / len(wording.words) >= min_coverage
+
+    # Only words that are there can be aligned, which spares the alignment nearly all seeds that occur by chance.
+    vocabulary = set(words)
+    seeds = vocabulary.intersection(by_seed)
+    possible = {seed: [wording for wording in by_seed[seed] if has_enough(vocabulary, wording)] for seed in seeds}
     for place, word in enumerate(words):
-        for wording in by_seed.get(word, ()):
+        for wording in possible.get(word, ()):
             reach = 2 * len(wording.words)
+            if not has_enough(set(words[max(0, place - reach) : place + 1 + reach]), wording):
+                continue
             before = _align_outward(wording.words[: wording.seed][::-1], words[max(0, place - reach) : place][::-1])
             after = _align_outward(wording.words[wording.seed + 1 :], words[place + 1 : place + 1 + reach])
             places = [*(place - 1 - step for step in reversed(before)), place, *(place + 1 + step for step in after)]
