@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pressbox.runtime import concurrently
 from pressbox.statements import CLEANED_FEEDS, statement_for
-from tests.odd_tables import TABLES
 
 
 def run_sql(sql: str, landing: str) -> pa.Table:
     """Run a DuckDB query over the tables of a landing folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{landing}/{name}.parquet'")
+        for file in Path(landing).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
         return pa.table(connection.sql(sql))
 
 
