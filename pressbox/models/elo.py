@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pressbox.datasets.schedules import game_results, landed_games, team_results
 from pressbox.operators.columns import drop_nulls
 from pressbox.operators.iteration import LINKS_PER_SALT, Links
+from pressbox.operators.joins import look_up
+from pressbox.runtime import union_all
 from pressbox.sources.scratch import discard, materialize
 
 START_RATING = 1500.0
@@ -19,6 +21,7 @@ K_FACTOR = 20
 # The lead in rating at which a team expects ten times its opponent's score.
 TENFOLD_LEAD = 400
 WEEK = ["season", "week"]
+TEAM_WEEK = ["node", *WEEK]
 SWEEPS_PER_JOB = 8
 # The history is settled once a sweep moves no rating by more than this, which is close to what rounding does.
 SETTLED = 1e-9
@@ -32,54 +35,70 @@ def elo_history(results: DataFrame, links_per_salt: int = LINKS_PER_SALT) -> Dat
     sweep makes at least one more week exact, and the errors of the others fall faster than any power, since
     a rating hardly moves within a week. Eight seasons settle in about thirty sweeps.
     """
-    teams = F.least("team", "opponent").alias("one"), F.greatest("team", "opponent").alias("other")
-    sides = team_results(drop_nulls(results, "week"))
-    by_pair = sides.groupBy(F.struct(*WEEK, "team").alias("source"), F.struct(*WEEK, *teams).alias("pair"))
-    score = (F.signum("margin") + 1) / 2
-    links = Links(by_pair.agg(F.count("*").alias("games"), F.sum(score).alias("score")), links_per_salt)
+    links = _opponent_links(results, links_per_salt)
     sweep = _sweep(links)
 
-    unrated = links.table.select(F.col("source").alias("node"), "salts", F.lit(START_RATING).alias("rating_before"))
-    history = materialize(unrated.distinct())
-    weeks = history.select("node.season", "node.week").distinct().count()
+    unrated = links.table.where("meetings IS NULL AND pile = 0")
+    history, stored = unrated.select(*TEAM_WEEK, "salts", F.lit(START_RATING).alias("rating_before")), []
+    weeks = history.select(*WEEK).distinct().count()
     for _ in range(weeks // SWEEPS_PER_JOB + 1):
-        spent = history
         for _ in range(SWEEPS_PER_JOB):
             history = sweep(history)
         history = links.run(history)
-        discard(spent)
+        discard(*stored)
+        stored = [history]
         if history.where(F.abs(F.col("rating_before") - F.col("assumed")) > SETTLED).isEmpty():
             break
     discard(links.table)
-    return history.select("node.*", "games", "rating_before", "rating_after")
+    return history.select(*WEEK, F.col("node").alias("team"), "games", "rating_before", "rating_after")
+
+
+def _opponent_links(results: DataFrame, links_per_salt: int) -> Links:
+    """A link from each opponent of a week to the team, with their ``meetings`` and the team's ``score`` in those.
+
+    A team's opponents of one week are dealt into piles of bounded size. Each pile also has a link
+    without meetings, which brings it the team's own rating.
+    """
+    sides = team_results(drop_nulls(results, "week"))
+    by_pair = sides.groupBy(*WEEK, F.col("team").alias("node"), F.col("opponent").alias("source"))
+    score = (F.signum("margin") + 1) / 2
+    pairs = materialize(by_pair.agg(F.count("*").alias("meetings"), F.sum(score).alias("score")))
+
+    piles = F.ceil(F.count("*") / links_per_salt).alias("piles")
+    weekly = pairs.groupBy(*TEAM_WEEK).agg(F.sum("meetings").alias("games"), piles)
+    opposing = look_up(pairs, weekly, TEAM_WEEK, "inner").withColumn("pile", F.pmod(F.xxhash64("source"), "piles"))
+    own = weekly.selectExpr("*", "node AS source", "explode(sequence(0, piles - 1)) AS pile")
+    links = Links(union_all([opposing, own]).drop("piles"), links_per_salt, along=WEEK)
+    discard(pairs)
+    return links
 
 
 def _sweep(links: Links) -> Callable[[DataFrame], DataFrame]:
-    """The step from one estimate of the whole history to the next."""
-
-    def of(side: str, name: str) -> Column:
-        return F.max(F.when(F.col("source.team") == F.col(f"pair.{side}"), F.col(name)))
-
-    def outcome(side: str, opponent: str) -> Column:
-        node = F.struct("pair.season", "pair.week", F.col(f"pair.{side}").alias("team"))
-        games, rating = of(side, "games"), of(side, "rating_before")
-        surprise = of(side, "score") - games / (1 + 10 ** ((of(opponent, "rating_before") - rating) / TENFOLD_LEAD))
-        fields = {"node": node, "salts": of(side, "salts"), "games": games, "assumed": rating, "surprise": surprise}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    outcomes = F.array(outcome("one", "other"), outcome("other", "one")).alias("outcomes")
-    totals = [F.max("salts").alias("salts"), F.max("assumed").alias("assumed"), F.sum("games").alias("games")]
-    totals.append((K_FACTOR * F.sum("surprise") / F.sum("games")).alias("move"))
-    # This window has one row for each week of a team.
-    career = Window.partitionBy("node.team").orderBy("node.season", "node.week")
-    ratings = {
-        name: START_RATING + F.zeroifnull(F.sum("move").over(career.rowsBetween(Window.unboundedPreceding, last)))
-        for name, last in {"rating_before": -1, "rating_after": Window.currentRow}.items()
+    """The step from one estimate of the whole history to the next.
+
+    Unless a team has so many links that they are salted, every part of it works on one shuffle by team.
+    """
+
+    def own(name: str) -> Column:
+        return F.max(F.when(F.isnull("meetings"), F.col(name)))
+
+    pile = [*TEAM_WEEK, "pile"]
+    spread = pile if links.is_salted else ["node"]
+    assumed = own("rating_before").over(Window.partitionBy(*pile)).alias("assumed")
+    expected = F.col("meetings") / (1 + 10 ** ((F.col("rating_before") - F.col("assumed")) / TENFOLD_LEAD))
+    totals = [own(name).alias(name) for name in ("salts", "games", "assumed")]
+    totals.append((K_FACTOR * F.sum(F.col("score") - expected) / own("games")).alias("move"))
+    # These windows have one row for each pile of a team. The first pile of a week speaks for it.
+    career = Window.partitionBy("node")
+    frames = {
+        "rating_before": career.orderBy(*WEEK, "pile").rowsBetween(Window.unboundedPreceding, -1),
+        "rating_after": career.orderBy(*WEEK),
     }
+    ratings = [(START_RATING + F.zeroifnull(F.sum("move").over(rows))).alias(name) for name, rows in frames.items()]
 
     def sweep(history: DataFrame) -> DataFrame:
-        played = links.meet(history, "rating_before").groupBy("pair").agg(outcomes).selectExpr("inline(outcomes)")
-        return played.groupBy("node").agg(*totals).withColumns(ratings)
+        met = links.meet(history, "rating_before").repartition(links.partitions, *spread)
+        return met.select("*", assumed).groupBy(*pile).agg(*totals).select("*", *ratings).where("pile = 0")
 
     return sweep
 

@@ -1,6 +1,7 @@
 """What makes a loop of joins cheap: links that are prepared once, and many steps in one Spark job."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pressbox.runtime import session_settings
 from pressbox.sources.scratch import materialize
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_BY_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 # The most links of one source that share a salt, and the fewest that are worth a partition of their own.
 LINKS_PER_SALT = 100_000
 LINKS_PER_PARTITION = 20_000
@@ -27,9 +29,12 @@ class Links:
 
     The links are stored once, with a salt that splits those of a source that has many. So every step is
     balanced by construction, and can do without adaptive execution, which would plan anew after each shuffle.
+
+    If a node has several rows of state, ``along`` names the columns by which a link picks one of them.
     """
 
-    def __init__(self, links: DataFrame, links_per_salt: int = LINKS_PER_SALT):
+    def __init__(self, links: DataFrame, links_per_salt: int = LINKS_PER_SALT, along: Sequence[str] = ()):
+        self.along = along
         counted = links.groupBy("source").agg(F.ceil(F.count("*") / links_per_salt).cast("int").alias("salts"))
         salted = look_up(links, counted.where("salts > 1"), ["source"]).fillna(1, ["salts"])
         self.table = materialize(salted.withColumn("salt", F.pmod(F.hash(*links.columns), "salts")))
@@ -41,10 +46,11 @@ class Links:
         """The links, each with the given columns of its source. The state must carry each node's ``salts``."""
         # Without salts the state lies where the step before left it, and is not shuffled again.
         keys = {"source": "node"} | ({"salt": "explode(sequence(0, salts - 1))"} if self.is_salted else {})
-        sent = state.selectExpr(*(f"{value} AS {name}" for name, value in keys.items()), *columns)
-        return self.table.join(sent.hint("shuffle_hash"), list(keys))
+        sent = state.selectExpr(*(f"{value} AS {name}" for name, value in keys.items()), *self.along, *columns)
+        return self.table.join(sent.hint("shuffle_hash"), [*keys, *self.along])
 
     def run(self, state: DataFrame) -> DataFrame:
         """Store the state that some steps lead to. They are one Spark job, and share one shuffle of the links."""
-        with session_settings(state.sparkSession, LOOP_SETTINGS | {SHUFFLE_PARTITIONS: str(self.partitions)}):
+        layout = {SHUFFLE_PARTITIONS: str(self.partitions), SHUFFLE_BY_ALL_KEYS: "true" if self.is_salted else "false"}
+        with session_settings(state.sparkSession, LOOP_SETTINGS | layout):
             return materialize(state)

@@ -107,6 +107,12 @@ def test_elo_ratings_are_the_same_however_the_games_are_salted(results, links_pe
     assert_elo_history(elo_history(results, links_per_salt), brute_force.sides(GAMES))
 
 
+def test_elo_ratings_of_a_team_whose_opponents_of_one_week_fill_several_piles(spark, results):
+    games = [(2024, number % 3, "HOT", f"T{number % 20}", number % 5, number % 4) for number in range(90)]
+    found = elo_history(spark.createDataFrame(games, results.schema), links_per_salt=4)
+    assert_elo_history(found, brute_force.sides(games))
+
+
 @on_all_tables_at_once
 def test_expected_points_solve_their_equations(spark, landing):
     moves = [move[:3] for move in sql_rows(MOVES, landing)]
