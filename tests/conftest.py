@@ -17,7 +17,8 @@ from tests.odd_tables import write_empty_tables, write_odd_tables
 def spark(tmp_path_factory):
     # A zone with daylight saving exposes any code that reads the feeds' UTC times as local ones.
     session = (
-        SparkSession.builder.master("local[*]")
+        # As on a cluster, a task that is lost gets another attempt.
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
