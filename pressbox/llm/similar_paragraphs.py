@@ -5,11 +5,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressbox.llm.batches import map_groups
 from pressbox.operators.joins import look_up
+from pressbox.runtime import union_all
 from pressbox.sources.scratch import materialize
 
 # About how many paragraphs of each side one tile of a bucket compares.
@@ -32,9 +33,8 @@ def verified_links(members: DataFrame, shingles: DataFrame, similarity: float, t
     """Links (``left``, ``right``) that connect any two members of a bucket whose ``shingles`` are similar enough.
 
     Every member is first compared with its bucket's pivot, which settles pairs and floods of near copies
-    in linear work. Those that differ from it are strays. Most have too many shingles of their own to resemble
-    anything, as when a much-quoted passage is all that they share. The others are compared with all members,
-    in tiles of bounded size that return only a spanning forest.
+    in linear work. Those that differ from it are strays, and are compared further in ``stray_tiles``, which
+    are of bounded size and return only a spanning forest.
     """
     members = members.where(F.col("digest") != F.col("pivot"))
     pairs = look_up(members.select("digest", "pivot").distinct(), shingles, ["digest"], "inner")
@@ -44,38 +44,63 @@ def verified_links(members: DataFrame, shingles: DataFrame, similarity: float, t
     judged = look_up(members, pairs.select("digest", "pivot", (~alike).alias("stray")), ["digest", "pivot"], "inner")
     judged = materialize(judged)
 
-    hopeful = look_up(judged, _loners(shingles, similarity), ["digest"], "anti")
-    tiles = look_up(_tiles(materialize(hopeful), tile_rows), shingles, ["digest"], "inner")
+    tiles = look_up(stray_tiles(judged, shingles, similarity, tile_rows), shingles, ["digest"], "inner")
     among_strays = map_groups(tiles, "tile", partial(_forests, similarity=similarity), "left long, right long")
     to_pivots = judged.where(~F.col("stray")).select(F.col("pivot").alias("left"), F.col("digest").alias("right"))
     return to_pivots.union(among_strays).distinct()
 
 
-def _loners(shingles: DataFrame, similarity: float) -> DataFrame:
-    """The paragraphs that would fall short of the similarity even if one other held all their shared shingles."""
-    held = shingles.select("digest", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg(
-        F.count("*").alias("n"), F.max("digest").alias("digest"), F.max("size").alias("size")
-    )
-    own = holders.where("n = 1").groupBy("digest", "size").count()
-    return own.where((F.col("size") - F.col("count")) / F.col("size") < similarity).select("digest")
-
-
-def _tiles(judged: DataFrame, tile_rows: int) -> DataFrame:
-    """Lay a grid over each unsettled bucket, with blocks of its strays as rows and of all its members as columns."""
-    sizes = judged.groupBy("bucket").agg(F.count_if("stray").alias("strays"), F.count("*").alias("members"))
-    placed = look_up(judged, sizes.where("strays > 0 AND members > 1"), ["bucket"], "inner")
-    n_rows, n_columns = (F.ceil(F.col(side) / tile_rows) for side in ("strays", "members"))
+def stray_tiles(judged: DataFrame, shingles: DataFrame, similarity: float, tile_rows: int) -> DataFrame:
+    """The comparisons that the strays of each bucket need, as ``digest``, ``tile`` and which side ``probes``.
 
-    def cell(row: Column, column: Column, probes: bool) -> Column:
-        return F.struct(F.xxhash64("bucket", row, column).alias("tile"), F.lit(probes).alias("probes"))
+    A shingle that no other paragraph holds can only lower a similarity. So of paragraphs that differ in
+    nothing else, such as one form filled in many times, the shortest is the best partner for any other. And
+    the shorter of two similar paragraphs has so few such shingles that it would resemble its own like.
+    One that meets both conditions is an anchor. Any two similar members are connected through anchors, so
+    members are compared with anchors alone. A flood of one form has at most one.
+    """
+    size, common = F.col("size"), F.col("common")
+    hopeful = _profiles(shingles).where(common / size >= similarity)
+    members = materialize(look_up(judged.select("bucket", "digest", "stray"), hopeful, ["digest"], "inner"))
+    by_form = members.where(common / (2 * size - common) >= similarity).groupBy("bucket", "form")
+    shortest = F.min(F.struct("size", "digest", "stray")).alias("anchor")
+    anchors = materialize(by_form.agg(shortest).select("bucket", "anchor.digest", "anchor.stray"))
+
+    def seated(rows: DataFrame, grid: int, probes: bool) -> DataFrame:
+        return rows.select("digest", F.xxhash64("bucket", F.lit(grid)).alias("grid"), F.lit(probes).alias("probes"))
+
+    # Two members that are both like the pivot are connected already.
+    seats = [seated(anchors.where("stray"), 0, True), seated(members, 0, False)]
+    seats += [seated(members.where("stray"), 1, True), seated(anchors.where("NOT stray"), 1, False)]
+    return _cut_grids(union_all(seats), tile_rows)
+
+
+def _profiles(shingles: DataFrame) -> DataFrame:
+    """Each paragraph's ``size``, the number of its shingles ``common`` with any other, and their hash as ``form``."""
+    held = shingles.select("digest", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("n"), F.max("digest").alias("digest"))
+    # Shingles with a single holder are listed a second time, which cancels them out of the sum and the hash.
+    signed = union_all([held.withColumn("sign", F.lit(1)), holders.where("n = 1").withColumn("sign", F.lit(-1))])
+    return signed.groupBy("digest").agg(
+        F.count_if(F.col("sign") > 0).alias("size"),
+        F.sum("sign").alias("common"),
+        F.bit_xor(F.xxhash64("shingle")).alias("form"),
+    )
 
-    def numbers(count: Column) -> Column:
-        return F.sequence(F.lit(0).cast("long"), count - 1)
 
-    as_member = F.transform(numbers(n_rows), lambda row: cell(row, F.pmod("digest", n_columns), False))
-    as_stray = F.transform(numbers(n_columns), lambda column: cell(F.pmod("digest", n_rows), column, True))
-    return placed.select("digest", F.inline(F.when(F.col("stray"), F.concat(as_member, as_stray)).otherwise(as_member)))
+def _cut_grids(seats: DataFrame, tile_rows: int) -> DataFrame:
+    """Cut each ``grid`` into tiles, with blocks of its probes as rows and blocks of the others as columns."""
+    sizes = seats.groupBy("grid").agg(
+        F.ceil(F.count_if("probes") / tile_rows).alias("n_rows"),
+        F.ceil(F.count_if(~F.col("probes")) / tile_rows).alias("n_columns"),
+        (F.min("digest") != F.max("digest")).alias("several"),
+    )
+    placed = look_up(seats, sizes.where("n_rows > 0 AND n_columns > 0 AND several"), ["grid"], "inner")
+    across = F.when(F.col("probes"), F.col("n_columns")).otherwise(F.col("n_rows"))
+    crossed = placed.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), across - 1)))
+    in_row = F.xxhash64("grid", F.pmod("digest", "n_rows"), "block")
+    in_column = F.xxhash64("grid", "block", F.pmod("digest", "n_columns"))
+    return crossed.select("digest", F.when(F.col("probes"), in_row).otherwise(in_column).alias("tile"), "probes")
 
 
 def _forests(rows: pa.RecordBatch, bounds: np.ndarray, similarity: float) -> pa.RecordBatch:

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from pressbox.llm.paragraphs import RepeatRules
-from pressbox.llm.similar_paragraphs import verified_links
+from pressbox.llm.similar_paragraphs import stray_tiles, verified_links
 from pressbox.llm.substring_dedup import cut_repeats, find_repeats
 from tests.brute_force import clusters
 from tests.llm.support import LONG_TEXT, ODD_ROWS, prose
@@ -62,6 +62,28 @@ def test_a_crowded_bucket_loses_no_link_between_those_unlike_its_pivot(spark, ti
     assert clusters(tuples(verified_links(members, stored, 0.8, tile_rows))) == expected
 
 
+def test_forms_with_any_number_of_shingles_of_their_own_lose_no_link(spark):
+    chance, sets, expected = random.Random(8), [], []
+    for bucket in range(60):
+        forms = [{*range(30), *chance.sample(range(30, 42), chance.randrange(9))} for _ in range(4)]
+        numbers = range(12 * bucket, 12 * bucket + 12)
+        sets += [{*chance.choice(forms), *range(100 * (n + 1), 100 * (n + 1) + chance.randrange(10))} for n in numbers]
+        expected += [(a, b) for a, b in combinations(numbers, 2) if jaccard(sets[a], sets[b]) >= 0.8]
+    rows = [(digest // 12, digest, digest - digest % 12) for digest in range(len(sets))]
+    members = spark.createDataFrame(rows, "bucket long, digest long, pivot long")
+    stored = spark.createDataFrame(enumerate(map(sorted, sets)), "digest long, shingles array<long>")
+    assert clusters(tuples(verified_links(members, stored, 0.8, tile_rows=1))) == clusters(expected)
+
+
+def test_floods_of_filled_in_forms_take_work_in_proportion_to_their_size(spark):
+    # Copies of the first form resemble each other, those of the second fall just short of that.
+    forms = [(range(50), 5), (range(4, 50), 10)] * 1000
+    sets = [[*fixed, *range(100 * number, 100 * number + own)] for number, (fixed, own) in enumerate(forms, 1)]
+    stored = spark.createDataFrame(enumerate(sets), "digest long, shingles array<long>")
+    strays = stored.selectExpr("0L AS bucket", "digest", "true AS stray")
+    assert len(sets) <= stray_tiles(strays, stored, 0.8, tile_rows=10).count() < 2 * len(sets)
+
+
 def test_a_passage_of_fifty_words_is_cut_whole_wherever_it_lies_and_its_first_copy_stays(corpus):
     rows = []
     for number in range(40):
