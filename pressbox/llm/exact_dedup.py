@@ -2,17 +2,19 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressbox.llm.documents import KEY, document_key, keep_documents, keyed_texts
 from pressbox.operators.joins import look_up
-from pressbox.sources.scratch import materialize
+from pressbox.sources.scratch import discard, materialize
 
 # Every run of white space but a lone blank, which is already what it would be replaced with.
 UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
-# Entries with one digest merge only if these two witnesses of the text, taken apart from the digest, agree too.
-VERIFIED_DIGEST = ["digest", "n_bytes", "checksum"]
+# A digest comes with two witnesses of the text that are taken apart from it.
+SIGNATURE = ["digest", "n_bytes", "checksum"]
+# What entries must agree in to merge. Different texts with one signature are its variants.
+VERIFIED_DIGEST = [*SIGNATURE, "variant"]
 
 
 def sha256(text: Column) -> Column:
@@ -20,7 +22,13 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def find_exact_copies(docs: DataFrame, fan_in: int = 8, digest: Callable[[Column], Column] = sha256) -> DataFrame:
+def find_exact_copies(
+    docs: DataFrame,
+    fan_in: int = 8,
+    digest: Callable[[Column], Column] = sha256,
+    checksum: Callable[[Column], Column] = F.xxhash64,
+    compare_texts: bool = True,
+) -> DataFrame:
     """Group documents whose texts are the same once each run of ASCII white space is one blank.
 
     Returns, for every input row: ``doc_id``, ``keep_id`` (the smallest id of its group), ``group_size``,
@@ -31,7 +39,11 @@ def find_exact_copies(docs: DataFrame, fan_in: int = 8, digest: Callable[[Column
     ``log2(fan_in)`` steps at a time, and is merged there. Every merge keeps the smallest id of the
     entries that agree in digest, length and an independent checksum. Runs are spread over tasks by
     digest, so even the root is in no single task, and a group of any size is at most ``fan_in`` rows of
-    a merge. Texts are read once and never shuffled.
+    a merge. No text passes through the tree.
+
+    The texts that were merged are then compared byte by byte. If any differ, they are told apart and the runs
+    are merged again, so the result is exact whatever the digest. That reads the texts a second time and
+    joins them to the repeated digests. Turn ``compare_texts`` off to spare that and rely on the hashes alone.
 
     Null and empty texts form one group; a text of white space alone is not empty. Of rows that tie for
     the smallest id exactly one is kept. A null id is kept only if its group has no other. Length makes
@@ -39,19 +51,19 @@ def find_exact_copies(docs: DataFrame, fan_in: int = 8, digest: Callable[[Column
     """
     if fan_in < 2:
         raise ValueError("a merge needs a fan_in of at least 2")
-    evened = keyed_texts(docs).withColumn("text", F.regexp_replace("text", UNEVEN_SPACE, " "))
-    # Stored, so that the numbers of rows and runs stay as they are when a task is run again.
-    entries = materialize(
-        evened.select(
-            *KEY,
-            digest(F.col("text")).alias("digest"),
-            F.octet_length("text").alias("n_bytes"),
-            F.xxhash64("text").alias("checksum"),
-            F.spark_partition_id().cast("long").alias("run"),
-            F.monotonically_increasing_id().alias("row"),
-        )
-    )
-    root = merge_runs(entries, fan_in).drop("run")
+    text = F.col("text")
+    texts = keyed_texts(docs).withColumn("text", F.regexp_replace(text, UNEVEN_SPACE, " "))
+    texts = texts.withColumns({"digest": digest(text), "n_bytes": F.octet_length(text), "checksum": checksum(text)})
+    entries = _entries(texts.withColumn("variant", F.lit(0)))
+    root = materialize(merge_runs(entries, fan_in))
+    if compare_texts:
+        merged = materialize(root.where("group_size > 1").select(SIGNATURE))
+        variants = materialize(_further_variants(texts.join(merged, SIGNATURE, "semi")))
+        if not variants.isEmpty():
+            discard(entries, root)
+            entries = _entries(look_up(texts, variants, [*SIGNATURE, "text"]).fillna(0, ["variant"]))
+            root = materialize(merge_runs(entries, fan_in))
+        discard(merged, variants)
     return look_up(entries, root, VERIFIED_DIGEST, "inner").select(
         "doc_id",
         F.col("smallest.key.doc_id").alias("keep_id"),
@@ -62,9 +74,9 @@ def find_exact_copies(docs: DataFrame, fan_in: int = 8, digest: Callable[[Column
     )
 
 
-def drop_exact_copies(docs: DataFrame) -> DataFrame:
+def drop_exact_copies(docs: DataFrame, compare_texts: bool = True) -> DataFrame:
     """The rows that ``find_exact_copies`` keeps, with all their columns."""
-    return keep_documents(docs, find_exact_copies(docs).where("kept"))
+    return keep_documents(docs, find_exact_copies(docs, compare_texts=compare_texts).where("kept"))
 
 
 def merge_runs(entries: DataFrame, fan_in: int) -> DataFrame:
@@ -80,4 +92,16 @@ def merge_runs(entries: DataFrame, fan_in: int) -> DataFrame:
             F.min("smallest").alias("smallest"), F.sum("group_size").alias("group_size")
         )
         if reach > last_run:
-            return runs
+            return runs.drop("run")
+
+
+def _entries(texts: DataFrame) -> DataFrame:
+    """Each row's entry in its ``run``. Stored, so that the numbers stay as they are when a task is run again."""
+    run, row = F.spark_partition_id().cast("long"), F.monotonically_increasing_id()
+    return materialize(texts.select(*KEY, *VERIFIED_DIGEST, run.alias("run"), row.alias("row")))
+
+
+def _further_variants(texts: DataFrame) -> DataFrame:
+    """All distinct texts but the first of each signature, numbered from 1. Copies are folded before the shuffle."""
+    variant = F.row_number().over(Window.partitionBy(*SIGNATURE).orderBy("text")) - 1
+    return texts.select(*SIGNATURE, "text").distinct().withColumn("variant", variant).where("variant > 0")

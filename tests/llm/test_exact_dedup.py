@@ -2,17 +2,23 @@
 
 import re
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from pressbox.llm.exact_dedup import drop_exact_copies, find_exact_copies
+from pressbox.sources.scratch import materialize
 from tests.llm.support import ODD_ROWS, id_order
 from tests.support import executed_plan, tuples
 
 SPACED = [(20, "a b"), (21, "a \t\n\x0b\x0c\rb"), (22, "a\nb"), (23, "a b "), (24, "a b"), (25, "A b"), (26, "\n")]
 
 
+def first_letter(text):
+    return F.substring(text, 1, 1)
+
+
 def assert_grouped(found, rows):
     groups = defaultdict(list)
     for doc_id, text in rows:
@@ -33,15 +39,28 @@ def test_each_text_keeps_its_smallest_id(corpus, rows):
 @pytest.mark.parametrize(("fan_in", "merges"), [(2, 4), (4, 2), (16, 1)])
 def test_the_tree_merges_sorted_runs_without_python(corpus, fan_in, merges):
     rows = [(number, "hot" if number % 3 == 0 else str(number % 50)) for number in range(300)]
-    found = find_exact_copies(corpus(rows, partitions=11), fan_in)
-    plan = executed_plan(found)
+    plans = []
+
+    def store(step):
+        plans.append(executed_plan(step))
+        return materialize(step)
+
+    with patch("pressbox.llm.exact_dedup.materialize", store):
+        found = find_exact_copies(corpus(rows, partitions=11), fan_in)
+    plan = "".join([*plans, executed_plan(found)])
     assert plan.count("SortAggregate") == 2 * merges and not re.search("Python|Arrow|Pandas", plan)
     assert_grouped(found, rows)
 
 
 def test_texts_whose_digests_collide_stay_apart(corpus):
     rows = [(1, "ab"), (2, "ac"), (3, "ab"), (4, "abc")]
-    assert_grouped(find_exact_copies(corpus(rows), digest=lambda text: F.substring(text, 1, 1)), rows)
+    assert_grouped(find_exact_copies(corpus(rows), digest=first_letter, compare_texts=False), rows)
+
+
+def test_texts_that_collide_in_digest_length_and_checksum_are_told_apart_by_their_bytes(corpus):
+    rows = [*ODD_ROWS, *SPACED, *((100 + number, f"a{number % 7}{' ' * (1 + number % 2)}") for number in range(40))]
+    found = find_exact_copies(corpus(rows, partitions=5), fan_in=2, digest=first_letter, checksum=first_letter)
+    assert_grouped(found, rows)
 
 
 def test_dropping_leaves_one_whole_row_of_each_text(corpus):
