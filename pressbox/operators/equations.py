@@ -14,6 +14,9 @@ from pressbox.sources.scratch import discard, materialize
 STEPS_PER_JOB = 16
 # Walks die out slowly if more than this share of those under way outlives a job.
 SLOW_DECAY = 0.1
+# Where they die out faster, a blend must leave this many times less than the plain sum. On a long chain
+# it sends part of the residual back to the start, which costs more jobs than a small gain saves.
+CLEAR_GAIN = 100
 
 
 def solve_means(
@@ -28,9 +31,9 @@ def solve_means(
     Read as a random walk from node to source, every walk must be able to end, at a null source or by the prior.
 
     Each job passes the residual through the terms several times, and the passes add up to the values. Where
-    walks die out slowly, they are instead blended so as to leave the least residual, which is restarted GMRES
-    (Saad and Schultz, 1986). The chance that a walk is still under way is passed along too, since it bounds
-    how far a residual can add up to an error.
+    walks die out slowly, or where it gains much, they are instead blended so as to leave the least residual,
+    which is restarted GMRES (Saad and Schultz, 1986). The chance that a walk is still under way is passed along
+    too, since it bounds how far a residual can add up to an error.
     """
     terms = materialize(terms)
     totals = terms.groupBy("node").agg(F.sum("weight").alias("weight"), F.sum("constant").alias("constant"))
@@ -41,6 +44,11 @@ def solve_means(
     start = nodes.selectExpr("number AS node", "mass", "constant / mass AS base", "0D AS value", "1D AS under_way")
     state = start.join(links.table.where("share IS NULL").select("node", "salts"), "node")
     state, stored, under_way, mean_steps = state.withColumn("residual", F.col("base")), terms, 1.0, math.inf
+    first_blend = True
+
+    def close_enough(residual: float) -> bool:
+        return not residual or residual * mean_steps <= max_error
+
     for job in count(1):
         passes = _passes(links, state, "residual", STEPS_PER_JOB)
         stored, spent = links.run(passes.join(state.select("node", "mass", "base", "value"), "node")), stored
@@ -48,16 +56,23 @@ def solve_means(
 
         state, before = _blend(stored, np.ones(STEPS_PER_JOB)), under_way
         under_way, residual = _progress(stored)
-        if residual and under_way > SLOW_DECAY * before:
-            state = _blend(stored, _best_shares(stored))
-            _, residual = _progress(state)
-            if job == 1:
-                # Rounding in a blend is in proportion to the residual, and so matters only in the first.
-                state = _with_true_residual(links, state)
         if under_way < 1:
             mean_steps = min(mean_steps, job * STEPS_PER_JOB / (1 - under_way))
-        if not residual or residual * mean_steps <= max_error:
+        if close_enough(residual):
             break
+        decay = under_way / before if before else 0.0
+        if decay <= SLOW_DECAY and close_enough(residual * decay):
+            continue
+
+        blended = _blend(stored, _best_shares(stored))
+        _, left = _progress(blended)
+        if decay > SLOW_DECAY or left * CLEAR_GAIN < residual:
+            state = blended
+            if close_enough(left):
+                break
+            if first_blend:
+                # Rounding in a blend is in proportion to the residual, and so matters only in the first.
+                state, first_blend = _with_true_residual(links, state), False
 
     solved = nodes.join(state.select(F.col("node").alias("number"), "value"), "number")
     solved = materialize(solved.select("node", "weight", "constant", "value"))

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from pressbox.models.forecast import fantasy_points_forecast, forecast_examples,
 from pressbox.models.probabilities import pass_examples, pass_model, pass_probability_model, win_probability_model
 from pressbox.models.strength import strength_ratings, team_strength_ratings
 from pressbox.operators.equations import solve_means
+from pressbox.operators.iteration import Links
 from pressbox.runtime import concurrently
 from pressbox.sources.landing import read_landed
 from pressbox.sources.scratch import shared_folder
@@ -88,11 +90,14 @@ def test_strength_ratings_of_ties_rematches_and_separate_leagues(results):
     assert_strength_ratings(strength_ratings(results), brute_force.sides(GAMES))
 
 
-def test_equations_with_a_hot_source_are_solved_by_salted_joins_that_leave_one_table(spark):
+def test_equations_with_a_hot_source_are_solved_by_a_few_salted_jobs_that_leave_one_table(spark):
     terms = [(node, source, node % 7) for node in range(60) for source in (0, (node * 17 + 5) % 60, node // 2)]
     frame = spark.createDataFrame(terms, "node int, source int, constant int").withColumn("weight", F.lit(1))
     tables_before = len(os.listdir(shared_folder(spark)))
-    solved = solve_means(frame, 1e-9, prior_weight=0.5, links_per_salt=5)
+    with patch.object(Links, "run", autospec=True, side_effect=Links.run) as jobs:
+        solved = solve_means(frame, 1e-9, prior_weight=0.5, links_per_salt=5)
+    # Plain sums would take ten.
+    assert jobs.call_count <= 3
     assert dict(tuples(solved.select("node", "value"))) == pytest.approx(brute_force.solve(terms, 0.5), abs=1e-9)
     assert len(os.listdir(shared_folder(spark))) == tables_before + 1
 
