@@ -15,6 +15,8 @@ UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 SIGNATURE = ["digest", "n_bytes", "checksum"]
 # What entries must agree in to merge. Different texts with one signature are its variants.
 VERIFIED_DIGEST = [*SIGNATURE, "variant"]
+# The most 64-bit words in the filter of repeated signatures, and so the most rows that are broadcast.
+FILTER_WORDS = 1 << 20
 
 
 def sha256(text: Column) -> Column:
@@ -42,8 +44,9 @@ def find_exact_copies(
     a merge. No text passes through the tree.
 
     The texts that were merged are then compared byte by byte. If any differ, they are told apart and the runs
-    are merged again, so the result is exact whatever the digest. That reads the texts a second time and
-    joins them to the repeated digests. Turn ``compare_texts`` off to spare that and rely on the hashes alone.
+    are merged again, so the result is exact whatever the digest. That reads the texts a second time, and
+    shuffles those that pass a bit filter of the repeated signatures. Tens of millions of those fill the filter,
+    and then every distinct text is shuffled once. Turn ``compare_texts`` off to rely on the hashes alone.
 
     Null and empty texts form one group; a text of white space alone is not empty. Of rows that tie for
     the smallest id exactly one is kept. A null id is kept only if its group has no other. Length makes
@@ -57,13 +60,16 @@ def find_exact_copies(
     entries = _entries(texts.withColumn("variant", F.lit(0)))
     root = materialize(merge_runs(entries, fan_in))
     if compare_texts:
-        merged = materialize(root.where("group_size > 1").select(SIGNATURE))
-        variants = materialize(_further_variants(texts.join(merged, SIGNATURE, "semi")))
-        if not variants.isEmpty():
+        distinct = _maybe_among(texts, root.where("group_size > 1")).select(*SIGNATURE, "text").distinct()
+        collided = materialize(distinct.groupBy(SIGNATURE).count().where("count > 1"))
+        if not collided.isEmpty():
+            variant = F.row_number().over(Window.partitionBy(*SIGNATURE).orderBy("text"))
+            variants = materialize(distinct.join(collided, SIGNATURE).withColumn("variant", variant))
             discard(entries, root)
             entries = _entries(look_up(texts, variants, [*SIGNATURE, "text"]).fillna(0, ["variant"]))
             root = materialize(merge_runs(entries, fan_in))
-        discard(merged, variants)
+            discard(variants)
+        discard(collided)
     return look_up(entries, root, VERIFIED_DIGEST, "inner").select(
         "doc_id",
         F.col("smallest.key.doc_id").alias("keep_id"),
@@ -101,7 +107,10 @@ def _entries(texts: DataFrame) -> DataFrame:
     return materialize(texts.select(*KEY, *VERIFIED_DIGEST, run.alias("run"), row.alias("row")))
 
 
-def _further_variants(texts: DataFrame) -> DataFrame:
-    """All distinct texts but the first of each signature, numbered from 1. Copies are folded before the shuffle."""
-    variant = F.row_number().over(Window.partitionBy(*SIGNATURE).orderBy("text")) - 1
-    return texts.select(*SIGNATURE, "text").distinct().withColumn("variant", variant).where("variant > 0")
+def _maybe_among(texts: DataFrame, signatures: DataFrame) -> DataFrame:
+    """All texts with one of the signatures, and those that share a bit of the filter with one by chance."""
+    slot = F.xxhash64("n_bytes", "checksum")
+    word = F.shiftright(slot, 6).bitwiseAND(FILTER_WORDS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
+    words = signatures.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return texts.withColumn("word", word).join(F.broadcast(words), "word").where(F.col("bits").bitwiseAND(bit) != 0)
