@@ -1,6 +1,7 @@
 """Play-by-play: one row per delivery of a play, with replays and late corrections."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def clean_pbp(bronze: DataFrame) -> DataFrame:
     Rows whose id cannot be truncated share a null id, and the one kept flags its season.
     """
     typed = convert_to_int_checked(drop_nulls(bronze, "game_id", "play_id"), *WHOLE_NUMBERS)
-    return convert(keep_latest(typed, PLAY_KEY), F.upper, *PLAY_TEAMS)
+    return convert(keep_latest(typed, PLAY_KEY, wide=True), F.upper, *PLAY_TEAMS)
 
 
 def typed_plays(pbp: DataFrame) -> DataFrame:
@@ -38,9 +39,9 @@ def typed_plays(pbp: DataFrame) -> DataFrame:
     return convert(keyed, F.upper, *PLAY_TEAMS)
 
 
-def latest_plays(pbp: DataFrame) -> DataFrame:
-    """Each play's newest usable delivery, whether or not its season passes the checks."""
-    return keep_latest(typed_plays(pbp), PLAY_KEY)
+def latest_plays(pbp: DataFrame, wide: bool = False) -> DataFrame:
+    """Each play's newest usable delivery, whether or not its season passes the checks. See ``keep_latest``."""
+    return keep_latest(typed_plays(pbp), PLAY_KEY, wide)
 
 
 def landed_plays(spark: SparkSession, landing: str) -> DataFrame:
@@ -55,4 +56,4 @@ def play_slice() -> Column:
 
 PBP = Dataset("pbp", ("game_id", "play_id"), clean_pbp, dict.fromkeys(PLAY_TEAMS, 0.10))
 # For old seasons that will never be corrected: bad numbers become null, and no null rate applies.
-PBP_LENIENT = replace(PBP, transform=latest_plays, max_null_rates={})
+PBP_LENIENT = replace(PBP, transform=partial(latest_plays, wide=True), max_null_rates={})

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from pressbox.functions.values import count_filled, named
 from pressbox.operators.columns import present
 from pressbox.operators.joins import look_up
+from pressbox.runtime import SMALL_SPLITS, session_defaults
+from pressbox.sources.scratch import materialize
 
 RECORD_ID = "record_id"
+# A filter of repeated keys has at most 2^20 words of 64 bits, which bounds its broadcast. A key sets three bits of one.
+WORD_BITS, PLACE_BITS, PLACES = 20, 6, 3
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -22,6 +26,46 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) ->
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def repeat_filter(rows: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+    """A Bloom filter of the keys that occur more than once. Only a hash of each key is shuffled."""
+    repeated = rows.groupBy(_key_hash(key).alias("hash")).count().where(F.col("count") > 1)
+    word, bits = _filter_place(F.col("hash"))
+    return repeated.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+
+def split_repeats(
+    rows: DataFrame, key: Sequence[Column | str], repeats: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that are surely alone with their key, and the others. Neither part is shuffled.
+
+    All rows of a key are in the same part. The second also gets a few single rows, and more of them as tens of
+    millions of repeated keys fill the filter. The rows are read several times, so they must be deterministic.
+
+    Args:
+        repeats: The rows' ``repeat_filter``. By default it is computed now, once for all uses of the parts.
+    """
+    if repeats is None:
+        with session_defaults(rows.sparkSession, SMALL_SPLITS):
+            repeats = materialize(repeat_filter(rows, key))
+    word, bits = _filter_place(_key_hash(key))
+    probed = rows.join(F.broadcast(repeats), word == F.col("_word"), "left")
+    repeated = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(~repeated).drop("_word", "_bits"), probed.where(repeated).drop("_word", "_bits")
+
+
+def _key_hash(key: Sequence[Column | str]) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*key), 64 - WORD_BITS - PLACES * PLACE_BITS)
+
+
+def _filter_place(key_hash: Column) -> tuple[Column, Column]:
+    """The number of a key's word in the filter, and its bits there."""
+    bits = F.lit(0).cast("long")
+    for number in range(PLACES):
+        place = F.shiftright(key_hash, number * PLACE_BITS).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    return F.shiftright(key_hash, PLACES * PLACE_BITS), bits
+
+
 def latest_first(rows: DataFrame) -> Column:
     """The order from the newest delivery to the oldest.
 
@@ -42,8 +86,15 @@ def _record_id(rows: DataFrame) -> Column:
     return F.xxhash64(F.to_json(F.struct(*map(named, rows.columns))))
 
 
-def keep_latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's newest delivery."""
+def keep_latest(rows: DataFrame, key: Sequence[str], wide: bool = False) -> DataFrame:
+    """Each key's newest delivery.
+
+    ``wide`` is for callers that keep many columns. It spends a job on the keys first, so that only the rows
+    of repeated keys are sorted and shuffled.
+    """
+    if wide:
+        single, repeated = split_repeats(rows, key)
+        return single.union(keep_latest(repeated, key))
     return keep_first(rows, key, [latest_first(rows)])
 
 
@@ -52,13 +103,12 @@ def keep_most_complete(rows: DataFrame, key: Sequence[str], scored: Iterable[str
     return keep_first(rows, key, [count_filled(present(rows, scored)).desc(), latest_first(rows)])
 
 
-def drop_replays(rows: DataFrame) -> DataFrame:
+def drop_replays(rows: DataFrame, wide: bool = False) -> DataFrame:
     """One copy of each delivery. Rows that share a ``record_id`` are copies, so their content is not compared.
 
-    With ``season`` leading the key, the rows come out in the order that a write by season needs. Rows that
-    came without ``record_id`` are compared whole.
+    Rows that came without ``record_id`` are compared whole. For ``wide`` see ``keep_latest``.
     """
-    return keep_latest(rows, ["season", RECORD_ID]) if RECORD_ID in rows.columns else rows.distinct()
+    return keep_latest(rows, ["season", RECORD_ID], wide) if RECORD_ID in rows.columns else rows.distinct()
 
 
 def with_repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -32,7 +32,7 @@ def silver_checks(dataset: Dataset, cleaned: DataFrame) -> list[Check]:
 
 def silver_schema(dataset: Dataset, extract: DataFrame) -> StructType:
     """The columns that an extract has in silver, apart from the load time."""
-    return dataset.transform(select_seasons(extract)).drop(BAD_CAST).schema
+    return dataset.transform(select_seasons(extract).limit(0)).drop(BAD_CAST).schema
 
 
 def clean_silver(

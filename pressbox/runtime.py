@@ -1,5 +1,6 @@
 """Small helpers for working with a caller's Spark session."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,8 +19,13 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+# In a sort or a hash table, rows take over ten times their size in Parquet. Spark's default split is 128 MB.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
 _SETTINGS_LOCKS = WeakValueDictionary()
 _REGISTRY_LOCK = Lock()
+# How many blocks rely on each default that is filled in, by session and setting.
+_DEFAULT_USERS: Counter[tuple[str, str]] = Counter()
+_DEFAULTS_LOCK = Lock()
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -65,22 +71,31 @@ def session_settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterato
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in the settings that the session leaves open, for the length of a ``with`` block.
 
-    Threads need not take turns, since each only unsets what it found unset. That suits settings that
-    bear on speed alone, because one thread may lose them early when another finishes.
+    Threads need not take turns. A setting stays until the last block that asked for it has ended.
     """
-    left_open = [key for key in defaults if spark.conf.get(key, None) is None]
+    session, used = spark._jsparkSession.sessionUUID(), []
     try:
-        for key in left_open:
-            spark.conf.set(key, defaults[key])
+        with _DEFAULTS_LOCK:
+            for key, value in defaults.items():
+                if spark.conf.get(key, None) is None:
+                    spark.conf.set(key, value)
+                elif (session, key) not in _DEFAULT_USERS:
+                    continue
+                _DEFAULT_USERS[session, key] += 1
+                used.append(key)
         yield
     finally:
-        for key in left_open:
-            spark.conf.unset(key)
+        with _DEFAULTS_LOCK:
+            for key in used:
+                _DEFAULT_USERS[session, key] -= 1
+                if not _DEFAULT_USERS[session, key]:
+                    del _DEFAULT_USERS[session, key]
+                    spark.conf.unset(key)
 
 
 @contextmanager
 def assured_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Like ``session_defaults``, for settings that must hold to the end of the block. Threads take turns."""
+    """Like ``session_defaults``, but threads take turns, so that the block sees no other's ``session_settings``."""
     with _settings_lock(spark), session_defaults(spark, defaults):
         yield
 

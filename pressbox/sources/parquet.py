@@ -4,16 +4,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from pressbox.runtime import session_defaults
+from pressbox.runtime import SMALL_SPLITS, session_defaults
 
 # Spark fuses a stage into one generated method, which for rows as wide as plays takes the JVM longer to
 # compile than a million rows take to copy. Above this many columns the unfused code is just as fast.
 WRITE_SETTINGS = {"spark.sql.codegen.maxFields": "30"}
+# By default a task sorts all its rows by partition before it writes the first. With a file open for each
+# partition they stream through. Only a task that meets more partitions sorts the rest of its split.
+PARTITIONED_SETTINGS = WRITE_SETTINGS | SMALL_SPLITS | {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+# Stores ids and times as differences, which takes about a fifth off a table of plays.
+PARTITIONED_SETTINGS |= {"parquet.writer.version": "v2"}
+# For working copies that only the job itself reads.
+COMPACT = {"compression": "zstd"}
 
 
 def write_parquet(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error", **options: str
 ) -> None:
-    """Write rows as Snappy Parquet. The session's settings are left as they were."""
-    with session_defaults(rows.sparkSession, WRITE_SETTINGS):
-        rows.write.options(**options).parquet(path, mode, list(partition_by), compression="snappy")
+    """Write rows as Parquet, by default with Snappy. The session's settings are left as they were."""
+    with session_defaults(rows.sparkSession, PARTITIONED_SETTINGS if partition_by else WRITE_SETTINGS):
+        rows.write.option("compression", "snappy").options(**options).parquet(path, mode, list(partition_by))

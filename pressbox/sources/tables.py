@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from pressbox.errors import LayoutError, MissingSeasonError
 from pressbox.functions.values import named
-from pressbox.runtime import concurrently, empty_frame, union_all
+from pressbox.runtime import SMALL_SPLITS, concurrently, empty_frame, session_defaults, union_all
 from pressbox.sources import files
 from pressbox.sources.parquet import write_parquet
 from pressbox.sources.scratch import discard, materialize, temporary_folder
@@ -19,6 +19,8 @@ from pressbox.sources.seasons import Seasons, group_by_schema, season_list, seas
 BY_SEASON = ("season",)
 UNPARTITIONED = ()
 LOADED_AT = "silver_loaded_at"
+# Files with fewer rows than this on average cost more to open than a shuffle that unites them.
+MIN_FILE_ROWS = 1000
 
 
 def with_load_time(rows: DataFrame, name: str | None, time: datetime | None = None) -> DataFrame:
@@ -26,6 +28,13 @@ def with_load_time(rows: DataFrame, name: str | None, time: datetime | None = No
     return rows.withColumn(name, F.lit(time or datetime.now(timezone.utc))) if name else rows
 
 
+def _scattered(rows: DataFrame, layout: Sequence[str]) -> bool:
+    """Whether the rows would make tiny files if every task wrote its own. Only the partition columns are counted."""
+    by_file = rows.groupBy(F.spark_partition_id(), *map(named, layout)).agg(F.count("*").alias("_rows"))
+    with session_defaults(rows.sparkSession, SMALL_SPLITS):
+        return (by_file.agg(F.avg("_rows")).collect()[0][0] or 0) < MIN_FILE_ROWS
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table and the columns that it is partitioned by."""
@@ -41,6 +50,7 @@ class Table:
         *,
         loaded_at: str | None = None,
         rebalance: bool = False,
+        **options: str,
     ) -> None:
         """Store rows.
 
@@ -51,11 +61,13 @@ class Table:
             loaded_at: The name of a column to add with the time of this write.
             rebalance: Shuffle the rows into well-sized files first; Spark splits partitions that are
                 too large for one task. Without it every task writes a file for each partition it meets.
+            options: For the Parquet writer.
         """
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         mode, reach = ("overwrite", "static") if mode == "rebuild" else (mode, "dynamic")
-        write_parquet(with_load_time(rows, loaded_at), self.path, self.partition_by, mode, partitionOverwriteMode=reach)
+        rows = with_load_time(rows, loaded_at)
+        write_parquet(rows, self.path, self.partition_by, mode, partitionOverwriteMode=reach, **options)
 
     def replace_seasons(self, rows: DataFrame, seasons: Sequence[int], rebalance: bool = False) -> None:
         """Replace the given seasons, whole, by their rows. See ``replace``."""
@@ -67,6 +79,7 @@ class Table:
         The column may stand anywhere among the partition columns. One job overwrites the partitions that
         the rows have, once it has succeeded. Partitions of those values that got no row, such as a week whose
         games have all moved, are then overwritten with none. No other file is touched.
+        Under several partition columns the rows are also rebalanced if they would otherwise make tiny files.
 
         Raises:
             LayoutError: If the table must be rebuilt, because it is not partitioned by the column or was stored
@@ -82,7 +95,7 @@ class Table:
         )
         partitions = [path for pattern in folders for path in files.list_paths(self.spark, pattern)]
         old_files = {partition: files.first_file(self.spark, partition) for partition in partitions}
-        self.write(rows, rebalance=rebalance or len(layout) > 1)
+        self.write(rows, rebalance=rebalance or (len(layout) > 1 and _scattered(rows, layout)))
 
         stale = [path for path, file in old_files.items() if file and files.exists(self.spark, f"{path}/{file}")]
         no_rows = empty_frame(self.spark, rows.drop(*layout).schema)
