@@ -7,8 +7,18 @@ from pyspark.sql import functions as F
 
 from pressbox.operators import dedup
 from pressbox.runtime import session_defaults
+from pressbox.streaming import layers
 from tests.support import assert_same_table, data_files
-from tests.writes import watched_writes
+from tests.writes import PLAYS, assert_lean, season_of_plays, watched_writes
+
+
+@pytest.fixture
+def landing(land):
+    return land(**season_of_plays())
+
+
+def assert_corrected(plays):
+    assert (plays.count(), plays.where(F.col("record_id") >= PLAYS).count()) == (PLAYS, PLAYS // 100)
 
 
 @pytest.mark.parametrize("word_bits", [dedup.WORD_BITS, 2])
@@ -38,3 +48,7 @@ def test_a_default_stays_until_its_last_user_is_done(spark):
         first.close()
         assert spark.conf.get(key, None) == "5"
     assert spark.conf.get(key, None) is None
+
+
+def test_live_plays_are_shuffled_on_arrival_and_not_again(spark, landing):
+    assert_corrected(assert_lean(spark, layers.stream_pbp_dedup, landing, 1.1))
