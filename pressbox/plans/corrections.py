@@ -8,7 +8,7 @@ from pressbox.operators.dedup import latest_first
 from pressbox.sources import files
 from pressbox.sources.landing import read_landed
 from pressbox.sources.merged import MergedTable
-from pressbox.sources.parquet import write_parquet
+from pressbox.sources.parquet import COMPACT, write_parquet
 from pressbox.sources.scratch import temporary_folder
 from pressbox.sources.tables import LOADED_AT, Lake
 
@@ -25,7 +25,7 @@ def pbp_corrections_upsert(spark: SparkSession, landing: str, lake_root: str | N
 
     # The landed rows are in no order, so they are dealt out once instead of being scanned for every year.
     folder = temporary_folder(spark, "batches")
-    write_parquet(deliveries.withColumn("year", F.year("received_at")), f"{folder}/plays", ["year"])
+    write_parquet(deliveries.withColumn("year", F.year("received_at")), f"{folder}/plays", ["year"], **COMPACT)
     for year in files.list_numbers(spark, f"{folder}/plays", "year="):
         table.merge(spark.read.schema(deliveries.schema).parquet(f"{folder}/plays/year={year}"))
     files.remove_temporary_folder(spark, folder)

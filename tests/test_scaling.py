@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressbox.operators import dedup
+from pressbox.plans import corrections
 from pressbox.runtime import session_defaults
 from pressbox.streaming import layers
 from tests.support import assert_same_table, data_files
@@ -52,3 +53,7 @@ def test_a_default_stays_until_its_last_user_is_done(spark):
 
 def test_live_plays_are_shuffled_on_arrival_and_not_again(spark, landing):
     assert_corrected(assert_lean(spark, layers.stream_pbp_dedup, landing, 1.1))
+
+
+def test_corrections_do_not_shuffle_the_stored_plays(spark, landing):
+    assert_corrected(assert_lean(spark, corrections.pbp_corrections_upsert, landing, 1.1))
