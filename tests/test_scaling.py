@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressbox.operators import dedup
-from pressbox.plans import corrections
+from pressbox.plans import corrections, jobs
 from pressbox.runtime import session_defaults
 from pressbox.streaming import layers
 from tests.support import assert_same_table, data_files
@@ -57,3 +57,7 @@ def test_live_plays_are_shuffled_on_arrival_and_not_again(spark, landing):
 
 def test_corrections_do_not_shuffle_the_stored_plays(spark, landing):
     assert_corrected(assert_lean(spark, corrections.pbp_corrections_upsert, landing, 1.1))
+
+
+def test_cleaning_shuffles_only_repeated_plays(spark, landing):
+    assert_corrected(assert_lean(spark, jobs.pbp_silver_clean, landing, 0.1))
