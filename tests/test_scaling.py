@@ -61,3 +61,7 @@ def test_corrections_do_not_shuffle_the_stored_plays(spark, landing):
 
 def test_cleaning_shuffles_only_repeated_plays(spark, landing):
     assert_corrected(assert_lean(spark, jobs.pbp_silver_clean, landing, 0.1))
+
+
+def test_streamed_plays_reach_bronze_without_a_sort(spark, landing):
+    assert assert_lean(spark, layers.stream_pbp_bronze_ingest, landing, 0).count() == PLAYS + PLAYS // 50
