@@ -65,3 +65,7 @@ def test_cleaning_shuffles_only_repeated_plays(spark, landing):
 
 def test_streamed_plays_reach_bronze_without_a_sort(spark, landing):
     assert assert_lean(spark, layers.stream_pbp_bronze_ingest, landing, 0).count() == PLAYS + PLAYS // 50
+
+
+def test_cleaning_behind_rules_shuffles_only_repeated_plays(spark, landing):
+    assert_corrected(assert_lean(spark, jobs.pbp_rules_to_silver, landing, 0.1))
