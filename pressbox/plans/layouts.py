@@ -27,7 +27,7 @@ def publish_plays(
 
     Only the seasons in ``pbp`` are replaced. ``loaded_at`` names the column for the load time; None leaves it out.
     """
-    plays = with_load_time(latest_plays(pbp), loaded_at)
+    plays = with_load_time(latest_plays(pbp, wide=True), loaded_at)
     table = lake.table("silver", name, partition_by)
     table.replace_seasons(plays, seasons_in(pbp), rebalance=True)
     return table.read(plays.schema)

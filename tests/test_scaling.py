@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressbox.operators import dedup
-from pressbox.plans import corrections, jobs
+from pressbox.plans import corrections, jobs, layouts
 from pressbox.runtime import session_defaults
 from pressbox.streaming import layers
-from tests.support import assert_same_table, data_files
+from tests.support import assert_same_table, data_files, tuples
 from tests.writes import PLAYS, assert_lean, season_of_plays, watched_writes
 
 
@@ -69,3 +69,8 @@ def test_streamed_plays_reach_bronze_without_a_sort(spark, landing):
 
 def test_cleaning_behind_rules_shuffles_only_repeated_plays(spark, landing):
     assert_corrected(assert_lean(spark, jobs.pbp_rules_to_silver, landing, 0.1))
+
+
+def test_plays_are_published_by_week_with_one_shuffle(spark, landing):
+    weeks = assert_lean(spark, layouts.silver_weekly_layout, landing, 1.1)
+    assert tuples(weeks.select("week", "plays")) == [(0, PLAYS // 2), (1, PLAYS // 2)]
