@@ -5,6 +5,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
+from pressbox.gold import warehouse
 from pressbox.operators import dedup
 from pressbox.plans import corrections, jobs, layouts
 from pressbox.runtime import session_defaults
@@ -74,3 +75,7 @@ def test_cleaning_behind_rules_shuffles_only_repeated_plays(spark, landing):
 def test_plays_are_published_by_week_with_one_shuffle(spark, landing):
     weeks = assert_lean(spark, layouts.silver_weekly_layout, landing, 1.1)
     assert tuples(weeks.select("week", "plays")) == [(0, PLAYS // 2), (1, PLAYS // 2)]
+
+
+def test_a_warehouse_release_shuffles_only_repeated_plays(spark, landing):
+    assert not assert_lean(spark, warehouse.gold_warehouse_publish, landing, 0.1).isEmpty()
