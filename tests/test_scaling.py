@@ -5,7 +5,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
-from pressbox.gold import warehouse
+from pressbox.gold import star, warehouse
 from pressbox.operators import dedup
 from pressbox.plans import corrections, jobs, layouts
 from pressbox.runtime import session_defaults
@@ -79,3 +79,7 @@ def test_plays_are_published_by_week_with_one_shuffle(spark, landing):
 
 def test_a_warehouse_release_shuffles_only_repeated_plays(spark, landing):
     assert not assert_lean(spark, warehouse.gold_warehouse_publish, landing, 0.1).isEmpty()
+
+
+def test_building_gold_shuffles_only_repeated_plays(spark, landing):
+    assert ("fact_play", 2024, PLAYS) in tuples(assert_lean(spark, star.landing_to_gold, landing, 0.1))
