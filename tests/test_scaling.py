@@ -83,3 +83,8 @@ def test_a_warehouse_release_shuffles_only_repeated_plays(spark, landing):
 
 def test_building_gold_shuffles_only_repeated_plays(spark, landing):
     assert ("fact_play", 2024, PLAYS) in tuples(assert_lean(spark, star.landing_to_gold, landing, 0.1))
+
+
+def test_refining_shuffles_only_repeated_plays(spark, landing):
+    outcomes = assert_lean(spark, jobs.pbp_bronze_to_silver, landing, 0.1)
+    assert tuples(outcomes.select("status", "silver_rows")) == [("published", PLAYS)]
