@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pressbox.gold import star, warehouse
 from pressbox.operators import dedup
-from pressbox.plans import corrections, jobs, layouts
+from pressbox.plans import backfill, corrections, jobs, layouts
 from pressbox.runtime import session_defaults
 from pressbox.streaming import layers
 from tests.support import assert_same_table, data_files, tuples
@@ -88,3 +88,8 @@ def test_building_gold_shuffles_only_repeated_plays(spark, landing):
 def test_refining_shuffles_only_repeated_plays(spark, landing):
     outcomes = assert_lean(spark, jobs.pbp_bronze_to_silver, landing, 0.1)
     assert tuples(outcomes.select("status", "silver_rows")) == [("published", PLAYS)]
+
+
+def test_a_backfill_shuffles_only_repeated_plays(spark, landing):
+    outcomes = assert_lean(spark, backfill.backfill_resume_after_stop, landing, 0.1)
+    assert tuples(outcomes.select("dataset", "silver_rows")) == [("pbp", PLAYS), ("rosters", 1), ("schedules", 1)]
