@@ -14,8 +14,12 @@ from pressbox.operators.dedup import drop_replays, with_repeated_keys
 from pressbox.operators.joins import look_up
 from pressbox.operators.windows import SlicedWindow, salted_ranks
 from pressbox.quality.per_dataset import report_on
-from pressbox.runtime import union_all
+from pressbox.runtime import SMALL_SPLITS, session_defaults, union_all
 from pressbox.sources.landing import read_landed
+from pressbox.sources.scratch import materialize
+
+# Counting by key holds nearly every row of a task in a hash table, on both sides of the shuffle.
+COUNTING_SETTINGS = SMALL_SPLITS | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
 
 
 def duplicate_plays(pbp: DataFrame) -> DataFrame:
@@ -130,9 +134,11 @@ def roster_completeness_ranking(spark: SparkSession, landing: str) -> DataFrame:
 
 def layer_row_reconciliation(spark: SparkSession, landing: str) -> DataFrame:
     """Account for every landed row of schedules, plays and rosters under silver's keys, ignoring the gates."""
-    return report_on(
+    balance = report_on(
         spark, landing, lambda dataset, rows: row_balance(convert(rows, to_int, "play_id"), dataset.required_keys)
     )
+    with session_defaults(spark, COUNTING_SETTINGS):
+        return materialize(balance)
 
 
 def reference_integrity_audit(spark: SparkSession, landing: str) -> DataFrame:

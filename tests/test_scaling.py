@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pressbox.gold import star, warehouse
 from pressbox.operators import dedup
 from pressbox.plans import backfill, corrections, jobs, layouts
+from pressbox.quality import audits
 from pressbox.runtime import session_defaults
 from pressbox.streaming import layers
 from tests.support import assert_same_table, data_files, tuples
@@ -93,3 +94,10 @@ def test_refining_shuffles_only_repeated_plays(spark, landing):
 def test_a_backfill_shuffles_only_repeated_plays(spark, landing):
     outcomes = assert_lean(spark, backfill.backfill_resume_after_stop, landing, 0.1)
     assert tuples(outcomes.select("dataset", "silver_rows")) == [("pbp", PLAYS), ("rosters", 1), ("schedules", 1)]
+
+
+def test_rows_are_reconciled_in_small_splits(spark, landing):
+    with watched_writes() as writes:
+        balance = audits.layer_row_reconciliation(spark, landing)
+    assert [write.split for write in writes] == ["32m"]
+    assert ("pbp", 2024, PLAYS + PLAYS // 50, 0, PLAYS // 100, PLAYS // 100, PLAYS) in tuples(balance)
