@@ -46,10 +46,10 @@ def screen_rows(lake: Lake, name: str, rows: DataFrame, rules: Mapping[str, str]
     The seasons of the rows are replaced in both tables, so that no row is left on the wrong side when
     the rules change. Other seasons stay.
     """
-    seasons = seasons_in(rows)
+    seasons, passing = seasons_in(rows), passing_rows(rows, rules)
     sides = [
         lambda: quarantine_rows(lake, name, rows, seasons, rules),
-        lambda: lake.table("screened", name).replace_seasons(drop_replays(passing_rows(rows, rules)), seasons),
+        lambda: lake.table("screened", name).replace_seasons(drop_replays(passing, wide=True), seasons),
     ]
     return concurrently(lake.spark, lambda write: write(), sides)[0]
 

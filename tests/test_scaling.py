@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pressbox.gold import star, warehouse
 from pressbox.operators import dedup
 from pressbox.plans import backfill, corrections, jobs, layouts
-from pressbox.quality import audits
+from pressbox.quality import audits, rules
 from pressbox.runtime import session_defaults
 from pressbox.streaming import layers
 from tests.support import assert_same_table, data_files, tuples
@@ -101,3 +101,7 @@ def test_rows_are_reconciled_in_small_splits(spark, landing):
         balance = audits.layer_row_reconciliation(spark, landing)
     assert [write.split for write in writes] == ["32m"]
     assert ("pbp", 2024, PLAYS + PLAYS // 50, 0, PLAYS // 100, PLAYS // 100, PLAYS) in tuples(balance)
+
+
+def test_screening_shuffles_only_replays(spark, landing):
+    assert assert_lean(spark, rules.pbp_rule_quarantine, landing, 0.1).isEmpty()
