@@ -6,17 +6,20 @@ Throughout, a null flag counts as false and a sum of nothing is 0.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressbox.datasets.pbp import DRIVE_TYPES, PLAY_KEY, SNAP_TYPES, landed_plays
+from pressbox.datasets.pbp import DRIVE_TYPES, PLAY_KEY, SNAP_TYPES, landed_plays, play_slice
 from pressbox.datasets.rosters import PLAYER_KEY, latest_players
 from pressbox.datasets.schedules import GAME_KEY, game_results, landed_games, team_results
 from pressbox.functions.values import code, is_true, total
 from pressbox.operators.columns import drop_nulls
 from pressbox.operators.joins import look_up
+from pressbox.runtime import session_defaults
 from pressbox.sources.landing import read_landed
 from pressbox.sources.tables import Lake
 
 # What a player did in a play, and the column that names who did it.
 BALL_ROLES = {"passing": "passer_player_id", "rushing": "rusher_player_id", "receiving": "receiver_player_id"}
+# A task sorts its play facts twice, to join them and to store them. Spark's default of 64 MB would spill.
+FACT_PLAY_SETTINGS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
 
 
 def fact_play(plays: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:
@@ -30,8 +33,10 @@ def fact_play(plays: DataFrame, games: DataFrame, players: DataFrame) -> DataFra
         F.coalesce("rusher_player_id", "receiver_player_id").alias("player_id"),
     )
     in_game = look_up(plays, games.select(*GAME_KEY, "kickoff_at", "roof", "home_team"), GAME_KEY)
+    sided = in_game.withColumn("is_home", F.col("posteam") == F.col("home_team"))
     # Three plays in ten have no such player. They match nothing, and are salted so that they do not meet in one task.
-    salted = in_game.withColumn("salt", F.when(F.isnull("player_id"), F.hash(*PLAY_KEY)).otherwise(0))
+    # Those of one game stay together, because the columns that they share then compress to almost nothing.
+    salted = sided.withColumn("salt", F.when(F.isnull("player_id"), F.hash("game_id", play_slice())).otherwise(0))
     profiles = players.select(*PLAYER_KEY, F.lit(0).alias("salt"), "full_name", "position")
     by_player = look_up(salted, profiles, (*PLAYER_KEY, "salt"))
     return by_player.select(
@@ -42,7 +47,7 @@ def fact_play(plays: DataFrame, games: DataFrame, players: DataFrame) -> DataFra
         "yards_gained",
         "kickoff_at",
         "roof",
-        (F.col("posteam") == F.col("home_team")).alias("is_home"),
+        "is_home",
         "player_id",
         "full_name",
         "position",
@@ -51,7 +56,8 @@ def fact_play(plays: DataFrame, games: DataFrame, players: DataFrame) -> DataFra
 
 def store_fact_play(lake: Lake, fact: DataFrame) -> DataFrame:
     """Store the play facts in key order. They fill their files without the shuffle that smaller tables get."""
-    return lake.table("gold", "fact_play").publish(fact.sortWithinPartitions(*PLAY_KEY), rebalance=False)
+    with session_defaults(lake.spark, FACT_PLAY_SETTINGS):
+        return lake.table("gold", "fact_play").publish(fact.sortWithinPartitions(*PLAY_KEY), rebalance=False)
 
 
 def fact_drive(plays: DataFrame) -> DataFrame:

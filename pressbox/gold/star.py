@@ -19,7 +19,7 @@ from pressbox.plans.bronze import bronze_table
 from pressbox.plans.refine import bronze_to_silver
 from pressbox.plans.silver import judge_bronze, silver_table
 from pressbox.quality.expectations import Expectations
-from pressbox.runtime import concurrently, literal_frame, union_all
+from pressbox.runtime import concurrently, literal_frame, session_defaults, union_all
 from pressbox.sources.seasons import Seasons, season_list
 from pressbox.sources.tables import BY_SEASON, UNPARTITIONED, Lake, Table
 
@@ -87,7 +87,7 @@ def star_table(lake: Lake, name: str) -> Table:
 
 
 def build_star_schema(lake: Lake, inputs: StarInputs) -> dict[str, DataFrame]:
-    """Store the dimensions and facts in gold, side by side, and return the whole tables as read back.
+    """Store the dimensions and facts in gold, and return the whole tables as read back.
 
     The seasons of the inputs are replaced and the others stay.
     """
@@ -111,7 +111,11 @@ def build_star_schema(lake: Lake, inputs: StarInputs) -> dict[str, DataFrame]:
             table.replace_seasons(rows, inputs.seasons, rebalance=True)
         return table.read(rows.schema)
 
-    return dict(zip(tables, concurrently(lake.spark, store, tables)))
+    # The plays go first and alone, since their settings would shrink the files of the other tables.
+    with session_defaults(lake.spark, facts.FACT_PLAY_SETTINGS):
+        stored = {"fact_play": store("fact_play")}
+    others = [name for name in tables if name not in stored]
+    return stored | dict(zip(others, concurrently(lake.spark, store, others)))
 
 
 def complete_seasons(lake: Lake) -> list[int]:

@@ -5,7 +5,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
-from pressbox.gold import star, warehouse
+from pressbox.gold import facts, star, warehouse
 from pressbox.operators import dedup
 from pressbox.plans import backfill, corrections, jobs, layouts
 from pressbox.quality import audits, rules
@@ -105,3 +105,28 @@ def test_rows_are_reconciled_in_small_splits(spark, landing):
 
 def test_screening_shuffles_only_replays(spark, landing):
     assert assert_lean(spark, rules.pbp_rule_quarantine, landing, 0.1).isEmpty()
+
+
+def test_plays_without_a_ball_carrier_stay_with_their_game_unless_it_is_huge(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    plays = session.sql(
+        """SELECT 2024 season, if(id < 100, 'usual', 'huge') game_id, int(if(id < 100, id, id * 65536)) play_id,
+            'a' posteam, 'punt' play_type, 4 down, 0 yards_gained,
+            if(id < 0, string(id), NULL) rusher_player_id, string(NULL) receiver_player_id
+        FROM range(300)"""
+    )
+    games = session.sql("SELECT 2024 season, 'usual' game_id, now() kickoff_at, 'dome' roof, 'A' home_team")
+    players = session.sql("SELECT 2024 season, string(id) player_id, 'Pat' full_name, 'RB' position FROM range(9)")
+    fact = facts.fact_play(plays, games, players).withColumn("task", F.spark_partition_id()).collect()
+    assert {(play.game_id, play.is_home) for play in fact} == {("usual", True), ("huge", None)}
+    assert [len({play.task for play in fact if play.game_id == game}) for game in ("usual", "huge")] == [1, 8]
+
+
+@pytest.mark.parametrize("job", [facts.gold_fact_play, star.landing_to_gold])
+def test_play_facts_are_sorted_in_small_tasks(spark, landing, job):
+    with watched_writes() as writes:
+        job(spark, landing)
+    sizes = {write.path.rpartition("/")[2]: write.shuffle_read for write in writes if "/gold/" in write.path}
+    assert sizes.pop("fact_play") == "16m" and not any(sizes.values())

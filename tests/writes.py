@@ -14,11 +14,13 @@ PLAYS = 9000
 
 @dataclass(frozen=True)
 class Write:
-    """How many whole plays one write shuffled, whether it sorted its rows by partition, and its split size."""
+    """How many whole plays one write shuffled, whether it sorted its rows by partition, and its tasks' sizes."""
 
     shuffled_plays: int
     sorts: bool
     split: str | None
+    shuffle_read: str | None
+    path: str
 
 
 @contextmanager
@@ -29,7 +31,9 @@ def watched_writes() -> Iterator[list[Write]]:
     def noting_parquet(writer, path, mode, partition_by, **options):
         conf = writer._df.sparkSession.conf
         sorts = bool(partition_by) and conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
-        writes.append(Write(_shuffled_plays(writer._df), sorts, conf.get("spark.sql.files.maxPartitionBytes", None)))
+        split = conf.get("spark.sql.files.maxPartitionBytes", None)
+        shuffle_read = conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None)
+        writes.append(Write(_shuffled_plays(writer._df), sorts, split, shuffle_read, path))
         parquet(writer, path, mode, partition_by, **options)
 
     with patch.object(DataFrameWriter, "parquet", noting_parquet):
