@@ -11,7 +11,7 @@ from pressbox.errors import FailedCheckError
 from pressbox.gold.star import STAR_SCHEMA, load_star_schema
 from pressbox.operators.columns import present
 from pressbox.quality.expectations import Expectations, check_tables
-from pressbox.runtime import concurrently, literal_frame
+from pressbox.runtime import COUNTING_SETTINGS, concurrently, literal_frame, session_defaults
 from pressbox.sources.tables import BY_SEASON, UNPARTITIONED, Lake
 
 TEST_RESULTS = "test_results"
@@ -80,7 +80,8 @@ def publish_tables(
     """
     chosen = F.col("season").isin(list(seasons))
     tables = {name: rows.where(chosen) if "season" in rows.columns else rows for name, rows in tables.items()}
-    results = lake.table("gold", TEST_RESULTS, UNPARTITIONED).publish(check_tables(tables, expected))
+    with session_defaults(lake.spark, COUNTING_SETTINGS):
+        results = lake.table("gold", TEST_RESULTS, UNPARTITIONED).publish(check_tables(tables, expected))
     errors = results.where("severity = 'error' AND NOT passed").collect()
     if errors:
         failed = ", ".join(f"{row.table_name}.{row.test_name} ({row.failing_rows} rows)" for row in errors)

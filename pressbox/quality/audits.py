@@ -14,13 +14,10 @@ from pressbox.operators.dedup import drop_replays, with_repeated_keys
 from pressbox.operators.joins import look_up
 from pressbox.operators.windows import SlicedWindow, salted_ranks
 from pressbox.quality.per_dataset import report_on
-from pressbox.runtime import SMALL_SPLITS, session_defaults, union_all
+from pressbox.runtime import COUNTING_SETTINGS, session_defaults, union_all
 from pressbox.sources.landing import read_landed
 from pressbox.sources.scratch import materialize
 
-# Counting by key holds nearly every row of a task in a hash table, on both sides of the shuffle.
-COUNTING_SETTINGS = SMALL_SPLITS | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
-
 
 def duplicate_plays(pbp: DataFrame) -> DataFrame:
     """The plays with several rows, and in how many deliveries, raw ids and versions of content they came.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pressbox.functions.values import any_null, total
 from pressbox.operators.columns import drop_nulls
+from pressbox.operators.dedup import repeat_filter, split_repeats
 from pressbox.operators.joins import look_up
 from pressbox.runtime import union_all
 
@@ -40,12 +41,14 @@ def check_tables(tables: Mapping[str, DataFrame], expected: Mapping[str, Expecta
 
 
 def _own_tests(table: str, rows: DataFrame, expected: Expectations) -> DataFrame:
+    """Rows are tested where they lie. Of the keys only hashes are shuffled, and then those that may repeat."""
     broken = {name: ~F.expr(condition) for name, condition in expected.conditions.items()}
     broken["key_not_null"] = any_null(expected.key)
-    by_key = rows.groupBy(*expected.key).agg(
-        (F.count("*") - 1).alias("key_unique"), *(F.count_if(fails).alias(name) for name, fails in broken.items())
-    )
-    by_test = by_key.agg(*(total(name).alias(name) for name in ("key_unique", *broken)))
+    failing = rows.agg(*(F.count_if(fails).alias(name) for name, fails in broken.items()))
+    keys = rows.select(*expected.key)
+    _, suspects = split_repeats(keys, keys.columns, repeat_filter(keys, keys.columns))
+    surplus = suspects.groupBy(*keys.columns).agg((F.count("*") - 1).alias("key_unique")).select("key_unique")
+    by_test = union_all([surplus, failing]).agg(*(total(name).alias(name) for name in ("key_unique", *broken)))
     labels = {"table_name": F.lit(table), "severity": F.lit("error")}
     return by_test.unpivot([], None, "test_name", "failing_rows").withColumns(labels)
 

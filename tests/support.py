@@ -67,14 +67,15 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def shuffled_rows(rows: DataFrame) -> list[int]:
-    """How many rows each shuffle wrote while the rows were computed."""
+def shuffled_rows(rows: DataFrame, column: str = "") -> list[int]:
+    """How many rows each shuffle, or each that carries ``column``, wrote while the rows were computed."""
 
     def under(node) -> list[int]:
         if node.nodeName().endswith("QueryStage"):
             return under(node.plan())
         children = (node.children().apply(place) for place in range(node.children().size()))
-        own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+        counts = node.nodeName() == "Exchange" and column in node.output().toString()
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if counts else []
         return own + [written for child in children for written in under(child)]
 
     rows.collect()

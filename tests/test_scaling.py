@@ -9,9 +9,10 @@ from pressbox.gold import facts, star, warehouse
 from pressbox.operators import dedup
 from pressbox.plans import backfill, corrections, jobs, layouts
 from pressbox.quality import audits, rules
+from pressbox.quality.expectations import Expectations, check_tables
 from pressbox.runtime import session_defaults
 from pressbox.streaming import layers
-from tests.support import assert_same_table, data_files, tuples
+from tests.support import assert_same_table, data_files, shuffled_rows, tuples
 from tests.writes import PLAYS, assert_lean, season_of_plays, watched_writes
 
 
@@ -130,3 +131,14 @@ def test_play_facts_are_sorted_in_small_tasks(spark, landing, job):
         job(spark, landing)
     sizes = {write.path.rpartition("/")[2]: write.shuffle_read for write in writes if "/gold/" in write.path}
     assert sizes.pop("fact_play") == "16m" and not any(sizes.values())
+
+
+def test_a_key_test_shuffles_only_the_keys_that_may_repeat(spark):
+    games = spark.range(5000).selectExpr("if(id < 3, NULL, string(id % 4990)) game_id", "id % 1000 points")
+    results = check_tables({"games": games}, {"games": Expectations(["game_id"], {"scored": "points > 0"})})
+    assert 0 < sum(shuffled_rows(results, "game_id")) < 50
+    assert tuples(results.select("test_name", "failing_rows")) == [
+        ("key_not_null", 3),
+        ("key_unique", 9),
+        ("scored", 5),
+    ]
