@@ -35,6 +35,8 @@ STAR_SCHEMA = {
         (*GAME_KEY, "player_id"), {"receptions_within_targets": "receptions <= targets"}, ("dim_game", "dim_player")
     ),
 }
+# These come evenly spread out of a grouping, and are too large to shuffle once more for the sake of larger files.
+GROUPED_FACTS = ("fact_drive", "fact_player_game")
 
 
 @dataclass(frozen=True)
@@ -108,7 +110,7 @@ def build_star_schema(lake: Lake, inputs: StarInputs) -> dict[str, DataFrame]:
             # The plays fill their files without the shuffle that the smaller tables get.
             table.replace_seasons(rows.sortWithinPartitions(*PLAY_KEY), inputs.seasons)
         else:
-            table.replace_seasons(rows, inputs.seasons, rebalance=True)
+            table.replace_seasons(rows, inputs.seasons, rebalance=name not in GROUPED_FACTS)
         return table.read(rows.schema)
 
     # The plays go first and alone, since their settings would shrink the files of the other tables.

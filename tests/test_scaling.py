@@ -142,3 +142,11 @@ def test_a_key_test_shuffles_only_the_keys_that_may_repeat(spark):
         ("key_unique", 9),
         ("scored", 5),
     ]
+
+
+def test_only_the_small_gold_tables_are_shuffled_for_their_files(spark, landing):
+    with watched_writes() as writes:
+        counts = star.landing_to_gold(spark, landing)
+    rebalanced = {write.path.rpartition("/")[2] for write in writes if write.rebalances}
+    assert rebalanced == {"dim_game", "dim_player", "fact_team_game"}
+    assert ("fact_player_game", 2024, 2) in tuples(counts)

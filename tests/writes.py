@@ -21,6 +21,7 @@ class Write:
     split: str | None
     shuffle_read: str | None
     path: str
+    rebalances: bool
 
 
 @contextmanager
@@ -33,7 +34,8 @@ def watched_writes() -> Iterator[list[Write]]:
         sorts = bool(partition_by) and conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
         split = conf.get("spark.sql.files.maxPartitionBytes", None)
         shuffle_read = conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None)
-        writes.append(Write(_shuffled_plays(writer._df), sorts, split, shuffle_read, path))
+        rebalances = "RebalancePartitions" in writer._df._jdf.queryExecution().analyzed().toString()
+        writes.append(Write(_shuffled_plays(writer._df), sorts, split, shuffle_read, path, rebalances))
         parquet(writer, path, mode, partition_by, **options)
 
     with patch.object(DataFrameWriter, "parquet", noting_parquet):
