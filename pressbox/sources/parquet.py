@@ -14,6 +14,8 @@ WRITE_SETTINGS = {"spark.sql.codegen.maxFields": "30"}
 PARTITIONED_SETTINGS = WRITE_SETTINGS | SMALL_SPLITS | {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 # Stores ids and times as differences, which takes about a fifth off a table of plays.
 PARTITIONED_SETTINGS |= {"parquet.writer.version": "v2"}
+# Each open file holds a row group in the heap, and no reader can split one. Parquet's default is 128 MB.
+PARTITIONED_SETTINGS |= {"parquet.block.size": str(32 * 2**20)}
 # For working copies that only the job itself reads.
 COMPACT = {"compression": "zstd"}
 

@@ -2,6 +2,7 @@
 
 from contextlib import ExitStack
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,3 +151,10 @@ def test_only_the_small_gold_tables_are_shuffled_for_their_files(spark, landing)
     rebalanced = {write.path.rpartition("/")[2] for write in writes if write.rebalances}
     assert rebalanced == {"dim_game", "dim_player", "fact_team_game"}
     assert ("fact_player_game", 2024, 2) in tuples(counts)
+
+
+def test_a_task_that_writes_much_of_one_season_holds_only_part_of_it(spark, lake):
+    table = lake.table("bronze", "plays")
+    table.write(spark.range(400_000, numPartitions=1).selectExpr("2024 season", "sha2(string(id), 512) play_desc"))
+    (stored,) = map(pq.read_metadata, data_files(table.path))
+    assert (stored.num_rows, stored.num_row_groups) == (400_000, 2)
