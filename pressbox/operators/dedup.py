@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pressbox.functions.values import count_filled, named
 from pressbox.operators.columns import present
 from pressbox.operators.joins import look_up
-from pressbox.runtime import SMALL_SPLITS, session_defaults
+from pressbox.runtime import COUNTING_SETTINGS, session_defaults
 from pressbox.sources.scratch import materialize
 
 RECORD_ID = "record_id"
@@ -45,7 +45,7 @@ def split_repeats(
         repeats: The rows' ``repeat_filter``. By default it is computed now, once for all uses of the parts.
     """
     if repeats is None:
-        with session_defaults(rows.sparkSession, SMALL_SPLITS):
+        with session_defaults(rows.sparkSession, COUNTING_SETTINGS):
             repeats = materialize(repeat_filter(rows, key))
     word, bits = _filter_place(_key_hash(key))
     probed = rows.join(F.broadcast(repeats), word == F.col("_word"), "left")

@@ -14,7 +14,7 @@ from pressbox.quality.expectations import Expectations, check_tables
 from pressbox.runtime import session_defaults
 from pressbox.streaming import layers
 from tests.support import assert_same_table, data_files, shuffled_rows, tuples
-from tests.writes import PLAYS, assert_lean, season_of_plays, watched_writes
+from tests.writes import PLAYS, assert_counts_in_small_tasks, assert_lean, season_of_plays, watched_writes
 
 
 @pytest.fixture
@@ -158,3 +158,7 @@ def test_a_task_that_writes_much_of_one_season_holds_only_part_of_it(spark, lake
     table.write(spark.range(400_000, numPartitions=1).selectExpr("2024 season", "sha2(string(id), 512) play_desc"))
     (stored,) = map(pq.read_metadata, data_files(table.path))
     assert (stored.num_rows, stored.num_row_groups) == (400_000, 2)
+
+
+def test_cleaning_finds_repeated_plays_in_small_tasks(spark, landing):
+    assert_counts_in_small_tasks(spark, jobs.pbp_silver_clean, landing)

@@ -93,3 +93,10 @@ def assert_lean(spark: SparkSession, job: Callable, landing: str, shuffles: floa
     assert writes and not any(write.sorts for write in writes)
     assert sum(write.shuffled_plays for write in writes) <= shuffles * PLAYS
     return result
+
+
+def assert_counts_in_small_tasks(spark: SparkSession, job: Callable, landing: str) -> None:
+    """The job looks for repeated keys in tasks that are small on both sides of the shuffle."""
+    with watched_writes() as writes:
+        job(spark, landing)
+    assert {(write.split, write.shuffle_read) for write in writes if "/pressbox-rows-" in write.path} == {("32m", "8m")}
