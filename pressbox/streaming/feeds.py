@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from pressbox.operators.dedup import keep_first
-from pressbox.runtime import assured_defaults
+from pressbox.runtime import SMALL_SPLITS, assured_defaults
 from pressbox.sources.parquet import WRITE_SETTINGS
 from pressbox.sources.schemas import FEED_SCHEMAS
 from pressbox.sources.seasons import select_seasons
@@ -39,8 +39,9 @@ def read_feed(spark: SparkSession, feed_root: str, name: str, files_per_batch: i
 def start(lake: Lake, name: str, writer: DataStreamWriter, interval: str | None) -> StreamingQuery:
     """Start or resume the named query. The session's settings are left as they were."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    # A query plans all of its batches with the settings that it was started with.
-    with assured_defaults(lake.spark, STATE_SETTINGS | WRITE_SETTINGS):
+    # A query plans all of its batches with the settings that it was started with. A batch's files
+    # are split before its writer gets them, so the writer's own split size would come too late.
+    with assured_defaults(lake.spark, STATE_SETTINGS | WRITE_SETTINGS | SMALL_SPLITS):
         return writer.option("checkpointLocation", lake.path("checkpoints", name)).trigger(**trigger).start()
 
 

@@ -162,3 +162,10 @@ def test_a_task_that_writes_much_of_one_season_holds_only_part_of_it(spark, lake
 
 def test_cleaning_finds_repeated_plays_in_small_tasks(spark, landing):
     assert_counts_in_small_tasks(spark, jobs.pbp_silver_clean, landing)
+
+
+def test_arriving_plays_are_read_in_small_splits(spark, landing, monkeypatch):
+    key, splits = "spark.sql.files.maxPartitionBytes", set()
+    monkeypatch.setattr(layers, "write_batch", lambda _, rows, __: splits.add(rows.sparkSession.conf.get(key, None)))
+    layers.stream_pbp_bronze_ingest(spark, landing)
+    assert (splits, spark.conf.get(key, None)) == ({"32m"}, None)
