@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from pressbox.errors import FailedCheckError
 from pressbox.operators.gates import Check, gate_report
-from pressbox.runtime import concurrently, union_all
+from pressbox.runtime import SMALL_SPLITS, concurrently, session_defaults, union_all
 from pressbox.sources.tables import Table, with_load_time
 
 log = logging.getLogger(__name__)
@@ -106,8 +106,11 @@ class LoadReport:
 
 def judge_seasons(rows: DataFrame, checks: Sequence[Check], seasons: Sequence[int]) -> list[SeasonLoad]:
     """Run the checks in one job. A listed season without rows is judged too."""
+    # The rows may come out of a deduplication, which sorts a whole split if all its keys repeat.
+    with session_defaults(rows.sparkSession, SMALL_SPLITS):
+        report = gate_report(rows, checks, seasons).collect()
     by_season: dict[int | None, list[Row]] = {}
-    for line in gate_report(rows, checks, seasons).collect():
+    for line in report:
         by_season.setdefault(line.season, []).append(line)
     return [_verdict(season, lines) for season, lines in by_season.items()]
 

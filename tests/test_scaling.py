@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pressbox.gold import facts, star, warehouse
 from pressbox.operators import dedup
-from pressbox.plans import backfill, corrections, jobs, layouts
+from pressbox.plans import backfill, corrections, jobs, layouts, loads
 from pressbox.quality import audits, rules
 from pressbox.quality.expectations import Expectations, check_tables
 from pressbox.runtime import session_defaults
@@ -169,3 +169,15 @@ def test_arriving_plays_are_read_in_small_splits(spark, landing, monkeypatch):
     monkeypatch.setattr(layers, "write_batch", lambda _, rows, __: splits.add(rows.sparkSession.conf.get(key, None)))
     layers.stream_pbp_bronze_ingest(spark, landing)
     assert (splits, spark.conf.get(key, None)) == ({"32m"}, None)
+
+
+def test_both_layers_are_judged_in_small_splits(spark, landing, monkeypatch):
+    splits, gate_report = [], loads.gate_report
+
+    def noting_report(rows, checks, seasons):
+        splits.append(spark.conf.get("spark.sql.files.maxPartitionBytes", None))
+        return gate_report(rows, checks, seasons)
+
+    monkeypatch.setattr(loads, "gate_report", noting_report)
+    assert tuples(jobs.pbp_bronze_to_silver(spark, landing).select("silver_rows")) == [(PLAYS,)]
+    assert splits == ["32m", "32m"]
